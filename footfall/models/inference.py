@@ -1,0 +1,38 @@
+"""Running a caller's trained model over a column, batch by batch."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from footfall.functions.arrow import from_matrix, to_matrix, to_numpy
+from footfall.schemas import VECTOR, struct
+
+BatchModel = Callable[[np.ndarray], np.ndarray]
+
+
+def encode_batches(
+    df: DataFrame,
+    column: str,
+    load_model: Callable[[], BatchModel],
+    output: str = "vec",
+    batch_size: int = 4096,
+) -> DataFrame:
+    """Replace the non-null ``column`` by ``output``, the vector that a model gives each value.
+
+    ``load_model`` runs once per task, so the model itself need not be serialisable. The model is
+    given at most ``batch_size`` values, as a matrix if they are arrays and as a one-dimensional
+    array otherwise, and returns one row for each.
+    """
+
+    def encode(batches):
+        model = load_model()
+        for batch in batches:
+            for start in range(0, len(batch), batch_size):
+                part = batch.slice(start, batch_size)
+                values = part[column]
+                inputs = to_matrix(values) if pa.types.is_list(values.type) else to_numpy(values)
+                yield part.drop_columns(column).append_column(output, from_matrix(model(inputs)))
+
+    return df.mapInArrow(encode, struct(*df.drop(column).schema, **{output: VECTOR}))

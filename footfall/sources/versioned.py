@@ -1,0 +1,103 @@
+"""Keyed Parquet tables that take upserts without being rewritten."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from footfall.operators.groups import top_rows
+from footfall.schemas import BOOLEAN, LONG, struct
+from footfall.sources.files import complete_tables, join_path
+from footfall.sources.tables import local_table, write_table
+
+# A boolean column of this name in a set of changes marks the rows to remove.
+DELETED = "_deleted"
+
+_VERSION = "_version"
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+class VersionedTable:
+    """A snapshot plus the sets of changes since, each in a folder that is written once.
+
+    A commit costs only as much as its changes, and counts once Spark has finished its folder,
+    so after a stop readers see the old or the new table. Every ``compact_after`` commits a new
+    snapshot is written. Superseded folders stay for readers that still use them.
+
+    Keys must not be null. By default a key's newest row wins. ``merge`` replaces that rule: it
+    is given all rows of the changed keys and must give the same answer however they are batched.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        compact_after: int = 16,
+    ):
+        self.spark = spark
+        self.path = str(path)
+        self.schema = schema
+        self.keys = list(keys)
+        self.merge = merge
+        self.compact_after = compact_after
+
+    def version(self) -> int | None:
+        """The number of the last commit, or None if nothing is stored."""
+        return max((version for version, _ in self._parts()), default=None)
+
+    def create(self, rows: DataFrame) -> None:
+        """Store the starting rows, unless the table exists already."""
+        if self.version() is None:
+            write_table(rows.select(*self.schema.names), self.path, _part_name(0, _SNAPSHOT))
+
+    def commit(self, changes: DataFrame, version: int | None = None) -> None:
+        """Insert, replace or remove rows by key. A ``version`` that is already in is skipped."""
+        current = self.version() or 0
+        version = current + 1 if version is None else version
+        if version <= current:
+            return
+        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        stamped = changes.select(
+            *self.schema.names, deleted.alias(DELETED), F.lit(version).cast(LONG).alias(_VERSION)
+        )
+        write_table(stamped, self.path, _part_name(version, _CHANGES))
+        if version % self.compact_after == 0:
+            write_table(self.read(), self.path, _part_name(version, _SNAPSHOT))
+
+    def read(self) -> DataFrame:
+        """The table as of its last commit."""
+        parts = self._parts()
+        since = max((version for version, kind in parts if kind == _SNAPSHOT), default=-1)
+        pending = [part for part in parts if part[0] > since]
+        snapshot = self._load([(since, _SNAPSHOT)] if since >= 0 else [], self.schema)
+        if not pending:
+            return snapshot
+        changes = self._load(pending, struct(*self.schema, **{DELETED: BOOLEAN, _VERSION: LONG}))
+        names = self.schema.names
+        if self.merge:
+            earlier = snapshot.join(changes, self.keys, "left_semi")
+            changed = self.merge(changes.select(*names).unionByName(earlier))
+        elif len(pending) > 1:
+            changed = top_rows(changes, self.keys, [F.desc(_VERSION)], 1, "_age")
+            changed = changed.where(~F.col(DELETED))
+        else:
+            changed = changes.where(~F.col(DELETED))
+        return changed.select(*names).unionByName(snapshot.join(changes, self.keys, "left_anti"))
+
+    def _parts(self) -> list[tuple[int, str]]:
+        names = (name.partition("-") for name in complete_tables(self.spark, self.path))
+        return [(int(version), kind) for version, _, kind in names]
+
+    def _load(self, parts: Sequence[tuple[int, str]], schema: StructType) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], schema)
+        paths = [join_path(self.path, _part_name(*part)) for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _part_name(version: int, kind: str) -> str:
+    return f"{version:010d}-{kind}"
