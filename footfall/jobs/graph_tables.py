@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs.splitting import dictionary_file
+from footfall.jobs.splitting import write_node_dictionaries
+from footfall.models.text import embed_titles
 from footfall.operators import graphs
 from footfall.operators.checkins import review_texts, to_checkins
 from footfall.operators.features import identity_features
-from footfall.operators.ids import CHECKIN_NODES, dictionary_of, encode_edges, number_nodes
+from footfall.operators.ids import encode_edges, number_nodes
 from footfall.plans.stages import concurrently
 from footfall.schemas import RATINGS, TITLES
-from footfall.sources.delimited import read_csv, write_dictionary
+from footfall.sources.delimited import read_csv
 from footfall.sources.files import join_path, require_inputs
 from footfall.sources.reports import publish_report
 from footfall.sources.tables import read_table, write_table
@@ -38,19 +39,22 @@ def build_labelled_graph(spark: SparkSession, input_dir: str, output_dir: str) -
     nodes = number_nodes(checkins)
     labelled = graphs.attach_edge_labels(encode_edges(checkins, nodes), review_texts(reviews))
     edges = labelled.select(*checkins.columns, "user_idx", "business_idx", "label")
-
-    def write_ids(kind: str) -> None:
-        ids = dictionary_of(nodes, kind)
-        write_dictionary(ids, output_dir, dictionary_file(kind), f"{kind}_idx", f"{kind}_id")
-
-    stored, *_ = concurrently(
+    stored, _ = concurrently(
         spark,
         partial(write_table, edges, output_dir, "labelled_edges"),
-        *(partial(write_ids, kind) for kind in CHECKIN_NODES),
+        partial(write_node_dictionaries, nodes, output_dir),
     )
     return stored
 
 
+def build_title_vectors(
+    spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Store a vector of each title's text, from the ONNX sentence model in ``model_dir`` if given."""
+    vectors = embed_titles(read_table(spark, input_dir, "titles"), model_dir)
+    return write_table(vectors, output_dir, "title_vectors")
+
+
 def build_rating_graph(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Turn ``titles.csv`` and ``ratings.csv`` into nodes with features and labelled edges.
 

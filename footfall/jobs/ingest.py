@@ -24,6 +24,7 @@ from footfall.sources.json_lines import (
     assign_shards,
     line_counts,
     parse_json_lines,
+    parsed_once,
     rejected,
 )
 from footfall.sources.lines import number_lines, read_lines, write_lines
@@ -45,9 +46,7 @@ def read_feed(spark: SparkSession, delivery_dir: str, feed: str) -> DataFrame:
 
 
 def _parse_feed(spark: SparkSession, delivery_dir: str, feed: str) -> DataFrame:
-    """The feed parsed once, with raw text kept for the rejected lines only."""
-    parsed = parse_json_lines(read_feed(spark, delivery_dir, feed), *RECORD_KINDS[feed])
-    return checkpoint(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
+    return parsed_once(parse_json_lines(read_feed(spark, delivery_dir, feed), *RECORD_KINDS[feed]))
 
 
 def ingest_reviews(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def quarantine_lines(spark: SparkSession, input_dir: str, output_dir: str) -> Da
         parse_json_lines(read_feed(spark, input_dir, feed), required=required)
         for feed, (_, required) in RECORD_KINDS.items()
     )
-    judged = checkpoint(combine(*checks).withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
+    judged = parsed_once(combine(*checks))
     stored, _ = concurrently(
         spark,
         partial(write_table, rejected(judged, "line_no", "feed"), output_dir, "quarantine", "feed"),

@@ -9,6 +9,7 @@ from footfall.jobs.curate import checkin_path, read_checkins
 from footfall.operators import encoding
 from footfall.operators.checkins import TIME_ORDER
 from footfall.operators.ids import CHECKIN_NODES, dictionary_of
+from footfall.operators.ordering import Numbered
 from footfall.operators.splits import split_checkins
 from footfall.plans.checkpoints import checkpoint
 from footfall.plans.stages import concurrently
@@ -38,6 +39,16 @@ def encoded_paths(folder: str) -> list[str]:
     return [*split_paths(folder), *(join_path(folder, name) for name in names)]
 
 
+def write_node_dictionaries(nodes: Numbered, output_dir: str) -> None:
+    """Write the user and the business dictionary."""
+
+    def write(kind: str) -> None:
+        ids = dictionary_of(nodes, kind)
+        write_dictionary(ids, output_dir, dictionary_file(kind), f"{kind}_idx", f"{kind}_id")
+
+    concurrently(nodes.rows.sparkSession, *(partial(write, kind) for kind in CHECKIN_NODES))
+
+
 def write_split(checkins: DataFrame, output_dir: str) -> DataFrame:
     """The work of ``split`` for check-ins from any source."""
     labelled = checkpoint(split_checkins(checkins))
@@ -66,21 +77,14 @@ def encode(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """
     paths = split_csv_paths(input_dir)
     require_inputs(spark, *paths)
-    train, test = concurrently(
-        spark, *(partial(checkpoint, read_checkins(spark, path)) for path in paths)
-    )
-    encoded, nodes = encoding.encode_split_triples(train, test)
+    train, test = (read_checkins(spark, path) for path in paths)
+    encoded, nodes = encoding.encode_split_triples(checkpoint(train), test)
     triples = write_table(encoded, output_dir, TRIPLES)
-
-    def write_ids(kind: str) -> None:
-        ids = dictionary_of(nodes, kind)
-        write_dictionary(ids, output_dir, dictionary_file(kind), f"{kind}_idx", f"{kind}_id")
-
     columns = ["user_idx", "business_idx", "frequency"]
     concurrently(
         spark,
         partial(write_splits, triples, output_dir, columns, ["position"]),
-        *(partial(write_ids, kind) for kind in CHECKIN_NODES),
+        partial(write_node_dictionaries, nodes, output_dir),
     )
     return triples
 

@@ -1,0 +1,105 @@
+"""Networks that were trained elsewhere and exported to ONNX, as models that Spark tasks can run.
+
+Spark ships each file to every executor once. The executors need ``onnxruntime``, and for text
+also ``tokenizers``; both are imported only there.
+"""
+
+from collections.abc import Callable
+from functools import cached_property
+
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
+
+from footfall.functions.arrow import unit_rows
+from footfall.functions.sequences import SEQUENCE_LENGTH
+from footfall.models.history.encoders import Histories
+from footfall.models.inference import BatchModel
+from footfall.sources.files import join_path, locate, require_inputs
+
+MAX_MODEL_BYTES = 1 << 30
+
+_SEQUENCES_AT_ONCE = 32
+
+
+def _ship(spark: SparkSession, path: str) -> Broadcast:
+    require_inputs(spark, path)
+    file_system, location = locate(spark, path)
+    if file_system.getFileStatus(location).getLen() > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} is too large to send to every executor")
+    content = spark.read.format("binaryFile").load(str(path)).first().content
+    return spark.sparkContext.broadcast(bytes(content))
+
+
+def _open(network: Broadcast):
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(network.value, options, ["CPUExecutionProvider"])
+
+
+class ExportedSequenceEncoder:
+    """A history encoder backed by any sequence network, such as a Transformer or a gated MLP.
+
+    The network's first input is the zero-padded history (users, ``length``, width) in float32 and
+    its optional second the boolean mask of real positions. If it returns a vector per position,
+    those of the real positions are averaged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, length: int = SEQUENCE_LENGTH):
+        self._network = _ship(spark, path)
+        self._length = length
+
+    @cached_property
+    def _session(self):
+        return _open(self._network)
+
+    def __call__(self, histories: Histories) -> np.ndarray:
+        names = [declared.name for declared in self._session.get_inputs()]
+        encodings = []
+        for block, mask in histories.padded(self._length, _SEQUENCES_AT_ONCE):
+            output = self._session.run(None, dict(zip(names, [block.astype(np.float32), mask])))[0]
+            if output.ndim == 3:
+                output = output.mean(axis=1, where=mask[:, :, None])
+            encodings.append(output)
+        return np.concatenate(encodings).astype(float)
+
+
+def sentence_model(
+    spark: SparkSession, model_dir: str, window: int = 256
+) -> Callable[[], BatchModel]:
+    """A loader for ``encode_batches``, from a folder with ``model.onnx`` and ``tokenizer.json``.
+
+    A text's vector is the mean of its token vectors at unit length. A text of more than
+    ``window`` tokens is run window by window, so all of it counts.
+    """
+    network = _ship(spark, join_path(model_dir, "model.onnx"))
+    vocabulary = _ship(spark, join_path(model_dir, "tokenizer.json"))
+
+    def load() -> BatchModel:
+        from tokenizers import Tokenizer
+
+        session, tokenizer = _open(network), Tokenizer.from_buffer(vocabulary.value)
+        tokenizer.no_padding()
+        tokenizer.enable_truncation(window)
+
+        def token_sums(windows: list[list[int]]) -> np.ndarray:
+            lengths = np.array([len(ids) for ids in windows])
+            mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
+            ids = np.zeros(mask.shape, np.int64)
+            ids[mask] = np.concatenate(windows)
+            given = {"input_ids": ids, "attention_mask": mask.astype(np.int64)}
+            inputs = {i.name: given.get(i.name, np.zeros_like(ids)) for i in session.get_inputs()}
+            return session.run(None, inputs)[0].sum(axis=1, where=mask[:, :, None])
+
+        def encode(texts: np.ndarray) -> np.ndarray:
+            pieces = [[text, *text.overflowing] for text in tokenizer.encode_batch(list(texts))]
+            windows = [piece.ids for text in pieces for piece in text]
+            starts = range(0, len(windows), _SEQUENCES_AT_ONCE)
+            sums = np.concatenate([token_sums(windows[s : s + _SEQUENCES_AT_ONCE]) for s in starts])
+            return unit_rows(np.add.reduceat(sums, np.cumsum([0, *map(len, pieces[:-1])])))
+
+        return encode
+
+    return load

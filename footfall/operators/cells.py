@@ -16,7 +16,8 @@ from footfall.plans.checkpoints import checkpoint
 from footfall.schemas import DOUBLE, INT, struct
 from footfall.session import block_values
 
-_SAMPLES_PER_CELL = 32
+_MIN_CELLS = 4
+_SAMPLES_PER_CELL = 64
 _CLUSTERING_STEPS = 8
 _ROUTED_AT_ONCE = 1024
 # Bounds are widened by this angle, which is more than the rounding error in computing them.
@@ -55,7 +56,7 @@ class CellIndex:
     def build(cls, items: DataFrame, count: int, width: int) -> "CellIndex":
         """Index ``count`` items. The axes come from a sample that fits into one block."""
         sample_limit = block_values(items.sparkSession) // width
-        cells = max(min(math.isqrt(count) // 2, sample_limit // _SAMPLES_PER_CELL), 2)
+        cells = max(min(math.isqrt(count) // 4, sample_limit // _SAMPLES_PER_CELL), _MIN_CELLS)
         chosen = random_fraction(DEFAULT_SEED, "item_id") < cells * _SAMPLES_PER_CELL / count
         axes = _cluster(to_matrix(items.where(chosen).toArrow().sort_by("item_id")["vec"]), cells)
 
@@ -79,19 +80,24 @@ class CellIndex:
         """User-item pairs with the cell of their item."""
         return None if pairs is None else pairs.join(self.items.select("item_id", CELL), "item_id")
 
-    def nearest(self, users: DataFrame, probes: int) -> DataFrame:
-        """Each user once for each of the ``probes`` cells that point most nearly their way."""
+    def nearest(self, users: DataFrame) -> DataFrame:
+        """Each user with the cell that points most nearly their way."""
         cones = self.cones
-        return _route(users, lambda batch: cones.closeness(to_matrix(batch["vec"])) < probes)
+        return _route(users, lambda batch: cones.closeness(to_matrix(batch["vec"])) == 0)
 
-    def promising(self, users: DataFrame, probed: int) -> DataFrame:
-        """Each user once for every further cell that could hold a product above their floor."""
+    def promising(self, users: DataFrame, probes: int | None = None) -> DataFrame:
+        """Each user once for every further cell that could hold a product above their floor.
+
+        With ``probes``, a user who has a floor looks into no more than that many nearest cells.
+        """
         cones = self.cones
 
         def choose(batch):
-            vectors = to_matrix(batch["vec"])
+            vectors, floors = to_matrix(batch["vec"]), to_numpy(batch[FLOOR])[:, None]
+            closeness = cones.closeness(vectors)
             best = np.fmax(cones.ceilings(vectors), to_numpy(batch[SEEN_SCORE])[:, None])
-            return (cones.closeness(vectors) >= probed) & ~(best < to_numpy(batch[FLOOR])[:, None])
+            worthwhile = (best >= floors) & (closeness < (probes or len(cones.axes)))
+            return (closeness > 0) & (worthwhile | np.isnan(floors))
 
         return _route(users, choose)
 

@@ -1,5 +1,6 @@
 """The seven-stage funnel that turns raw dumps into five consistent tables."""
 
+import threading
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -56,6 +57,8 @@ class Curation:
         self._in_period = filters.after_year(rules.last_ignored_year)
         self._business_verdicts = checkpoint(self._judge_businesses())
         self._user_verdicts = checkpoint(self._judge_users())
+        self._photos: DataFrame | None = None
+        self._lock = threading.Lock()
 
     def reviews(self) -> DataFrame:
         """The surviving reviews with all their columns."""
@@ -71,7 +74,11 @@ class Curation:
 
     def photos(self) -> DataFrame:
         """The photos of the businesses that still have a review."""
-        return dimensions.prune_dimension(self.raw.photos, self.reviews(), "business_id")
+        with self._lock:
+            if self._photos is None:
+                photos = self.raw.photos
+                self._photos = dimensions.prune_dimension(photos, self.reviews(), "business_id")
+        return self._photos
 
     def businesses(self) -> DataFrame:
         """The businesses that still have a review, with their photo ids and maps as JSON text."""
@@ -125,8 +132,9 @@ class Curation:
         """The last stage that each user's reviews of eligible businesses pass."""
         reviews = self._of_eligible_businesses().dropna(subset=["user_id"])
         counts = checkpoint(reviews.groupBy("user_id").count())
-        suspects = counts.where(F.col("count") > self.rules.heavy_user_reviews)
-        bots = filters.find_bots(reviews, suspects, self.raw.businesses, self.rules.max_kmh)
+        bots = filters.find_bots(
+            reviews, counts, self.raw.businesses, self.rules.heavy_user_reviews, self.rules.max_kmh
+        )
         passed = (
             F.when(F.col("count") < self.rules.min_user_reviews, BUSINESS_SUPPORT)
             .when(F.col("is_bot"), USER_SUPPORT)

@@ -91,11 +91,20 @@ def min_user_support(reviews: DataFrame, n: int = MIN_SUPPORT) -> DataFrame:
 
 
 def find_bots(
-    reviews: DataFrame, suspects: DataFrame, businesses: DataFrame, max_kmh: float = AIRPLANE_KMH
+    reviews: DataFrame,
+    user_counts: DataFrame,
+    businesses: DataFrame,
+    heavy: int = HEAVY_USER_CHECKINS,
+    max_kmh: float = AIRPLANE_KMH,
 ) -> DataFrame:
-    """The ids of those ``suspects`` who moved faster than ``max_kmh`` between two check-ins."""
+    """The ids of users whose ``count`` exceeds ``heavy`` and who moved faster than ``max_kmh``.
+
+    Only the heavy users' check-ins are located and put in order.
+    """
+    suspects = user_counts.where(F.col("count") > heavy)
+    size = suspects.agg(F.sum("count")).first()[0] or 0
     checkins = keep_keys(to_checkins(reviews), suspects, "user_id")
-    legs = trajectory_legs(checkins, businesses, max_kmh)
+    legs = trajectory_legs(checkins, businesses, max_kmh, size)
     return legs.where("too_fast").select("user_id").distinct()
 
 
@@ -106,8 +115,8 @@ def drop_bots(
     max_kmh: float = AIRPLANE_KMH,
 ) -> DataFrame:
     """Drop the users who have more than ``heavy`` reviews and an impossible journey."""
-    suspects = checkpoint(reviews.groupBy("user_id").count().where(F.col("count") > heavy))
-    bots = find_bots(reviews, suspects, businesses, max_kmh)
+    counts = checkpoint(reviews.groupBy("user_id").count())
+    bots = find_bots(reviews, counts, businesses, heavy, max_kmh)
     return drop_keys(reviews, checkpoint(bots), "user_id")
 
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -15,6 +16,13 @@ _SAMPLES_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
 
 
+class _HotGroups(NamedTuple):
+    """The rows of the groups that were cut, and the group and number of each later slice."""
+
+    rows: DataFrame
+    slices: DataFrame
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window functions over groups that may be too large for one task.
@@ -29,26 +37,29 @@ class OrderedGroups:
     """
 
     sliced: DataFrame
-    hot_rows: DataFrame | None
     group: tuple[str, ...]
     order: tuple[str, ...]
+    hot: _HotGroups | None = None
 
     @classmethod
     def of(
         cls, df: DataFrame, group: Sequence[str], order: Sequence[str], size: int | None = None
     ) -> "OrderedGroups":
-        """Slice ``df``. ``size`` is its approximate number of rows, counted if not given."""
+        """Slice ``df``. ``size`` is its approximate number of rows, counted if not given.
+
+        More than ``task_rows`` rows are scanned several times, so they should be cheap to read.
+        """
         group, order = tuple(group), tuple(order)
         size = df.count() if size is None else size
         cuts = _sample_cuts(df, group, order, size)
         if not cuts:
-            return cls(df.withColumn("_slice", F.lit(0)), None, group, order)
+            return cls(df.withColumn("_slice", F.lit(0)), group, order)
         if len(set(cuts)) < len(cuts):
             # Equal rows fill more than a slice. A stored row id lets them be cut apart.
             distinct = checkpoint(df.withColumn("_copy", F.monotonically_increasing_id()))
             return cls.of(distinct, group, (*order, "_copy"), size)
-        sliced = _assign_slices(df, group, order, cuts)
-        return cls(sliced.drop("_hot"), sliced.where("_hot"), group, order)
+        sliced, hot = _assign_slices(df, group, order, cuts)
+        return cls(sliced, group, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -59,10 +70,10 @@ class OrderedGroups:
         """Number each group's rows from 0."""
         local = F.row_number().over(self._window()).cast("long") - 1
         numbered = self.sliced.withColumn(name, local)
-        if self.hot_rows is None:
+        if self.hot is None:
             return replace(self, sliced=numbered)
         running = F.sum("count").over(Window.partitionBy(*self.group).orderBy("_slice"))
-        sizes = self.hot_rows.groupBy(*self.group, "_slice").count()
+        sizes = self.hot.rows.groupBy(*self.group, "_slice").count()
         earlier = sizes.select("_slice", (running - F.col("count")).alias("_earlier"))
         position = F.col(name) + F.coalesce("_earlier", F.lit(0))
         return self._continued(numbered, earlier, name, position)
@@ -70,12 +81,12 @@ class OrderedGroups:
     def with_preceding(self, column: str, count: int, name: str) -> "OrderedGroups":
         """List the last ``count`` non-null values of ``column`` before each row, nearest first."""
         listed = self.sliced.withColumn(name, _preceding(column, count, self._window()))
-        if self.hot_rows is None:
+        if self.hot is None:
             return replace(self, sliced=listed)
         keys = [*self.group, "_slice"]
-        values = self.hot_rows.where(F.col(column).isNotNull())
+        values = self.hot.rows.where(F.col(column).isNotNull())
         tails = top_rows(values, keys, [F.desc(key) for key in self.order], count, "_from_end")
-        openings = self.hot_rows.select(*keys).distinct().withColumn("_from_end", F.lit(count + 1))
+        openings = self.hot.slices.withColumn("_from_end", F.lit(count + 1))
         across = Window.partitionBy(*self.group).orderBy("_slice", F.desc("_from_end"))
         earlier = (
             tails.select(*keys, "_from_end", column)
@@ -87,7 +98,7 @@ class OrderedGroups:
         extended = F.coalesce(F.slice(F.concat(name, "_earlier"), 1, count), F.col(name))
         return self._continued(listed, earlier, name, extended)
 
-    def _window(self):
+    def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.group, "_slice").orderBy(*self.order)
 
     def _continued(
@@ -99,7 +110,7 @@ class OrderedGroups:
         return replace(self, sliced=joined.drop("_earlier"))
 
 
-def _preceding(column: str, count: int, window) -> Column:
+def _preceding(column: str, count: int, window: WindowSpec) -> Column:
     steps = range(1, count + 1)
     lags = [F.expr(f"lag(`{column}`, {step}) IGNORE NULLS").over(window) for step in steps]
     return F.array_compact(F.array(*lags))
@@ -109,46 +120,55 @@ def _sort_key(group: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.struct(*group).alias("group"), F.struct(*order).alias("order"))
 
 
-def _sample_cuts(df: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> list[str]:
-    """Sort keys, as JSON, that cut the hot groups. They affect balance only, never results."""
+def _sample_cuts(df: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> list[Row]:
+    """Where to cut the hot groups: a sort ``key`` as JSON, and its ``group_hash``.
+
+    The cuts affect only the balance between tasks, never a result.
+    """
     spark = df.sparkSession
     limit = task_rows(spark)
     if size <= limit:
         return []
     slice_rows = max(size / (_SLICES_PER_PARTITION * shuffle_partitions(spark)), limit / 16)
     nth = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    cuts = (
+    key = F.to_json(_sort_key(group, order))
+    return (
         df.select(*group, *order)
         .sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
         .withColumn("_nth", nth)
         .where(F.col("_nth") % _SAMPLES_PER_SLICE == 0)
-        .select(F.to_json(_sort_key(group, order)))
+        .select(key.alias("key"), F.xxhash64(*group).alias("group_hash"))
+        .collect()
     )
-    return [cut for (cut,) in cuts.collect()]
 
 
 def _assign_slices(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Sequence[str]
-) -> DataFrame:
-    """Add ``_slice`` (0 in a group's first slice, else the number of its cut) and ``_hot``."""
+    df: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Sequence[Row]
+) -> tuple[DataFrame, _HotGroups]:
+    """Add ``_slice``: 0 up to a group's first cut, then the number of the last cut passed.
+
+    Rows of hot groups find that cut by binary search; all others skip the search.
+    """
     key = _sort_key(group, order)
-    key_type = df.select(key).schema[0].dataType
-    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type)))
+    listed = F.lit(f"[{','.join(cut.key for cut in cuts)}]")
+    bounds = F.sort_array(F.from_json(listed, ArrayType(df.select(key).schema[0].dataType)))
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
 
-    def cuts_own_group(index: Column) -> Column:
-        return F.get(bounds, index)["group"].eqNullSafe(F.struct(*group))
+    def if_own_cut(passed: Column) -> Column:
+        return F.when(F.get(bounds, passed - 1)["group"] == F.struct(*group), passed).otherwise(0)
 
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    passed = F.col("_passed")
-    return (
-        df.withColumn("_passed", F.aggregate(steps, F.lit(0), advance))
-        .withColumn("_slice", F.when(cuts_own_group(passed - 1), passed).otherwise(0))
-        .withColumn("_hot", (F.col("_slice") > 0) | cuts_own_group(passed))
-        .drop("_passed")
+    is_hot = F.xxhash64(*group).isin(sorted({cut.group_hash for cut in cuts}))
+    search = F.aggregate(steps, F.lit(0), advance, if_own_cut)
+    sliced = df.withColumn("_slice", F.when(is_hot, search).otherwise(0))
+    slices = (
+        df.sparkSession.range(1, numPartitions=1)
+        .select(F.posexplode(bounds))
+        .selectExpr("col.group.*", "pos + 1 AS _slice")
     )
+    return sliced, _HotGroups(sliced.where(is_hot), slices)
 
 
 def top_rows(
@@ -176,16 +196,16 @@ def latest_before(
     key: str,
     time: str,
     tiebreak: str,
+    details: Sequence[str],
     count: int,
     size: int | None = None,
 ) -> DataFrame:
     """As-of join: add ``latest``, the last ``count`` events of a probe's key before its time.
 
     "Before" is strict. Events are listed newest first, ties going to the greater ``tiebreak``,
-    as structs of all their columns but the key. Probes and events are merged into one timeline
+    as structs of their ``details`` columns. Probes and events are merged into one timeline
     per key, so the cost is their sum and not, as in a range join, their product.
     """
-    details = [column for column in events.columns if column != key]
     timeline = probes.unionByName(
         events.select(key, time, F.col(tiebreak).alias("_tie"), F.struct(*details).alias("_event")),
         allowMissingColumns=True,

@@ -11,7 +11,7 @@ from footfall.functions.sequences import (
     non_pad_mask,
     pad_sequence,
 )
-from footfall.operators.groups import ordered_list, top_rows
+from footfall.operators.groups import OrderedGroups, ordered_list, top_rows
 from footfall.operators.splits import split_by_position
 from footfall.plans.checkpoints import checkpoint
 from footfall.schemas import SPLITS
@@ -27,6 +27,9 @@ HISTORY_WEIGHT = 1.0
 LABEL_WEIGHT = 4.0
 SMOOTHING = 0.03
 
+# Codes are one more than the values they stand for, which keeps 0 free for padding.
+_CODED_ENTRY = "struct(line_no, item_id + 1 AS item, frequency + 1 AS count)"
+
 
 def in_splits(visits: DataFrame, *splits: str) -> DataFrame:
     """The rows of the given splits."""
@@ -87,12 +90,11 @@ def cohort_slice(visits: DataFrame, cohort: DataFrame, split: str = "test") -> D
 
 
 def _sequences_by_split(visits: DataFrame) -> DataFrame:
-    """One row per user, with a list of ``item`` and ``count`` codes named after each split.
-
-    Codes are one more than the values they stand for, which keeps 0 free for padding.
-    """
-    entry = "struct(line_no, item_id + 1 AS item, frequency + 1 AS count)"
-    lists = (f"sort_array(collect_list(if(split = '{s}', {entry}, NULL))) AS {s}" for s in SPLITS)
+    """One row per user, with a list of ``item`` and ``count`` codes named after each split."""
+    lists = (
+        f"sort_array(collect_list(if(split = '{split}', {_CODED_ENTRY}, NULL))) AS {split}"
+        for split in SPLITS
+    )
     return visits.groupBy("user_id").agg(*map(F.expr, lists))
 
 
@@ -104,6 +106,16 @@ def user_sequences(visits: DataFrame) -> DataFrame:
     return _sequences_by_split(visits).selectExpr("user_id", f"inline(array({rows}))")
 
 
+def user_sequence_pages(visits: DataFrame, page_size: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The non-empty ``user_sequences`` in numbered pages, for histories too long for one row."""
+    keys = ["user_id", "split"]
+    numbered = OrderedGroups.of(visits, keys, ["line_no"]).with_position().rows
+    pages = numbered.groupBy(*keys, F.expr(f"position DIV {page_size} AS page")).agg(
+        F.expr(f"sort_array(collect_list({_CODED_ENTRY})) AS codes")
+    )
+    return pages.selectExpr(*keys, "page", "codes.item AS item_codes", "codes.count AS count_codes")
+
+
 def sequence_examples(visits: DataFrame) -> DataFrame:
     """Two examples per user, each with ``inputs``, ``counts`` and ``labels``.
 

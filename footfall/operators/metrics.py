@@ -6,7 +6,7 @@ the ``c``-th of them at rank ``r``. ``t`` is the user's number of truth rows, re
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.groups import repeat_rows
@@ -96,9 +96,9 @@ def mean_metrics(hits: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def report_groups(like: DataFrame, **values: Sequence) -> DataFrame:
+def report_groups(spark: SparkSession, **values: Sequence) -> DataFrame:
     """Every combination of the given values, one column per keyword."""
-    groups = like.sparkSession.range(1, numPartitions=1)
+    groups = spark.range(1, numPartitions=1)
     for name, choices in values.items():
         groups = groups.withColumn(name, F.explode(F.lit(list(choices))))
     return groups.drop("id")
@@ -112,7 +112,7 @@ def ranking_report(
     Each keyword names a column that tells sets of lists apart, and gives its values.
     """
     hits = user_hits(lists, truth, ks, list(by), listed_only=True)
-    return mean_metrics(hits, report_groups(lists, **by, k=ks))
+    return mean_metrics(hits, report_groups(lists.sparkSession, **by, k=ks))
 
 
 def metric_variants(lists: DataFrame, truth: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -19,6 +19,7 @@ from footfall.operators.scan import (
     merge_lists,
     scan,
 )
+from footfall.operators.tiles import measure
 from footfall.plans.checkpoints import checkpoint
 from footfall.session import block_values
 
@@ -83,17 +84,17 @@ def top_k(
     the lower item id. ``policy`` is a name from ``SEEN_POLICIES`` or a column of such names.
     ``by`` names a small integer column of all inputs that keeps several models apart.
 
-    A catalogue that fits into one block is scanned. A larger one is indexed: the nearest cells
-    give each user a first list, and other cells are searched only if they could improve on it.
+    A catalogue that fits into one block is scanned. A larger one is indexed: the nearest cell
+    gives each user a first list, and other cells are searched only if they could improve on it.
     """
     users, items, seen = _prepare(users, items, k, seen, policy, by)
     keys = list_keys(users)
-    count, width = (0, 0) if by else _measure(items)
-    if count * width > block_values(users.sparkSession):
-        index = CellIndex.build(items, count, width)
-        lists = _search_index(index, users, k, seen, scoring, probes=2, exact=True)
+    sizes = measure(users, items, by)
+    if not by and any(size.items * size.width > block_values(users.sparkSession) for size in sizes):
+        index = CellIndex.build(items, sizes[0].items, sizes[0].width)
+        lists = _search_index(index, users, k, seen, scoring)
     else:
-        lists, is_final = scan(users, items, k, seen, scoring, by)
+        lists, is_final = scan(users, items, k, seen, scoring, by, sizes)
         lists = lists if is_final else merge_lists(lists, keys, k)
     return lists.select(*keys, "rank", "item_id", "score", "seen")
 
@@ -110,13 +111,13 @@ def approx_top_k(
     The number of cells is the least that finds the share ``recall`` of the exact lists of a
     sample of users. A user whose cells hold too few candidates is searched exactly.
     """
-    count, width = _measure(items)
-    if not count:
+    sizes = measure(users, items)
+    if not sizes:
         return top_k(users, items, k, seen)
     users, items, seen = _prepare(users, items, k, seen, "drop")
-    index = CellIndex.build(items, count, width)
+    index = CellIndex.build(items, sizes[0].items, sizes[0].width)
     probes = _probes_for_recall(index, users, k, seen, recall)
-    lists = _search_index(index, users, k, seen, Scoring(), probes, exact=False)
+    lists = _search_index(index, users, k, seen, Scoring(), probes)
     return lists.select(*list_keys(users), "rank", "item_id", "score", "seen")
 
 
@@ -138,32 +139,23 @@ def _prepare(users, items, k, seen, policy, by=None):
     return users, items.select(*model, "item_id", "vec"), seen
 
 
-def _measure(items: DataFrame) -> tuple[int, int]:
-    count, width = items.agg(F.count("*"), F.max(F.array_size("vec"))).first()
-    return count, width or 0
-
-
 def _search_index(
     index: CellIndex,
     users: DataFrame,
     k: int,
     seen: DataFrame | None,
     scoring: Scoring,
-    probes: int,
-    exact: bool,
+    probes: int | None = None,
 ) -> DataFrame:
+    """Search each user's nearest cell, then those others that could beat its ``k``-th item."""
     keys, located = list_keys(users), index.locate(seen)
 
     def search(routed: DataFrame) -> DataFrame:
         return scan(checkpoint(routed), index.items, k, located, scoring, CELL).rows
 
-    first = checkpoint(merge_lists(search(index.nearest(users, probes)), keys, k))
+    first = checkpoint(merge_lists(search(index.nearest(users)), keys, k))
     floor = (F.col(PRODUCT) - scoring.slack).alias(FLOOR)
     pending = users.join(first.where(F.col("rank") == k).select(*keys, floor), keys, "left")
-    if not exact:
-        pending = pending.where(F.col(FLOOR).isNull())
-        if pending.isEmpty():
-            return first
     return merge_lists(first.unionByName(search(index.promising(pending, probes))), keys, k)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.arrow import to_matrix, to_numpy
 from footfall.operators.groups import top_rows
-from footfall.operators.tiles import Tile, Tiled, map_tiles
+from footfall.operators.tiles import CellSize, Tile, Tiled, map_tiles, strips
 from footfall.schemas import BOOLEAN, DOUBLE, INT, struct
 
 # Columns of a search that steer it and are not part of what identifies a list.
@@ -51,6 +51,7 @@ def scan(
     seen: DataFrame | None,
     scoring: Scoring,
     cell: str | None = None,
+    sizes: list[CellSize] | None = None,
 ) -> Tiled:
     """The ``k`` best items of every tile for each row of ``users``.
 
@@ -67,9 +68,8 @@ def scan(
         **{PRODUCT: DOUBLE, _SORT_KEY: DOUBLE},
     )
     kernel = partial(_scan_tile, keys=keys, k=k, scoring=scoring)
-    return map_tiles(
-        users, items, kernel, schema, query_key="user_id", item_key="item_id", pairs=seen, cell=cell
-    )
+    ids = {"query_key": "user_id", "item_key": "item_id"}
+    return map_tiles(users, items, kernel, schema, **ids, pairs=seen, cell=cell, sizes=sizes)
 
 
 def merge_lists(candidates: DataFrame, keys: list[str], k: int) -> DataFrame:
@@ -88,7 +88,7 @@ def _scan_tile(tile: Tile, keys: list[str], k: int, scoring: Scoring) -> pa.Tabl
         floors = np.fmax(floors, to_numpy(queries[FLOOR]))
 
     found = []
-    for strip in tile.strips():
+    for strip in strips(len(queries), len(items)):
         products = vectors[strip] @ catalog
         marked = np.arange(*np.searchsorted(seen_rows, [strip.start, strip.stop]))
         marked = marked[~np.isnan(seen_scores[marked])]

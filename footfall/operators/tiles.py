@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,7 +27,13 @@ from footfall.session import block_values
 # A tile is worth a task of its own from the first number of scores on, and is cut at the second.
 _MIN_TILE_SCORES, _MAX_TILE_SCORES = 1 << 21, 1 << 30
 _MAX_PARTITIONS = 100_000
-_STRIP_SCORES = 1 << 18
+_STRIP_SCORES = 1 << 20
+
+
+def strips(rows: int, columns: int, scores: int = _STRIP_SCORES) -> Iterator[slice]:
+    """Runs of the rows of a score matrix that are small enough to stay in a processor cache."""
+    step = max(scores // columns, 2)
+    return (slice(start, start + step) for start in range(0, rows, step))
 
 
 class Tile(NamedTuple):
@@ -37,11 +43,6 @@ class Tile(NamedTuple):
     items: pa.Table
     pairs: pa.Table | None
 
-    def strips(self, scores: int = _STRIP_SCORES) -> Iterator[slice]:
-        """Runs of queries whose scores against all the items fit into a processor cache."""
-        step = max(scores // len(self.items), 8)
-        return (slice(start, start + step) for start in range(0, len(self.queries), step))
-
     def marked_cells(self, query_key: str, item_key: str) -> tuple[np.ndarray, ...]:
         """Where the pairs lie: query rows (ascending), item rows, and rows of ``pairs``.
 
@@ -70,6 +71,15 @@ class Tiled(NamedTuple):
     is_final: bool
 
 
+class CellSize(NamedTuple):
+    """The numbers of queries and items in one cell, and the width of their vectors."""
+
+    cell: int
+    queries: int
+    items: int
+    width: int
+
+
 class _Grid(NamedTuple):
     """For each cell, into how many blocks its queries and its items are cut."""
 
@@ -78,6 +88,19 @@ class _Grid(NamedTuple):
     partitions: int
 
 
+def measure(queries: DataFrame, items: DataFrame, cell: str | None = None) -> list[CellSize]:
+    """The size of every cell that has both queries and items."""
+    number = _cell_number(cell)
+    rows = (
+        queries.select(number.alias("cell"), F.lit(None).cast("int").alias("width"))
+        .union(items.select(number, F.array_size("vec")))
+        .groupBy("cell")
+        .agg(F.count_if(F.isnull("width")), F.count("width"), F.max("width"))
+        .collect()
+    )
+    return [size for size in map(CellSize._make, rows) if size.queries and size.items]
+
+
 def map_tiles(
     queries: DataFrame,
     items: DataFrame,
@@ -88,15 +111,18 @@ def map_tiles(
     item_key: str,
     pairs: DataFrame | None = None,
     cell: str | None = None,
+    sizes: list[CellSize] | None = None,
 ) -> Tiled:
     """Apply ``kernel`` to tiles in which every query meets every item exactly once.
 
     Both tables have a ``vec``. ``pairs`` has both keys, and each of its rows is delivered to the
     tile in which that query and item meet. With ``cell``, a small non-negative integer column of
-    all inputs, a query meets only the items of its own cell.
+    all inputs, a query meets only the items of its own cell. ``sizes`` is the result of
+    ``measure``, if the caller has it already.
     """
-    cell_number = F.col(cell).cast("int") if cell else F.lit(0)
-    grid = _plan_grid(queries, items, cell_number)
+    cell_number = _cell_number(cell)
+    sizes = measure(queries, items, cell) if sizes is None else sizes
+    grid = _plan_grid(queries.sparkSession, sizes)
     tiles_per_cell = (q * i for q, i in zip(grid.query_blocks, grid.item_blocks))
     first_tile, query_blocks, item_blocks = (
         F.get(long_array(values), cell_number)
@@ -104,7 +130,7 @@ def map_tiles(
     )
 
     def place(df: DataFrame, role: str, by_query: bool, by_item: bool) -> DataFrame:
-        def block(keyed: bool, key: str, count):
+        def block(keyed: bool, key: str, count: Column) -> Column:
             if keyed:
                 return F.pmod(F.xxhash64(key), count)
             return F.explode(F.sequence(F.lit(0), count - 1))
@@ -147,25 +173,20 @@ def _unpack(table: pa.Table, role: str) -> pa.Table | None:
     return pa.Table.from_struct_array(table[role].combine_chunks().drop_null())
 
 
-def _plan_grid(queries: DataFrame, items: DataFrame, cell_number) -> _Grid:
-    """Count both sides and cut them so that tiles fit in memory and keep every core busy."""
-    spark = queries.sparkSession
-    census = (
-        queries.select(cell_number.alias("cell"), F.lit(None).cast("int").alias("width"))
-        .union(items.select(cell_number, F.array_size("vec")))
-        .groupBy("cell")
-        .agg(F.count_if(F.isnull("width")), F.count("width"), F.max("width"))
-        .collect()
-    )
-    census = [row for row in census if row[1] and row[2]]
-    scores = sum(query_count * item_count for _, query_count, item_count, _ in census)
+def _cell_number(cell: str | None) -> Column:
+    return F.col(cell).cast("int") if cell else F.lit(0)
+
+
+def _plan_grid(spark: SparkSession, sizes: list[CellSize]) -> _Grid:
+    """Cut both sides so that tiles fit in memory and keep every core busy."""
+    scores = sum(size.queries * size.items for size in sizes)
     fair_share = math.ceil(scores / spark.sparkContext.defaultParallelism)
     tile_scores = min(max(fair_share, _MIN_TILE_SCORES), _MAX_TILE_SCORES)
 
-    cells = max((row.cell for row in census), default=0) + 1
+    cells = max((size.cell for size in sizes), default=0) + 1
     query_blocks, item_blocks, values = [0] * cells, [0] * cells, 0
     limit = block_values(spark)
-    for number, query_count, item_count, width in census:
+    for number, query_count, item_count, width in sizes:
         block_rows = max(limit // max(width, 1), 1)
         item_blocks[number] = math.ceil(item_count / block_rows)
         by_work = query_count * item_count / item_blocks[number] / tile_scores

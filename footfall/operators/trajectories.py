@@ -9,6 +9,8 @@ from footfall.functions.geo import AIRPLANE_KMH, TRAIN_KMH, faster_than, haversi
 from footfall.functions.time import hours_between
 from footfall.operators.checkins import TIME_ORDER
 from footfall.operators.groups import OrderedGroups
+from footfall.plans.checkpoints import checkpoint
+from footfall.session import task_rows
 
 # Only accounts with more check-ins than this can be judged to be bots.
 HEAVY_USER_CHECKINS = 300
@@ -27,8 +29,13 @@ def leg_between(start: Column, end: Column) -> tuple[Column, Column]:
     return km, hours_between(start["date"], end["date"])
 
 
-def with_legs(stops: DataFrame, group: Sequence[str], size: int | None = None) -> DataFrame:
-    """Add each stop's ``position`` in its group, and ``km`` and ``hours`` since the one before."""
+def with_legs(stops: DataFrame, group: Sequence[str], size: int) -> DataFrame:
+    """Add each stop's ``position`` in its group, and ``km`` and ``hours`` since the one before.
+
+    ``size`` is the approximate number of stops.
+    """
+    if size > task_rows(stops.sparkSession):
+        stops = checkpoint(stops)
     ordered = OrderedGroups.of(stops, group, TIME_ORDER, size)
     walked = ordered.with_position().with_preceding("stop", 1, "_before").rows
     km, hours = leg_between(F.get("_before", 0), F.col("stop"))
@@ -36,13 +43,18 @@ def with_legs(stops: DataFrame, group: Sequence[str], size: int | None = None) -
 
 
 def trajectory_legs(
-    checkins: DataFrame, businesses: DataFrame, max_kmh: float = AIRPLANE_KMH
+    checkins: DataFrame,
+    businesses: DataFrame,
+    max_kmh: float = AIRPLANE_KMH,
+    size: int | None = None,
 ) -> DataFrame:
     """One row per check-in with the distance, time and speed since the user's previous one.
 
-    All three are null on a first visit, and the speed also where no time has passed.
+    All three are null on a first visit, and the speed also where no time has passed. ``size``
+    saves counting the check-ins where their number is known.
     """
-    legs = with_legs(with_stops(checkins, businesses), ["user_id"], checkins.count())
+    size = checkins.count() if size is None else size
+    legs = with_legs(with_stops(checkins, businesses), ["user_id"], size)
     return legs.select(
         "user_id",
         "position",

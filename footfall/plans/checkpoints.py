@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import is_local
 from footfall.sources.files import join_path, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         active = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if active is None:
-            if not folder and context.master.split("[")[0] != "local":
+            if not folder and not is_local(context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="footfall-"))
             active = context.getCheckpointDir()

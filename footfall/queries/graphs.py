@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import export, graph_tables, visit_tables
-from footfall.models import propagation
+from footfall.models import propagation, text
 from footfall.operators import covisitation, features, graphs, neighborhoods, sampling, splits
 from footfall.operators.histories import KNOWN_SPLITS, in_splits, known_visits
 from footfall.operators.ids import number_nodes
@@ -113,6 +113,16 @@ def title_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.title_features(read_table(spark, data_dir, "titles"))
 
 
+def title_text_embeddings(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Each title's text as a vector, by the pretrained sentence model in ``model_dir``.
+
+    Without a model the vector is a rarity-weighted random projection of the title's words.
+    """
+    return text.embed_titles(read_table(spark, data_dir, "titles"), model_dir)
+
+
 def user_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and number of ratings per user, as node features."""
     return features.user_rating_features(read_table(spark, data_dir, "ratings"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import export, history_scoring, history_training, visit_tables
-from footfall.models.history import encoders, inputs, scoring
+from footfall.models.history import encoders, inputs, scoring, self_attention
 from footfall.models.history.training import TrainingSettings
 from footfall.models.layers import load_layers
 from footfall.operators import histories, sampling
@@ -17,12 +17,12 @@ from footfall.sources.tables import read_table
 
 
 def _degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(covisitation_degrees(histories.known_visits(visits(spark, data_dir))))
+    return covisitation_degrees(histories.known_visits(visits(spark, data_dir)))
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _entries(spark: SparkSession, data_dir: str, degrees: DataFrame | None = None) -> DataFrame:
     items = read_table(spark, data_dir, "item_vectors")
-    return inputs.embedded_entries(visits(spark, data_dir), items)
+    return inputs.embedded_entries(visits(spark, data_dir), items, degrees)
 
 
 def _layers(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
@@ -61,6 +61,11 @@ def user_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.user_sequences(visits(spark, data_dir))
 
 
+def user_sequence_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sequences in rows of at most 700 entries, so that no user can outgrow a row."""
+    return histories.user_sequence_pages(visits(spark, data_dir))
+
+
 def padded_sequence_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-length training and evaluation examples, with masks, for a sequence model."""
     return visit_tables.export_examples(spark, data_dir, scratch_folder(spark, "examples"))
@@ -84,7 +89,7 @@ def soft_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's own weighted graph over the positions of their history."""
     entries = histories.history_entries(visits(spark, data_dir))
-    return histories.history_subgraph(entries, _degrees(spark, data_dir))
+    return histories.history_subgraph(entries, checkpoint(_degrees(spark, data_dir)))
 
 
 def history_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def history_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_graph_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user vector from two chained graph-convolution heads over their history."""
-    entries = _entries(spark, data_dir).join(_degrees(spark, data_dir), "item_id")
+    entries = _entries(spark, data_dir, _degrees(spark, data_dir))
     return _encoded(entries, encoders.GraphEncoder(_layers(spark, data_dir, scoring.HEAD_LAYERS)))
 
 
@@ -112,6 +117,13 @@ def history_convolution_vectors(
     return _encoded(_entries(spark, data_dir), encoder)
 
 
+def neural_sequence_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user vector from a self-attention encoder trained to anticipate the user's next visits."""
+    entries = checkpoint(_entries(spark, data_dir))
+    encoder, _ = self_attention.fit_self_attention(entries)
+    return _encoded(entries, encoder)
+
+
 def history_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty items per user from their history, fusing the four branches of the supplied model."""
     source = export.export_visits(spark, data_dir, scratch_folder(spark, "triples"))

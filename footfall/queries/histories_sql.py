@@ -150,6 +150,14 @@ LEFT JOIN (
 ) USING (user_id, split)
 """
 
+USER_SEQUENCE_PAGES = """
+SELECT user_id, split, page, list(item_id + 1 ORDER BY line_no) AS item_codes,
+       list(frequency + 1 ORDER BY line_no) AS count_codes
+FROM (SELECT *, (row_number() OVER (PARTITION BY user_id, split ORDER BY line_no) - 1) // 700 AS page
+      FROM visits)
+GROUP BY ALL
+"""
+
 PADDED_SEQUENCE_EXAMPLES = f"""
 WITH sequences AS ({USER_SEQUENCES}),
 examples AS (

@@ -11,9 +11,27 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training jobs repeat the same plans, whose generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
 }
 
+# On one machine tasks are small, and time goes to setting them up: to large memory pages, a file
+# per shuffle partition, a class loader per session and plan descriptions that nobody reads.
+LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 TASK_ROWS = "spark.footfall.taskRows"
 BLOCK_VALUES = "spark.footfall.blockValues"
 
@@ -22,10 +40,15 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("footfall")
+    builder = SparkSession.builder.appName("footfall").config(map=SESSION_DEFAULTS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether ``master`` runs all of Spark in one process."""
+    return master.split("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -88,6 +88,8 @@ def read_dictionary(spark: SparkSession, path: str, number: str, key: str) -> Da
 
 
 def _reader(spark: SparkSession, schema: StructType, keep_empty_text: bool):
-    reader = spark.read.schema(schema).options(mode="FAILFAST", **_DIALECT)
+    # Left at its default, the last option makes the parser swallow a NUL beside a quote.
+    options = {**_DIALECT, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+    reader = spark.read.schema(schema).options(**options)
     # Spark reads "" as null unless null is spelt as something else that never occurs.
     return reader.option("nullValue", uuid.uuid4().hex) if keep_empty_text else reader

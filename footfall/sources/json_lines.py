@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from footfall import schemas
 from footfall.functions.time import TIME_PATTERN
 from footfall.operators.ordering import number_rows
+from footfall.plans.checkpoints import checkpoint
 from footfall.sources.files import join_path
 from footfall.sources.lines import read_lines
 
@@ -96,6 +97,11 @@ def _text_map(name: str) -> str:
     ))"""
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """A checkpoint of ``parse_json_lines`` that keeps the raw text of the unusable lines only."""
+    return checkpoint(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The usable rows of ``parse_json_lines``, without their raw text."""
     return parsed.where(F.col("reason").isNull()).drop("line", "reason")

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.schemas import TABLES
-from footfall.sources.files import join_path
+from footfall.sources.files import join_path, require_inputs
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,7 +17,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
+    """One input table under its declared schema. Stops if it is missing."""
+    require_inputs(spark, table_path(data_dir, name))
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -10,27 +10,42 @@ from footfall.schemas import DATE, LONG, STRING, TIME, struct
 from footfall.streaming.base import TableStream
 
 
+def _merge_months(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month_end").agg(
+        F.max("reviews").alias("reviews"), F.sum("distinct_reviews").alias("distinct_reviews")
+    )
+
+
 class MonthlyCounts(TableStream):
     """Rows and distinct reviews per calendar month.
 
-    A copy may come years after the original, so the state store remembers every review id. It is
-    partitioned by that id, and a busy month is summed by many tasks before the shuffle.
+    A copy may come years after the original, so the state store remembers every review id beside
+    each month's running total. It does so in an aggregation, which unlike ``dropDuplicates``
+    folds a flood of copies before the shuffle. A batch stores the new totals and the number of
+    reviews that no earlier batch has seen.
     """
 
     schema = struct(month_end=DATE, reviews=LONG, distinct_reviews=LONG)
     keys = ("month_end",)
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, _merge_months)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.dropna(subset=["date"])
-        rows = dated.select("review_id", month_end("date").alias("month_end"))
-        firsts = rows.dropDuplicates(["review_id"]).withColumn("is_first", F.lit(True))
+        # In a stream this is the time of the batch, and it stays the same when a batch is replayed.
+        arrival = F.current_timestamp().alias("arrival")
+        own_and_total = F.explode(F.array("review_id", F.lit(None))).alias("review_id")
         return (
-            firsts.unionByName(rows.withColumn("is_first", F.lit(False)))
-            .groupBy("month_end")
-            .agg(
-                F.count_if(~F.col("is_first")).alias("reviews"),
-                F.count_if("is_first").alias("distinct_reviews"),
-            )
+            stream.dropna(subset=["date"])
+            .select(month_end("date").alias("month_end"), own_and_total, arrival)
+            .groupBy("month_end", "review_id")
+            .agg(F.count("*").alias("rows"), (F.min("arrival") == F.max("arrival")).alias("is_new"))
+        )
+
+    def changes(self, batch: DataFrame, version: int) -> DataFrame:
+        first_seen = F.col("is_new") & F.col("review_id").isNotNull()
+        return batch.groupBy("month_end").agg(
+            F.max("rows").alias("reviews"), F.count_if(first_seen).alias("distinct_reviews")
         )
 
 
