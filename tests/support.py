@@ -12,9 +12,20 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from footfall.schemas import TABLES
+from footfall.session import BLOCK_VALUES, TASK_ROWS
 
 START = datetime(2020, 1, 1)
 
+# Limits so tight that small tables take the paths meant for huge ones.
+CRAMPED = {
+    TASK_ROWS: 50,
+    BLOCK_VALUES: 320,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+    "spark.sql.shuffle.partitions": 5,
+}
+
 
 def data_dir(name: str) -> str:
     """One of the data sets below TEST_DATA_DIR."""
@@ -85,6 +96,29 @@ def scalar_sql(folder: str, sql: str, **results: pa.Table):
     return run_sql(folder, sql, **results)[0][0].as_py()
 
 
+def read_rows(folder: str, table: str) -> list[dict]:
+    """An input table as plain Python rows."""
+    return pq.read_table(os.path.join(folder, f"{table}.parquet")).to_pylist()
+
+
+def reshuffled(source: str, folder: Path) -> str:
+    """A copy of a data set with every table's rows in reverse order."""
+    return write_dataset(folder, **{name: read_rows(source, name)[::-1] for name in TABLES})
+
+
+def lists_by_user(lists, item: str = "item_id") -> dict:
+    """Each user's items in rank order, after checking that the lists are well formed."""
+    grouped = {}
+    for user, *entry in rows_of(lists, "user_id", "rank", item, "score"):
+        grouped.setdefault(user, []).append(entry)
+    for entries in grouped.values():
+        ranks, items, scores = zip(*entries)
+        assert ranks == tuple(range(1, len(entries) + 1))
+        assert len(set(items)) == len(items)
+        assert np.isfinite(scores).all() and (np.diff(scores) <= 0).all()
+    return {user: [entry[1] for entry in entries] for user, entries in grouped.items()}
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
