@@ -147,22 +147,23 @@ def _assign_slices(
 ) -> tuple[DataFrame, _HotGroups]:
     """Add ``_slice``: 0 up to a group's first cut, then the number of the last cut passed.
 
-    Rows of hot groups find that cut by binary search; all others skip the search.
+    Rows of hot groups find that cut by a binary search, which is unrolled into one projection per
+    step so that it runs as generated code. All other rows skip it.
     """
     key = _sort_key(group, order)
     listed = F.lit(f"[{','.join(cut.key for cut in cuts)}]")
     bounds = F.sort_array(F.from_json(listed, ArrayType(df.select(key).schema[0].dataType)))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    def if_own_cut(passed: Column) -> Column:
-        return F.when(F.get(bounds, passed - 1)["group"] == F.struct(*group), passed).otherwise(0)
-
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
     is_hot = F.xxhash64(*group).isin(sorted({cut.group_hash for cut in cuts}))
-    search = F.aggregate(steps, F.lit(0), advance, if_own_cut)
-    sliced = df.withColumn("_slice", F.when(is_hot, search).otherwise(0))
+
+    passed = F.col("_passed")
+    searched = df.withColumns({"_key": F.when(is_hot, key), "_passed": F.when(is_hot, 0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << bit)
+        reached = F.get(bounds, further - 1) <= F.col("_key")
+        searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    own_cut = F.when(F.get(bounds, passed - 1)["group"] == F.col("_key.group"), passed).otherwise(0)
+    # A generator keeps the optimiser from copying the whole search into later filters.
+    sliced = searched.select(*df.columns, F.explode(F.array(own_cut)).alias("_slice"))
     slices = (
         df.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(bounds))

@@ -20,6 +20,8 @@ CELL = "_cell"
 PRODUCT = "_product"
 _SORT_KEY = "_sort_key"
 
+_LANES = 256
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -98,16 +100,18 @@ def _scan_tile(tile: Tile, keys: list[str], k: int, scoring: Scoring) -> pa.Tabl
     rows, columns, products = map(np.concatenate, zip(*found))
 
     scores, sort_keys = scoring.scores(products)
-    order = np.lexsort((-sort_keys, rows))
+    # Complex numbers sort by their real part first, and several times faster than lexsort.
+    order = np.argsort(rows - 1j * sort_keys, kind="stable")
     rank = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
     best, rank = order[rank <= k], rank[rank <= k]
     rows, columns = rows[best], columns[best]
+    cells, seen_cells = rows * len(items) + columns, seen_rows * len(items) + seen_columns
     result = {
         **{name: queries[name].take(rows) for name in keys},
         "rank": rank,
         "item_id": items["item_id"].take(columns),
         "score": scores[best],
-        "seen": np.isin(rows * len(items) + columns, seen_rows * len(items) + seen_columns),
+        "seen": np.isin(cells, seen_cells, assume_unique=True),
         PRODUCT: products[best],
         _SORT_KEY: sort_keys[best],
     }
@@ -115,12 +119,22 @@ def _scan_tile(tile: Tile, keys: list[str], k: int, scoring: Scoring) -> pa.Tabl
 
 
 def _contenders(products: np.ndarray, k: int, floors: np.ndarray, slack: float):
-    """Cells, in row-major order, among which each row's ``k`` best are certain to be."""
-    place = max(products.shape[1] - k, 0)
-    kth = np.partition(products, place, axis=1)[:, place]
-    keep = products >= np.maximum(kth - slack, floors)[:, None]
-    # Of items that tie exactly, only the first k can win. This matters for a zero vector.
-    crowded = np.flatnonzero(np.count_nonzero(keep, axis=1) > 2 * k)
-    ties = products[crowded] == kth[crowded, None]
-    keep[crowded] &= ~ties | (ties.cumsum(axis=1) <= k)
-    return np.divmod(np.flatnonzero(keep), products.shape[1])
+    """Cells, in row-major order, among which each row's ``k`` best are certain to be.
+
+    A long row is folded into lanes. The ``k``-th best of the lanes' maxima is reached by at least
+    ``k`` items, and by few more, and is much cheaper to find than the ``k``-th best item.
+    """
+    rows, columns = products.shape
+    lanes = max(_LANES, 4 * k)
+    leaders = products
+    if columns >= 2 * lanes:
+        leaders = products[:, : columns - columns % lanes].reshape(rows, -1, lanes).max(axis=1)
+    place = max(leaders.shape[1] - k, 0)
+    bar = np.partition(leaders, place, axis=1)[:, place, None]
+    keep = products >= np.maximum(bar - slack, floors[:, None])
+    if np.count_nonzero(keep) > 4 * k * rows:
+        # Of items that tie exactly, only the first k can win. This matters for a zero vector.
+        crowded = np.flatnonzero(keep.sum(axis=1) > 4 * k)
+        ties = products[crowded] == bar[crowded]
+        keep[crowded] &= ~ties | (ties.cumsum(axis=1) <= k)
+    return np.divmod(np.flatnonzero(keep), columns)

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 from footfall.functions.text import maps_as_json
 from footfall.operators.ordering import sort_rows
 from footfall.schemas import LONG, STRING, TIME_FORMAT, struct
-from footfall.sources.files import join_path
+from footfall.sources.files import output_path
 
 # RFC 4180 quoting: a quote inside a field is doubled, and a backslash means nothing.
 _DIALECT = {
@@ -35,7 +35,7 @@ def write_csv(df: DataFrame, folder: str, name: str, order: Sequence[str] = ())
 
     With ``order``, the part files hold the rows in that order when read in name order.
     """
-    path = join_path(folder, csv_name(name))
+    path = output_path(folder, csv_name(name))
     flat = maps_as_json(sort_rows(df, order) if order else df)
     for field in df.schema:
         if isinstance(field.dataType, ArrayType | StructType):
@@ -66,7 +66,7 @@ def write_tsv(
     df: DataFrame, folder: str, name: str, columns: Sequence[str], order: Sequence[str] = ()
 ) -> str:
     """Write ``columns`` tab-separated and without a header, optionally in ``order``."""
-    path = join_path(folder, name)
+    path = output_path(folder, name)
     rows = (sort_rows(df, order) if order else df).select(*columns)
     rows.write.options(sep="\t", lineSep="\n", **_DIALECT).csv(path, mode="overwrite")
     return path

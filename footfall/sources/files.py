@@ -10,6 +10,13 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def output_path(folder: str, name: str) -> str:
+    """The place of one named output. Writing there can never replace ``folder`` or leave it."""
+    if name in ("", ".", "..") or "/" in name:
+        raise ValueError(f"{name!r} is not a plain output name")
+    return join_path(folder, name)
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as that file system's object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -15,7 +15,7 @@ from footfall import schemas
 from footfall.functions.time import TIME_PATTERN
 from footfall.operators.ordering import number_rows
 from footfall.plans.checkpoints import checkpoint
-from footfall.sources.files import join_path
+from footfall.sources.files import output_path
 from footfall.sources.lines import read_lines
 
 MALFORMED = "malformed"
@@ -129,7 +129,7 @@ def read_jsonl(
 
 def write_jsonl(df: DataFrame, folder: str, name: str) -> str:
     """Write UTF-8 JSON Lines that ``read_jsonl`` reads back unchanged. Returns the path."""
-    path = join_path(folder, name)
+    path = output_path(folder, name)
     df.write.option("timestampNTZFormat", schemas.TIME_FORMAT).json(path, mode="overwrite")
     return path
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.operators.ordering import sort_rows
 from footfall.plans.checkpoints import checkpoint
 from footfall.schemas import LONG, STRING, struct
-from footfall.sources.files import join_path
+from footfall.sources.files import output_path
 from footfall.sources.tables import local_table
 
 _BLOCK_SHIFTS = struct(file=STRING, block=LONG, shift=LONG)
@@ -44,7 +44,7 @@ def write_lines(
     lines: DataFrame, folder: str, name: str, partition_by: str, order: Sequence[str]
 ) -> str:
     """Write ``line`` as UTF-8 text in ``order``, with one folder per value of ``partition_by``."""
-    path = join_path(folder, name)
+    path = output_path(folder, name)
     ordered = sort_rows(lines, [partition_by, *order]).select(partition_by, "line")
     ordered.write.mode("overwrite").partitionBy(partition_by).text(path)
     return path

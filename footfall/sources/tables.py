@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.schemas import TABLES
-from footfall.sources.files import join_path, require_inputs
+from footfall.sources.files import join_path, output_path, require_inputs
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,7 +26,7 @@ def write_table(
     df: DataFrame, folder: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
     """Write ``folder/name``, replacing an earlier table, and return it as read back."""
-    path = join_path(folder, name)
+    path = output_path(folder, name)
     df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if partition_by else stored

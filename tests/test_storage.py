@@ -34,6 +34,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         checkpoints.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("name", ["", ".", "..", "a/../.."])
+def test_an_output_cannot_take_the_place_of_its_folder(frame, tmp_path, name):
+    with pytest.raises(ValueError, match="plain output name"):
+        write_table(frame([], ROW), tmp_path / "a" / "b", name)
+
+
 def test_a_stored_table_is_reused_unless_it_is_half_written(spark, frame, tmp_path):
     def stored(value):
         return rows_of(materialize(spark, tmp_path, "table", lambda: frame([(1, value)], ROW)))
