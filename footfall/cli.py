@@ -1,4 +1,4 @@
-"""The command line: ``python -m footfall JOB ...``. A job's options are its function's parameters."""
+"""The command line: ``python -m footfall JOB ...``. A job's parameters become its options."""
 
 import argparse
 import dataclasses
@@ -25,9 +25,11 @@ from footfall.jobs import (
     visit_tables,
 )
 from footfall.plans.checkpoints import clear_scratch
+from footfall.queries.catalog import store_query
 from footfall.session import build_session
 
 JOBS: dict[str, Callable] = {
+    "query": store_query,
     "curate": curate.curate,
     "split": splitting.split,
     "encode": splitting.encode,
@@ -90,7 +92,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default)
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. A settings object contributes one option per field."""
     parser = argparse.ArgumentParser(prog="footfall", description="Check-in analytics on Spark.")
-    parser.add_argument("--master", help="Spark master, such as local[8]; not needed with spark-submit")
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")

@@ -1,6 +1,8 @@
 """Arithmetic on vectors stored as arrays of doubles."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName, as_column
@@ -8,10 +10,30 @@ from footfall.functions.columns import ColumnOrName, as_column
 # Norms are taken to be at least this, so that a zero vector stays zero when it is normalised.
 NORM_FLOOR = 1e-5
 
+_MAX_WRITTEN_OUT = 64
+
+
+def vector_width(df: DataFrame, column: str = "vec") -> int:
+    """The width of a table's vectors, as one of them shows it; 1 for an empty table."""
+    return next((width for (width,) in df.select(F.array_size(column)).take(1)), 1)
+
+
+def sum_over_places(width: int, term: Callable[[str], str]) -> Column:
+    """The sum of the SQL ``term(place)`` over the places 0 to ``width - 1``.
+
+    Array lambdas are interpreted, so a narrow sum is written out and runs as generated code,
+    several times faster. Use it for work that is done once per pair and not once per vector.
+    """
+
+    def written_out(places: range) -> str:
+        if len(places) == 1:
+            return f"({term(str(places[0]))})"
+        middle = len(places) // 2
+        return f"({written_out(places[:middle])} + {written_out(places[middle:])})"
 
-def total(vector: ColumnOrName) -> Column:
-    """The sum of a vector's elements."""
-    return F.aggregate(vector, F.lit(0.0), lambda partial, x: partial + x)
+    if width <= _MAX_WRITTEN_OUT:
+        return F.expr(written_out(range(width)) if width else "0D")
+    return F.expr(f"aggregate(sequence(0, {width - 1}), 0D, (_sum, _at) -> _sum + ({term('_at')}))")
 
 
 def add(a: ColumnOrName, b: ColumnOrName) -> Column:
@@ -19,11 +41,6 @@ def add(a: ColumnOrName, b: ColumnOrName) -> Column:
     return F.zip_with(a, b, lambda x, y: x + y)
 
 
-def subtract(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Element-wise difference."""
-    return F.zip_with(a, b, lambda x, y: x - y)
-
-
 def multiply(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Element-wise product."""
     return F.zip_with(a, b, lambda x, y: x * y)
@@ -35,16 +52,16 @@ def scale(vector: ColumnOrName, factor: Column | float) -> Column:
 
 
 def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Inner product; null if either vector is."""
-    return total(multiply(a, b))
+    """Inner product of vectors of any width; null if either is."""
+    return F.aggregate(multiply(a, b), F.lit(0.0), lambda partial, x: partial + x)
 
 
-def l1_norm(vector: ColumnOrName) -> Column:
-    """The sum of absolute values."""
-    return F.aggregate(vector, F.lit(0.0), lambda partial, x: partial + F.abs(x))
+def fixed_dot(a: str, b: str, width: int) -> Column:
+    """The faster ``dot`` for two SQL expressions whose width is known."""
+    return sum_over_places(width, lambda place: f"double({a}[{place}]) * {b}[{place}]")
 
 
-def _from_norm(vector: ColumnOrName, finish) -> Column:
+def _from_norm(vector: ColumnOrName, finish: Callable[[Column], Column]) -> Column:
     """``finish`` of the Euclidean norm, which is computed once however often it is used."""
     return F.aggregate(
         vector, F.lit(0.0), lambda partial, x: partial + x * x, lambda sum_: finish(F.sqrt(sum_))
@@ -61,11 +78,6 @@ def l2_normalize(vector: ColumnOrName) -> Column:
     return _from_norm(vector, lambda norm: scale(vector, 1 / F.greatest(norm, F.lit(NORM_FLOOR))))
 
 
-def cosine(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Cosine similarity; 0 if either vector is zero."""
-    return dot(a, b) / (l2_norm(a, NORM_FLOOR) * l2_norm(b, NORM_FLOOR))
-
-
 def softplus(x: ColumnOrName) -> Column:
     """``ln(1 + exp(x))`` in a form that cannot overflow."""
     x = as_column(x)

@@ -22,8 +22,16 @@ def _preparation(
             [*curate.curated_paths(curated), join_path(curated, REPORTS, "retention")],
             partial(curate.curate, spark, input_dir, curated, input_format, rules),
         ),
-        Stage("split", splitting.split_csv_paths(split), partial(splitting.split, spark, curated, split)),
-        Stage("encode", splitting.encoded_paths(encoded), partial(splitting.encode, spark, split, encoded)),
+        Stage(
+            "split",
+            splitting.split_csv_paths(split),
+            partial(splitting.split, spark, curated, split),
+        ),
+        Stage(
+            "encode",
+            splitting.encoded_paths(encoded),
+            partial(splitting.encode, spark, split, encoded),
+        ),
     ]
 
 

@@ -20,7 +20,7 @@ from footfall.sources.tables import read_table, write_table
 
 
 def build_checkin_nodes(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Store users and businesses as ``nodes``, numbered by first check-in, with identity features."""
+    """Store users and businesses as numbered ``nodes`` with sparse identity features."""
     nodes = graphs.checkin_nodes(to_checkins(read_table(spark, input_dir, "reviews")))
     return write_table(identity_features(nodes), output_dir, "nodes")
 
@@ -50,7 +50,7 @@ def build_labelled_graph(spark: SparkSession, input_dir: str, output_dir: str) -
 def build_title_vectors(
     spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Store a vector of each title's text, from the ONNX sentence model in ``model_dir`` if given."""
+    """Store a vector of each title's text, by the sentence model in ``model_dir`` if given."""
     vectors = embed_titles(read_table(spark, input_dir, "titles"), model_dir)
     return write_table(vectors, output_dir, "title_vectors")
 

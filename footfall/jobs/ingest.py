@@ -42,7 +42,8 @@ def read_feed(spark: SparkSession, delivery_dir: str, feed: str) -> DataFrame:
         return read_table(spark, delivery_dir, "feed_lines").where(F.col("feed") == feed)
     path = join_path(delivery_dir, f"{feed}.json" if feed in RECORD_KINDS else f"{feed}.tsv")
     require_inputs(spark, path)
-    return number_lines(read_lines(spark, path)).select("line_no", F.lit(feed).alias("feed"), "line")
+    lines = number_lines(read_lines(spark, path))
+    return lines.select("line_no", F.lit(feed).alias("feed"), "line")
 
 
 def _parse_feed(spark: SparkSession, delivery_dir: str, feed: str) -> DataFrame:

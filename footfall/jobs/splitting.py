@@ -54,7 +54,8 @@ def write_split(checkins: DataFrame, output_dir: str) -> DataFrame:
     labelled = checkpoint(split_checkins(checkins))
 
     def write(name: str) -> None:
-        write_csv(labelled.where(F.col("split") == name).drop("split"), output_dir, name, TIME_ORDER)
+        rows = labelled.where(F.col("split") == name).drop("split")
+        write_csv(rows, output_dir, name, TIME_ORDER)
 
     concurrently(checkins.sparkSession, *(partial(write, name) for name in _SPLIT_FILES))
     return labelled

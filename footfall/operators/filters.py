@@ -10,7 +10,7 @@ from footfall.functions.time import months_before, start_of_year
 from footfall.operators.checkins import to_checkins
 from footfall.operators.groups import as_lookup
 from footfall.operators.trajectories import HEAVY_USER_CHECKINS, trajectory_legs
-from footfall.plans.checkpoints import checkpoint
+from footfall.plans.checkpoints import RollingCheckpoint, checkpoint
 
 # Reviews up to this year come from before people wrote them on their phones.
 LAST_IGNORED_YEAR = 2007
@@ -143,9 +143,10 @@ def support_core(reviews: DataFrame, n: int = MIN_SUPPORT) -> DataFrame:
         return keep_keys(pairs, as_lookup(support.where(F.col("support") >= n)), key)
 
     signed = reviews.dropna(subset=["user_id"])
-    pairs = checkpoint(signed.groupBy("user_id", "business_id").count())
+    store = RollingCheckpoint()
+    pairs = store(signed.groupBy("user_id", "business_id").count())
     before, size = None, pairs.count()
     while size != before:
-        pairs = checkpoint(supported(supported(pairs, "user_id"), "business_id"))
+        pairs = store(supported(supported(pairs, "user_id"), "business_id"))
         before, size = size, pairs.count()
     return signed.join(pairs, ["user_id", "business_id"], "left_semi").select(*reviews.columns)

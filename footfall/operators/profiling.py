@@ -44,7 +44,11 @@ def approx_yearly_profile(checkins: DataFrame, precision_bits: int = 15) -> Data
     The overall figures merge the yearly HyperLogLog sketches, so the rows are read once and only
     sketches are shuffled. The default precision has a standard error of about 0.6%.
     """
-    keys = {"users": ["user_id"], "businesses": ["business_id"], "pairs": ["user_id", "business_id"]}
+    keys = {
+        "users": ["user_id"],
+        "businesses": ["business_id"],
+        "pairs": ["user_id", "business_id"],
+    }
     yearly = checkins.groupBy(F.year("date").alias("year")).agg(
         F.count("*").alias("checkins"),
         *(F.hll_sketch_agg(F.xxhash64(*key), precision_bits).alias(n) for n, key in keys.items()),

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.arrow import to_matrix, to_numpy
-from footfall.functions.vectors import cosine, dot
+from footfall.functions.vectors import NORM_FLOOR, fixed_dot, l2_norm, vector_width
 from footfall.operators.cells import CellIndex
 from footfall.operators.groups import top_rows
 from footfall.operators.sampling import sample_rows
@@ -37,20 +37,25 @@ def vectors_of(nodes: DataFrame, kind: str) -> DataFrame:
     return nodes.where(F.col("kind") == kind).select(F.col("node_id").alias(f"{kind}_id"), "vec")
 
 
-def with_vectors(pairs: DataFrame, users: DataFrame, items: DataFrame, how: str = "inner"):
-    """Add each pair's ``user_vec`` and ``item_vec``."""
-    return pairs.join(users.selectExpr("user_id", "vec AS user_vec"), "user_id", how).join(
-        items.selectExpr("item_id", "vec AS item_vec"), "item_id", how
-    )
+def with_vectors(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs that have both vectors, with ``user_vec`` and ``item_vec``."""
+    with_user = pairs.join(users.selectExpr("user_id", "vec AS user_vec"), "user_id")
+    return with_user.join(items.selectExpr("item_id", "vec AS item_vec"), "item_id")
 
 
 def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the inner product ``score`` and the ``cosine``; both are null if a vector is missing."""
-    return with_vectors(pairs, users, items, "left").select(
-        *pairs.columns,
-        dot("user_vec", "item_vec").alias("score"),
-        cosine("user_vec", "item_vec").alias("cosine"),
-    )
+    """Add the inner product ``score`` and the ``cosine``; both are null if a vector is missing.
+
+    Norms are computed once per vector, before the joins. A zero vector has cosine 0.
+    """
+    joined = pairs
+    for kind, table in {"user": users, "item": items}.items():
+        side = table.select(f"{kind}_id", "vec", l2_norm("vec", NORM_FLOOR))
+        named = side.toDF(f"{kind}_id", f"{kind}_vec", f"{kind}_norm")
+        joined = joined.join(named, f"{kind}_id", "left")
+    scored = joined.withColumn("score", fixed_dot("user_vec", "item_vec", vector_width(items)))
+    cosine = F.col("score") / (F.col("user_norm") * F.col("item_norm"))
+    return scored.select(*pairs.columns, "score", cosine.alias("cosine"))
 
 
 def exclude_seen(scores: DataFrame, seen: DataFrame, policy: str = "drop") -> DataFrame:
@@ -128,7 +133,14 @@ def _seen_score(policy: str | Column) -> Column:
     return F.coalesce(*scores)
 
 
-def _prepare(users, items, k, seen, policy, by=None):
+def _prepare(
+    users: DataFrame,
+    items: DataFrame,
+    k: int,
+    seen: DataFrame | None,
+    policy: str | Column,
+    by: str | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """The inputs of a search, reduced to the columns that it needs."""
     if k < 1:
         raise ValueError("a list must have at least one place")

@@ -7,6 +7,7 @@ neither table is broadcast or collected.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +28,7 @@ from footfall.session import block_values
 # A tile is worth a task of its own from the first number of scores on, and is cut at the second.
 _MIN_TILE_SCORES, _MAX_TILE_SCORES = 1 << 21, 1 << 30
 _MAX_PARTITIONS = 100_000
+_BLOCKS_PER_COPIER = 4
 _STRIP_SCORES = 1 << 20
 
 
@@ -81,11 +83,36 @@ class CellSize(NamedTuple):
 
 
 class _Grid(NamedTuple):
-    """For each cell, into how many blocks its queries and its items are cut."""
+    """Per cell, into how many blocks each side is cut; and into how many tasks the work is.
+
+    ``copied`` says how many vector values the copies of the queries and of the items add up to.
+    """
 
     query_blocks: list[int]
     item_blocks: list[int]
     partitions: int
+    copied: Counter
+
+
+def map_blocks(
+    df: DataFrame,
+    block: str,
+    partitions: int,
+    kernel: Callable[[pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Apply ``kernel`` to the rows of each numbered ``block``, which the caller keeps bounded.
+
+    Blocks are dealt to tasks in turn. Hashing a few equal blocks would give some tasks several
+    and others none.
+    """
+    partitions = min(partitions, _MAX_PARTITIONS)
+    return (
+        df.withColumn("_slot", F.pmod(block, F.lit(partitions)).cast("int"))
+        .repartitionById(partitions, "_slot")
+        .groupBy("_slot", block)
+        .applyInArrow(lambda table: kernel(table), schema)
+    )
 
 
 def measure(queries: DataFrame, items: DataFrame, cell: str | None = None) -> list[CellSize]:
@@ -122,48 +149,44 @@ def map_tiles(
     """
     cell_number = _cell_number(cell)
     sizes = measure(queries, items, cell) if sizes is None else sizes
-    grid = _plan_grid(queries.sparkSession, sizes)
+    limit = block_values(queries.sparkSession)
+    grid = _plan_grid(sizes, limit, queries.sparkSession.sparkContext.defaultParallelism)
     tiles_per_cell = (q * i for q, i in zip(grid.query_blocks, grid.item_blocks))
     first_tile, query_blocks, item_blocks = (
         F.get(long_array(values), cell_number)
         for values in ([0, *accumulate(tiles_per_cell)], grid.query_blocks, grid.item_blocks)
     )
 
-    def place(df: DataFrame, role: str, by_query: bool, by_item: bool) -> DataFrame:
-        def block(keyed: bool, key: str, count: Column) -> Column:
-            if keyed:
-                return F.pmod(F.xxhash64(key), count)
-            return F.explode(F.sequence(F.lit(0), count - 1))
-
-        tile = first_tile + F.col("_query_block") * item_blocks + F.col("_item_block")
-        return (
-            df.where(query_blocks > 0)
-            .withColumn("_query_block", block(by_query, query_key, query_blocks))
-            .withColumn("_item_block", block(by_item, item_key, item_blocks))
-            .select(tile.alias("tile"), F.struct(*df.columns).alias(role))
-        )
-
-    parts = [place(queries, "queries", True, False), place(items, "items", False, True)]
+    sides = {"queries": (query_key, query_blocks), "items": (item_key, item_blocks)}
+
+    def place(df: DataFrame, role: str) -> DataFrame:
+        """A row goes to its own block of a side whose key it has, and to all of the other's."""
+        placed = df.where(query_blocks > 0)
+        copiers = min(grid.copied[role] // (_BLOCKS_PER_COPIER * limit), grid.partitions)
+        if copiers > 1:
+            # A small table sits in few tasks, which must not write all its copies by themselves.
+            placed = placed.repartition(copiers, sides[role][0])
+        for side, (key, count) in sides.items():
+            own, every = F.pmod(F.xxhash64(key), count), F.explode(F.sequence(F.lit(0), count - 1))
+            placed = placed.withColumn(f"_{side}_block", own if role in (side, "pairs") else every)
+        tile = first_tile + F.col("_queries_block") * item_blocks + F.col("_items_block")
+        return placed.select(tile.alias("tile"), F.struct(*df.columns).alias(role))
+
+    parts = [place(queries, "queries"), place(items, "items")]
     if pairs is not None:
         # Equal keys hash alike only if they have the same type.
         owners = {query_key: queries, item_key: items}
         typed = {key: F.col(key).cast(df.schema[key].dataType) for key, df in owners.items()}
-        parts.append(place(pairs.withColumns(typed), "pairs", True, True))
+        parts.append(place(pairs.withColumns(typed), "pairs"))
     nothing = to_arrow_schema(schema).empty_table()
 
-    def apply(table):
+    def apply(table: pa.Table) -> pa.Table:
         tile = Tile(*(_unpack(table, role) for role in Tile._fields))
         if not len(tile.queries) or not len(tile.items):
             return nothing
         return kernel(tile).select(nothing.column_names).cast(nothing.schema)
 
-    rows = (
-        combine(*parts)
-        .withColumn("slot", F.pmod("tile", F.lit(grid.partitions)).cast("int"))
-        .repartitionById(grid.partitions, "slot")
-        .groupBy("slot", "tile")
-        .applyInArrow(apply, schema)
-    )
+    rows = map_blocks(combine(*parts), "tile", grid.partitions, apply, schema)
     return Tiled(rows, max(grid.item_blocks) <= 1)
 
 
@@ -177,21 +200,20 @@ def _cell_number(cell: str | None) -> Column:
     return F.col(cell).cast("int") if cell else F.lit(0)
 
 
-def _plan_grid(spark: SparkSession, sizes: list[CellSize]) -> _Grid:
-    """Cut both sides so that tiles fit in memory and keep every core busy."""
+def _plan_grid(sizes: list[CellSize], limit: int, cores: int) -> _Grid:
+    """Cut both sides into blocks of at most ``limit`` values, and enough to keep ``cores`` busy."""
     scores = sum(size.queries * size.items for size in sizes)
-    fair_share = math.ceil(scores / spark.sparkContext.defaultParallelism)
-    tile_scores = min(max(fair_share, _MIN_TILE_SCORES), _MAX_TILE_SCORES)
+    tile_scores = min(max(math.ceil(scores / cores), _MIN_TILE_SCORES), _MAX_TILE_SCORES)
 
     cells = max((size.cell for size in sizes), default=0) + 1
-    query_blocks, item_blocks, values = [0] * cells, [0] * cells, 0
-    limit = block_values(spark)
-    for number, query_count, item_count, width in sizes:
+    query_blocks, item_blocks, copied = [0] * cells, [0] * cells, Counter()
+    for cell, queries, items, width in sizes:
         block_rows = max(limit // max(width, 1), 1)
-        item_blocks[number] = math.ceil(item_count / block_rows)
-        by_work = query_count * item_count / item_blocks[number] / tile_scores
-        query_blocks[number] = math.ceil(max(query_count / block_rows, by_work))
-        values += (query_count + item_count) * width
+        item_blocks[cell] = math.ceil(items / block_rows)
+        by_work = queries * items / item_blocks[cell] / tile_scores
+        query_blocks[cell] = math.ceil(max(queries / block_rows, by_work))
+        copied["queries"] += queries * width * item_blocks[cell]
+        copied["items"] += items * width * query_blocks[cell]
     tiles = sum(q * i for q, i in zip(query_blocks, item_blocks))
-    wanted = math.ceil(max(scores / tile_scores, values / limit))
-    return _Grid(query_blocks, item_blocks, max(min(wanted, tiles, _MAX_PARTITIONS), 1))
+    wanted = math.ceil(max(scores / tile_scores, copied.total() / limit))
+    return _Grid(query_blocks, item_blocks, max(min(wanted, tiles, _MAX_PARTITIONS), 1), copied)

@@ -39,8 +39,7 @@ def scratch_folder(spark: SparkSession, label: str = "work") -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. DataFrames that read it stop working."""
-    file_system, location = locate(spark, join_path(shared_folder(spark), _RUN_FOLDER))
-    file_system.delete(location, True)
+    _remove(spark, join_path(shared_folder(spark), _RUN_FOLDER))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -50,6 +49,30 @@ def checkpoint(df: DataFrame) -> DataFrame:
     Spark therefore broadcasts it only if it really is small, and when it is large it enters a
     join as a plain shuffle, the form in which adaptive execution can split a hot key.
     """
-    path = scratch_folder(df.sparkSession, "checkpoint")
+    return _copy_to(df, scratch_folder(df.sparkSession, "checkpoint"))
+
+
+class RollingCheckpoint:
+    """Checkpoints the state of a loop, and keeps only the newest so that disk use stays flat."""
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def __call__(self, state: DataFrame) -> DataFrame:
+        """Store ``state``. The DataFrame that the previous call returned stops working."""
+        path = scratch_folder(state.sparkSession, "state")
+        stored = _copy_to(state, path)
+        if self._path:
+            _remove(state.sparkSession, self._path)
+        self._path = path
+        return stored
+
+
+def _copy_to(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_scratch: str) -> None:
+    file_system, location = locate(spark, own_scratch)
+    file_system.delete(location, True)

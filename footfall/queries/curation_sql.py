@@ -134,7 +134,8 @@ SELECT {_COLUMNS} FROM reviews ANTI JOIN bots USING (user_id)
 """
 
 SUPPORTED_REVIEWS = f"""
-SELECT * FROM (SELECT {_COLUMNS} FROM reviews QUALIFY count(*) OVER (PARTITION BY business_id) >= 20)
+SELECT *
+FROM (SELECT {_COLUMNS} FROM reviews QUALIFY count(*) OVER (PARTITION BY business_id) >= 20)
 QUALIFY user_id IS NULL OR count(*) OVER (PARTITION BY user_id) >= 20
 """
 

@@ -1,8 +1,11 @@
 """Graphs and their features: check-ins, ratings and co-visitation."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.randomness import DEFAULT_SEED
 from footfall.jobs import export, graph_tables, visit_tables
 from footfall.models import propagation, text
 from footfall.operators import covisitation, features, graphs, neighborhoods, sampling, splits
@@ -20,7 +23,8 @@ def _training_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkin_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, densely numbered nodes of the user-business graph."""
     nodes = graph_tables.build_checkin_nodes(spark, data_dir, scratch_folder(spark, "graph"))
-    return nodes.selectExpr("node_type", "node_id", "idx", "features.size AS feature_size", "degree")
+    size = F.col("features.size").alias("feature_size")
+    return nodes.select("node_type", "node_id", "idx", size, "degree")
 
 
 def checkin_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +62,10 @@ def training_subgraph_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhoods.temporal_subgraph_sizes(train, train)
 
 
-def negative_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_edges(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every positive training edge with two uniformly random negative pairs."""
     train = _training_edges(spark, data_dir).select("review_id", "user_id", "business_id")
-    examples = sampling.negative_edges(train, number_nodes(checkins(spark, data_dir)))
+    examples = sampling.negative_edges(train, number_nodes(checkins(spark, data_dir)), seed=seed)
     return examples.select("review_id", "draw", "label", "user_id", "business_id")
 
 
@@ -128,11 +132,17 @@ def user_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.user_rating_features(read_table(spark, data_dir, "ratings"))
 
 
-def business_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One vector per business from its location, figures and first category."""
-    return features.business_features(read_table(spark, data_dir, "businesses"))
+def business_feature_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    encoders: Mapping[str, features.Encoder] = features.BUSINESS_ENCODERS,
+) -> DataFrame:
+    """One vector per business: by default its location, figures and first category."""
+    return features.business_features(read_table(spark, data_dir, "businesses"), encoders)
 
 
-def random_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_graph_features(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Seeded standard-normal starting features for every node and edge of the check-in graph."""
-    return features.random_graph_features(checkins(spark, data_dir))
+    return features.random_graph_features(checkins(spark, data_dir), seed=seed)

@@ -24,7 +24,8 @@ incident AS (
 
 _SEED_ROOTS = """
 new0 AS (
-    SELECT DISTINCT review_id AS root_id, node_type AS root_type, date AS horizon, node_type, node_id
+    SELECT DISTINCT review_id AS root_id, node_type AS root_type, date AS horizon,
+           node_type, node_id
     FROM incident WHERE split = 'train'
 )"""
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.randomness import DEFAULT_SEED
 from footfall.jobs import export, history_scoring, history_training, visit_tables
 from footfall.models.history import encoders, inputs, scoring, self_attention
 from footfall.models.history.training import TrainingSettings
@@ -30,8 +31,12 @@ def _layers(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple
     return tuple(layers[name] for name in names)
 
 
-def _encoded(entries: DataFrame, encoder: inputs.Encoder) -> DataFrame:
-    vectors = inputs.encode_histories(inputs.pack_histories(entries), encoder)
+def _histories(spark: SparkSession, data_dir: str, degrees: DataFrame | None = None) -> DataFrame:
+    return inputs.pack_histories(_entries(spark, data_dir, degrees))
+
+
+def _encoded(packed: DataFrame, encoder: inputs.Encoder) -> DataFrame:
+    vectors = inputs.encode_histories(packed, encoder)
     return vectors.selectExpr("user_id", "posexplode(vec) AS (dim, value)")
 
 
@@ -71,14 +76,17 @@ def padded_sequence_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return visit_tables.export_examples(spark, data_dir, scratch_folder(spark, "examples"))
 
 
-def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_batches(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Users shuffled into batches of 32, anew for each of 30 epochs."""
-    return visit_tables.export_batches(spark, data_dir, scratch_folder(spark, "batches"))
+    return visit_tables.export_batches(spark, data_dir, scratch_folder(spark, "batches"), seed=seed)
 
 
-def sample_training_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_training_visits(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A seeded uniform sample of exactly 100 train and validation visits."""
-    return sampling.sample_rows(histories.known_visits(visits(spark, data_dir)), "line_no", 100)
+    known = histories.known_visits(visits(spark, data_dir))
+    return sampling.sample_rows(known, "line_no", 100, seed)
 
 
 def soft_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +107,13 @@ def history_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_graph_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user vector from two chained graph-convolution heads over their history."""
-    entries = _entries(spark, data_dir, _degrees(spark, data_dir))
-    return _encoded(entries, encoders.GraphEncoder(_layers(spark, data_dir, scoring.HEAD_LAYERS)))
+    packed = _histories(spark, data_dir, _degrees(spark, data_dir))
+    return _encoded(packed, encoders.GraphEncoder(_layers(spark, data_dir, scoring.HEAD_LAYERS)))
 
 
 def history_attention_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user vector from the attention of each visit to the later ones."""
-    return _encoded(_entries(spark, data_dir), encoders.AttentionEncoder())
+    return _encoded(_histories(spark, data_dir), encoders.AttentionEncoder())
 
 
 def history_convolution_vectors(
@@ -114,14 +122,14 @@ def history_convolution_vectors(
     """A user vector from the supplied convolution over the padded history, or from ``encoder``."""
     if encoder is None:
         encoder = encoders.ConvolutionEncoder(*_layers(spark, data_dir, scoring.CONVOLUTION_LAYERS))
-    return _encoded(_entries(spark, data_dir), encoder)
+    return _encoded(_histories(spark, data_dir), encoder)
 
 
 def neural_sequence_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user vector from a self-attention encoder trained to anticipate the user's next visits."""
-    entries = checkpoint(_entries(spark, data_dir))
-    encoder, _ = self_attention.fit_self_attention(entries)
-    return _encoded(entries, encoder)
+    """A user vector from a self-attention encoder trained to anticipate the user's next visit."""
+    packed = checkpoint(_histories(spark, data_dir))
+    encoder, _ = self_attention.fit_self_attention(packed)
+    return _encoded(packed, encoder)
 
 
 def history_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +138,13 @@ def history_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_scoring.recommend(spark, source, data_dir, scratch_folder(spark, "lists"))
 
 
-def history_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_evaluation(
+    spark: SparkSession, data_dir: str, encoder: str = "graph", ablation: str = "full"
+) -> DataFrame:
     """The supplied model's ranking quality at four cutoffs, for all and for cold-start users."""
+    output_dir = scratch_folder(spark, "evaluation")
     return history_scoring.evaluate_model(
-        visits(spark, data_dir), data_dir, scratch_folder(spark, "evaluation"), dataset_name(data_dir)
+        visits(spark, data_dir), data_dir, output_dir, dataset_name(data_dir), encoder, ablation
     )
 
 
@@ -155,10 +166,13 @@ def history_model_training(spark: SparkSession, data_dir: str, epochs: int = 3)
     )
 
 
-def history_model_tuning(spark: SparkSession, data_dir: str, trials: int = 100) -> DataFrame:
+def history_model_tuning(
+    spark: SparkSession, data_dir: str, trials: int = 100, epochs: int = 1
+) -> DataFrame:
     """One row per setting of the two soft-target weights, with its metrics at 5.
 
-    The trials only have to be ranked, so they are narrow models with two epochs each.
+    The trials only have to be ranked, so they are narrow and briefly trained models, all fitted
+    in the same Spark jobs. The tuning job trains full-sized ones.
     """
     return history_training.search_targets(
         visits(spark, data_dir),
@@ -166,5 +180,5 @@ def history_model_tuning(spark: SparkSession, data_dir: str, trials: int = 100)
         dataset_name(data_dir),
         trials,
         parallel_trials=trials,
-        settings=TrainingSettings(width=8, epochs=2),
+        settings=TrainingSettings(width=8, epochs=epochs),
     )

@@ -58,7 +58,8 @@ attention AS (
 
 _CONVOLUTION = """
 kernel AS (
-    SELECT unnest(range(9)) // 3 AS a, unnest(range(9)) % 3 AS b, unnest(weight) AS tap, bias[1] AS bias
+    SELECT unnest(range(9)) // 3 AS a, unnest(range(9)) % 3 AS b, unnest(weight) AS tap,
+           bias[1] AS bias
     FROM layer_weights WHERE layer = 'conv_kernel'
 ),
 places AS (
@@ -131,7 +132,8 @@ _MEANS = """count(user_id) AS users, avg(precision) AS precision_at_k, avg(recal
        avg(ap) AS map_at_k, avg(ndcg) AS ndcg_at_k"""
 
 HISTORY_LENGTH_DISTRIBUTION = f"""
-WITH {_LENGTHS} SELECT *, count(*) OVER (PARTITION BY history_length) AS users_with_length FROM lengths
+WITH {_LENGTHS}
+SELECT *, count(*) OVER (PARTITION BY history_length) AS users_with_length FROM lengths
 """
 
 COLD_START_EXPORT = f"""
@@ -141,7 +143,8 @@ FROM visits JOIN cold USING (user_id) WHERE split = 'test'
 """
 
 USER_SEQUENCES = """
-SELECT user_id, split, coalesce(item_codes, []) AS item_codes, coalesce(count_codes, []) AS count_codes
+SELECT user_id, split, coalesce(item_codes, []) AS item_codes,
+       coalesce(count_codes, []) AS count_codes
 FROM (SELECT DISTINCT user_id, unnest(['train', 'validation', 'test']) AS split FROM visits)
 LEFT JOIN (
     SELECT user_id, split, list(item_id + 1 ORDER BY line_no) AS item_codes,
@@ -153,8 +156,10 @@ LEFT JOIN (
 USER_SEQUENCE_PAGES = """
 SELECT user_id, split, page, list(item_id + 1 ORDER BY line_no) AS item_codes,
        list(frequency + 1 ORDER BY line_no) AS count_codes
-FROM (SELECT *, (row_number() OVER (PARTITION BY user_id, split ORDER BY line_no) - 1) // 700 AS page
-      FROM visits)
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY user_id, split ORDER BY line_no) - 1) // 700 AS page
+    FROM visits
+)
 GROUP BY ALL
 """
 
@@ -185,7 +190,8 @@ HISTORY_SUBGRAPH = f"""
 WITH {LINKS},
 history AS (
     SELECT user_id, degree,
-           (row_number() OVER (PARTITION BY user_id ORDER BY split <> 'train', line_no) - 1)::INT AS p
+           (row_number() OVER (PARTITION BY user_id ORDER BY split <> 'train', line_no) - 1)::INT
+               AS p
     FROM visits JOIN degrees USING (item_id) WHERE split IN ('train', 'validation') QUALIFY p < 700
 )
 SELECT user_id, a.p, b.p AS q, 1 / sqrt(a.degree * b.degree) + 1 / b.degree AS weight

@@ -6,7 +6,9 @@ LEFT JOIN (SELECT node_id AS rel, vec AS r FROM node_vectors WHERE kind = 'relat
 LEFT JOIN (SELECT node_id AS tail, vec AS t FROM node_vectors WHERE kind = 'entity') USING (tail)"""
 
 LOAD_KG_SPLITS = """
-WITH train AS (SELECT DISTINCT head, rel, tail, true AS repeated FROM kg_facts WHERE split = 'train'),
+WITH train AS (
+    SELECT DISTINCT head, rel, tail, true AS repeated FROM kg_facts WHERE split = 'train'
+),
 known AS (SELECT unnest([head, tail]) AS entity FROM train)
 SELECT split, count(*) AS facts, count(DISTINCT (head, rel, tail)) AS distinct_facts,
        len(list_distinct(list(head) || list(tail))) AS entities, count(DISTINCT rel) AS relations,

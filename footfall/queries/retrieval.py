@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.vectors import dot
 from footfall.operators import losses, metrics, retrieval
 from footfall.operators.histories import in_splits, known_visits, soft_labels
 from footfall.queries.inputs import stored_vectors, visits
@@ -60,9 +59,8 @@ def link_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, the binary cross-entropy of scores on visits and their stand-in negatives."""
     examples = losses.stand_in_examples(visits(spark, data_dir), *stored_vectors(spark, data_dir))
-    scored = examples.withColumn("score", dot("user_vec", "item_vec"))
     loss = losses.log_loss(F.col("score"), F.col("label"))
-    return scored.groupBy("split").agg(F.count("*").alias("examples"), loss.alias("log_loss"))
+    return examples.groupBy("split").agg(F.count("*").alias("examples"), loss.alias("log_loss"))
 
 
 def pairwise_losses(spark: SparkSession, data_dir: str) -> DataFrame:

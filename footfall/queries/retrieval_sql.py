@@ -29,7 +29,8 @@ found AS (
 hits AS (
     SELECT sizes.user_id, k, t, count(r) AS h, min(r) AS first, coalesce(sum(c / r), 0) AS s,
            coalesce(sum(1 / log2(r + 1)), 0) AS dcg, sum(1 / log2(c + 1)) AS ideal
-    FROM (SELECT user_id, count(*) AS t, unnest([1, 5, 10, 20]) AS k FROM truth GROUP BY user_id) sizes
+    FROM (SELECT user_id, count(*) AS t, unnest([1, 5, 10, 20]) AS k
+          FROM truth GROUP BY user_id) sizes
     LEFT JOIN found ON found.user_id = sizes.user_id AND r <= k
     GROUP BY ALL
 )"""
@@ -118,7 +119,8 @@ GROUP BY split
 SOFT_TARGET_LOSS = f"""
 WITH {_SCORES}, {LABELS}
 SELECT user_id,
-       sum((coalesce(y, 0) * 0.97 + (1 - coalesce(y, 0)) * 0.03 / (SELECT count(*) FROM item_vectors))
+       sum((coalesce(y, 0) * 0.97
+            + (1 - coalesce(y, 0)) * 0.03 / (SELECT count(*) FROM item_vectors))
            * ln(1 + exp(-tanh(score)))) AS loss
 FROM scores LEFT JOIN labels USING (user_id, item_id) GROUP BY user_id
 """

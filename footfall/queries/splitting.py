@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.randomness import DEFAULT_SEED
 from footfall.jobs import end_to_end, export, splitting
 from footfall.operators import splits
 from footfall.operators.graphs import add_reverse_edges
@@ -39,8 +40,9 @@ def temporal_edge_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.with_visibility(split).drop("stars", "date")
 
 
-def random_link_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_link_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A seeded 70/10/20 split of all edges in which a reverse edge follows its forward edge."""
     edges = checkins(spark, data_dir).select("review_id", "user_id", "business_id")
-    both_ways = add_reverse_edges(splits.random_split(edges).rows, "user_id", "business_id")
+    split = splits.random_split(edges, seed=seed)
+    both_ways = add_reverse_edges(split.rows, "user_id", "business_id")
     return both_ways.select("review_id", "relation", "src", "dst", "split")

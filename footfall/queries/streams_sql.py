@@ -7,11 +7,13 @@ from footfall.queries.inputs_sql import CHECKINS, legs
 STREAM_REVIEW_FEED = f"""
 WITH {REVIEW_LINES}
 SELECT * EXCLUDE (line_no), line_no AS source_line, count(*) OVER review AS versions
-FROM review_lines WINDOW review AS (PARTITION BY review_id) QUALIFY line_no = max(line_no) OVER review
+FROM review_lines WINDOW review AS (PARTITION BY review_id)
+QUALIFY line_no = max(line_no) OVER review
 """
 
 STREAM_MONTHLY_COUNTS = """
-SELECT last_day(date) AS month_end, count(*) AS reviews, count(DISTINCT review_id) AS distinct_reviews
+SELECT last_day(date) AS month_end, count(*) AS reviews,
+       count(DISTINCT review_id) AS distinct_reviews
 FROM reviews WHERE date IS NOT NULL GROUP BY ALL
 """
 

@@ -13,6 +13,11 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training jobs repeat the same plans, whose generated code should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # A stream's state may be far larger than an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

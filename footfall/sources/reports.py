@@ -2,12 +2,14 @@
 
 import logging
 import uuid
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.schemas import DOUBLE, INT, struct
 from footfall.sources.files import complete_tables, join_path
 from footfall.sources.tables import local_table, write_table
 
@@ -32,7 +34,13 @@ def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, REPORTS, name))
 
 
-def rounded(df: DataFrame, columns, decimals: int = 5) -> DataFrame:
+def loss_table(spark: SparkSession, losses: Mapping[int, float]) -> DataFrame:
+    """The training ``loss`` of each ``epoch``, in order."""
+    rows = ({"epoch": epoch, "loss": loss} for epoch, loss in sorted(losses.items()))
+    return local_table(spark, rows, struct(epoch=INT, loss=DOUBLE))
+
+
+def rounded(df: DataFrame, columns: Sequence[str], decimals: int = 5) -> DataFrame:
     """``df`` with ``columns`` at the precision in which metrics are logged."""
     return df.withColumns({name: F.bround(name, decimals) for name in columns})
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from footfall.operators.groups import top_rows
 from footfall.schemas import BOOLEAN, LONG, struct
-from footfall.sources.files import complete_tables, join_path
+from footfall.sources.files import complete_tables, is_complete, join_path
 from footfall.sources.tables import local_table, write_table
 
 # A boolean column of this name in a set of changes marks the rows to remove.
@@ -44,10 +44,12 @@ class VersionedTable:
         self.keys = list(keys)
         self.merge = merge
         self.compact_after = compact_after
+        self._snapshot: int | None = None
 
     def version(self) -> int | None:
-        """The number of the last commit, or None if nothing is stored."""
-        return max((version for version, _ in self._parts()), default=None)
+        """The number of the last commit: 0 for the starting rows, and None if nothing is stored."""
+        snapshots, pending = self._parts()
+        return max([*snapshots, *pending], default=None)
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists already."""
@@ -56,27 +58,27 @@ class VersionedTable:
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert, replace or remove rows by key. A ``version`` that is already in is skipped."""
-        current = self.version() or 0
-        version = current + 1 if version is None else version
-        if version <= current:
+        due = (self.version() or 0) + 1
+        if version is not None and version < due:
             return
+        if version is not None and version > due:
+            raise ValueError(f"{self.path} lacks the commits before version {version}")
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         stamped = changes.select(
-            *self.schema.names, deleted.alias(DELETED), F.lit(version).cast(LONG).alias(_VERSION)
+            *self.schema.names, deleted.alias(DELETED), F.lit(due).cast(LONG).alias(_VERSION)
         )
-        write_table(stamped, self.path, _part_name(version, _CHANGES))
-        if version % self.compact_after == 0:
-            write_table(self.read(), self.path, _part_name(version, _SNAPSHOT))
+        write_table(stamped, self.path, _part_name(due, _CHANGES))
+        if due % self.compact_after == 0:
+            write_table(self.read(), self.path, _part_name(due, _SNAPSHOT))
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
-        parts = self._parts()
-        since = max((version for version, kind in parts if kind == _SNAPSHOT), default=-1)
-        pending = [part for part in parts if part[0] > since]
-        snapshot = self._load([(since, _SNAPSHOT)] if since >= 0 else [], self.schema)
+        snapshots, pending = self._parts()
+        snapshot = self._load(snapshots, _SNAPSHOT, self.schema)
         if not pending:
             return snapshot
-        changes = self._load(pending, struct(*self.schema, **{DELETED: BOOLEAN, _VERSION: LONG}))
+        stamped = struct(*self.schema, **{DELETED: BOOLEAN, _VERSION: LONG})
+        changes = self._load(pending, _CHANGES, stamped)
         names = self.schema.names
         if self.merge:
             earlier = snapshot.join(changes, self.keys, "left_semi")
@@ -88,14 +90,31 @@ class VersionedTable:
             changed = changes.where(~F.col(DELETED))
         return changed.select(*names).unionByName(snapshot.join(changes, self.keys, "left_anti"))
 
-    def _parts(self) -> list[tuple[int, str]]:
-        names = (name.partition("-") for name in complete_tables(self.spark, self.path))
-        return [(int(version), kind) for version, _, kind in names]
-
-    def _load(self, parts: Sequence[tuple[int, str]], schema: StructType) -> DataFrame:
-        if not parts:
+    def _parts(self) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the versions since.
+
+        Once a snapshot is known, later versions are probed one by one and the folder is not
+        listed again, so a stream does not slow down as commits pile up.
+        """
+        if self._snapshot is None:
+            names = (name.partition("-") for name in complete_tables(self.spark, self.path))
+            found = (int(version) for version, _, kind in names if kind == _SNAPSHOT)
+            self._snapshot = max(found, default=None)
+        pending, version = [], (self._snapshot or 0) + 1
+        while self._has(version, _CHANGES):
+            pending.append(version)
+            if version % self.compact_after == 0 and self._has(version, _SNAPSHOT):
+                self._snapshot, pending = version, []
+            version += 1
+        return [] if self._snapshot is None else [self._snapshot], pending
+
+    def _has(self, version: int, kind: str) -> bool:
+        return is_complete(self.spark, join_path(self.path, _part_name(version, kind)))
+
+    def _load(self, versions: Sequence[int], kind: str, schema: StructType) -> DataFrame:
+        if not versions:
             return local_table(self.spark, [], schema)
-        paths = [join_path(self.path, _part_name(*part)) for part in parts]
+        paths = [join_path(self.path, _part_name(version, kind)) for version in versions]
         return self.spark.read.schema(schema).parquet(*paths)
 
 

@@ -32,7 +32,8 @@ class TableStream(ABC):
     ):
         self.spark = spark
         self.folder = str(folder)
-        self.table = VersionedTable(spark, join_path(folder, "table"), self.schema, self.keys, merge)
+        path = join_path(folder, "table")
+        self.table = VersionedTable(spark, path, self.schema, self.keys, merge)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

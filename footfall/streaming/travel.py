@@ -18,7 +18,13 @@ from footfall.streaming.base import TableStream
 _STOP = struct(date=TIME, latitude=DOUBLE, longitude=DOUBLE)
 _STRETCH_KEY = ["user_id", "month"]
 _STRETCHES = struct(
-    user_id=STRING, month=DATE, checkins=LONG, fast_legs=LONG, first_fast=TIME, first=_STOP, last=_STOP
+    user_id=STRING,
+    month=DATE,
+    checkins=LONG,
+    fast_legs=LONG,
+    first_fast=TIME,
+    first=_STOP,
+    last=_STOP,
 )
 
 

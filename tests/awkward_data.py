@@ -39,7 +39,9 @@ def reviews(rng):
     for n in range(1100):
         business = "hub" if rng.random() < 0.3 else rng.choice(BUSINESSES)
         days = rng.choice([0, 366, 4700, rng.randrange(900), rng.randrange(900)])
-        date = LAST_DATE - timedelta(days=days + 400 * (business == "stale"), hours=rng.randrange(3))
+        date = LAST_DATE - timedelta(
+            days=days + 400 * (business == "stale"), hours=rng.randrange(3)
+        )
         user = "hot" if rng.random() < 0.45 else rng.choice([*USERS, None])
         stars = rng.choice([None, 1.0, 3.5, 4.0, 4.5, 5.0, 5.0])
         votes = [rng.choice([None, -1, 0, 1, 2, 3, BIG]) for _ in VOTE_COLUMNS]
@@ -111,9 +113,13 @@ def feed_lines(rng):
             "is_open": rng.choice([1, 2**40, "1"]),
             "attributes": rng.choice([{}, "no", {"b": {"z": 2.0, "a": [1]}, "a": None, "é": True}]),
         }
-        visit = rng.choice(["1\t2\t3", " +1  -2 007\r", "1 2", "1 2 3 4", f"1 2 {2**63}", "١ 2 3", ""])
+        visit = rng.choice(
+            ["1\t2\t3", " +1  -2 007\r", "1 2", "1 2 3 4", f"1 2 {2**63}", "١ 2 3", ""]
+        )
         lines += [("review", damaged(review)), ("business", damaged(business)), ("visit", visit)]
-        lines += [("user", damaged({"user_id": rng.choice(["u", None])})), ("photo", "{}"), ("x", "")]
+        lines += [
+            ("user", damaged({"user_id": rng.choice(["u", None])})), ("photo", "{}"), ("x", "")
+        ]
     numbers = rng.sample(range(len(lines)), len(lines))
     return [(wide_id(number), *line) for number, line in zip(numbers, lines)]
 
@@ -124,7 +130,9 @@ def visits(rng):
         user = 3 if rng.random() < 0.5 else int(40 * rng.random() ** 2)
         item = 4 if rng.random() < 0.3 else (user % 3 * 15 + rng.randrange(18))
         split = SPLITS[user % 3] if user > 33 else rng.choices(SPLITS, [7, 1, 2])[0]
-        rows.append((line_no * 2**33, split, wide_id(user), wide_id(item), rng.choice([1, 1, 2, 50])))
+        rows.append(
+            (line_no * 2**33, split, wide_id(user), wide_id(item), rng.choice([1, 1, 2, 50]))
+        )
     return rows
 
 
@@ -169,7 +177,13 @@ def titles(rng):
     genres = [None, "", "Music", "music,Drama", " Drama", ",Comedy", "😀", "￮"]
     ids = [30913, 20261, *map(wide_id, range(30))]
     return [
-        (title, rng.choice(TEXTS), rng.choice([None, "Music", "Film", ""]), rng.choice(genres), None)
+        (
+            title,
+            rng.choice(TEXTS),
+            rng.choice([None, "Music", "Film", ""]),
+            rng.choice(genres),
+            None,
+        )
         for title in ids
     ]
 

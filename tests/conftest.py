@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from footfall.session import build_session
-from tests import awkward_data
+from tests import awkward_data, planted_data
 from tests.support import arrow_table, data_dir, write_dataset
 
 
@@ -15,6 +15,10 @@ def pytest_addoption(parser):
         help="comma-separated data sets on which every query is compared with its SQL: "
         "folders below TEST_DATA_DIR, 'awkward' or 'empty'",
     )
+    parser.addoption(
+        "--quality-data",
+        help="a folder below TEST_DATA_DIR on which to judge models, in place of planted data",
+    )
 
 
 @pytest.fixture(scope="session")
@@ -38,9 +42,11 @@ def frame(spark):
 
 
 @pytest.fixture(scope="session")
-def sample():
-    """The given data set that is large enough for quality figures to mean something."""
-    return data_dir("sf0.01")
+def learnable(request, tmp_path_factory):
+    """A data set with enough structure for accuracy on held-out rows to mean something."""
+    if name := request.config.getoption("quality_data"):
+        return data_dir(name)
+    return write_dataset(tmp_path_factory.mktemp("planted"), **planted_data.tables())
 
 
 @pytest.fixture(scope="session")

@@ -68,7 +68,9 @@ def test_speed_shares_are_per_visit(frame):
     stops = [(0, 0), (10, 1), (10, 1), (11, 1), (16, 2)]
     places = [{"business_id": f"b{x}", "latitude": 0, "longitude": x} for x in (0, 10, 11, 16)]
     visits = [(f"r{n}", "u", f"b{x}", 5.0, at(hour)) for n, (x, hour) in enumerate(stops)]
-    checkins, businesses = frame([*visits, ("r9", "v", "gone", 1.0, at())], CHECKINS), frame(places, BUSINESSES)
+    checkins, businesses = frame(
+        [*visits, ("r9", "v", "gone", 1.0, at())], CHECKINS
+    ), frame(places, BUSINESSES)
     legs = trajectories.trajectory_legs(checkins, businesses)
     expected = [("u", 5, 0.4, 0.6, True), ("v", 1, 0, 0, False)]
     assert rows_of(trajectories.speed_violations(legs, heavy=4)) == expected

@@ -7,7 +7,7 @@ from footfall.queries.inputs_sql import CHECKINS, LINKS
 from tests.support import lists_by_user, read_rows, rows_of, run_sql
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=["learnable", "awkward"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
@@ -40,8 +40,11 @@ def test_split_cutoffs(spark, folder):
 
 
 def test_covisitation_degree(spark, folder):
-    sql = f"WITH {LINKS} SELECT item_id, count(*), degree FROM seen NATURAL JOIN degrees GROUP BY ALL"
-    exact, estimates = _exact(folder, sql), rows_of(graphs.approx_covisitation_degree(spark, folder))
+    sql = f"""WITH {LINKS}
+              SELECT item_id, count(*), degree FROM seen NATURAL JOIN degrees GROUP BY ALL"""
+    exact, estimates = _exact(folder, sql), rows_of(
+        graphs.approx_covisitation_degree(spark, folder)
+    )
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     assert [row[2] for row in estimates] == pytest.approx([row[2] for row in exact], rel=0.1, abs=2)
 
@@ -54,7 +57,9 @@ def test_top_k_unseen(spark, folder):
     last_exact = {user: score for user, _, _, score in exact}
     assert sum(score >= last_exact[user] for user, _, _, score in rows) >= 0.9 * len(rows)
 
-    users = {r["node_id"]: r["vec"] for r in read_rows(folder, "node_vectors") if r["kind"] == "user"}
+    users = {
+        r["node_id"]: r["vec"] for r in read_rows(folder, "node_vectors") if r["kind"] == "user"
+    }
     items = {r["item_id"]: r["vec"] for r in read_rows(folder, "item_vectors")}
     seen = set(_exact(folder, f"WITH {LINKS} FROM seen"))
     for user, _, item, score in rows:

@@ -40,7 +40,9 @@ def onnx_network(operator: str, input_name: str, input_type: int, table=None) ->
         constants.append((5, message(*((1, size) for size in table.shape), *content)))
     node = message(*operands, (2, "out"), (4, operator))
     ends = (11, declared(input_name, input_type)), (12, declared("out", FLOAT))
-    return message((1, 8), (7, message((1, node), (2, "net"), *constants, *ends)), (8, message((2, 17))))
+    return message(
+        (1, 8), (7, message((1, node), (2, "net"), *constants, *ends)), (8, message((2, 17)))
+    )
 
 
 def test_any_batch_model_runs_over_a_column(frame):
@@ -74,7 +76,9 @@ def test_a_sentence_model_reads_the_whole_text(frame, tmp_path):
 
 def test_without_a_model_titles_that_share_words_are_near(frame):
     names = ["Winter Harbour", "winter HARBOUR!", "Winter Harbour II", "窓際 Summer", "", None]
-    vectors = np.array([vec for _, vec in rows_of(text.embed_titles(frame(enumerate(names), TITLES)))])
+    vectors = np.array(
+        [vec for _, vec in rows_of(text.embed_titles(frame(enumerate(names), TITLES)))]
+    )
     likeness = vectors @ vectors[0]
     assert likeness[:2] == pytest.approx([1, 1]) and likeness[2] > 0.5 > abs(likeness[3])
     assert vectors.shape == (6, 64) and not vectors[4:].any()

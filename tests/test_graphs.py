@@ -14,11 +14,16 @@ PAIRS = "user_id long, item_id long"
 def test_normalised_links_of_a_small_graph(frame):
     links = covisitation.covisitation(frame([(1, 1), (1, 2), (1, 2), (2, 2), (2, 3)], PAIRS))
     symmetric, by_row = (
-        {(src, dst): weight for src, dst, weight in covisitation.normalize_adjacency(links, s).collect()}
+        {
+            (src, dst): weight
+            for src, dst, weight in covisitation.normalize_adjacency(links, s).collect()
+        }
         for s in (True, False)
     )
     assert len(symmetric) == 7 and (1, 3) not in symmetric
-    assert [symmetric[pair] for pair in [(1, 1), (1, 2), (2, 1)]] == pytest.approx([0.5, 6**-0.5, 6**-0.5])
+    assert [
+        symmetric[pair] for pair in [(1, 1), (1, 2), (2, 1)]
+    ] == pytest.approx([0.5, 6**-0.5, 6**-0.5])
     assert (by_row[1, 2], by_row[2, 1]) == (1 / 2, 1 / 3)
 
 
@@ -33,7 +38,9 @@ def test_histories_longer_than_a_basket_lose_no_link(frame):
             linked.setdefault(item, set()).update(items)
     links = covisitation.covisitation(visits).toArrow().to_pydict()
     assert sorted(zip(*links.values())) == sorted((a, b) for a in linked for b in linked[a])
-    assert dict(covisitation.covisitation_degrees(visits).collect()) == {a: len(b) for a, b in linked.items()}
+    assert dict(covisitation.covisitation_degrees(visits).collect()) == {
+        a: len(b) for a, b in linked.items()
+    }
 
 
 def test_every_hop_is_bounded_by_the_seeds_own_time(frame):

@@ -56,7 +56,8 @@ def test_curation_reports_skipped_lines_and_retention(spark, awkward, prepared):
         ),
         (
             "review",
-            f"""SELECT review_id, user_id, business_id, text, stars, useful + funny + cool AS reactions
+            f"""SELECT review_id, user_id, business_id, text, stars,
+                       useful + funny + cool AS reactions
                 FROM reviews SEMI JOIN ({curation_sql.CURATE_CHECKINS}) USING (review_id)""",
         ),
     ],
@@ -76,7 +77,11 @@ def test_split_and_triple_files_are_in_time_order(awkward, prepared):
     assert dates and dates == sorted(dates)
     rows = run_sql(awkward, splitting_sql.RAW_TO_TRAINING_TRIPLES).sort_by("position").to_pylist()
     for split in ("train", "validation", "test"):
-        expected = ["{user_idx}\t{business_idx}\t{frequency}".format(**r) for r in rows if r["split"] == split]
+        expected = [
+            "{user_idx}\t{business_idx}\t{frequency}".format(**r)
+            for r in rows
+            if r["split"] == split
+        ]
         assert lines_of(output / "encoded" / f"{split}.tsv") == expected
     users = sorted({(row["user_idx"], row["user_id"]) for row in rows})
     assert lines_of(output / "encoded" / "user_ids.tsv") == [f"{n}\t{user}" for n, user in users]
@@ -92,11 +97,16 @@ def test_a_restart_redoes_only_the_half_written_stage(spark, awkward, prepared):
     assert earlier <= _part_files(output) and not encoded & _part_files(output)
 
 
-@pytest.mark.parametrize("job", sorted(set(cli.JOBS) - {"stream"}))
+@pytest.mark.parametrize("job", cli.JOBS)
 def test_a_job_stops_if_its_input_is_missing(spark, tmp_path, job):
-    inputs = 2 if job in ("history-recommend", "history-evaluate", "history-ablate") else 1
+    nowhere = tmp_path / "nowhere"
+    leading = {
+        "query": ["monthly_counts"],
+        "stream": ["monthly-counts"],
+        **dict.fromkeys(["history-recommend", "history-evaluate", "history-ablate"], [nowhere]),
+    }
     with pytest.raises(FileNotFoundError, match="missing input"):
-        _run(spark, job, *[tmp_path / "nowhere"] * inputs, tmp_path / "output")
+        _run(spark, job, *leading.get(job, []), nowhere, tmp_path / "output")
     assert not (tmp_path / "output").exists()
 
 
@@ -121,11 +131,15 @@ def test_shards_of_a_text_file_hold_every_record_in_order(spark, tmp_path):
     _run(spark, "shard-feed", tmp_path, tmp_path, "--shards", 3, "--after-line", 1)
     shards = [lines_of(tmp_path / "shards" / f"shard={n}") for n in (1, 2, 3)]
     assert shards == [records[:3], records[3:6], records[6:]]
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejected")), "line_no", "line") == [(6, "oops")]
+    assert rows_of(
+        spark.read.parquet(str(tmp_path / "rejected")), "line_no", "line"
+    ) == [(6, "oops")]
 
 
 def test_merging_a_delivery_twice_changes_nothing(spark, tmp_path):
-    lines = [{"review_id": r, "business_id": "b", "stars": s} for r, s in [("r", 1), ("s", 2), ("r", 3)]]
+    lines = [
+        {"review_id": r, "business_id": "b", "stars": s} for r, s in [("r", 1), ("s", 2), ("r", 3)]
+    ]
     (tmp_path / "review.json").write_text("\n".join(map(json.dumps, lines)))
     for _ in range(2):
         merged = ingest.merge_feed(spark, tmp_path, tmp_path)

@@ -54,7 +54,9 @@ def test_dictionaries_follow_first_appearance_or_key_order(frame):
 
 
 def test_hot_groups_are_sliced_without_changing_positions_or_neighbours(frame, skewed):
-    groups = OrderedGroups.of(frame(skewed, "owner string, step int, value int"), ["owner"], ["step"])
+    groups = OrderedGroups.of(
+        frame(skewed, "owner string, step int, value int"), ["owner"], ["step"]
+    )
     assert groups.sliced.groupBy("owner", "_slice").count().agg(F.max("count")).first()[0] < 100
 
     expected, counts, seen = {}, Counter(), {}

@@ -92,7 +92,9 @@ def test_sample_training_visits(stable, awkward):
 
 
 def test_a_sample_follows_its_seed_and_takes_all_of_a_short_table(spark):
-    first, second = (rows_of(sampling.sample_rows(spark.range(2000), "id", 400, s), "id") for s in (1, 2))
+    first, second = (
+        rows_of(sampling.sample_rows(spark.range(2000), "id", 400, s), "id") for s in (1, 2)
+    )
     assert first != second
     assert_uniform([value // 200 for (value,) in first], range(10))
     assert rows_of(sampling.sample_rows(spark.range(3), "id"), "id") == [(0,), (1,), (2,)]

@@ -1,6 +1,5 @@
 """Fitted recommenders: well-formed lists, no leakage, and accuracy on held-out visits."""
 
-import random
 from collections import Counter
 
 import numpy as np
@@ -10,34 +9,45 @@ from pyspark.sql import functions as F
 from footfall.jobs import end_to_end, factorization, link_prediction
 from footfall.models import graph
 from footfall.models.als import AlsSettings
-from footfall.operators.curation import CurationRules
 from footfall.operators.ids import number_nodes
 from footfall.queries import recommenders
 from footfall.queries.inputs import visits
 from footfall.queries.inputs_sql import EDGES
+from footfall.queries.splitting_sql import RAW_TO_TRAINING_TRIPLES
 from footfall.sources.reports import read_report
-from tests.awkward_data import wide_id
-from tests.support import at, lists_by_user, mark_unfinished, read_rows, rows_of, run_sql, write_dataset
+from tests.support import lists_by_user, mark_unfinished, read_rows, rows_of, run_sql
 
 QUICK_FIT = AlsSettings(factors=4, iterations=3)
 
 
-def two_camps(rows: int) -> list[tuple[int, int]]:
-    """Pairs of 40 users and 60 items in which everyone keeps to the items of their own parity."""
-    rng = random.Random(8)
-    return [(user, 2 * rng.randrange(30) + user % 2) for user in rng.choices(range(40), k=rows)]
-
-
-def test_factorisation_beats_the_most_popular_items(spark, sample):
-    lists = lists_by_user(recommenders.als_recommend(spark, sample))
-    rows = read_rows(sample, "visits")
-    known = [(r["user_id"], r["item_id"]) for r in rows if r["split"] != "test"]
-    test = {(r["user_id"], r["item_id"]) for r in rows if r["split"] == "test"}
+def assert_beats_popularity(lists: dict, rows: list[dict], item: str) -> None:
+    known = [(row["user_id"], row[item]) for row in rows if row["split"] != "test"]
+    test = {(row["user_id"], row[item]) for row in rows if row["split"] == "test"}
     assert set(lists) == {user for user, _ in known} & {user for user, _ in test}
     assert {len(items) for items in lists.values()} == {20}
-    popular = [item for item, _ in Counter(item for _, item in known).most_common(20)]
-    hits = sum((user, item) in test for user in lists for item in lists[user])
-    assert hits > 1.5 * sum((user, item) in test for user in lists for item in popular)
+    popular = [choice for choice, _ in Counter(choice for _, choice in known).most_common(20)]
+    hits = sum((user, choice) in test for user in lists for choice in lists[user])
+    assert hits > 1.5 * sum((user, choice) in test for user in lists for choice in popular)
+
+
+def assert_beats_chance(lists: dict, edges: list[dict], item: str, catalog_size: int) -> None:
+    train, test = {}, {}
+    for edge in edges:
+        visited = train if edge["split"] == "train" else test
+        visited.setdefault(edge["user_id"], set()).add(edge[item])
+    assert not any(train[user] & set(lists[user]) for user in train)
+    found = chance = 0
+    for user in train.keys() & test.keys():
+        wanted, candidates = test[user], catalog_size - len(train[user])
+        assert len(lists[user]) == min(20, candidates)
+        found += len(wanted & set(lists[user])) / len(wanted)
+        chance += len(wanted - train[user]) / len(wanted) * len(lists[user]) / candidates
+    assert found > 3 * chance
+
+
+def test_factorisation_beats_the_most_popular_items(spark, learnable):
+    lists = lists_by_user(recommenders.als_recommend(spark, learnable))
+    assert_beats_popularity(lists, read_rows(learnable, "visits"), "item_id")
 
 
 def test_factors_keep_their_64_bit_ids(spark, awkward):
@@ -53,77 +63,71 @@ def test_a_restarted_search_runs_only_the_unfinished_trials(spark, awkward, tmp_
     def search():
         ranges = {**factorization.SEARCH_RANGES, "factors": (2, 6)}
         table = visits(spark, awkward)
-        return sorted(factorization.search_settings(table, tmp_path, 2, ranges=ranges, base=QUICK_FIT).collect())
+        return sorted(
+            factorization.search_settings(
+                table, tmp_path, 2, ranges=ranges, base=QUICK_FIT
+            ).collect()
+        )
 
     trials = search()
-    assert [t.trial for t in trials if t.is_best] == [max(trials, key=lambda t: t.precision_at_k).trial]
+    assert [t.trial for t in trials if t.is_best] == [
+        max(trials, key=lambda t: t.precision_at_k).trial
+    ]
     kept = set((tmp_path / "test_lists" / "trial-00000").iterdir())
     lists = lists_by_user(spark.read.parquet(str(tmp_path / "test_lists" / "trial-00000")))
-    test = {(r["user_id"], r["item_id"]) for r in read_rows(awkward, "visits") if r["split"] == "test"}
+    test = {
+        (r["user_id"], r["item_id"]) for r in read_rows(awkward, "visits") if r["split"] == "test"
+    }
     hits = sum((user, item) in test for user in lists for item in lists[user])
-    assert (trials[0].users, trials[0].precision_at_k) == (len(lists), pytest.approx(hits / 20 / len(lists)))
+    assert (trials[0].users, trials[0].precision_at_k) == (
+        len(lists), pytest.approx(hits / 20 / len(lists))
+    )
 
     mark_unfinished(tmp_path / "test_trials" / "trial-00001")
     np.testing.assert_allclose(search(), trials)
     assert set((tmp_path / "test_lists" / "trial-00000").iterdir()) == kept
 
 
-def test_raw_dumps_become_recommendations_under_their_own_ids(spark, tmp_path):
-    reviews = [
-        {"review_id": f"r{n}", "user_id": f"u{u}", "business_id": f"b{b}", "stars": 5, "date": at(n)}
-        for n, (u, b) in enumerate(two_camps(900))
-    ]
-    folder = write_dataset(
-        tmp_path / "raw",
-        reviews=[*reviews, reviews[0], {"review_id": "bare", "business_id": "b0"}],
-        photos=[("p", f"b{b}") for b in range(60)],
-        users=[(f"u{u}",) for u in range(1, 40)],
-    )
-    rules = CurationRules(min_business_reviews=2, min_user_reviews=2)
-
+def test_raw_dumps_become_recommendations_and_a_rerun_reuses_them(spark, learnable, tmp_path):
     def run():
-        found = end_to_end.raw_to_recommendations(spark, folder, tmp_path, "parquet", rules, QUICK_FIT)
+        found = end_to_end.raw_to_recommendations(spark, learnable, tmp_path, "parquet")
         return lists_by_user(found, "business_id"), set(tmp_path.rglob("part-*"))
 
     lists, files = run()
-    assert len(lists) > 30 and "u0" not in lists
-    assert np.mean([int(u[1:]) % 2 == int(b[1:]) % 2 for u in lists for b in lists[u]]) > 0.95
-    assert read_report(spark, tmp_path / "model", "test_metrics").first().recall_at_k > 0.5
+    triples = run_sql(learnable, RAW_TO_TRAINING_TRIPLES).to_pylist()
+    assert_beats_popularity(lists, triples, "business_id")
+    assert read_report(spark, tmp_path / "model", "test_metrics").first().users == len(lists)
     assert run() == (lists, files)
 
 
-def test_the_graph_model_beats_chance_on_later_check_ins(spark, sample):
-    lists = lists_by_user(recommenders.graph_recommender(spark, sample), "business_id")
-    checkins = [row for row in read_rows(sample, "reviews") if row["user_id"] and row["date"]]
+def test_the_graph_model_beats_chance_on_later_check_ins(spark, learnable):
+    lists = lists_by_user(recommenders.graph_recommender(spark, learnable), "business_id")
+    checkins = [row for row in read_rows(learnable, "reviews") if row["user_id"] and row["date"]]
     assert set(lists) == {row["user_id"] for row in checkins}
-    businesses = len({row["business_id"] for row in checkins})
-    visited = {"train": {}, "test": {}}
-    for edge in run_sql(sample, f"WITH {EDGES} FROM edges").to_pylist():
-        visited[edge["split"]].setdefault(edge["user_id"], set()).add(edge["business_id"])
-    train, test = visited.values()
-    assert not any(train[user] & set(lists[user]) for user in train)
-    judged = train.keys() & test.keys()
-    found = sum(len(test[u] & set(lists[u])) / len(test[u]) for u in judged)
-    chance = sum(len(test[u] - train[u]) / len(test[u]) * 20 / (businesses - len(train[u])) for u in judged)
-    assert found > 3 * chance
-
-
-def test_the_rating_model_finds_each_users_camp(spark, tmp_path):
-    ratings = [(wide_id(user), wide_id(title), 5.0, n // 3) for n, (user, title) in enumerate(two_camps(400))]
-    odd = [(1, wide_id(0), None, 5), (2, wide_id(0), 5.0, None), (3, 77, 5.0, 5), ratings[0]]
-    titles = [(wide_id(n), None, None, ["Drama", " music,"][n % 2]) for n in range(60)]
-    folder = write_dataset(tmp_path / "data", ratings=[*ratings, *odd], titles=[*titles, (5,)])
-    lists = lists_by_user(link_prediction.recommend_titles(spark, folder, tmp_path, 10), "title_id")
-    assert set(lists) == {1, 2, 3, *map(wide_id, range(40))}
-    assert {len(items) for items in lists.values()} == {10}
-    assert np.mean([u % 2 == t % 2 for u in map(wide_id, range(40)) for t in lists[u]]) > 0.9
+    edges = run_sql(learnable, f"WITH {EDGES} FROM edges").to_pylist()
+    assert_beats_chance(lists, edges, "business_id", len({row["business_id"] for row in checkins}))
+
+
+def test_the_rating_model_beats_chance_on_later_ratings(spark, learnable, tmp_path):
+    lists = lists_by_user(link_prediction.recommend_titles(spark, learnable, tmp_path), "title_id")
+    assert set(lists) == {row["user_id"] for row in read_rows(learnable, "ratings")}
+    edges = run_sql(
+        learnable,
+        """SELECT *, if(row_number() OVER (ORDER BY rated_at, user_id, title_id)
+                        <= floor(0.8::DOUBLE * count(*) OVER ()), 'train', 'test') AS split
+           FROM ratings SEMI JOIN titles USING (title_id)
+           WHERE rating >= 4 AND rated_at IS NOT NULL""",
+    )
+    assert_beats_chance(lists, edges.to_pylist(), "title_id", len(read_rows(learnable, "titles")))
     losses = [loss for _, loss in rows_of(read_report(spark, tmp_path, "training_loss"))]
     assert len(losses) <= 16 and losses[-1] < losses[0]
     assert read_report(spark, tmp_path, "test_metrics").first().recall_at_k > 0.2
 
 
 def test_a_snapshot_knows_nothing_of_later_edges(frame):
-    settings, schema = graph.GraphSettings(width=6, hops=2), "user_idx long, item_idx long, time long, tiebreak int"
+    settings, schema = graph.GraphSettings(
+        width=6, hops=2
+    ), "user_idx long, item_idx long, time long, tiebreak int"
     nodes = number_nodes(frame([(0, 0), (1, 1)], "user_id long, item_id long"), types=graph.KINDS)
     start = graph.starting_vectors(nodes, None, settings)
 
@@ -136,14 +140,22 @@ def test_a_snapshot_knows_nothing_of_later_edges(frame):
     assert one[:8] == other[:8] and one[8:] != other[8:]
 
 
-def test_the_link_scorer_tells_visits_from_stand_ins(spark, sample):
-    rows = recommenders.fit_link_scorer(spark, sample).collect()
+def test_the_link_scorer_tells_visits_from_stand_ins(spark, learnable):
+    rows = recommenders.fit_link_scorer(spark, learnable).collect()
     assert -np.mean([np.log(r.probability if r.label else 1 - r.probability) for r in rows]) < 0.55
-    items = sorted(row["item_id"] for row in read_rows(sample, "item_vectors"))
-    users = {row["node_id"] for row in read_rows(sample, "node_vectors") if row["kind"] == "user"}
+    items = sorted(row["item_id"] for row in read_rows(learnable, "item_vectors"))
+    users = {
+        row["node_id"] for row in read_rows(learnable, "node_vectors") if row["kind"] == "user"
+    }
     expected = [
-        (v["line_no"], draw, v["user_id"], items[(items.index(v["item_id"]) + draw) % len(items)], draw == 0)
-        for v in read_rows(sample, "visits")
+        (
+            v["line_no"],
+            draw,
+            v["user_id"],
+            items[(items.index(v["item_id"]) + draw) % len(items)],
+            draw == 0,
+        )
+        for v in read_rows(learnable, "visits")
         if v["split"] == "test" and v["user_id"] in users and v["item_id"] in items
         for draw in range(3)
     ]

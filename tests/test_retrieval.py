@@ -38,11 +38,15 @@ def test_the_index_rules_out_most_cells(frame, clustered):
     users, items = clustered
     index = CellIndex.build(frame(enumerate(items.tolist()), ITEMS), *items.shape)
     floors = np.sort(users @ items.T)[:, -5]
-    searches = frame(zip(users.tolist(), floors), f"vec array<double>, {FLOOR} double, {SEEN_SCORE} double")
+    searches = frame(
+        zip(users.tolist(), floors), f"vec array<double>, {FLOOR} double, {SEEN_SCORE} double"
+    )
     assert index.promising(searches).count() < 0.3 * len(users) * len(index.cones.axes)
 
 
-@pytest.mark.parametrize("policy, best", [("drop", ("b", -0.2)), ("zero", ("a", 0)), ("keep", ("a", 0.9))])
+@pytest.mark.parametrize(
+    "policy, best", [("drop", ("b", -0.2)), ("zero", ("a", 0)), ("keep", ("a", 0.9))]
+)
 def test_seen_policies_on_vectors_and_on_scores(frame, policy, best):
     seen = frame([(1, "a"), (1, "a"), (1, "unknown"), (2, "b")], "user_id long, item_id string")
     items = frame([("a", [0.9]), ("b", [-0.2])], "item_id string, vec array<double>")
@@ -55,7 +59,9 @@ def test_seen_policies_on_vectors_and_on_scores(frame, policy, best):
 def test_scores_that_agree_to_the_given_decimals_tie(frame):
     items = frame([(1, [0.5]), (2, [0.5 + 1e-12]), (3, [0.5 + 2e-12])], ITEMS)
     scoring = Scoring(decimals=9, slack=1e-9)
-    assert rows_of(retrieval.top_k(frame([(1, [1.0])], USERS), items, 2, scoring=scoring), "rank", "item_id") == [(1, 1), (2, 2)]
+    assert rows_of(
+        retrieval.top_k(frame([(1, [1.0])], USERS), items, 2, scoring=scoring), "rank", "item_id"
+    ) == [(1, 1), (2, 2)]
 
 
 def test_unknown_policy_is_refused(frame):
@@ -64,7 +70,9 @@ def test_unknown_policy_is_refused(frame):
 
 
 def test_metrics_of_a_hand_worked_list(frame):
-    lists = frame([(u, r, r) for u in (1, 2) for r in range(1, 6)], "user_id long, rank int, item_id long")
+    lists = frame(
+        [(u, r, r) for u in (1, 2) for r in range(1, 6)], "user_id long, rank int, item_id long"
+    )
     truth = frame([(1, 2), (1, 4), (1, 99), (2, 1), (2, 1), (2, 99), (3, 1)], PAIRS)
     judged = metrics.with_ranking_metrics(metrics.user_hits(lists, truth, [5]))
     np.testing.assert_allclose(
@@ -76,11 +84,15 @@ def test_metrics_of_a_hand_worked_list(frame):
     assert variants[0] == pytest.approx((1, 0.5, 0.498189, 0.498189, 0.5), abs=1e-6)
     (report,) = rows_of(metrics.link_prediction_report(lists, truth, 5))
     assert report == pytest.approx((3, 0.2, 1 / 3, 2 / 9))
-    assert rows_of(metrics.ranking_report(lists, truth.where("user_id = 3"), [5])) == [(5, 0, *[None] * 4)]
+    assert rows_of(
+        metrics.ranking_report(lists, truth.where("user_id = 3"), [5])
+    ) == [(5, 0, *[None] * 4)]
 
 
 def test_the_earliest_of_equally_good_runs_is_best(frame):
-    runs = frame([(1, 1, None), (1, 2, 0.5), (1, 3, 0.5), (2, 4, None)], "trial int, epoch int, ndcg double")
+    runs = frame(
+        [(1, 1, None), (1, 2, 0.5), (1, 3, 0.5), (2, 4, None)], "trial int, epoch int, ndcg double"
+    )
     by_trial = metrics.mark_best(runs, "ndcg", "epoch", ["trial"])
     assert rows_of(by_trial.where("is_best"), "epoch") == [(2,), (4,)]
     assert rows_of(metrics.mark_best(runs, "ndcg", "epoch").where("is_best"), "epoch") == [(2,)]
@@ -88,5 +100,7 @@ def test_the_earliest_of_equally_good_runs_is_best(frame):
 
 def test_losses_stay_finite_for_huge_scores(frame):
     scored, score = frame([(1e6, 0), (-1e6, 0)], "score double, label int"), F.col("score")
-    totals = scored.agg(losses.log_loss(score, F.col("label")), losses.bpr_loss(score), losses.margin_loss(score))
+    totals = scored.agg(
+        losses.log_loss(score, F.col("label")), losses.bpr_loss(score), losses.margin_loss(score)
+    )
     assert totals.first() == pytest.approx((5e5, -np.log(1e-7) / 2, 500_000.5))

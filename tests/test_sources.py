@@ -15,7 +15,9 @@ from footfall.sources.lines import number_lines, read_lines
 from tests.support import lines_of, rows_of, settings
 
 KEYS = '"review_id": "r", "business_id": "b"'
-TRICKY_TEXTS = ["", None, "NULL", '"', '""', "a\\", '\\"', " a ", "a,b", "\r", "a\r\nb\n", "#", "\t"]
+TRICKY_TEXTS = [
+    "", None, "NULL", '"', '""', "a\\", '\\"', " a ", "a,b", "\r", "a\r\nb\n", "#", "\t"
+]
 NUMBERED_TEXT = struct(id=LONG, text=STRING)
 
 
@@ -32,7 +34,9 @@ def test_a_line_must_be_exactly_one_strict_object(frame):
         *(good + tail for tail in (good, " x", ",", "]", ",1]", ",1", "}")),
         *(f"{{{KEYS}{extra}}}" for extra in (",", ', "a": NaN', ', "a": 01', ', "a": "\t"')),
     ]
-    keyless = ["{}", '{"review_id": 1, "business_id": "b"}', '{"Review_id": "r", "business_id": "b"}']
+    keyless = [
+        "{}", '{"review_id": 1, "business_id": "b"}', '{"Review_id": "r", "business_id": "b"}'
+    ]
     usable = [good, f" \t{good} \r", f'{{"review_id": 1, {KEYS}}}']
     reasons = [row.reason for row in _parse(frame, [*malformed, *keyless, *usable])]
     assert reasons == ["malformed"] * len(malformed) + ["missing_key"] * 3 + [None] * 3
@@ -64,7 +68,9 @@ def test_a_wrongly_typed_field_becomes_null_and_the_rest_stay(frame):
 
 def test_inner_values_of_a_map_become_json_text(frame):
     hours = '{"a": 1, "n": null, "o": {"z": 2.0, "b": [true]}, "a": "last"}'
-    (row,) = _parse(frame, [f'{{"business_id": "b", "attributes": [], "hours": {hours}}}'], "business")
+    (row,) = _parse(
+        frame, [f'{{"business_id": "b", "attributes": [], "hours": {hours}}}'], "business"
+    )
     assert row.attributes is None
     assert row.hours == {"a": "last", "n": None, "o": '{"z":2.0,"b":[true]}'}
 
@@ -91,7 +97,9 @@ def test_any_text_survives_csv(spark, frame, tmp_path):
 
 
 def test_csv_is_readable_by_other_tools(frame, tmp_path):
-    table = frame([('say "hi"\n', ["a"], [("k", None)])], "t string, a array<string>, m map<string,string>")
+    table = frame(
+        [('say "hi"\n', ["a"], [("k", None)])], "t string, a array<string>, m map<string,string>"
+    )
     path = Path(delimited.write_csv(table.coalesce(1), tmp_path / "new", "../my: file-1"))
     assert path == tmp_path / "new" / "..my file-1.csv"
     with next(path.glob("part-*")).open(newline="", encoding="utf-8") as file:
@@ -108,7 +116,9 @@ def test_a_dictionary_reads_back_in_number_order(spark, frame, tmp_path):
 def test_line_numbers_follow_files_that_are_read_in_many_blocks(spark, tmp_path):
     for name, numbers in {"a": range(1, 40), "b": range(40, 900), "c": range(900, 1000)}.items():
         (tmp_path / name).write_text("".join(f"{n}\n" for n in numbers))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
+    ):
         numbered = rows_of(number_lines(read_lines(spark, tmp_path)), "line_no", "line")
     assert numbered == [(n, str(n)) for n in range(1, 1000)]
 

@@ -8,7 +8,9 @@ from tests.support import at, rows_of
 
 
 def _checkins(frame, count, hours_apart):
-    return frame([(f"r{n:03d}", "u", "b", 5.0, at(n * hours_apart)) for n in range(count)], CHECKINS)
+    return frame(
+        [(f"r{n:03d}", "u", "b", 5.0, at(n * hours_apart)) for n in range(count)], CHECKINS
+    )
 
 
 def _labels(split):
@@ -30,7 +32,9 @@ def test_sizes_are_products_in_double_precision(frame):
 
 def test_a_cut_can_fall_between_copies_of_one_row(frame):
     copies = frame([("r", "u", "b", 5.0, at())] * 10, CHECKINS)
-    assert Counter(_labels(splits.three_way_split(copies))) == {"train": 7, "validation": 1, "test": 2}
+    assert Counter(_labels(splits.three_way_split(copies))) == {
+        "train": 7, "validation": 1, "test": 2
+    }
 
 
 def test_a_single_row_is_too_few_for_any_part(frame):

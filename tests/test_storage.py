@@ -8,6 +8,7 @@ import pytest
 from footfall.plans import checkpoints
 from footfall.plans.stages import Stage, concurrently, materialize, run_stages
 from footfall.schemas import BOOLEAN, LONG, STRING, struct
+from footfall.sources.files import exists
 from footfall.sources.reports import RunLog
 from footfall.sources.tables import write_table
 from footfall.sources.versioned import DELETED, VersionedTable
@@ -28,6 +29,14 @@ def test_scratch_lives_in_the_configured_folder_and_only_it_is_cleared(spark, tm
     assert [path.name for path in tmp_path.iterdir()] == ["unrelated"]
 
 
+def test_a_loop_keeps_only_its_newest_checkpoint(spark):
+    store = checkpoints.RollingCheckpoint()
+    first = store(spark.range(2, numPartitions=1))
+    second = store(first.selectExpr("id + 1 AS id"))
+    assert rows_of(second) == [(1,), (2,)]
+    assert not any(exists(spark, file) for file in first.inputFiles())
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -74,6 +83,8 @@ def test_upserts_deletes_replays_and_compaction(spark, frame, tmp_path):
     table.commit(frame([(1, None), (4, "d")], ROW))
     table.commit(frame([(2, "b", True), (4, "e", False)], CHANGE))
     table.commit(frame([(4, "replayed")], ROW), version=2)
+    with pytest.raises(ValueError, match="lacks the commits"):
+        table.commit(frame([(4, "too early")], ROW), version=4)
     assert rows_of(table.read()) == [(1, None), (3, "c"), (4, "e")]
 
     table.commit(frame([(2, "back")], ROW))

@@ -6,7 +6,15 @@ import pytest
 from footfall.jobs.streams import run_stream
 from footfall.queries import streams_sql
 from footfall.schemas import CHECKINS
-from tests.support import arrow_table, assert_same_table, at, rows_of, run_sql, scalar_sql, write_dataset
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    at,
+    rows_of,
+    run_sql,
+    scalar_sql,
+    write_dataset,
+)
 
 
 def forget_last_batch(output) -> None:
@@ -19,7 +27,13 @@ def forget_last_batch(output) -> None:
 
 @pytest.mark.parametrize(
     "name",
-    ["review-feed", "monthly-counts", "impossible-travel", "recent-neighbors", "business-eligibility"],
+    [
+        "review-feed",
+        "monthly-counts",
+        "impossible-travel",
+        "recent-neighbors",
+        "business-eligibility",
+    ],
 )
 def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, name):
     source = "feed_lines" if name == "review-feed" else "reviews"
@@ -41,14 +55,18 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, name
 
 
 def test_a_late_check_in_can_withdraw_a_verdict(spark, tmp_path):
-    places = [{"business_id": name, "latitude": 0, "longitude": x} for name, x in [("a", 0), ("b", 90)]]
+    places = [
+        {"business_id": name, "latitude": 0, "longitude": x} for name, x in [("a", 0), ("b", 90)]
+    ]
     tables = write_dataset(tmp_path / "tables", businesses=places)
     (tmp_path / "inbox").mkdir()
 
     def deliver(*visits):
         rows = [(f"r{hour}", "u", place, 5.0, at(hour)) for place, hour in visits]
         pq.write_table(arrow_table(rows, CHECKINS), tmp_path / "inbox" / f"{rows[0][0]}.parquet")
-        return rows_of(run_stream(spark, "impossible-travel", tmp_path / "inbox", tmp_path / "out", tables))
+        return rows_of(
+            run_stream(spark, "impossible-travel", tmp_path / "inbox", tmp_path / "out", tables)
+        )
 
     assert deliver(("a", -2), ("b", 1)) == [("u", 2, 1, at(1), False)]
     assert deliver(("unknown", -1)) == []
