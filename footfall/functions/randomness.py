@@ -4,12 +4,14 @@
 seed and the key gives the same draw under any partitioning, row order or retry.
 """
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.arrow import from_matrix, to_numpy
 from footfall.functions.columns import ColumnOrName
+from footfall.schemas import VECTOR
 
 DEFAULT_SEED = 2024
 
@@ -29,13 +31,25 @@ def random_fraction(seed: int | str, *key: ColumnOrName) -> Column:
     return (F.shiftrightunsigned(random_bits(seed, *key), 12) + 0.5) / float(2**52)
 
 
-def random_normal(seed: int | str, *key: ColumnOrName) -> Column:
-    """A standard-normal number, by the Box-Muller transform."""
-    radius = F.sqrt(-2.0 * F.log(random_fraction(f"{seed}:radius", *key)))
-    return radius * F.cos(2 * math.pi * random_fraction(f"{seed}:angle", *key))
+def random_vector(width: int, seed: int | str, *key: ColumnOrName, spread: float = 1.0) -> Column:
+    """``width`` independent normal numbers with mean 0 and standard deviation ``spread``.
+
+    The key is hashed twice in the JVM, and NumPy stretches the two hashes into the radii and the
+    angles of the Box-Muller transform. An array lambda would take twenty times as long.
+    """
+
+    @F.arrow_udf(VECTOR)
+    def normals(first: pa.Array, second: pa.Array) -> pa.Array:
+        radii = spread * np.sqrt(-2 * np.log(_fractions(to_numpy(first), width)))
+        return from_matrix(radii * np.cos(2 * np.pi * _fractions(to_numpy(second), width)))
+
+    return normals(random_bits(f"{seed}:radius", *key), random_bits(f"{seed}:angle", *key))
 
 
-def random_vector(width: int, seed: int | str, *key: ColumnOrName) -> Column:
-    """``width`` independent standard-normal numbers."""
-    places = F.sequence(F.lit(1), F.lit(width))
-    return F.transform(places, lambda place: random_normal(seed, place, *key))
+def _fractions(states: np.ndarray, count: int) -> np.ndarray:
+    """``count`` numbers strictly between 0 and 1 per state, by SplitMix64 (Steele et al., 2014)."""
+    steps = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = states.view(np.uint64)[:, None] + steps
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52

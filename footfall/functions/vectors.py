@@ -2,15 +2,19 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.arrow import to_matrix, to_numpy
 from footfall.functions.columns import ColumnOrName, as_column
+from footfall.schemas import DOUBLE
 
 # Norms are taken to be at least this, so that a zero vector stays zero when it is normalised.
 NORM_FLOOR = 1e-5
 
-_MAX_WRITTEN_OUT = 64
+_MAX_WRITTEN_OUT = 16
 
 
 def vector_width(df: DataFrame, column: str = "vec") -> int:
@@ -18,24 +22,6 @@ def vector_width(df: DataFrame, column: str = "vec") -> int:
     return next((width for (width,) in df.select(F.array_size(column)).take(1)), 1)
 
 
-def sum_over_places(width: int, term: Callable[[str], str]) -> Column:
-    """The sum of the SQL ``term(place)`` over the places 0 to ``width - 1``.
-
-    Array lambdas are interpreted, so a narrow sum is written out and runs as generated code,
-    several times faster. Use it for work that is done once per pair and not once per vector.
-    """
-
-    def written_out(places: range) -> str:
-        if len(places) == 1:
-            return f"({term(str(places[0]))})"
-        middle = len(places) // 2
-        return f"({written_out(places[:middle])} + {written_out(places[middle:])})"
-
-    if width <= _MAX_WRITTEN_OUT:
-        return F.expr(written_out(range(width)) if width else "0D")
-    return F.expr(f"aggregate(sequence(0, {width - 1}), 0D, (_sum, _at) -> _sum + ({term('_at')}))")
-
-
 def add(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Element-wise sum."""
     return F.zip_with(a, b, lambda x, y: x + y)
@@ -57,8 +43,24 @@ def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
 
 
 def fixed_dot(a: str, b: str, width: int) -> Column:
-    """The faster ``dot`` for two SQL expressions whose width is known."""
-    return sum_over_places(width, lambda place: f"double({a}[{place}]) * {b}[{place}]")
+    """The faster ``dot`` of two SQL expressions of known width, for work done once per pair.
+
+    Array lambdas are interpreted. So a narrow product is written out and runs as generated code,
+    and a wide one, whose code the JVM would refuse to compile, goes to NumPy.
+    """
+    if width <= _MAX_WRITTEN_OUT:
+        return F.expr(" + ".join(["0D", *(f"double({a}[{i}]) * {b}[{i}]" for i in range(width))]))
+
+    @F.arrow_udf(DOUBLE)
+    def products(left: pa.Array, right: pa.Array) -> pa.Array:
+        known = to_numpy(left.is_valid()) & to_numpy(right.is_valid())
+        result = np.zeros(len(known))
+        if known.any():
+            matrices = (to_matrix(side.filter(known)) for side in (left, right))
+            result[known] = np.einsum("ij,ij->i", *matrices, dtype=float)
+        return pa.array(result, mask=~known)
+
+    return products(F.expr(a), F.expr(b))
 
 
 def _from_norm(vector: ColumnOrName, finish: Callable[[Column], Column]) -> Column:

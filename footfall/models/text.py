@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.randomness import DEFAULT_SEED, random_vector
-from footfall.functions.vectors import l2_normalize, scale, sum_vectors
+from footfall.functions.vectors import l2_normalize, sum_vectors
 from footfall.models.exported import sentence_model
 from footfall.models.inference import encode_batches
 from footfall.operators.groups import as_lookup
@@ -19,17 +19,13 @@ def embed_words(texts: DataFrame, key: str, width: int = 64, seed: int = DEFAULT
     """
     split = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     words = texts.select(key, F.explode_outer(F.array_distinct(split)).alias("word"))
-    rarity = F.log1p(F.lit(texts.count()) / F.col("count"))
-    vocabulary = words.groupBy("word").count().withColumn("rarity", rarity)
-    weighted = vocabulary.select(
-        "word", scale(random_vector(width, seed, "word"), F.col("rarity")).alias("vec")
-    )
-    zeros = F.array_repeat(F.lit(0.0), width)
+    rarity = F.log1p(F.lit(texts.count()) / F.count("*")).alias("rarity")
     return (
-        words.join(as_lookup(weighted), "word", "left")
-        .withColumn("vec", F.coalesce("vec", zeros))
+        words.join(as_lookup(words.groupBy("word").agg(rarity)), "word", "left")
+        .fillna(0.0, ["rarity"])
+        .withColumn("vec", random_vector(width, seed, "word"))
         .groupBy(key)
-        .agg(sum_vectors("vec", width).alias("vec"))
+        .agg(sum_vectors("vec", width, "rarity").alias("vec"))
         .withColumn("vec", l2_normalize("vec"))
     )
 

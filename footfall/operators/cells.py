@@ -16,8 +16,9 @@ from footfall.plans.checkpoints import checkpoint
 from footfall.schemas import DOUBLE, INT, struct
 from footfall.session import block_values
 
-_MIN_CELLS = 4
-_SAMPLES_PER_CELL = 64
+_MIN_CELLS = 12
+_CELLS_PER_BLOCK = 4
+_SAMPLES_PER_CELL = 48
 _CLUSTERING_STEPS = 8
 _ROUTED_AT_ONCE = 1024
 # Bounds are widened by this angle, which is more than the rounding error in computing them.
@@ -54,9 +55,14 @@ class CellIndex:
 
     @classmethod
     def build(cls, items: DataFrame, count: int, width: int) -> "CellIndex":
-        """Index ``count`` items. The axes come from a sample that fits into one block."""
-        sample_limit = block_values(items.sparkSession) // width
-        cells = max(min(math.isqrt(count) // 4, sample_limit // _SAMPLES_PER_CELL), _MIN_CELLS)
+        """Index ``count`` items. The axes come from a sample of about one block.
+
+        Sending a user to a cell costs as much as scoring thousands of items, so cells are kept as
+        large as a good part of a block.
+        """
+        block_rows = max(block_values(items.sparkSession) // width, 1)
+        cells = min(count * _CELLS_PER_BLOCK // block_rows, block_rows // _SAMPLES_PER_CELL)
+        cells = max(cells, _MIN_CELLS)
         chosen = random_fraction(DEFAULT_SEED, "item_id") < cells * _SAMPLES_PER_CELL / count
         axes = _cluster(to_matrix(items.where(chosen).toArrow().sort_by("item_id")["vec"]), cells)
 

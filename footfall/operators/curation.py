@@ -121,7 +121,7 @@ class Curation:
             F.max(F.when(self._in_period, F.col("date"))).alias("latest"),
         )
         judged = filters.with_eligibility(
-            filters.keep_with_photos(activity, self.raw.photos.select("business_id").distinct()),
+            filters.keep_with_photos(activity, self.raw.photos),
             self.rules.active_months,
             self.rules.min_business_reviews,
         )

@@ -35,7 +35,7 @@ def exclude_ids(df: DataFrame, column: str, ids: Collection) -> DataFrame:
 
 def keep_with_photos(df: DataFrame, photos: DataFrame) -> DataFrame:
     """The rows of businesses that have at least one photo."""
-    return keep_keys(df, photos, "business_id")
+    return keep_keys(df, as_lookup(photos.select("business_id").distinct()), "business_id")
 
 
 def after_year(year: int = LAST_IGNORED_YEAR) -> Column:

@@ -229,7 +229,7 @@ def repeat_rows(df: DataFrame, times: str, name: str) -> DataFrame:
     long_runs = (
         df.where(last >= run)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(run))))
-        .repartition(shuffle_partitions(spark), "_first", times)
+        .repartition(spark.sparkContext.defaultParallelism, "_first", times)
     )
     short = numbered(df.where(last.between(0, run - 1)), F.lit(0))
     return short.unionByName(numbered(long_runs, F.col("_first")))

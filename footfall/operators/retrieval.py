@@ -29,6 +29,7 @@ LIST_LENGTH = 20
 SEEN_POLICIES = {"drop": float("-inf"), "zero": 0.0, "keep": None}
 
 _PAIR = ["user_id", "item_id"]
+_MAX_SCANNED_BLOCKS = 8
 _CALIBRATION_USERS = 500
 
 
@@ -89,13 +90,14 @@ def top_k(
     the lower item id. ``policy`` is a name from ``SEEN_POLICIES`` or a column of such names.
     ``by`` names a small integer column of all inputs that keeps several models apart.
 
-    A catalogue that fits into one block is scanned. A larger one is indexed: the nearest cell
+    A catalogue of a few blocks is scanned. A larger one is indexed: the nearest cell
     gives each user a first list, and other cells are searched only if they could improve on it.
     """
     users, items, seen = _prepare(users, items, k, seen, policy, by)
     keys = list_keys(users)
     sizes = measure(users, items, by)
-    if not by and any(size.items * size.width > block_values(users.sparkSession) for size in sizes):
+    blocks = sum(size.items * size.width for size in sizes) / block_values(users.sparkSession)
+    if not by and blocks > _MAX_SCANNED_BLOCKS:
         index = CellIndex.build(items, sizes[0].items, sizes[0].width)
         lists = _search_index(index, users, k, seen, scoring)
     else:
@@ -127,10 +129,11 @@ def approx_top_k(
 
 
 def _seen_score(policy: str | Column) -> Column:
-    if isinstance(policy, str) and policy not in SEEN_POLICIES:
+    if isinstance(policy, Column):
+        return F.coalesce(*(F.when(policy == name, _seen_score(name)) for name in SEEN_POLICIES))
+    if policy not in SEEN_POLICIES:
         raise ValueError(f"unknown policy {policy!r}; choose from {sorted(SEEN_POLICIES)}")
-    scores = (F.when(F.lit(policy) == name, score) for name, score in SEEN_POLICIES.items())
-    return F.coalesce(*scores)
+    return F.lit(SEEN_POLICIES[policy]).cast("double")
 
 
 def _prepare(

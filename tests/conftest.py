@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql.types import StructType
 
+from footfall.plans.checkpoints import clear_scratch
 from footfall.session import build_session
 from tests import awkward_data, planted_data
 from tests.support import arrow_table, data_dir, write_dataset
@@ -27,6 +28,7 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", {"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     yield session
+    clear_scratch(session)
     session.stop()
 
 

@@ -8,7 +8,7 @@ from footfall.operators import losses, metrics, retrieval
 from footfall.operators.cells import CellIndex
 from footfall.operators.scan import FLOOR, SEEN_SCORE, Scoring
 from footfall.session import BLOCK_VALUES
-from tests.support import lists_by_user, rows_of, settings
+from tests.support import rows_of, settings
 
 USERS = "user_id long, vec array<double>"
 ITEMS = "item_id long, vec array<double>"
@@ -23,15 +23,28 @@ def clustered():
     return [centres[rng.integers(8, size=n)] + rng.normal(size=(n, 8)) / 8 for n in (80, 2500)]
 
 
-def test_an_indexed_search_is_exact(spark, frame, clustered):
-    users, items = np.vstack([clustered[0], np.zeros(8), -clustered[0][:5]]), clustered[1]
-    scores = users @ items.T
-    seen = [(user, int(item)) for user, row in enumerate(scores) for item in np.argsort(-row)[:6:2]]
-    scores[tuple(zip(*seen))] = -np.inf
-    tables = frame(enumerate(users.tolist()), USERS), frame(enumerate(items.tolist()), ITEMS)
-    with settings(spark, {BLOCK_VALUES: 8000}):
-        found = lists_by_user(retrieval.top_k(*tables, 5, frame(seen, "user_id int, item_id int")))
-    assert found == dict(enumerate(np.argsort(-scores, kind="stable")[:, :5].tolist()))
+def test_an_indexed_search_is_exact_under_every_policy(spark, frame, clustered):
+    users = np.vstack([clustered[0], np.zeros(8), -clustered[0][:5], -np.eye(8)])
+    items = np.abs(clustered[1][:, :1]) * np.eye(8)[0] + clustered[1] * (1 - np.eye(8)[0])
+    products = users @ items.T
+    seen = [(user, int(i)) for user, row in enumerate(products) for i in row.argsort()[[0, -1, -3]]]
+    policies = F.explode(F.lit(list(retrieval.SEEN_POLICIES)))
+    with settings(spark, {BLOCK_VALUES: 2000}):
+        found = retrieval.top_k(
+            frame(enumerate(users.tolist()), USERS).withColumn("policy", policies),
+            frame(enumerate(items.tolist()), ITEMS),
+            k=5,
+            seen=frame(seen, "user_id int, item_id int"),
+            policy=F.col("policy"),
+        )
+    expected = []
+    for policy, seen_score in sorted(retrieval.SEEN_POLICIES.items()):
+        scores = products.copy()
+        if seen_score is not None:
+            scores[tuple(zip(*seen))] = seen_score
+        best = np.argsort(-scores, kind="stable")[:, :5]
+        expected += [(policy, user, place + 1, i) for (user, place), i in np.ndenumerate(best)]
+    assert rows_of(found, "policy", "user_id", "rank", "item_id") == expected
 
 
 def test_the_index_rules_out_most_cells(frame, clustered):
