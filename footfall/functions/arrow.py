@@ -1,5 +1,7 @@
 """Conversions between Arrow vector columns and NumPy matrices, for use inside tasks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -26,6 +28,19 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, np.float64).ravel())
 
 
+def split_batches(
+    batches: Iterable[pa.RecordBatch], by: str | None
+) -> Iterator[tuple[object, pa.RecordBatch]]:
+    """Each non-empty batch cut into the parts that share a value of ``by``, with that value."""
+    for batch in filter(len, batches):
+        distinct = batch[by].unique().to_pylist() if by else [None]
+        if len(distinct) == 1:
+            yield distinct[0], batch
+        else:
+            values = to_numpy(batch[by])
+            yield from ((value, batch.filter(values == value)) for value in distinct)
+
+
 def sum_rows(values: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     """A matrix of ``count`` rows in which row ``t`` sums the ``values`` whose target is ``t``."""
     width = values.shape[1]

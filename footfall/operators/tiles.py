@@ -9,7 +9,8 @@ neither table is broadcast or collected.
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footfall.functions.arrow import ranges, to_numpy
+from footfall.functions.arrow import ranges, split_batches, to_numpy
 from footfall.functions.columns import long_array
 from footfall.operators.ordering import combine
 from footfall.session import block_values
@@ -104,15 +105,17 @@ def map_blocks(
     """Apply ``kernel`` to the rows of each numbered ``block``, which the caller keeps bounded.
 
     Blocks are dealt to tasks in turn. Hashing a few equal blocks would give some tasks several
-    and others none.
+    and others none. Unlike the grouped ``applyInArrow`` of Spark 4.1, this leaves no off-heap
+    buffer behind after each task, which would add up over a long training run.
     """
+
+    def apply(batches):
+        for _, parts in groupby(split_batches(batches, block), key=itemgetter(0)):
+            yield from kernel(pa.Table.from_batches(part for _, part in parts)).to_batches()
+
     partitions = min(partitions, _MAX_PARTITIONS)
-    return (
-        df.withColumn("_slot", F.pmod(block, F.lit(partitions)).cast("int"))
-        .repartitionById(partitions, "_slot")
-        .groupBy("_slot", block)
-        .applyInArrow(lambda table: kernel(table), schema)
-    )
+    dealt = df.repartitionById(partitions, F.pmod(block, F.lit(partitions)).cast("int"))
+    return dealt.sortWithinPartitions(block).mapInArrow(apply, schema)
 
 
 def measure(queries: DataFrame, items: DataFrame, cell: str | None = None) -> list[CellSize]:

@@ -1,14 +1,17 @@
 """Top-k search and ranking metrics, against brute force and hand-worked values."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import losses, metrics, retrieval
 from footfall.operators.cells import CellIndex
 from footfall.operators.scan import FLOOR, SEEN_SCORE, Scoring
+from footfall.operators.tiles import map_blocks
+from footfall.schemas import LONG, struct
 from footfall.session import BLOCK_VALUES
-from tests.support import rows_of, settings
+from tests.support import CRAMPED, rows_of, settings
 
 USERS = "user_id long, vec array<double>"
 ITEMS = "item_id long, vec array<double>"
@@ -23,6 +26,13 @@ def clustered():
     return [centres[rng.integers(8, size=n)] + rng.normal(size=(n, 8)) / 8 for n in (80, 2500)]
 
 
+def test_every_block_reaches_its_kernel_whole(spark):
+    rows = spark.range(1000, numPartitions=3).withColumn("block", F.col("id") % 7)
+    with settings(spark, CRAMPED):
+        sizes = map_blocks(rows, "block", 2, lambda t: pa.table({"n": [len(t)]}), struct(n=LONG))
+        assert rows_of(sizes.groupBy("n").count()) == [(142, 1), (143, 6)]
+
+
 def test_an_indexed_search_is_exact_under_every_policy(spark, frame, clustered):
     users = np.vstack([clustered[0], np.zeros(8), -clustered[0][:5], -np.eye(8)])
     items = np.abs(clustered[1][:, :1]) * np.eye(8)[0] + clustered[1] * (1 - np.eye(8)[0])
