@@ -21,6 +21,11 @@ def add_up(columns: Iterable[ColumnOrName]) -> Column:
     return reduce(operator.add, map(as_column, columns))
 
 
+def one_to(last: int) -> Column:
+    """The numbers 1 to ``last``. Below 1 it is empty, where ``sequence`` would count down."""
+    return F.lit(list(range(1, last + 1))).cast("array<int>")
+
+
 def long_array(values: Sequence[int]) -> Column:
     """A constant array that stays one expression, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

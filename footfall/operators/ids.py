@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.operators.ordering import Numbered, number_rows
 
 CHECKIN_NODES = ("user", "business")
+VISIT_NODES = ("user", "item")
 
 
 def sorted_ids(df: DataFrame, key: str, name: str = "idx", within: str | None = None) -> Numbered:

@@ -25,7 +25,7 @@ def publish_report(report: DataFrame, folder: str, name: str) -> None:
 
 def _show(stored: DataFrame, title: str) -> None:
     if log.isEnabledFor(logging.INFO):
-        for row in stored.collect():
+        for row in sorted(stored.collect(), key=lambda row: [(v is None, v) for v in row]):
             log.info("%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
 
 

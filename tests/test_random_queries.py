@@ -84,6 +84,12 @@ def test_training_batches(stable, awkward):
     assert len(orders) == 30 and all(sorted(order) == users for order in orders)
 
 
+def test_no_epochs_and_no_negatives_mean_no_rows(frame):
+    edges = frame([("u", "a")], "user_id string, business_id string")
+    assert rows_of(sampling.training_batches(edges, "user_id", epochs=0)) == []
+    assert rows_of(sampling.negative_edges(edges, number_nodes(edges), ratio=0), "label") == [(1,)]
+
+
 def test_sample_training_visits(stable, awkward):
     rows = stable(histories.sample_training_visits)
     known = {tuple(row.values()) for row in read_rows(awkward, "visits") if row["split"] != "test"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.jobs import end_to_end, factorization, link_prediction
 from footfall.models import graph
 from footfall.models.als import AlsSettings
-from footfall.operators.ids import number_nodes
+from footfall.operators.ids import VISIT_NODES, number_nodes
 from footfall.queries import recommenders
 from footfall.queries.inputs import visits
 from footfall.queries.inputs_sql import EDGES
@@ -128,7 +128,7 @@ def test_a_snapshot_knows_nothing_of_later_edges(frame):
     settings, schema = graph.GraphSettings(
         width=6, hops=2
     ), "user_idx long, item_idx long, time long, tiebreak int"
-    nodes = number_nodes(frame([(0, 0), (1, 1)], "user_id long, item_id long"), types=graph.KINDS)
+    nodes = number_nodes(frame([(0, 0), (1, 1)], "user_id long, item_id long"), types=VISIT_NODES)
     start = graph.starting_vectors(nodes, None, settings)
 
     def states(later_edge):
