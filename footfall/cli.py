@@ -42,6 +42,7 @@ JOBS: dict[str, Callable] = {
     "shard-feed": ingest.shard_feed,
     "load-records": ingest.load_records,
     "merge-feed": ingest.merge_feed,
+    "refresh-curation": curate.refresh,
     "checkin-nodes": graph_tables.build_checkin_nodes,
     "checkin-edges": graph_tables.build_checkin_edges,
     "labelled-graph": graph_tables.build_labelled_graph,

@@ -63,12 +63,12 @@ def curation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = curate.read_raw_tables(spark, data_dir)
     table = curate.stored_checkins(spark, store)
     before = raw._replace(reviews=ingest.load_records(spark, data_dir, store))
-    _, merged = concurrently(
+    concurrently(
         spark,
         lambda: table.create(Curation(before).checkins()),
         lambda: ingest.merge_feed(spark, data_dir, store),
     )
-    return curate.refresh_checkins(table, raw._replace(reviews=merged))
+    return curate.refresh(spark, data_dir, store)
 
 
 def drop_closed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
