@@ -1,6 +1,7 @@
 """An index that groups item vectors by direction, so that a search can leave most of them out."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,9 +14,12 @@ from footfall.functions.arrow import sum_rows, to_matrix, to_numpy, unit_rows
 from footfall.functions.randomness import DEFAULT_SEED, random_fraction
 from footfall.operators.scan import CELL, FLOOR, SEEN_SCORE
 from footfall.plans.checkpoints import checkpoint
-from footfall.schemas import DOUBLE, INT, struct
+from footfall.schemas import DOUBLE, INT, LONG, struct
 from footfall.session import block_values
 
+# How many cells are nearer to a user than the one that they were sent to.
+CLOSENESS = "_closeness"
+
 _MIN_CELLS = 12
 _CELLS_PER_BLOCK = 4
 _SAMPLES_PER_CELL = 48
@@ -86,37 +90,37 @@ class CellIndex:
         """User-item pairs with the cell of their item."""
         return None if pairs is None else pairs.join(self.items.select("item_id", CELL), "item_id")
 
-    def nearest(self, users: DataFrame) -> DataFrame:
-        """Each user with the cell that points most nearly their way."""
-        cones = self.cones
-        return _route(users, lambda batch: cones.closeness(to_matrix(batch["vec"])) == 0)
-
-    def promising(self, users: DataFrame, probes: int | None = None) -> DataFrame:
-        """Each user once for every further cell that could hold a product above their floor.
+    def nearest(self, users: DataFrame, probes: int = 1) -> DataFrame:
+        """Each user once for each of the ``probes`` cells that point most nearly their way."""
+        return self._route(users, lambda batch, closeness: closeness < probes)
 
-        With ``probes``, a user who has a floor looks into no more than that many nearest cells.
-        """
+    def promising(self, users: DataFrame) -> DataFrame:
+        """Each user once for every cell but the nearest that could reach their floor, if any."""
         cones = self.cones
 
-        def choose(batch):
-            vectors, floors = to_matrix(batch["vec"]), to_numpy(batch[FLOOR])[:, None]
-            closeness = cones.closeness(vectors)
-            best = np.fmax(cones.ceilings(vectors), to_numpy(batch[SEEN_SCORE])[:, None])
-            worthwhile = (best >= floors) & (closeness < (probes or len(cones.axes)))
-            return (closeness > 0) & (worthwhile | np.isnan(floors))
+        def choose(batch: pa.RecordBatch, closeness: np.ndarray) -> np.ndarray:
+            seen_scores, floors = (to_numpy(batch[name])[:, None] for name in (SEEN_SCORE, FLOOR))
+            best = np.fmax(cones.ceilings(to_matrix(batch["vec"])), seen_scores)
+            return (closeness > 0) & ((best >= floors) | np.isnan(floors))
 
-        return _route(users, choose)
+        return self._route(users, choose)
 
+    def _route(
+        self, users: DataFrame, choose: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+    ) -> DataFrame:
+        """One row per user and chosen cell, with that cell's ``CLOSENESS`` to the user."""
+        cones = self.cones
 
-def _route(users: DataFrame, choose) -> DataFrame:
-    def route(batches):
-        for batch in batches:
-            for start in range(0, len(batch), _ROUTED_AT_ONCE):
-                part = batch.slice(start, _ROUTED_AT_ONCE)
-                rows, cells = np.nonzero(choose(part))
-                yield part.take(rows).append_column(CELL, pa.array(cells, pa.int32()))
+        def route(batches):
+            for batch in batches:
+                for start in range(0, len(batch), _ROUTED_AT_ONCE):
+                    part = batch.slice(start, _ROUTED_AT_ONCE)
+                    closeness = cones.closeness(to_matrix(part["vec"]))
+                    rows, cells = np.nonzero(choose(part, closeness))
+                    routed = part.take(rows).append_column(CELL, pa.array(cells, pa.int32()))
+                    yield routed.append_column(CLOSENESS, pa.array(closeness[rows, cells]))
 
-    return users.mapInArrow(route, struct(*users.schema, **{CELL: INT}))
+        return users.mapInArrow(route, struct(*users.schema, **{CELL: INT, CLOSENESS: LONG}))
 
 
 def _cluster(sample: np.ndarray, cells: int) -> np.ndarray:

@@ -17,7 +17,7 @@ def checkin_columns(reviews: DataFrame) -> DataFrame:
 
 def to_checkins(reviews: DataFrame) -> DataFrame:
     """The reviews that have an author and a date, without their text and votes."""
-    return checkin_columns(reviews).dropna(subset=["user_id", "date"])
+    return checkin_columns(reviews).where(F.isnotnull("user_id") & F.isnotnull("date"))
 
 
 def review_texts(reviews: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ class Curation:
 
     def _judge_users(self) -> DataFrame:
         """The last stage that each user's reviews of eligible businesses pass."""
-        reviews = self._of_eligible_businesses().dropna(subset=["user_id"])
+        reviews = self._of_eligible_businesses().where(F.isnotnull("user_id"))
         counts = checkpoint(reviews.groupBy("user_id").count())
         bots = filters.find_bots(
             reviews, counts, self.raw.businesses, self.rules.heavy_user_reviews, self.rules.max_kmh

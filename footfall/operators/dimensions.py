@@ -117,5 +117,5 @@ def user_timelines(
 
 def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The ids that ``facts`` use and ``dimension`` lacks, each with its number of rows."""
-    used = facts.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("row_count"))
+    used = facts.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
     return drop_keys(used, dimension, key).withColumnRenamed(key, "missing_id")

@@ -25,7 +25,7 @@ def numeric(df: DataFrame, column: str, output: str) -> DataFrame:
 
 def one_hot(df: DataFrame, column: str, output: str) -> DataFrame:
     """Encoder: one 0 or 1 per distinct value, in ascending order. Null gives all zeros."""
-    vocabulary = sorted_ids(df.dropna(subset=[column]), column, "_place")
+    vocabulary = sorted_ids(df.where(F.isnotnull(column)), column, "_place")
     zeros = F.array_repeat(F.lit(0), vocabulary.total)
     flags = F.transform(zeros, lambda _, place: F.col("_place").eqNullSafe(place).cast("int"))
     return df.join(vocabulary.rows, column, "left").select(*df.columns, flags.alias(output))

@@ -142,7 +142,7 @@ def support_core(reviews: DataFrame, n: int = MIN_SUPPORT) -> DataFrame:
         support = pairs.groupBy(key).agg(F.sum("count").alias("support"))
         return keep_keys(pairs, as_lookup(support.where(F.col("support") >= n)), key)
 
-    signed = reviews.dropna(subset=["user_id"])
+    signed = reviews.where(F.isnotnull("user_id"))
     store = RollingCheckpoint()
     pairs = store(signed.groupBy("user_id", "business_id").count())
     before, size = None, pairs.count()

@@ -251,9 +251,10 @@ def ordered_list(*columns: ColumnOrName) -> Column:
 
 
 def as_lookup(aggregate: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for a join with rows among which one key may be hot.
+    """Prepare an aggregate, keyed by its first column, for a join in which a key may be hot.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle. An aggregate would keep its own partitioning and so rule that out.
+    Adaptive execution splits a hot key only if both sides of the join come straight from the
+    join's own shuffle. An aggregate is already partitioned by the key and would rule that out.
+    So it is dealt anew by another hash, which unlike dealing in turn is the same on every retry.
     """
-    return aggregate.hint("rebalance")
+    return aggregate.repartition(F.xxhash64(aggregate.columns[0]))

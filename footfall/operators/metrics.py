@@ -31,9 +31,8 @@ def user_hits(
     A user without a list has no hits, or with ``listed_only`` does not count. ``by`` names
     columns that tell a user's several lists apart.
     """
-    wanted = truth.groupBy("user_id", "item_id").agg(F.count("*").alias("rows"))
-    sizes = wanted.groupBy("user_id").agg(F.sum("rows").alias("truth_rows"))
-    hit_rank = F.when(F.col("rows") > 0, F.col("rank"))
+    wanted = truth.select("user_id", "item_id").distinct().withColumn("is_hit", F.lit(True))
+    hit_rank = F.when(F.col("is_hit"), F.col("rank"))
     ranks = (
         lists.join(wanted, ["user_id", "item_id"], "left" if listed_only else "inner")
         .groupBy(*by, "user_id")
@@ -44,7 +43,8 @@ def user_hits(
         return f"aggregate(transform(ranks, (r, i) -> {term}), 0D, (sum, x) -> sum + x)"
 
     return (
-        sizes.join(ranks, "user_id", "inner" if listed_only else "left")
+        _truth_sizes(truth)
+        .join(ranks, "user_id", "inner" if listed_only else "left")
         .withColumn("k", F.explode(F.lit(list(ks))))
         .withColumn("ranks", F.expr("filter(coalesce(ranks, array()), r -> r <= k)"))
         .selectExpr(
@@ -61,6 +61,10 @@ def user_hits(
     )
 
 
+def _truth_sizes(truth: DataFrame) -> DataFrame:
+    return truth.groupBy("user_id").agg(F.count("*").alias("truth_rows"))
+
+
 def _share(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
@@ -121,10 +125,9 @@ def metric_variants(lists: DataFrame, truth: DataFrame, k: int = LIST_LENGTH) ->
     ``ndcg_capped`` compares with a perfect list of ``k`` places, ``ndcg_full`` with one that is
     as long as the truth.
     """
-    sizes = truth.groupBy("user_id").agg(F.count("*").alias("truth_rows"))
     gain = 1 / F.log2(F.col("place") + 2)
     ideals = (
-        repeat_rows(sizes.select("truth_rows").distinct(), "truth_rows", "place")
+        repeat_rows(_truth_sizes(truth).select("truth_rows").distinct(), "truth_rows", "place")
         .groupBy("truth_rows")
         .agg(F.sum(F.when(F.col("place") < k, gain)).alias("capped"), F.sum(gain).alias("full"))
     )

@@ -83,7 +83,7 @@ def activity_histogram(reviews: DataFrame, upper: int = 300) -> DataFrame:
     """
     last_bin = F.lit(upper - 2).cast("long")
     observed = (
-        reviews.dropna(subset=["user_id"])
+        reviews.where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(F.count("*").alias("size"))
         .where(F.col("size") < upper)
@@ -107,7 +107,7 @@ def activity_histogram(reviews: DataFrame, upper: int = 300) -> DataFrame:
 def monthly_counts(reviews: DataFrame) -> DataFrame:
     """Reviews per calendar month from the first to the last, empty months included."""
     month = F.trunc(F.col("date").cast("date"), "month").alias("month")
-    counts = reviews.dropna(subset=["date"]).groupBy(month).count()
+    counts = reviews.where(F.isnotnull("date")).groupBy(month).count()
     span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
     calendar = counts.where("count > 0").select(F.explode(span).alias("month"))
     return (

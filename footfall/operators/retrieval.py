@@ -1,14 +1,14 @@
 """Scores and top-k lists from user vectors (``user_id``, ``vec``) and item vectors."""
 
-import numpy as np
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.arrow import to_matrix, to_numpy
+from footfall.functions.randomness import DEFAULT_SEED, random_fraction
 from footfall.functions.vectors import NORM_FLOOR, fixed_dot, l2_norm, vector_width
-from footfall.operators.cells import CellIndex
+from footfall.operators.cells import CLOSENESS, CellIndex
 from footfall.operators.groups import top_rows
-from footfall.operators.sampling import sample_rows
 from footfall.operators.scan import (
     CELL,
     FLOOR,
@@ -123,9 +123,16 @@ def approx_top_k(
         return top_k(users, items, k, seen)
     users, items, seen = _prepare(users, items, k, seen, "drop")
     index = CellIndex.build(items, sizes[0].items, sizes[0].width)
-    probes = _probes_for_recall(index, users, k, seen, recall)
-    lists = _search_index(index, users, k, seen, Scoring(), probes)
-    return lists.select(*list_keys(users), "rank", "item_id", "score", "seen")
+    keys = list_keys(users)
+    share = _CALIBRATION_USERS / sizes[0].queries
+    probes = _probes_for_recall(index, users, k, seen, recall, share)
+    routed = index.nearest(users, probes).drop(CLOSENESS)
+    lists = checkpoint(merge_lists(_search_cells(index, routed, k, seen), keys, k))
+    full = lists.where(F.col("rank") == k)
+    if full.count() < sizes[0].queries:
+        exact = _search_index(index, users.join(full, keys, "left_anti"), k, seen, Scoring())
+        lists = lists.join(full, keys, "left_semi").unionByName(exact)
+    return lists.select(*keys, "rank", "item_id", "score", "seen")
 
 
 def _seen_score(policy: str | Column) -> Column:
@@ -154,37 +161,38 @@ def _prepare(
     return users, items.select(*model, "item_id", "vec"), seen
 
 
-def _search_index(
+def _search_cells(
     index: CellIndex,
-    users: DataFrame,
+    routed: DataFrame,
     k: int,
     seen: DataFrame | None,
-    scoring: Scoring,
-    probes: int | None = None,
+    scoring: Scoring = Scoring(),
+) -> DataFrame:
+    """The best candidates in each cell that a user was sent to."""
+    return scan(checkpoint(routed), index.items, k, index.locate(seen), scoring, CELL).rows
+
+
+def _search_index(
+    index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, scoring: Scoring
 ) -> DataFrame:
     """Search each user's nearest cell, then those others that could beat its ``k``-th item."""
-    keys, located = list_keys(users), index.locate(seen)
+    keys = list_keys(users)
 
     def search(routed: DataFrame) -> DataFrame:
-        return scan(checkpoint(routed), index.items, k, located, scoring, CELL).rows
+        return _search_cells(index, routed.drop(CLOSENESS), k, seen, scoring)
 
     first = checkpoint(merge_lists(search(index.nearest(users)), keys, k))
     floor = (F.col(PRODUCT) - scoring.slack).alias(FLOOR)
     pending = users.join(first.where(F.col("rank") == k).select(*keys, floor), keys, "left")
-    return merge_lists(first.unionByName(search(index.promising(pending, probes))), keys, k)
+    return merge_lists(first.unionByName(search(index.promising(pending))), keys, k)
 
 
 def _probes_for_recall(
-    index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, recall: float
+    index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, recall: float, share: float
 ) -> int:
-    sample = checkpoint(sample_rows(users, "user_id", _CALIBRATION_USERS).drop("draw"))
-    keys = list_keys(sample)
-    if seen is not None:
-        seen = seen.join(sample, "user_id", "left_semi")
-    exact = merge_lists(scan(sample, index.items, k, seen, Scoring()).rows, keys, k)
-    wanted = index.locate(exact).join(sample, keys).select("vec", CELL).toArrow()
-    if not len(wanted):
-        return 1
-    closeness = index.cones.closeness(to_matrix(wanted["vec"]))
-    needed = closeness[np.arange(len(wanted)), to_numpy(wanted[CELL])] + 1
-    return int(np.quantile(needed, recall, method="higher"))
+    """Send a ``share`` of the users to all cells, and see how near their best items' cells are."""
+    chosen = random_fraction(DEFAULT_SEED, "user_id") < share
+    everywhere = index.nearest(users.where(chosen), probes=len(index.cones.axes))
+    candidates = _search_cells(index, everywhere, k, None if seen is None else seen.where(chosen))
+    exact = merge_lists(candidates, list_keys(users), k)
+    return math.ceil(exact.agg(F.percentile(CLOSENESS, recall)).first()[0] or 0) + 1

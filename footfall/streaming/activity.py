@@ -36,7 +36,7 @@ class MonthlyCounts(TableStream):
         arrival = F.current_timestamp().alias("arrival")
         own_and_total = F.explode(F.array("review_id", F.lit(None))).alias("review_id")
         return (
-            stream.dropna(subset=["date"])
+            stream.where(F.isnotnull("date"))
             .select(month_end("date").alias("month_end"), own_and_total, arrival)
             .groupBy("month_end", "review_id")
             .agg(F.count("*").alias("rows"), (F.min("arrival") == F.max("arrival")).alias("is_new"))

@@ -6,7 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.groups import OrderedGroups, latest_before, number_copies, top_rows
+from footfall.operators.groups import (
+    OrderedGroups,
+    as_lookup,
+    latest_before,
+    number_copies,
+    top_rows,
+)
 from footfall.operators.ids import first_seen_ids, sorted_ids
 from footfall.operators.ordering import number_rows, sort_rows
 from tests.support import CRAMPED, rows_of, settings
@@ -104,6 +110,20 @@ def test_copies_get_consecutive_numbers_however_many_there_are(frame):
     assert Counter(rows_of(number_copies(copies))) == expected
 
 
+def test_a_join_with_a_lookup_lets_spark_split_the_hot_key(spark):
+    rows = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, id, -1) AS key")
+    eager_to_split = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, eager_to_split):
+        joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_rows_beyond_the_built_in_limit(spark):
     rows = spark.range(5000, numPartitions=3).withColumn("owner", F.col("id") % 2)
     kept = top_rows(rows, ["owner"], ["id"], 1200)
