@@ -3,6 +3,7 @@
 import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -81,6 +82,26 @@ def settings(spark, values: dict):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the ``with`` block, holds the plan of everything run inside it.
+
+    That includes the plans behind checkpoints and writes, which a result's own plan hides.
+    """
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def newest_first():
+        bus.waitUntilEmpty()
+        runs = store.executionsList()
+        return (runs.apply(index) for index in reversed(range(runs.size())))
+
+    last = next((run.executionId() for run in newest_first()), -1)
+    plans = []
+    yield plans
+    for run in takewhile(lambda run: run.executionId() > last, newest_first()):
+        plans.append(run.physicalPlanDescription())
+
+
 def run_sql(folder: str, sql: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a data set's tables and over any named results."""
     with duckdb.connect() as connection:
