@@ -7,14 +7,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from footfall.functions.arrow import contiguous, to_numpy
 from footfall.functions.columns import ColumnOrName
 
-_CHUNK_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+_CHUNK_BYTES = 1 << 19
 # What a row is charged besides its text, which bounds the rows of a chunk of short texts.
 _ROW_BYTES = 1 << 10
 
@@ -22,10 +24,16 @@ _ROW_BYTES = 1 << 10
 def map_texts(
     function: Callable[[pa.Array], pa.Array], result: pa.DataType, text: ColumnOrName
 ) -> Column:
-    """Apply a function from whole texts to one ``result`` each, about a megabyte at a time.
+    """Apply a function from whole texts to one ``result`` each, half a megabyte at a time.
 
     The function sees null as the empty text and broken UTF-8 as replacement characters.
+
+    Spark's default batch holds tens of megabytes of text, which the JVM and every Python worker
+    each keep several times. Unless the session has a batch size of its own, it gets a smaller one.
     """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(from_arrow_type(result))
     def by_chunk(texts: pa.Array) -> pa.Array:
