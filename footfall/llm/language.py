@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.arrow import to_numpy, unit_rows
-from footfall.functions.columns import ColumnOrName
+from footfall.functions.columns import ColumnOrName, lookup
+from footfall.functions.randomness import random_index
 from footfall.llm.batches import map_texts
 from footfall.llm.numerics import fit_calibration, sigmoid
 from footfall.llm.rows import sampled_texts, text_hash
@@ -133,11 +134,14 @@ def fit_languages(
     The machines are trained side by side, each in a task of its own.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    distinct = usable.select("lang", text_hash()).distinct()
-    chosen = checkpoint(top_rows(distinct, ["lang"], ["text_hash"], training.texts_per_side))
-    listed = chosen.select("lang").distinct().limit(training.max_languages + 1).collect()
+    distinct = checkpoint(usable.select("lang", text_hash()).distinct())
+    listed = distinct.groupBy("lang").count().limit(training.max_languages + 1).collect()
     if len(listed) > training.max_languages:
         raise ValueError(f"more than {training.max_languages} different language labels")
+    # Thinning each language first keeps a dominant one from being ranked whole in one task.
+    lot = random_index(lookup("lang", dict(listed)), "language", "text_hash")
+    thinned = distinct.where(lot < 1.25 * training.texts_per_side + 20)
+    chosen = checkpoint(top_rows(thinned, ["lang"], ["text_hash"], training.texts_per_side))
     family_of = {code: name for name, codes in families.items() for code in codes.split()}
     scopes = _scopes({row.lang: family_of.get(row.lang, f"{row.lang} alone") for row in listed})
     texts = sampled_texts(labelled, chosen.select("text_hash").distinct())
