@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs import curate, factorization, splitting
 from footfall.models.als import AlsSettings
 from footfall.operators.curation import CurationRules
-from footfall.plans.stages import Stage, run_stages
+from footfall.plans.stages import Stage, files_key, run_stages
 from footfall.sources.files import join_path
 from footfall.sources.reports import REPORTS
 
@@ -47,7 +47,8 @@ def raw_to_triples(
     rules: CurationRules = CurationRules(),
 ) -> DataFrame:
     """Curate, split and encode raw dumps. A restart continues at the first unfinished stage."""
-    run_stages(spark, _preparation(spark, input_dir, output_dir, input_format, rules))
+    stages = _preparation(spark, input_dir, output_dir, input_format, rules)
+    run_stages(spark, stages, (files_key(spark, input_dir), input_format, rules))
     return _stored_triples(spark, output_dir)
 
 
@@ -68,12 +69,18 @@ def raw_to_recommendations(
 
     stages = [
         *_preparation(spark, input_dir, output_dir, input_format, rules),
-        Stage("fit", [factors], lambda: factorization.write_factors(visits(), model_dir, settings)),
+        Stage(
+            "fit",
+            [factors],
+            lambda: factorization.write_factors(visits(), model_dir, settings),
+            settings,
+        ),
         Stage(
             "recommend",
             [lists, join_path(model_dir, REPORTS, factorization.TEST_METRICS)],
             lambda: factorization.write_lists(visits(), spark.read.parquet(factors), model_dir),
+            settings,
         ),
     ]
-    run_stages(spark, stages)
+    run_stages(spark, stages, (files_key(spark, input_dir), input_format, rules))
     return spark.read.parquet(lists).withColumnRenamed("item_id", "business_id")

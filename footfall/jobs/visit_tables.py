@@ -1,5 +1,7 @@
 """Tables derived from split visits: the co-visitation graph, cohorts, examples and batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from footfall.functions.randomness import DEFAULT_SEED
 from footfall.operators import histories
 from footfall.operators.covisitation import covisitation, new_links
 from footfall.operators.sampling import training_batches
-from footfall.plans.stages import materialize
+from footfall.plans.stages import content_key, materialize
 from footfall.schemas import BOOLEAN, LONG, struct
 from footfall.sources.delimited import write_tsv
 from footfall.sources.files import join_path
@@ -22,12 +24,11 @@ _MERGED_LINKS = struct(src=LONG, dst=LONG, added=BOOLEAN)
 
 
 def build_covisitation(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Store which items share a visitor in train or validation, or reuse the stored table."""
-
-    def build() -> DataFrame:
-        return covisitation(read_triples(spark, input_dir, histories.KNOWN_SPLITS))
-
-    return materialize(spark, output_dir, COVISITATION, build)
+    """Store which items share a visitor in train or validation, unless the stored table is of
+    the same visits."""
+    visits = read_triples(spark, input_dir, histories.KNOWN_SPLITS).select("user_id", "item_id")
+    build = partial(covisitation, visits)
+    return materialize(spark, output_dir, COVISITATION, build, content_key(visits))
 
 
 def merge_covisitation(earlier: DataFrame, arrivals: DataFrame, store_dir: str) -> DataFrame:
@@ -45,10 +46,9 @@ def merge_covisitation(earlier: DataFrame, arrivals: DataFrame, store_dir: str)
 
 
 def stored_cohort(visits: DataFrame, folder: str) -> DataFrame:
-    """The cold-start users stored in ``folder``, selected from ``visits`` on the first run."""
-    return materialize(
-        visits.sparkSession, folder, COHORT, lambda: histories.cold_start_cohort(visits)
-    )
+    """The cold-start users stored in ``folder``, selected anew whenever ``visits`` differ."""
+    build, key = partial(histories.cold_start_cohort, visits), content_key(visits.select("user_id"))
+    return materialize(visits.sparkSession, folder, COHORT, build, key)
 
 
 def export_cold_start(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

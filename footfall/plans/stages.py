@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.sources.files import is_complete, join_path
+from footfall.sources.files import exists, is_complete, join_path, require_inputs, touch
 from footfall.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -17,40 +18,79 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """One step of a longer job, and the tables whose completeness shows that it finished."""
+    """One step of a longer job, and the tables whose completeness shows that it finished.
+
+    ``settings`` holds all settings that the outputs depend on, those of earlier stages included.
+    """
 
     name: str
     outputs: Sequence[str]
     run: Callable[[], object]
+    settings: object = None
 
 
-def run_stages(spark: SparkSession, stages: Sequence[Stage]) -> list[str]:
-    """Run the first unfinished stage and every one after it. Returns the names of those run."""
+def run_stages(spark: SparkSession, stages: Sequence[Stage], key: object = None) -> list[str]:
+    """Run the first unfinished stage and every one after it. Returns the names of those run.
+
+    Outputs count as finished only if they were made under the same ``key``, which should
+    describe the input, and under the same settings of their stage.
+    """
     executed = []
     for stage in stages:
-        if not executed and all(is_complete(spark, path) for path in stage.outputs):
+        origin = key, stage.settings
+        if not executed and all(_is_current(spark, path, origin) for path in stage.outputs):
             log.info("reusing finished stage %s", stage.name)
             continue
         log.info("running stage %s", stage.name)
         stage.run()
+        for path in stage.outputs:
+            touch(spark, _origin_marker(path, origin))
         executed.append(stage.name)
     return executed
 
 
 def materialize(
-    spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]
+    spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame], key: object = None
 ) -> DataFrame:
-    """The stored table ``folder/name``, built first if it is missing or half-written."""
+    """The table ``folder/name``, built first unless it was finished under the same ``key``."""
     path = join_path(folder, name)
-    if is_complete(spark, path):
+    if _is_current(spark, path, key):
         log.info("reusing stored table %s", path)
         return spark.read.parquet(path)
-    return write_table(build(), folder, name)
+    table = write_table(build(), folder, name)
+    touch(spark, _origin_marker(path, key))
+    return table
+
+
+def content_key(df: DataFrame) -> tuple:
+    """A value that changes with a table's rows but not with their order, from one scan."""
+    checksum = F.sum(F.xxhash64(*df.columns).cast("decimal(19,0)"))
+    return tuple(df.agg(F.count("*"), checksum).first())
+
+
+def files_key(spark: SparkSession, folder: str) -> tuple:
+    """A value that changes with the names, sizes or times of the files below ``folder``."""
+    require_inputs(spark, folder)
+    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
+    return content_key(files.drop("content"))
 
 
 def settings_folder(folder: str, *settings: object) -> str:
     """A subfolder named after ``settings``, so that a run resumes only from a run like itself."""
-    return join_path(folder, f"run-{hashlib.sha256(repr(settings).encode()).hexdigest()[:12]}")
+    return join_path(folder, f"run-{_digest(settings)}")
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:12]
+
+
+def _origin_marker(path: str, key: object) -> str:
+    """An empty file inside the table, so that it goes when the table is replaced."""
+    return join_path(path, f"_ORIGIN-{_digest(key)}")
+
+
+def _is_current(spark: SparkSession, path: str, key: object) -> bool:
+    return is_complete(spark, path) and exists(spark, _origin_marker(path, key))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object], limit: int = 6) -> list:

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file at ``path`` unless there is one."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark finished writing the table at ``path``."""
     return exists(spark, join_path(path, SUCCESS_MARKER))

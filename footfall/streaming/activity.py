@@ -12,17 +12,16 @@ from footfall.streaming.base import TableStream
 
 def _merge_months(rows: DataFrame) -> DataFrame:
     return rows.groupBy("month_end").agg(
-        F.max("reviews").alias("reviews"), F.sum("distinct_reviews").alias("distinct_reviews")
+        F.sum("reviews").alias("reviews"), F.sum("distinct_reviews").alias("distinct_reviews")
     )
 
 
 class MonthlyCounts(TableStream):
     """Rows and distinct reviews per calendar month.
 
-    A copy may come years after the original, so the state store remembers every review id beside
-    each month's running total. It does so in an aggregation, which unlike ``dropDuplicates``
-    folds a flood of copies before the shuffle. A batch stores the new totals and the number of
-    reviews that no earlier batch has seen.
+    A copy may come years after the original, so the state store remembers every review id. It
+    does so in two steps, the first per input partition, which keeps a flood of copies from
+    meeting in one task. A batch stores its rows and the reviews that no earlier batch has seen.
     """
 
     schema = struct(month_end=DATE, reviews=LONG, distinct_reviews=LONG)
@@ -32,20 +31,16 @@ class MonthlyCounts(TableStream):
         super().__init__(spark, folder, _merge_months)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a stream this is the time of the batch, and it stays the same when a batch is replayed.
-        arrival = F.current_timestamp().alias("arrival")
-        own_and_total = F.explode(F.array("review_id", F.lit(None))).alias("review_id")
-        return (
-            stream.where(F.isnotnull("date"))
-            .select(month_end("date").alias("month_end"), own_and_total, arrival)
-            .groupBy("month_end", "review_id")
-            .agg(F.count("*").alias("rows"), (F.min("arrival") == F.max("arrival")).alias("is_new"))
-        )
+        ids = stream.where(F.isnotnull("date"))
+        ids = ids.select(month_end("date").alias("month_end"), "review_id")
+        thinned = ids.withColumn("lane", F.spark_partition_id()).dropDuplicates().drop("lane")
+        first_seen = thinned.dropDuplicates().withColumn("is_first", F.lit(True))
+        return first_seen.unionByName(ids.withColumn("is_first", F.lit(False)))
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        first_seen = F.col("is_new") & F.col("review_id").isNotNull()
+        is_first = F.col("is_first")
         return batch.groupBy("month_end").agg(
-            F.max("rows").alias("reviews"), F.count_if(first_seen).alias("distinct_reviews")
+            F.count_if(~is_first).alias("reviews"), F.count_if(is_first).alias("distinct_reviews")
         )
 
 

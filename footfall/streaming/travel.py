@@ -9,6 +9,7 @@ from footfall.operators.checkins import TIME_ORDER, to_checkins
 from footfall.operators.curation import CurationRules
 from footfall.operators.groups import as_lookup
 from footfall.operators.trajectories import leg_between, with_legs, with_stops
+from footfall.plans.checkpoints import RollingCheckpoint
 from footfall.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIME, struct
 from footfall.sources.files import join_path
 from footfall.sources.tables import write_table
@@ -34,6 +35,9 @@ class ImpossibleTravel(TableStream):
     A late check-in replaces the leg that it falls into, so all stops are kept. But a user's path
     is summarised per month, and a batch walks again only through the months that it touches.
     Verdicts come from joining those summaries end to end, and are withdrawn when no longer true.
+
+    Stops are stored in a partition per year and bucket of users, and a batch reads only the
+    partitions that it adds to. Choose ``user_buckets`` by the size of a year, and never change it.
     """
 
     schema = struct(user_id=STRING, checkins=LONG, fast_legs=LONG, first_fast=TIME, is_bot=BOOLEAN)
@@ -45,11 +49,14 @@ class ImpossibleTravel(TableStream):
         folder: str,
         businesses: DataFrame,
         rules: CurationRules = CurationRules(),
+        user_buckets: int = 2,
     ):
         super().__init__(spark, folder)
         self.businesses = businesses
         self.rules = rules
+        self.user_buckets = user_buckets
         self._stops = join_path(folder, "stops")
+        self._store = RollingCheckpoint()
         self._stretches = VersionedTable(
             spark, join_path(folder, "stretches"), _STRETCHES, _STRETCH_KEY
         )
@@ -59,8 +66,10 @@ class ImpossibleTravel(TableStream):
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
         stops = with_stops(batch, self.businesses).select(*_STRETCH_KEY, *TIME_ORDER, "stop")
-        # Files are sorted by month, so that a scan for recent months can skip older row groups.
-        arrived = write_table(stops.sortWithinPartitions("month"), self._stops, f"batch={version}")
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.user_buckets))
+        shelved = stops.withColumn("shelf", F.year("month") * self.user_buckets + bucket)
+        shelved = shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", "month")
+        arrived = write_table(shelved, self._stops, f"batch={version}", "shelf")
         self._stretches.commit(self._walk_stretches(arrived), version)
         users = arrived.select("user_id").distinct()
         return self._verdicts(self._stretches.read().join(users, "user_id", "left_semi"))
@@ -68,12 +77,13 @@ class ImpossibleTravel(TableStream):
     def _walk_stretches(self, arrived: DataFrame) -> DataFrame:
         """Fresh summaries of the months of each user in which something has arrived."""
         known = self.spark.read.schema(arrived.schema).parquet(self._stops)
-        recent = known.where(F.col("month") >= arrived.agg(F.min("month")).first()[0])
+        shelves, months = arrived.agg(F.collect_set("shelf"), F.collect_set("month")).first()
+        nearby = known.where(F.col("shelf").isin(shelves) & F.col("month").isin(months))
         touched = as_lookup(arrived.select(*_STRETCH_KEY).distinct())
-        affected = recent.join(touched, _STRETCH_KEY, "left_semi")
+        affected = self._store(nearby.join(touched, _STRETCH_KEY, "left_semi"))
         fast = faster_than("km", "hours", self.rules.max_kmh)
         return (
-            with_legs(affected, _STRETCH_KEY, recent.count())
+            with_legs(affected, _STRETCH_KEY, affected.count())
             .withColumn("fast_at", F.when(fast, F.col("date")))
             .groupBy(*_STRETCH_KEY)
             .agg(

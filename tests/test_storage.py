@@ -3,10 +3,19 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+from functools import partial
+
 import pytest
 
 from footfall.plans import checkpoints
-from footfall.plans.stages import Stage, concurrently, materialize, run_stages
+from footfall.plans.stages import (
+    Stage,
+    concurrently,
+    content_key,
+    files_key,
+    materialize,
+    run_stages,
+)
 from footfall.schemas import BOOLEAN, LONG, STRING, struct
 from footfall.sources.files import exists
 from footfall.sources.reports import RunLog
@@ -58,6 +67,23 @@ def test_a_stored_table_is_reused_unless_it_is_half_written(spark, frame, tmp_pa
     assert stored("third") == [(1, "third")]
 
 
+def test_other_inputs_or_settings_never_get_a_stored_result(spark, frame, tmp_path):
+    def stored(*rows):
+        source = frame(rows, ROW)
+        return rows_of(materialize(spark, tmp_path, "copy", lambda: source, content_key(source)))
+
+    assert [stored((1, value)) for value in "aba"] == [[(1, value)] for value in "aba"]
+
+    def run(settings):
+        write = partial(write_table, frame([], ROW), tmp_path, "out")
+        stage = Stage("only", [tmp_path / "out"], write, settings)
+        return bool(run_stages(spark, [stage], files_key(spark, tmp_path / "copy")))
+
+    assert [run(settings) for settings in (1, 1, 2, 1)] == [True, False, True, True]
+    stored((2, "c"))
+    assert run(1)
+
+
 def test_stages_restart_at_the_first_unfinished_one(spark, frame, tmp_path):
     def stage(name):
         return Stage(name, [tmp_path / name], lambda: write_table(frame([], ROW), tmp_path, name))

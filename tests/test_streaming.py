@@ -1,5 +1,7 @@
 """Streams give the batch answer after late rows, a stop and a replayed batch."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +12,7 @@ from tests.support import (
     arrow_table,
     assert_same_table,
     at,
+    executed_plans,
     rows_of,
     run_sql,
     scalar_sql,
@@ -69,4 +72,9 @@ def test_a_late_check_in_can_withdraw_a_verdict(spark, tmp_path):
         )
 
     assert deliver(("a", -2), ("b", 1)) == [("u", 2, 1, at(1), False)]
-    assert deliver(("unknown", -1)) == []
+    with executed_plans(spark) as plans:
+        assert deliver(("unknown", -1)) == []
+    # The late row's year and month alone are read from the stored stops.
+    scans = "".join(plans)
+    assert re.search(r"PartitionFilters: \[[^]]*shelf#\d+L = 403[89]\)", scans)
+    assert "EqualTo(month,2019-12-31)" in scans
