@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from footfall.jobs import (
+    comparison,
     curate,
     embeddings,
     end_to_end,
@@ -62,6 +63,7 @@ JOBS: dict[str, Callable] = {
     "history-recommend": history_scoring.recommend,
     "history-evaluate": history_scoring.evaluate,
     "history-ablate": history_scoring.ablate,
+    "compare-recommenders": comparison.compare,
     "embed-facts": embeddings.embed_facts,
     "embed-checkins": embeddings.embed_checkins,
     "stream": streams.run_stream,

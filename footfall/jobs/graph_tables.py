@@ -48,9 +48,9 @@ def build_labelled_graph(spark: SparkSession, input_dir: str, output_dir: str) -
 
 
 def build_title_vectors(
-    spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None
+    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str
 ) -> DataFrame:
-    """Store a vector of each title's text, by the sentence model in ``model_dir`` if given."""
+    """Store a vector of each title's text, by the sentence model in ``model_dir``."""
     vectors = embed_titles(read_table(spark, input_dir, "titles"), model_dir)
     return write_table(vectors, output_dir, "title_vectors")
 

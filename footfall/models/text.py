@@ -11,7 +11,7 @@ from footfall.operators.groups import as_lookup
 
 
 def embed_words(texts: DataFrame, key: str, width: int = 64, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A unit ``vec`` per ``key`` and ``text``, for when no sentence model is at hand.
+    """A unit ``vec`` per ``key`` and ``text``, by a random projection of its words.
 
     Each word has a seeded random vector, weighted by how rare the word is in the table, and a
     text is the sum of its words. Texts that share words end up near each other, but unlike a
@@ -30,12 +30,12 @@ def embed_words(texts: DataFrame, key: str, width: int = 64, seed: int = DEFAULT
     )
 
 
-def embed_titles(titles: DataFrame, model_dir: str | None = None) -> DataFrame:
-    """A ``vec`` per title from its name, genres and type.
+def title_texts(titles: DataFrame) -> DataFrame:
+    """Each title's name, genres and type as one ``text``."""
+    return titles.select("title_id", F.concat_ws(". ", "name", "genre", "type").alias("text"))
 
-    It comes from the exported sentence model in ``model_dir``, or without one from ``embed_words``.
-    """
-    texts = titles.select("title_id", F.concat_ws(". ", "name", "genre", "type").alias("text"))
-    if model_dir is None:
-        return embed_words(texts, "title_id")
-    return encode_batches(texts, "text", sentence_model(titles.sparkSession, model_dir))
+
+def embed_titles(titles: DataFrame, model_dir: str) -> DataFrame:
+    """A ``vec`` of each title's text, from the exported sentence model in ``model_dir``."""
+    model = sentence_model(titles.sparkSession, model_dir)
+    return encode_batches(title_texts(titles), "text", model)

@@ -43,8 +43,10 @@ def prune_dimension(dimension: DataFrame, reviews: DataFrame, key: str) -> DataF
 
 def attach_photo_ids(businesses: DataFrame, photos: DataFrame) -> DataFrame:
     """Add ``photo_ids``, the sorted ids of each business's photos; null if it has none."""
-    ids = F.sort_array(F.collect_list("photo_id")).alias("photo_ids")
-    return businesses.join(photos.groupBy("business_id").agg(ids), "business_id", "left")
+    listed = photos.select("business_id", "photo_id").dropna()
+    lists = OrderedGroups.of(listed, ["business_id"], ["photo_id"]).lists()
+    ids = lists.selectExpr("business_id", "entries.photo_id AS photo_ids")
+    return businesses.join(ids, "business_id", "left")
 
 
 def friend_edges(users: DataFrame) -> DataFrame:

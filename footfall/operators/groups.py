@@ -98,6 +98,19 @@ class OrderedGroups:
         extended = F.coalesce(F.slice(F.concat(name, "_earlier"), 1, count), F.col(name))
         return self._continued(listed, earlier, name, extended)
 
+    def lists(self, *columns: str) -> DataFrame:
+        """One row per group, whose ``entries`` are structs of the order and ``columns``.
+
+        A hot group is collected and sorted slice by slice, and only the finished slices meet.
+        """
+        fields = [name for name in (*self.order, *columns) if name != "_copy"]
+        keys = [*self.group, "_slice"] if self.hot else self.group
+        pages = self.sliced.groupBy(*keys).agg(ordered_list(*fields).alias("entries"))
+        if self.hot is None:
+            return pages
+        joined = F.flatten(ordered_list("_slice", "entries")["entries"])
+        return pages.groupBy(*self.group).agg(joined.alias("entries"))
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.group, "_slice").orderBy(*self.order)
 

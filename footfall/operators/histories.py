@@ -100,10 +100,12 @@ def _sequences_by_split(visits: DataFrame) -> DataFrame:
 
 def user_sequences(visits: DataFrame) -> DataFrame:
     """Each user's whole sequence of item and count codes per split, empty where they have none."""
-    rows = ", ".join(
-        f"struct('{s}' AS split, {s}.item AS item_codes, {s}.count AS count_codes)" for s in SPLITS
-    )
-    return _sequences_by_split(visits).selectExpr("user_id", f"inline(array({rows}))")
+    keys = ["user_id", "split"]
+    coded = visits.select(*keys, F.expr(_CODED_ENTRY).alias("entry")).select(*keys, "entry.*")
+    lists = OrderedGroups.of(coded, keys, ["line_no"]).lists("item", "count")
+    wanted = visits.select("user_id").distinct().withColumn("split", F.explode(F.lit(list(SPLITS))))
+    codes = (f"coalesce(entries.{name}, array()) AS {name}_codes" for name in ("item", "count"))
+    return wanted.join(lists, keys, "left").selectExpr(*keys, *codes)
 
 
 def user_sequence_pages(visits: DataFrame, page_size: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -128,7 +128,9 @@ def pair_history(checkins: DataFrame, page_size: int | None = None) -> DataFrame
         numbered = OrderedGroups.of(checkins, keys, TIME_ORDER).with_position().rows
         checkins = numbered.withColumn("page", F.expr(f"position DIV {page_size}"))
         keys.append("page")
-    entries = checkins.groupBy(*keys).agg(ordered_list(*TIME_ORDER).alias("entries"))
+        entries = checkins.groupBy(*keys).agg(ordered_list(*TIME_ORDER).alias("entries"))
+    else:
+        entries = OrderedGroups.of(checkins, keys, TIME_ORDER).lists()
     return entries.select(
         *keys, F.col("entries.review_id").alias("review_ids"), F.col("entries.date").alias("dates")
     )

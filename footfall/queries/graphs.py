@@ -56,6 +56,12 @@ def evaluation_subgraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhoods.snapshot_subgraphs(edges.where(F.col("date") < horizon))
 
 
+def training_subgraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges of each training edge's three-hop neighbourhood, as of its own time."""
+    train = checkpoint(_training_edges(spark, data_dir))
+    return neighborhoods.temporal_subgraphs(train, train).drop("date")
+
+
 def training_subgraph_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and newest edge of each training edge's three-hop neighbourhood, as of its own time."""
     train = checkpoint(_training_edges(spark, data_dir))
@@ -88,8 +94,7 @@ def covisitation_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_covisitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-visitation graph with symmetric degree normalisation."""
-    links = covisitation.covisitation(known_visits(visits(spark, data_dir)))
-    return covisitation.normalize_adjacency(checkpoint(links))
+    return covisitation.normalized_covisitation(known_visits(visits(spark, data_dir)))
 
 
 def covisitation_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,19 +117,23 @@ def propagate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.selectExpr("kind", "node_id", "posexplode(vec) AS (dim, value)")
 
 
+def temporal_edge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training visit scored by the supplied layers from its neighbourhood at its own time."""
+    return propagation.temporal_edge_scores(
+        *stored_vectors(spark, data_dir),
+        in_splits(visits(spark, data_dir), "train"),
+        read_table(spark, data_dir, "layer_weights"),
+    )
+
+
 def title_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator features of each title's first genre and its type."""
     return features.title_features(read_table(spark, data_dir, "titles"))
 
 
-def title_text_embeddings(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> DataFrame:
-    """Each title's text as a vector, by the pretrained sentence model in ``model_dir``.
-
-    Without a model the vector is a rarity-weighted random projection of the title's words.
-    """
-    return text.embed_titles(read_table(spark, data_dir, "titles"), model_dir)
+def title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title as a rarity-weighted random projection of its words."""
+    return text.embed_words(text.title_texts(read_table(spark, data_dir, "titles")), "title_id")
 
 
 def user_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:

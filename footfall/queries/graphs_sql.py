@@ -95,6 +95,11 @@ new0 AS (
 SELECT root_type, root_id, hop, node_id, rank, review_id, neighbor_id FROM picks
 """
 
+TRAINING_SUBGRAPHS = f"""
+WITH {INCIDENT}, {_SEED_ROOTS}, {_THREE_HOPS}
+SELECT root_id AS seed_id, root_type AS side, hop, node_id, rank, review_id, neighbor_id FROM picks
+"""
+
 TRAINING_SUBGRAPH_SIZES = f"""
 WITH {INCIDENT}, {_SEED_ROOTS}, {_THREE_HOPS},
 reached AS (

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from footfall.functions.randomness import DEFAULT_SEED
 from footfall.jobs import export, history_scoring, history_training, visit_tables
 from footfall.models.history import encoders, inputs, scoring, self_attention
-from footfall.models.history.training import TrainingSettings
 from footfall.models.layers import load_layers
 from footfall.operators import histories, sampling
 from footfall.operators.covisitation import covisitation_degrees
@@ -153,32 +152,23 @@ def history_ablation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_scoring.ablation_report(visits(spark, data_dir), data_dir)
 
 
-def history_model_training(spark: SparkSession, data_dir: str, epochs: int = 3) -> DataFrame:
-    """Twenty items per user from a history model that is trained from a random start.
+def history_architecture_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied model's quality by graph layers and heads, with and without its match branch."""
+    return history_scoring.architecture_report(visits(spark, data_dir), data_dir)
 
-    An epoch moves every item vector a long way, so quality levels off after two or three.
-    """
-    return history_training.fit_model(
-        visits(spark, data_dir),
-        scratch_folder(spark, "model"),
-        dataset_name(data_dir),
-        settings=TrainingSettings(epochs=epochs),
-    )
 
+def history_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty items per user from a history model that is trained until it converges."""
+    output_dir = scratch_folder(spark, "model")
+    return history_training.fit_model(visits(spark, data_dir), output_dir, dataset_name(data_dir))
 
-def history_model_tuning(
-    spark: SparkSession, data_dir: str, trials: int = 100, epochs: int = 1
-) -> DataFrame:
+
+def history_model_tuning(spark: SparkSession, data_dir: str, trials: int = 100) -> DataFrame:
     """One row per setting of the two soft-target weights, with its metrics at 5.
 
-    The trials only have to be ranked, so they are narrow and briefly trained models, all fitted
-    in the same Spark jobs. The tuning job trains full-sized ones.
+    Every trial is the model of ``history_model_training``, and all train in the same Spark jobs.
     """
+    output_dir, dataset = scratch_folder(spark, "search"), dataset_name(data_dir)
     return history_training.search_targets(
-        visits(spark, data_dir),
-        scratch_folder(spark, "search"),
-        dataset_name(data_dir),
-        trials,
-        parallel_trials=trials,
-        settings=TrainingSettings(width=8, epochs=epochs),
+        visits(spark, data_dir), output_dir, dataset, trials, parallel_trials=trials
     )

@@ -12,7 +12,7 @@ from tests.support import arrow_table, data_dir, write_dataset
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="sf0.01",
+        default="sf0.01,awkward,empty",
         help="comma-separated data sets on which every query is compared with its SQL: "
         "folders below TEST_DATA_DIR, 'awkward' or 'empty'",
     )

@@ -74,10 +74,11 @@ def test_a_sentence_model_reads_the_whole_text(frame, tmp_path):
     np.testing.assert_allclose(vectors, [[0, 0, 1], [0, 0.6, 0.8], [0, 0, 0]], atol=1e-6)
 
 
-def test_without_a_model_titles_that_share_words_are_near(frame):
+def test_titles_that_share_words_are_near(frame):
     names = ["Winter Harbour", "winter HARBOUR!", "Winter Harbour II", "窓際 Summer", "", None]
+    texts = text.title_texts(frame(enumerate(names), TITLES))
     vectors = np.array(
-        [vec for _, vec in rows_of(text.embed_titles(frame(enumerate(names), TITLES)))]
+        [vec for _, vec in rows_of(text.embed_words(texts, "title_id"))]
     )
     likeness = vectors @ vectors[0]
     assert likeness[:2] == pytest.approx([1, 1]) and likeness[2] > 0.5 > abs(likeness[3])

@@ -1,22 +1,26 @@
 """Graph and feature operators on hand-worked graphs."""
 
 import random
+from functools import cache
 
+import numpy as np
 import pytest
 
+from footfall.models.layers import Layer
 from footfall.operators import covisitation, features, histories, neighborhoods
+from footfall.queries.graphs import temporal_edge_scores
 from footfall.schemas import CHECKINS, VISITS
-from tests.support import at, rows_of
+from tests.support import at, data_dir, read_rows, rows_of
 
 PAIRS = "user_id long, item_id long"
 
 
 def test_normalised_links_of_a_small_graph(frame):
-    links = covisitation.covisitation(frame([(1, 1), (1, 2), (1, 2), (2, 2), (2, 3)], PAIRS))
+    visits = frame([(1, 1), (1, 2), (1, 2), (2, 2), (2, 3)], PAIRS)
     symmetric, by_row = (
         {
             (src, dst): weight
-            for src, dst, weight in covisitation.normalize_adjacency(links, s).collect()
+            for src, dst, weight in covisitation.normalized_covisitation(visits, s).collect()
         }
         for s in (True, False)
     )
@@ -43,6 +47,14 @@ def test_histories_longer_than_a_basket_lose_no_link(frame):
     }
 
 
+def test_degrees_under_several_accounts_that_share_many_items(spark, frame):
+    shared = spark.range(60_000).selectExpr("id % 3 AS user_id", "id DIV 3 AS item_id")
+    visits = shared.union(frame([(0, -1), (9, 5), (9, -2)], PAIRS))
+    degrees = dict(covisitation.covisitation_degrees(visits).collect())
+    assert (degrees.pop(5), degrees.pop(-2)) == (20_002, 2)
+    assert list(degrees.values()) == [20_001] * 20_000
+
+
 def test_every_hop_is_bounded_by_the_seeds_own_time(frame):
     edges = [(f"r{hour}", "u", "b", 5.0, at(hour)) for hour in range(1, 9)]
     edges += [("other", "v", "b", 5.0, at(6.5)), ("future", "v", "c", 5.0, at(7))]
@@ -78,3 +90,27 @@ def test_self_weights_can_be_confined_to_the_diagonal(frame):
     degrees = frame([(1, 1), (2, 4)], "item_id long, degree long")
     graph = histories.history_subgraph(entries, degrees, true_diagonal=True)
     assert rows_of(graph, "p", "q", "weight") == [(0, 0, 2), (0, 1, 0.5), (1, 0, 0.5), (1, 1, 0.5)]
+
+
+def test_edge_scores_match_a_plain_recursion(spark):
+    folder = data_dir("sf0.001")
+    stored = read_rows(folder, "layer_weights")
+    layers = {row["layer"]: Layer.from_lists(row["weight"], row["bias"]) for row in stored}
+    start = {(row["kind"], row["node_id"]): row["vec"] for row in read_rows(folder, "node_vectors")}
+    start |= {("item", row["item_id"]): row["vec"] for row in read_rows(folder, "item_vectors")}
+    train = (row for row in read_rows(folder, "visits") if row["split"] == "train")
+    edges = sorted((r["line_no"], ("user", r["user_id"]), ("item", r["item_id"])) for r in train)
+    edges = [edge for edge in edges if edge[1] in start and edge[2] in start]
+
+    @cache
+    def vector(node, depth, before):
+        if depth == 0:
+            return np.array(start[node])
+        others = [b if a == node else a for line, a, b in edges if line < before and node in (a, b)]
+        mean = np.mean([vector(one, depth - 1, before) for one in others[-5:]] or [np.zeros(16)], 0)
+        value = layers[f"{node[0]}_self_{depth}"](vector(node, depth - 1, before))
+        value = value + layers[f"{node[0]}_neighbor_{depth}"](mean)
+        return value if depth == 3 else value.clip(0)
+
+    expected = [(n, a[1], b[1], vector(a, 3, n) @ vector(b, 3, n)) for n, a, b in edges]
+    np.testing.assert_allclose(rows_of(temporal_edge_scores(spark, folder)), expected, atol=1e-9)

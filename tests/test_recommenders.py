@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.jobs import end_to_end, factorization, link_prediction
 from footfall.models import graph
@@ -13,7 +12,7 @@ from footfall.operators.ids import VISIT_NODES, number_nodes
 from footfall.queries import recommenders
 from footfall.queries.inputs import visits
 from footfall.queries.inputs_sql import EDGES
-from footfall.queries.splitting_sql import RAW_TO_TRAINING_TRIPLES
+from footfall.queries.splitting_sql import ENCODE_SPLIT_TRIPLES, RAW_TO_TRAINING_TRIPLES
 from footfall.sources.reports import read_report
 from tests.support import lists_by_user, mark_unfinished, read_rows, rows_of, run_sql
 
@@ -73,8 +72,9 @@ def test_a_restarted_search_runs_only_the_unfinished_trials(spark, awkward, tmp_
     assert [t.trial for t in trials if t.is_best] == [
         max(trials, key=lambda t: t.precision_at_k).trial
     ]
-    kept = set((tmp_path / "test_lists" / "trial-00000").iterdir())
-    lists = lists_by_user(spark.read.parquet(str(tmp_path / "test_lists" / "trial-00000")))
+    run = next(tmp_path.glob("run-*"))
+    kept = set((run / "test_lists" / "trial-00000").iterdir())
+    lists = lists_by_user(spark.read.parquet(str(run / "test_lists" / "trial-00000")))
     test = {
         (r["user_id"], r["item_id"]) for r in read_rows(awkward, "visits") if r["split"] == "test"
     }
@@ -83,9 +83,9 @@ def test_a_restarted_search_runs_only_the_unfinished_trials(spark, awkward, tmp_
         len(lists), pytest.approx(hits / 20 / len(lists))
     )
 
-    mark_unfinished(tmp_path / "test_trials" / "trial-00001")
+    mark_unfinished(run / "test_trials" / "trial-00001")
     np.testing.assert_allclose(search(), trials)
-    assert set((tmp_path / "test_lists" / "trial-00000").iterdir()) == kept
+    assert set((run / "test_lists" / "trial-00000").iterdir()) == kept
 
 
 def test_raw_dumps_become_recommendations_and_a_rerun_reuses_them(spark, learnable, tmp_path):
@@ -124,20 +124,21 @@ def test_the_rating_model_beats_chance_on_later_ratings(spark, learnable, tmp_pa
     assert read_report(spark, tmp_path, "test_metrics").first().recall_at_k > 0.2
 
 
-def test_a_snapshot_knows_nothing_of_later_edges(frame):
-    settings, schema = graph.GraphSettings(
-        width=6, hops=2
-    ), "user_idx long, item_idx long, time long, tiebreak int"
+def test_a_pair_is_described_by_the_edge_just_before_it_and_by_no_later_one(frame):
+    settings = graph.GraphSettings(width=6, hops=2)
     nodes = number_nodes(frame([(0, 0), (1, 1)], "user_id long, item_id long"), types=VISIT_NODES)
     start = graph.starting_vectors(nodes, None, settings)
+    timed = "user_idx long, item_idx long, time long"
 
-    def states(later_edge):
-        edges = frame([(0, 0, 9, 0), later_edge], schema)
-        table = graph.snapshot_states(edges, start, [-(2**63), 10], settings)
-        return [row[2] for row in rows_of(table, "snapshot", "node", F.concat("vec", "activity"))]
+    def features(second_edge):
+        edges = frame([(0, 0, 9, 0), second_edge], f"{timed}, tiebreak int")
+        timeline = graph.node_timeline(edges, settings.neighbors)
+        pairs = frame([(1, 0, time) for time in (9, 10, 11)], timed)
+        return rows_of(graph.describe_pairs(pairs, timeline, start, settings), "time", "features")
 
-    one, other = states((1, 0, 10, 0)), states((1, 1, 10, 0))
-    assert one[:8] == other[:8] and one[8:] != other[8:]
+    one, other = features((1, 0, 10, 0)), features((1, 1, 10, 0))
+    assert one[:2] == other[:2]
+    assert one[2][1][0] > other[2][1][0]
 
 
 def test_the_link_scorer_tells_visits_from_stand_ins(spark, learnable):
@@ -160,3 +161,34 @@ def test_the_link_scorer_tells_visits_from_stand_ins(spark, learnable):
         for draw in range(3)
     ]
     assert sorted(row[:5] for row in rows) == sorted(expected)
+
+
+def test_the_best_trial_of_the_search_beats_popularity(spark, learnable):
+    trials = recommenders.als_tuning(spark, learnable).collect()
+    rows = read_rows(learnable, "visits")
+    assert all(50 <= trial.factors <= 200 for trial in trials)
+    known = [row for row in rows if row["split"] != "test"]
+    popular = dict(Counter(row["item_id"] for row in known).most_common(20))
+    test = {(row["user_id"], row["item_id"]) for row in rows if row["split"] == "test"}
+    [best] = [trial for trial in trials if trial.is_best]
+    assert best.precision_at_k > sum(item in popular for _, item in test) / 20 / best.users
+
+
+def test_all_recommenders_are_judged_on_the_same_split(spark, learnable):
+    result = recommenders.recommender_comparison(spark, learnable)
+    rows = run_sql(learnable, ENCODE_SPLIT_TRIPLES).to_pylist()
+    edges = [{**row, "split": row["split"].replace("validation", "train")} for row in rows]
+    fitted, test = (
+        [(edge["user_id"], edge["business_id"]) for edge in edges if edge["split"] == split]
+        for split in ("train", "test")
+    )
+    counts, seen, wanted = Counter(business for _, business in fitted), set(fitted), set(test)
+    for model in ("als", "history", "graph"):
+        lists = lists_by_user(result.where(f"model = '{model}'"), "business_id")
+        assert_beats_chance(lists, edges, "business_id", len(counts))
+    chart = sorted(counts, key=lambda business: (-counts[business], business))
+    assert lists_by_user(result.where("model = 'popular'"), "business_id") == {
+        user: [business for business in chart if (user, business) not in seen][:20]
+        for user in dict(fitted).keys() & dict(test).keys()
+    }
+    assert all(row.hit == ((row.user_id, row.business_id) in wanted) for row in result.collect())
