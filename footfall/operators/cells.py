@@ -1,4 +1,4 @@
-"""An index that groups item vectors by direction, so that a search can leave most of them out."""
+"""An index that groups item vectors by direction and length, so that a search can skip most."""
 
 import math
 from collections.abc import Callable
@@ -7,22 +7,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.arrow import sum_rows, to_matrix, to_numpy, unit_rows
 from footfall.functions.randomness import DEFAULT_SEED, random_fraction
 from footfall.operators.scan import CELL, FLOOR, SEEN_SCORE
 from footfall.plans.checkpoints import checkpoint
-from footfall.schemas import DOUBLE, INT, LONG, struct
+from footfall.schemas import DOUBLE, INT, LONG, VECTOR, struct
 from footfall.session import block_values
+from footfall.sources.files import join_path
+from footfall.sources.tables import local_table, write_table
 
 # How many cells are nearer to a user than the one that they were sent to.
 CLOSENESS = "_closeness"
 
-_MIN_CELLS = 12
-_CELLS_PER_BLOCK = 4
-_SAMPLES_PER_CELL = 48
+_MIN_DIRECTIONS = 48
+_DIRECTIONS_PER_BLOCK = 4
+_SAMPLES_PER_DIRECTION = 24
+# Each direction has a cell for its shorter vectors and one for its longer ones.
+_LENGTHS = 2
+_CONES = struct(cell=INT, axis=VECTOR, angle=DOUBLE, shortest=DOUBLE, longest=DOUBLE)
 _CLUSTERING_STEPS = 8
 _ROUTED_AT_ONCE = 1024
 # Bounds are widened by this angle, which is more than the rounding error in computing them.
@@ -38,8 +43,8 @@ class Cones(NamedTuple):
     longest: np.ndarray
 
     def closeness(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and cell, how many cells have an axis nearer to it."""
-        products = np.einsum("vd,cd->vc", vectors, self.axes)
+        """For each vector and cell, how many cells promise it more along their axis."""
+        products = np.einsum("vd,cd->vc", vectors, self.axes * self.longest[:, None])
         return np.argsort(np.argsort(-products, axis=1, kind="stable"), axis=1)
 
     def ceilings(self, vectors: np.ndarray) -> np.ndarray:
@@ -65,26 +70,43 @@ class CellIndex:
         large as a good part of a block.
         """
         block_rows = max(block_values(items.sparkSession) // width, 1)
-        cells = min(count * _CELLS_PER_BLOCK // block_rows, block_rows // _SAMPLES_PER_CELL)
-        cells = max(cells, _MIN_CELLS)
-        chosen = random_fraction(DEFAULT_SEED, "item_id") < cells * _SAMPLES_PER_CELL / count
-        axes = _cluster(to_matrix(items.where(chosen).toArrow().sort_by("item_id")["vec"]), cells)
+        wanted = count * _DIRECTIONS_PER_BLOCK // block_rows
+        directions = max(min(wanted, block_rows // _SAMPLES_PER_DIRECTION), _MIN_DIRECTIONS)
+        share = directions * _SAMPLES_PER_DIRECTION / count
+        chosen = items.where(random_fraction(DEFAULT_SEED, "item_id") < share)
+        sample = to_matrix(chosen.toArrow().sort_by("item_id")["vec"])
+        axes = _cluster(sample, directions)
+        length_cuts = np.quantile(np.linalg.norm(sample, axis=1), np.arange(1, _LENGTHS) / _LENGTHS)
 
         def assign(batches):
             for batch in filter(len, batches):
                 vectors = to_matrix(batch["vec"])
                 cosines, norms = unit_rows(vectors) @ axes.T, np.linalg.norm(vectors, axis=1)
                 angles = np.arccos(np.clip(cosines.max(axis=1), -1, 1)) * (norms > 0)
-                batch = batch.append_column(CELL, pa.array(cosines.argmax(axis=1), pa.int32()))
+                cells = cosines.argmax(axis=1) * _LENGTHS + np.searchsorted(length_cuts, norms)
+                batch = batch.append_column(CELL, pa.array(cells, pa.int32()))
                 yield batch.append_column("angle", angles).append_column("norm", norms)
 
         schema = struct(*items.schema, **{CELL: INT}, angle=DOUBLE, norm=DOUBLE)
         assigned = checkpoint(items.mapInArrow(assign, schema))
-        extents = np.zeros((3, len(axes)))
+        extents = np.zeros((3, len(axes) * _LENGTHS))
         summary = assigned.groupBy(CELL).agg(F.max("angle"), F.min("norm"), F.max("norm"))
         for cell, *extent in summary.collect():
             extents[:, cell] = extent
-        return cls(assigned.drop("angle", "norm"), Cones(axes, *extents))
+        return cls(assigned.drop("angle", "norm"), Cones(axes.repeat(_LENGTHS, axis=0), *extents))
+
+    def save(self, folder: str) -> None:
+        """Store the index, so that later searches of the same items need not build it."""
+        cones = enumerate(zip(*(part.tolist() for part in self.cones)))
+        rows = (dict(zip(_CONES.names, (cell, *cone))) for cell, cone in cones)
+        write_table(self.items, folder, "items")
+        write_table(local_table(self.items.sparkSession, rows, _CONES), folder, "cones")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CellIndex":
+        """An index that ``save`` has stored."""
+        _, *parts = zip(*sorted(spark.read.parquet(join_path(folder, "cones")).collect()))
+        return cls(spark.read.parquet(join_path(folder, "items")), Cones(*map(np.array, parts)))
 
     def locate(self, pairs: DataFrame | None) -> DataFrame | None:
         """User-item pairs with the cell of their item."""
@@ -94,14 +116,14 @@ class CellIndex:
         """Each user once for each of the ``probes`` cells that point most nearly their way."""
         return self._route(users, lambda batch, closeness: closeness < probes)
 
-    def promising(self, users: DataFrame) -> DataFrame:
-        """Each user once for every cell but the nearest that could reach their floor, if any."""
+    def promising(self, users: DataFrame, first: int = 1, stop: float = math.inf) -> DataFrame:
+        """Each user once for every cell in this range of closeness that could reach their floor."""
         cones = self.cones
 
         def choose(batch: pa.RecordBatch, closeness: np.ndarray) -> np.ndarray:
             seen_scores, floors = (to_numpy(batch[name])[:, None] for name in (SEEN_SCORE, FLOOR))
             best = np.fmax(cones.ceilings(to_matrix(batch["vec"])), seen_scores)
-            return (closeness > 0) & ((best >= floors) | np.isnan(floors))
+            return (first <= closeness) & (closeness < stop) & ((best >= floors) | np.isnan(floors))
 
         return self._route(users, choose)
 

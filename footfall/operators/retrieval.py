@@ -1,6 +1,7 @@
 """Scores and top-k lists from user vectors (``user_id``, ``vec``) and item vectors."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ SEEN_POLICIES = {"drop": float("-inf"), "zero": 0.0, "keep": None}
 _PAIR = ["user_id", "item_id"]
 _MAX_SCANNED_BLOCKS = 8
 _CALIBRATION_USERS = 500
+# After how many of a user's nearest cells the floor of their list is raised.
+_WAVES = (2, 8, math.inf)
 
 
 def vectors_of(nodes: DataFrame, kind: str) -> DataFrame:
@@ -90,8 +93,8 @@ def top_k(
     the lower item id. ``policy`` is a name from ``SEEN_POLICIES`` or a column of such names.
     ``by`` names a small integer column of all inputs that keeps several models apart.
 
-    A catalogue of a few blocks is scanned. A larger one is indexed: the nearest cell
-    gives each user a first list, and other cells are searched only if they could improve on it.
+    A catalogue of a few blocks is scanned. A larger one is indexed: the nearest cells
+    give each user a first list, and other cells are searched only if they could improve on it.
     """
     users, items, seen = _prepare(users, items, k, seen, policy, by)
     keys = list_keys(users)
@@ -112,17 +115,19 @@ def approx_top_k(
     k: int = LIST_LENGTH,
     seen: DataFrame | None = None,
     recall: float = 0.97,
+    index: CellIndex | None = None,
 ) -> DataFrame:
     """``top_k`` of unseen items from a few cells per user. Scores are exact, the choice is not.
 
     The number of cells is the least that finds the share ``recall`` of the exact lists of a
-    sample of users. A user whose cells hold too few candidates is searched exactly.
+    sample of users. A user whose cells hold too few candidates is searched exactly. A stored
+    ``index`` of these items saves building one.
     """
     sizes = measure(users, items)
     if not sizes:
         return top_k(users, items, k, seen)
     users, items, seen = _prepare(users, items, k, seen, "drop")
-    index = CellIndex.build(items, sizes[0].items, sizes[0].width)
+    index = index or CellIndex.build(items, sizes[0].items, sizes[0].width)
     keys = list_keys(users)
     share = _CALIBRATION_USERS / sizes[0].queries
     probes = _probes_for_recall(index, users, k, seen, recall, share)
@@ -175,16 +180,20 @@ def _search_cells(
 def _search_index(
     index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, scoring: Scoring
 ) -> DataFrame:
-    """Search each user's nearest cell, then those others that could beat its ``k``-th item."""
+    """Search each user's cells in waves, nearest first, skipping those that cannot beat the
+    ``k``-th item found so far."""
     keys = list_keys(users)
 
     def search(routed: DataFrame) -> DataFrame:
         return _search_cells(index, routed.drop(CLOSENESS), k, seen, scoring)
 
-    first = checkpoint(merge_lists(search(index.nearest(users)), keys, k))
+    lists = merge_lists(search(index.nearest(users, _WAVES[0])), keys, k)
     floor = (F.col(PRODUCT) - scoring.slack).alias(FLOOR)
-    pending = users.join(first.where(F.col("rank") == k).select(*keys, floor), keys, "left")
-    return merge_lists(first.unionByName(search(index.promising(pending))), keys, k)
+    for wave in pairwise(_WAVES):
+        lists = checkpoint(lists)
+        pending = users.join(lists.where(F.col("rank") == k).select(*keys, floor), keys, "left")
+        lists = merge_lists(lists.unionByName(search(index.promising(pending, *wave))), keys, k)
+    return lists
 
 
 def _probes_for_recall(

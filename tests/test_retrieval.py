@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from footfall.operators import losses, metrics, retrieval
 from footfall.operators.cells import CellIndex
 from footfall.operators.scan import FLOOR, SEEN_SCORE, Scoring
-from footfall.operators.tiles import map_blocks
+from footfall.operators.tiles import map_blocks, measure
+from footfall.queries.inputs import stored_vectors
 from footfall.schemas import LONG, struct
 from footfall.session import BLOCK_VALUES
-from tests.support import CRAMPED, rows_of, settings
+from tests.support import CRAMPED, assert_same_table, data_dir, rows_of, settings
 
 USERS = "user_id long, vec array<double>"
 ITEMS = "item_id long, vec array<double>"
@@ -127,3 +128,24 @@ def test_losses_stay_finite_for_huge_scores(frame):
         losses.log_loss(score, F.col("label")), losses.bpr_loss(score), losses.margin_loss(score)
     )
     assert totals.first() == pytest.approx((5e5, -np.log(1e-7) / 2, 500_000.5))
+
+
+def test_an_indexed_search_scores_under_half_of_the_supplied_pairs(spark, monkeypatch):
+    users, items = stored_vectors(spark, data_dir("sf0.1"))
+    expected, scan, scored = retrieval.top_k(users, items).toArrow(), retrieval.scan, []
+
+    def counting_scan(routed, indexed, *rest):
+        scored.extend(size.queries * size.items for size in measure(routed, indexed, rest[-1]))
+        return scan(routed, indexed, *rest)
+
+    monkeypatch.setattr(retrieval, "scan", counting_scan)
+    with settings(spark, {BLOCK_VALUES: 6_000}):
+        assert_same_table(retrieval.top_k(users, items).toArrow(), expected)
+    assert 0 < sum(scored) < users.count() * items.count() / 2
+
+
+def test_a_stored_index_gives_the_same_approximate_lists(spark, tmp_path):
+    users, items = stored_vectors(spark, data_dir("sf0.01"))
+    CellIndex.build(items, items.count(), 16).save(tmp_path)
+    reused = retrieval.approx_top_k(users, items, index=CellIndex.load(spark, tmp_path))
+    assert_same_table(reused.toArrow(), retrieval.approx_top_k(users, items).toArrow())
