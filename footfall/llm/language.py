@@ -22,7 +22,7 @@ from footfall.functions.arrow import to_numpy, unit_rows
 from footfall.functions.columns import ColumnOrName, lookup
 from footfall.functions.randomness import random_index
 from footfall.llm.batches import map_texts
-from footfall.llm.numerics import fit_calibration, sigmoid
+from footfall.llm.numerics import fit_calibration
 from footfall.llm.rows import sampled_texts, text_hash
 from footfall.operators.groups import top_rows
 from footfall.plans.checkpoints import checkpoint

@@ -21,7 +21,8 @@ CLASHING = ("key", "row", "digest", "size", "node", "words", "winner", "count",
 def words(seed: object, count: int) -> list[str]:
     """Random words, the same for the same seed."""
     draw = random.Random(str(seed))
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8))) for _ in range(count)]
+    lengths = (draw.randint(2, 8) for _ in range(count))
+    return ["".join(draw.choices(string.ascii_lowercase, k=length)) for length in lengths]
 
 
 def prose(seed: object, count: int) -> str:

@@ -48,7 +48,8 @@ def test_the_machine_accepts_only_declared_orders(frame):
 
 def test_hostile_texts_round_trip_and_forge_no_marker(frame):
     draw = random.Random(0)
-    pieces = [*TEMPLATE.controls, "\\", "<", "<\\", "|", "|>", "<|im_", "end|>", "/s>", "\n", "$1", "😀"]
+    pieces = [*TEMPLATE.controls, "\\", "<", "<\\", "|", "|>", "<|im_", "end|>", "/s>"]
+    pieces += ["\n", "$1", "😀"]
 
     def hostile():
         return "".join(draw.choices(pieces, k=draw.randint(0, 6)))
@@ -58,7 +59,7 @@ def test_hostile_texts_round_trip_and_forge_no_marker(frame):
     examples = assemble_examples(format_turns(frame(rows, TURNS)))
     assert _read_back(examples) == said
     for row in examples.collect():
-        assert [row.text.count(control) for control in TEMPLATE.controls] == [3, 3, 3, 0, 0, 0, 0, 0]
+        assert [row.text.count(control) for control in TEMPLATE.controls] == [3] * 3 + [0] * 5
 
 
 def test_a_huge_conversation_is_checked_across_slices_and_paged(spark, frame):
@@ -74,7 +75,7 @@ def test_a_huge_conversation_is_checked_across_slices_and_paged(spark, frame):
 
 def test_odd_rows(frame):
     long = "long " * 200_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(None, 0, None, None), (None, 1, "assistant", long)]
     turns = with_clashes(frame(rows, TURNS), "position", "segments", "before", "_slice")
     assert _read_back(assemble_examples(format_turns(turns))) == {

@@ -55,8 +55,9 @@ def test_history_wins_unless_its_text_has_changed(frame):
 
 def test_odd_rows(frame):
     long, big = prose("long", 100_000), 2**62
-    rows = [(2, None), (1, ""), (3, " "), (4, "\t\x0b"), (None, "a b"), (big, "a\r\nb"), (5, " a b")]
-    rows += [(None, "alone"), (6, "twice"), (6, "twice"), (7, long), (8, long), (9, f"{long}.")]
+    rows = [(2, None), (1, ""), (3, " "), (4, "\t\x0b"), (None, "a b"), (big, "a\r\nb")]
+    rows += [(5, " a b"), (None, "alone"), (6, "twice"), (6, "twice")]
+    rows += [(7, long), (8, long), (9, f"{long}.")]
     docs = with_clashes(frame(rows, DOCS), "kept", "repeated")
     assert rows_of(find_exact_duplicates(docs), "doc_id", "keep_id", "group_size", "kept") == [
         (None, None, 1, True), (None, big, 2, False), (1, 1, 2, True), (2, 1, 2, False),

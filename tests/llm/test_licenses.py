@@ -18,7 +18,7 @@ def _findings(frame, texts, rules=LicenseRules()):
 
 def test_every_template_is_recognised_as_a_code_comment(frame):
     comments = [template.text.upper().replace("\n", "\n * ") for template in TEMPLATES]
-    texts = [f"é {prose(n, 200)}\n/* {text} */\n{prose(-n, 200)}" for n, text in enumerate(comments)]
+    texts = [f"é {prose(n, 200)}\n/* {one} */\n{prose(-n, 200)}" for n, one in enumerate(comments)]
     for template, text, findings in zip(TEMPLATES, texts, _findings(frame, texts)):
         assert [(one.license, one.differences) for one in findings] == [(template.license, [])]
         assert findings[0].start == text.index("/* ") + 3 and findings[0].bytes_saved > 0

@@ -84,7 +84,10 @@ def test_accuracy_on_held_out_examples(spark, model):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("Write to jo.doe [at] example [dot] org today", [("email", "jo.doe [at] example [dot] org")]),
+        (
+            "Write to jo.doe [at] example [dot] org today",
+            [("email", "jo.doe [at] example [dot] org")],
+        ),
         ("Ring (202) 555-0143 after six", [("phone", "(202) 555-0143")]),
         ("Phone: 2025550143.", [("phone", "2025550143")]),
         ("Order 2025550143 has shipped", []),

@@ -31,7 +31,8 @@ def model(frame):
 
 
 def test_unlabelled_toxic_text_does_not_hold_the_scores_down(frame, model):
-    for row in score_toxicity(frame(list(map(_document, range(5_000, 5_100))), DOCS), model).collect():
+    unseen = frame(list(map(_document, range(5_000, 5_100))), DOCS)
+    for row in score_toxicity(unseen, model).collect():
         assert row.score > 0.8 if row.doc_id % 5 == 0 else row.score <= 0.2
 
 

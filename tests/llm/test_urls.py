@@ -9,7 +9,8 @@ from tests.support import assert_same_table, data_dir, rows_of, settings
 
 
 def _decisions(spark, frame, addresses, rules):
-    judged = judge_urls(frame([(url,) for url in addresses], "url string"), rule_table(spark, rules))
+    pages = frame([(url,) for url in addresses], "url string")
+    judged = judge_urls(pages, rule_table(spark, rules))
     return {row.url: (row.rule, row.verdict) for row in judged.collect()}
 
 
@@ -61,7 +62,9 @@ def test_a_rule_is_filed_under_the_token_that_fewest_urls_have(spark, frame):
     probes = frame([("com",)] * 3 + [("shop",)] * 2 + [("cart",)], "token string")
     rules = [Rule("block", "shop.com", "/cart/"), Rule("block", "shop.com", "/cart")]
     index = urls._index(rule_table(spark, rules), probes)
-    assert rows_of(index, "rule", "token") == [("shop.com/cart", "shop"), ("shop.com/cart/", "cart")]
+    assert rows_of(index, "rule", "token") == [
+        ("shop.com/cart", "shop"), ("shop.com/cart/", "cart"),
+    ]
 
 
 def test_odd_rows_come_back_whole(spark, frame):
