@@ -122,8 +122,8 @@ judged AS (
     SELECT u.variant, u.user_id, k, count(r) / k AS precision, count(r) / t AS recall,
            coalesce(sum(nth / r), 0) / k AS ap,
            coalesce(sum(1 / log2(r + 1)) / sum(1 / log2(nth + 1)), 0) AS ndcg
-    FROM (SELECT * FROM (SELECT DISTINCT variant, user_id FROM lists)
-          JOIN (SELECT user_id, count(*) AS t FROM truth GROUP BY ALL) USING (user_id), cutoffs) u
+    FROM (SELECT *, unnest([1, 5, 10, 20]) AS k FROM (SELECT DISTINCT variant, user_id FROM lists)
+          JOIN (SELECT user_id, count(*) AS t FROM truth GROUP BY ALL) USING (user_id)) u
     LEFT JOIN found f ON f.variant = u.variant AND f.user_id = u.user_id AND r <= k
     GROUP BY u.variant, u.user_id, k, t
 )"""
