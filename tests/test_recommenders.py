@@ -183,12 +183,15 @@ def test_all_recommenders_are_judged_on_the_same_split(spark, learnable):
         for split in ("train", "test")
     )
     counts, seen, wanted = Counter(business for _, business in fitted), set(fitted), set(test)
+    users = dict(fitted).keys() & dict(test).keys()
+    judged = [edge for edge in edges if edge["user_id"] in users]
     for model in ("als", "history", "graph"):
         lists = lists_by_user(result.where(f"model = '{model}'"), "business_id")
-        assert_beats_chance(lists, edges, "business_id", len(counts))
+        assert set(lists) == users
+        assert_beats_chance(lists, judged, "business_id", len(counts))
     chart = sorted(counts, key=lambda business: (-counts[business], business))
     assert lists_by_user(result.where("model = 'popular'"), "business_id") == {
         user: [business for business in chart if (user, business) not in seen][:20]
-        for user in dict(fitted).keys() & dict(test).keys()
+        for user in users
     }
     assert all(row.hit == ((row.user_id, row.business_id) in wanted) for row in result.collect())
