@@ -10,6 +10,7 @@ from footfall.functions.randomness import DEFAULT_SEED, random_fraction
 from footfall.functions.vectors import NORM_FLOOR, fixed_dot, l2_norm, vector_width
 from footfall.operators.cells import CLOSENESS, CellIndex
 from footfall.operators.groups import top_rows
+from footfall.operators.ordering import combine
 from footfall.operators.scan import (
     CELL,
     FLOOR,
@@ -22,7 +23,6 @@ from footfall.operators.scan import (
 )
 from footfall.operators.tiles import measure
 from footfall.plans.checkpoints import checkpoint
-from footfall.session import block_values
 
 LIST_LENGTH = 20
 
@@ -30,7 +30,6 @@ LIST_LENGTH = 20
 SEEN_POLICIES = {"drop": float("-inf"), "zero": 0.0, "keep": None}
 
 _PAIR = ["user_id", "item_id"]
-_MAX_SCANNED_BLOCKS = 8
 _CALIBRATION_USERS = 500
 # After how many of a user's nearest cells the floor of their list is raised.
 _WAVES = (2, 8, math.inf)
@@ -93,20 +92,23 @@ def top_k(
     the lower item id. ``policy`` is a name from ``SEEN_POLICIES`` or a column of such names.
     ``by`` names a small integer column of all inputs that keeps several models apart.
 
-    A catalogue of a few blocks is scanned. A larger one is indexed: the nearest cells
+    A model's catalogue of a few blocks is scanned. A larger one is indexed: the nearest cells
     give each user a first list, and other cells are searched only if they could improve on it.
     """
     users, items, seen = _prepare(users, items, k, seen, policy, by)
     keys = list_keys(users)
     sizes = measure(users, items, by)
-    blocks = sum(size.items * size.width for size in sizes) / block_values(users.sparkSession)
-    if not by and blocks > _MAX_SCANNED_BLOCKS:
-        index = CellIndex.build(items, sizes[0].items, sizes[0].width)
-        lists = _search_index(index, users, k, seen, scoring)
-    else:
-        lists, is_final = scan(users, items, k, seen, scoring, by, sizes)
-        lists = lists if is_final else merge_lists(lists, keys, k)
-    return lists.select(*keys, "rank", "item_id", "score", "seen")
+    large = [size for size in sizes if size.is_worth_indexing(users.sparkSession)]
+    small = [size for size in sizes if size not in large]
+    parts = []
+    if small or not large:
+        lists, is_final = scan(users, items, k, seen, scoring, by, small)
+        parts.append(lists if is_final else merge_lists(lists, keys, k))
+    for model, _, count, width in large:
+        own_users, own_items, own_seen = (_of_model(df, by, model) for df in (users, items, seen))
+        index = CellIndex.build(own_items, count, width)
+        parts.append(_search_index(index, own_users, k, own_seen, scoring))
+    return combine(*parts).select(*keys, "rank", "item_id", "score", "seen")
 
 
 def approx_top_k(
@@ -166,6 +168,10 @@ def _prepare(
     return users, items.select(*model, "item_id", "vec"), seen
 
 
+def _of_model(rows: DataFrame | None, by: str | None, model: int) -> DataFrame | None:
+    return rows if rows is None or by is None else rows.where(F.col(by) == model)
+
+
 def _search_cells(
     index: CellIndex,
     routed: DataFrame,

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +30,7 @@ from footfall.session import block_values
 _MIN_TILE_SCORES, _MAX_TILE_SCORES = 1 << 21, 1 << 30
 _MAX_PARTITIONS = 100_000
 _BLOCKS_PER_COPIER = 4
+_MAX_SCANNED_BLOCKS = 8
 _STRIP_SCORES = 1 << 20
 
 
@@ -82,6 +83,10 @@ class CellSize(NamedTuple):
     items: int
     width: int
 
+    def is_worth_indexing(self, spark: SparkSession) -> bool:
+        """Whether the items fill too many blocks to send every query to all of them."""
+        return self.items * self.width > _MAX_SCANNED_BLOCKS * block_values(spark)
+
 
 class _Grid(NamedTuple):
     """Per cell, into how many blocks each side is cut; and into how many tasks the work is.

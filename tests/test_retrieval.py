@@ -58,6 +58,32 @@ def test_an_indexed_search_is_exact_under_every_policy(spark, frame, clustered):
     assert rows_of(found, "policy", "user_id", "rank", "item_id") == expected
 
 
+def test_each_large_model_gets_an_index_of_its_own(spark, frame, clustered, monkeypatch):
+    users, items = clustered
+    catalogues, build, indexed = {0: -items[:100], 2: items}, CellIndex.build, []
+    best = {model: np.argsort(-users @ rows.T) for model, rows in catalogues.items()}
+
+    def counting_build(rows, count, width):
+        indexed.append(count)
+        return build(rows, count, width)
+
+    def per_model(values, schema):
+        rows = [(model, *row) for model in catalogues for row in enumerate(values(model).tolist())]
+        return frame(rows, f"model int, {schema}")
+
+    monkeypatch.setattr(CellIndex, "build", counting_build)
+    seen = per_model(lambda model: best[model][:, 0], PAIRS)
+    with settings(spark, {BLOCK_VALUES: 2000}):
+        vectors = per_model(lambda _: users, USERS), per_model(catalogues.get, ITEMS)
+        found = retrieval.top_k(*vectors, 3, seen, by="model")
+    assert indexed == [len(items)]
+    assert rows_of(found, "model", "user_id", "rank", "item_id") == [
+        (model, user, place + 1, item)
+        for model in catalogues
+        for (user, place), item in np.ndenumerate(best[model][:, 1:4])
+    ]
+
+
 def test_the_index_rules_out_most_cells(frame, clustered):
     users, items = clustered
     index = CellIndex.build(frame(enumerate(items.tolist()), ITEMS), *items.shape)
