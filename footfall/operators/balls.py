@@ -1,0 +1,106 @@
+"""An index that groups vectors into Manhattan balls, to count near ones without visiting most.
+
+By the triangle inequality, a ball may lie wholly within a query's reach, and then counts as its
+size, or wholly beyond it. Only the balls that the edge of the reach cuts have to be searched.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.arrow import to_matrix
+from footfall.functions.randomness import DEFAULT_SEED, random_bits
+from footfall.operators.scan import CELL
+from footfall.operators.tiles import strips
+from footfall.plans.checkpoints import checkpoint
+from footfall.schemas import DOUBLE, INT, LONG, struct
+from footfall.session import block_values
+
+# How many vectors lie in the balls that are wholly within a query's reach.
+ENCLOSED = "_enclosed"
+
+_MIN_BALLS = 48
+_BALLS_PER_BLOCK = 4
+_SAMPLES_PER_BALL = 24
+# Bounds are widened by this share, which is more than the rounding error in computing them.
+_MARGIN = 1e-9
+
+
+@dataclass(frozen=True)
+class BallIndex:
+    """Items with their ball as ``CELL``, and the centre, radius and size of each ball."""
+
+    items: DataFrame
+    centres: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def build(cls, items: DataFrame, count: int, width: int) -> "BallIndex":
+        """Index all ``count`` items. The centres come from a sample of about one block."""
+        block_rows = max(block_values(items.sparkSession) // width, 1)
+        wanted = count * _BALLS_PER_BLOCK // block_rows
+        balls = max(min(wanted, block_rows // _SAMPLES_PER_BALL), _MIN_BALLS)
+        shuffled = items.select("vec").orderBy(random_bits(DEFAULT_SEED, "vec"))
+        sample = shuffled.limit(balls * _SAMPLES_PER_BALL).toArrow()
+        centres = _spread_centres(to_matrix(sample["vec"]), balls)
+
+        def assign(batches):
+            for part in _parts(batches, len(centres)):
+                distances = _distances(to_matrix(part["vec"]), centres)
+                part = part.append_column(CELL, pa.array(distances.argmin(axis=1), pa.int32()))
+                yield part.append_column("distance", pa.array(distances.min(axis=1)))
+
+        schema = struct(*items.schema, **{CELL: INT}, distance=DOUBLE)
+        assigned = checkpoint(items.mapInArrow(assign, schema))
+        radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
+        extents = assigned.groupBy(CELL).agg(F.max("distance"), F.count("*"))
+        for ball, radius, size in extents.collect():
+            radii[ball], sizes[ball] = radius, size
+        return cls(assigned.drop("distance"), centres, radii, sizes)
+
+    def route(self, queries: DataFrame, edge: str) -> DataFrame:
+        """Each query once per ball that it has to search, and once with a null ``CELL``.
+
+        A query reaches whatever is strictly nearer to its ``vec`` than its vector ``edge`` is.
+        All of its rows carry ``ENCLOSED``.
+        """
+        centres, radii, sizes = self.centres, self.radii, self.sizes
+
+        def route(batches):
+            for part in _parts(batches, len(centres)):
+                points = to_matrix(part["vec"])
+                reach = np.abs(points - to_matrix(part[edge])).sum(axis=1, keepdims=True)
+                distances = _distances(points, centres)
+                spread = radii + _MARGIN * (distances + radii + reach)
+                within, beyond = distances + spread < reach, distances - spread >= reach
+                part = part.append_column(ENCLOSED, pa.array(within @ sizes))
+                rows, balls = np.nonzero(~within & ~beyond & (sizes > 0))
+                yield part.take(rows).append_column(CELL, pa.array(balls, pa.int32()))
+                yield part.append_column(CELL, pa.nulls(len(part), pa.int32()))
+
+        return queries.mapInArrow(route, struct(*queries.schema, **{ENCLOSED: LONG, CELL: INT}))
+
+
+def _parts(batches, balls: int):
+    return (batch[strip] for batch in batches for strip in strips(len(batch), balls, 1 << 15))
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    distances = np.zeros((len(points), len(centres)))
+    for own, theirs in zip(points.T, centres.T):
+        distances += np.abs(own[:, None] - theirs)
+    return distances
+
+
+def _spread_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """Means of up to ``count`` groups, each started by the farthest point (Gonzalez, 1985)."""
+    gaps, groups = np.full(len(sample), np.inf), np.zeros(len(sample), int)
+    for group in range(count):
+        distances = np.abs(sample - sample[gaps.argmax()]).sum(axis=1)
+        groups[distances < gaps] = group
+        gaps = np.minimum(gaps, distances)
+    return np.array([sample[groups == group].mean(axis=0) for group in np.unique(groups)])

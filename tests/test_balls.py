@@ -1,0 +1,50 @@
+"""Tail ranks through the ball index are exact, and visit few of the entities."""
+
+import numpy as np
+import pytest
+
+from footfall.operators.balls import ENCLOSED, BallIndex
+from footfall.operators.knowledge import rank_report
+from footfall.operators.scan import CELL
+from footfall.session import BLOCK_VALUES
+from tests.support import rows_of, settings
+
+NODES = "kind string, node_id long, vec array<double>"
+FACTS = "split string, head long, rel long, tail long"
+
+
+@pytest.fixture(scope="module")
+def entities():
+    """Whole-numbered vectors around a few centres, so that many distances tie."""
+    rng = np.random.default_rng(3)
+    centres = rng.integers(-60, 60, size=(30, 8))
+    return (centres[rng.integers(30, size=2000)] + rng.integers(-2, 3, size=(2000, 8))) * 1.0
+
+
+@pytest.fixture(scope="module")
+def pairs(entities):
+    return [(0, 0), *np.random.default_rng(4).integers(len(entities), size=(150, 2)).tolist()]
+
+
+@pytest.mark.parametrize("scale", [1, 0], ids=["clustered", "all equal"])
+def test_indexed_ranks_match_brute_force(spark, frame, entities, pairs, scale):
+    entities = entities * scale
+    nodes = [("entity", *row) for row in enumerate(entities.tolist())]
+    nodes.append(("relation", 0, [0.0] * 8))
+    facts = [(f"{n:03d}", head, 0, tail) for n, (head, tail) in enumerate(pairs)]
+    with settings(spark, {BLOCK_VALUES: 800}):
+        report = rank_report(frame(facts, FACTS), frame(nodes, NODES))
+    expected = []
+    for split, head, _, tail in facts:
+        distances = np.abs(entities - entities[head]).sum(axis=1)
+        expected.append((split, 1 + (distances < distances[tail]).sum()))
+    assert rows_of(report, "split", "mean_rank") == expected
+
+
+def test_most_entities_are_counted_or_skipped_by_the_ball(frame, entities, pairs):
+    index = BallIndex.build(frame(zip(entities.tolist()), "vec array<double>"), *entities.shape)
+    queries = frame(entities[np.array(pairs)].tolist(), "vec array<double>, t array<double>")
+    routed = rows_of(index.route(queries, "t"), CELL, ENCLOSED)
+    everything = len(pairs) * len(entities)
+    assert sum(index.sizes[ball] for ball, _ in routed if ball is not None) < 0.2 * everything
+    assert sum(enclosed for ball, enclosed in routed if ball is None) > 0.3 * everything
