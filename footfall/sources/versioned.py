@@ -1,6 +1,7 @@
 """Keyed Parquet tables that take upserts without being rewritten."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +16,28 @@ from footfall.sources.tables import local_table, write_table
 DELETED = "_deleted"
 
 _VERSION = "_version"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _BACKLOG, _SNAPSHOT = "changes", "backlog", "snapshot"
+
+
+class _Part(NamedTuple):
+    """One folder of a table."""
+
+    version: int
+    kind: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:010d}-{self.kind}"
 
 
 class VersionedTable:
     """A snapshot plus the sets of changes since, each in a folder that is written once.
 
     A commit costs only as much as its changes, and counts once Spark has finished its folder,
-    so after a stop readers see the old or the new table. Every ``compact_after`` commits a new
-    snapshot is written. Superseded folders stay for readers that still use them.
+    so after a stop readers see the old or the new table. Every ``compact_after`` commits the
+    changes since the snapshot are gathered into one backlog. The snapshot is rewritten only once
+    that is cheaper than to go on copying the backlog, so small commits rarely rewrite a large
+    table. Superseded folders stay for readers that still use them.
 
     Keys must not be null. By default a key's newest row wins. ``merge`` replaces that rule: it
     is given all rows of the changed keys and must give the same answer however they are batched.
@@ -44,17 +58,16 @@ class VersionedTable:
         self.keys = list(keys)
         self.merge = merge
         self.compact_after = compact_after
-        self._snapshot: int | None = None
+        self._compacted: list[_Part] = []
 
     def version(self) -> int | None:
         """The number of the last commit: 0 for the starting rows, and None if nothing is stored."""
-        snapshots, pending = self._parts()
-        return max([*snapshots, *pending], default=None)
+        return max((part.version for part in self._parts()), default=None)
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists already."""
         if self.version() is None:
-            write_table(rows.select(*self.schema.names), self.path, _part_name(0, _SNAPSHOT))
+            write_table(rows.select(*self.schema.names), self.path, _Part(0, _SNAPSHOT).name)
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert, replace or remove rows by key. A ``version`` that is already in is skipped."""
@@ -67,56 +80,72 @@ class VersionedTable:
         stamped = changes.select(
             *self.schema.names, deleted.alias(DELETED), F.lit(due).cast(LONG).alias(_VERSION)
         )
-        write_table(stamped, self.path, _part_name(due, _CHANGES))
+        write_table(stamped, self.path, _Part(due, _CHANGES).name)
         if due % self.compact_after == 0:
-            write_table(self.read(), self.path, _part_name(due, _SNAPSHOT))
+            self._compact(due)
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
-        snapshots, pending = self._parts()
-        snapshot = self._load(snapshots, _SNAPSHOT, self.schema)
+        parts = self._parts()
+        pending = [part.kind for part in parts if part.kind != _SNAPSHOT]
+        snapshot = self._snapshot_rows(parts)
         if not pending:
             return snapshot
-        stamped = struct(*self.schema, **{DELETED: BOOLEAN, _VERSION: LONG})
-        changes = self._load(pending, _CHANGES, stamped)
+        changes = self._change_rows(parts)
         names = self.schema.names
         if self.merge:
             earlier = snapshot.join(changes, self.keys, "left_semi")
             changed = self.merge(changes.select(*names).unionByName(earlier))
-        elif len(pending) > 1:
+        elif pending != [_CHANGES]:
             changed = top_rows(changes, self.keys, [F.desc(_VERSION)], 1, "_age")
             changed = changed.where(~F.col(DELETED))
         else:
             changed = changes.where(~F.col(DELETED))
         return changed.select(*names).unionByName(snapshot.join(changes, self.keys, "left_anti"))
 
-    def _parts(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the versions since.
+    def _compact(self, version: int) -> None:
+        """Write a backlog, or a snapshot once the backlogs have cost about as many rows as one."""
+        parts = self._parts()
+        changes = self._change_rows(parts)
+        backlogs = max((version - parts[0].version) // self.compact_after, 1)
+        if changes.count() * backlogs < self._snapshot_rows(parts).count():
+            write_table(changes, self.path, _Part(version, _BACKLOG).name)
+        else:
+            write_table(self.read(), self.path, _Part(version, _SNAPSHOT).name)
+
+    def _parts(self) -> list[_Part]:
+        """What a reader needs, oldest first: at most one snapshot and one backlog, then changes.
 
         Once a snapshot is known, later versions are probed one by one and the folder is not
         listed again, so a stream does not slow down as commits pile up.
         """
-        if self._snapshot is None:
+        if not self._compacted:
             names = (name.partition("-") for name in complete_tables(self.spark, self.path))
-            found = (int(version) for version, _, kind in names if kind == _SNAPSHOT)
-            self._snapshot = max(found, default=None)
-        pending, version = [], (self._snapshot or 0) + 1
-        while self._has(version, _CHANGES):
-            pending.append(version)
-            if version % self.compact_after == 0 and self._has(version, _SNAPSHOT):
-                self._snapshot, pending = version, []
+            found = (_Part(int(version), kind) for version, _, kind in names if kind == _SNAPSHOT)
+            self._compacted = sorted(found)[-1:]
+        pending, version = [], max((part.version for part in self._compacted), default=0) + 1
+        while self._has(changes := _Part(version, _CHANGES)):
+            pending.append(changes)
+            if version % self.compact_after == 0:
+                if self._has(snapshot := _Part(version, _SNAPSHOT)):
+                    self._compacted, pending = [snapshot], []
+                elif self._has(backlog := _Part(version, _BACKLOG)):
+                    self._compacted, pending = [self._compacted[0], backlog], []
             version += 1
-        return [] if self._snapshot is None else [self._snapshot], pending
+        return [*self._compacted, *pending]
 
-    def _has(self, version: int, kind: str) -> bool:
-        return is_complete(self.spark, join_path(self.path, _part_name(version, kind)))
+    def _has(self, part: _Part) -> bool:
+        return is_complete(self.spark, join_path(self.path, part.name))
 
-    def _load(self, versions: Sequence[int], kind: str, schema: StructType) -> DataFrame:
-        if not versions:
-            return local_table(self.spark, [], schema)
-        paths = [join_path(self.path, _part_name(version, kind)) for version in versions]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _snapshot_rows(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._load([part for part in parts if part.kind == _SNAPSHOT], self.schema)
 
+    def _change_rows(self, parts: Sequence[_Part]) -> DataFrame:
+        stamped = struct(*self.schema, **{DELETED: BOOLEAN, _VERSION: LONG})
+        return self._load([part for part in parts if part.kind != _SNAPSHOT], stamped)
 
-def _part_name(version: int, kind: str) -> str:
-    return f"{version:010d}-{kind}"
+    def _load(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], schema)
+        paths = [join_path(self.path, part.name) for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths)

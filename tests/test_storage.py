@@ -1,10 +1,9 @@
 """Checkpoints, stored tables and restartable stages."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
-from functools import partial
-
 import pytest
 
 from footfall.plans import checkpoints
@@ -118,6 +117,39 @@ def test_upserts_deletes_replays_and_compaction(spark, frame, tmp_path):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"0000000003-snapshot"}
 
 
+def test_small_commits_do_not_rewrite_a_large_table(spark, frame, tmp_path):
+    def opened():
+        return VersionedTable(spark, tmp_path, ROW, ["key"], compact_after=2)
+
+    table, expected, folders = opened(), dict.fromkeys(range(12), "start"), []
+    table.create(frame(expected.items(), ROW))
+    for version, (key, value) in enumerate(zip([1, 1, 2, 3, 2, 1], [*"ab", None, *"cd", None]), 1):
+        table.commit(frame([(key, value, value is None)], CHANGE))
+        expected[key] = value
+        rows = opened().read()
+        assert rows_of(rows) == [row for row in expected.items() if row[1]]
+        assert table.version() == version
+        folders.append({Path(file).parent.name[9:] for file in rows.inputFiles()})
+    assert folders[3:] == [
+        {"0-snapshot", "4-backlog"}, {"0-snapshot", "4-backlog", "5-changes"}, {"6-snapshot"},
+    ]
+
+
+def test_a_merge_rule_sees_each_row_of_a_backlog_once(spark, frame, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").sum("n").toDF("key", "n")
+
+    counts = struct(key=LONG, n=LONG)
+    table = VersionedTable(spark, tmp_path, counts, ["key"], add_up, compact_after=2)
+    table.create(frame([(key, 1) for key in range(4)], counts))
+    for n in (10, 100, 1000):
+        table.commit(frame([(0, n)], counts))
+    assert rows_of(table.read()) == [(0, 1111), (1, 1), (2, 1), (3, 1)]
+    mark_unfinished(tmp_path / "0000000002-backlog")
+    reopened = VersionedTable(spark, tmp_path, counts, ["key"], add_up, compact_after=2)
+    assert rows_of(reopened.read())[0] == (0, 1111)
+
+
 def test_a_stop_during_a_commit_leaves_the_old_table(spark, frame, tmp_path):
     table = VersionedTable(spark, tmp_path, ROW, ["key"])
     table.create(frame([(1, "old")], ROW))
