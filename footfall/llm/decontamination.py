@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import simhash
-from footfall.llm.rows import row_key, stored_lookup
+from footfall.llm.rows import row_key, stored_lookup, without
 from footfall.llm.simhash import MultiIndex
 from footfall.operators.groups import as_lookup
 from footfall.operators.ordering import combine, number_rows
@@ -98,9 +98,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_overlaps`` finds no item."""
-    leaks = stored_lookup(_overlaps(docs, benchmark, rules).select("key").distinct())
-    rows = docs.select(row_key(), F.struct("*").alias("row"))
-    return rows.join(leaks, "key", "left_anti").select("row.*")
+    return without(docs, _overlaps(docs, benchmark, rules).select("key").distinct())
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> DataFrame:

@@ -1,8 +1,17 @@
-"""Deciding about documents on narrow keys, and fetching their wide rows only afterwards."""
+"""Deciding about documents on narrow keys, and fetching their wide rows only afterwards.
+
+How the keys meet the documents depends on their number, and never changes a result:
+
+- Up to ``spark.footfall.broadcastRows`` keys are broadcast, and no text is shuffled.
+- Up to 128 times as many go into a Bloom filter of at most that many rows. Only the texts that
+  pass it are shuffled to meet the keys.
+- Beyond that, all texts are shuffled once.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm import bloom
 from footfall.plans.checkpoints import checkpoint
 
 BROADCAST_ROWS = "spark.footfall.broadcastRows"
@@ -26,8 +35,7 @@ def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
 
     Beyond ``spark.footfall.broadcastRows`` it is left to an ordinary shuffle join.
     """
-    limit = int(keys.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
-    return F.broadcast(keys) if count <= limit else keys
+    return F.broadcast(keys) if count <= _broadcast_rows(keys) else keys
 
 
 def stored_lookup(keys: DataFrame) -> DataFrame:
@@ -36,31 +44,56 @@ def stored_lookup(keys: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
+def fetch_all(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every row of ``docs`` whose key is ``wanted``, as a struct ``row`` beside that key's row."""
+    wanted = checkpoint(wanted)
+    return _join(_keyed(docs), wanted, wanted.count())
+
+
 def fetch(docs: DataFrame, wanted: DataFrame, key: Column | None = None) -> DataFrame:
     """Add to each row of ``wanted`` its document, as a struct ``row`` of all columns of ``docs``.
 
     ``wanted`` has one row per ``key``, and ``repeated`` says whether several rows of ``docs``
-    may have that key. Only those keys pay for choosing one of their rows.
+    may have that key. Only those keys pay for choosing one of their rows, which each task starts
+    on before any shuffle.
     """
-    wanted = checkpoint(wanted)
-    is_repeated = F.col("repeated")
-    total, repeats = wanted.agg(F.count("*"), F.count_if(is_repeated)).first()
-    keyed = docs.select(row_key() if key is None else key, F.struct("*").alias("row"))
-    found = keyed.join(broadcast_if_small(wanted.where(~is_repeated), total - repeats), "key")
-    if repeats:
-        copies = keyed.join(broadcast_if_small(wanted.where(is_repeated), repeats), "key")
-        found = found.unionByName(copies.dropDuplicates(["key"]))
+    wanted, rows = checkpoint(wanted), _keyed(docs, key)
+    total, repeats = wanted.agg(F.count("*"), F.count_if("repeated")).first()
+    found = _join(rows, wanted.where("NOT repeated"), total - repeats)
+    several = wanted.where("repeated")
+    if repeats > _broadcast_rows(docs):
+        chosen = _sift(rows, several, repeats).possible.dropDuplicates(["key"])
+        found = found.unionByName(chosen.join(several, "key"))
+    elif repeats:
+        found = found.unionByName(_join(rows, several, repeats).dropDuplicates(["key"]))
     return found.drop("repeated")
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose key is not among the distinct keys of ``unwanted``."""
+    keys = checkpoint(unwanted.select("key"))
+    count = keys.count()
+    possible, absent = _sift(_keyed(docs), keys, count)
+    cleared = possible.join(broadcast_if_small(keys, count), "key", "left_anti")
+    return cleared.unionByName(absent).select("row.*")
+
+
 def repeated() -> Column:
     """Aggregate: whether a group has several rows, under the name that ``fetch`` expects."""
     return (F.count("*") > 1).alias("repeated")
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` per ``key`` that is ``kept``, given a verdict on each of its rows."""
-    return fetch(docs, verdicts.where("kept").groupBy("key").agg(repeated())).select("row.*")
+    """One row of ``docs`` per ``key`` that is ``kept``, given a verdict on each of its rows.
+
+    Most documents stay, so it is the keys of the others that are sent to meet them.
+    """
+    keys = verdicts.groupBy("key", "kept").agg(repeated())
+    exceptions = checkpoint(keys.where("repeated OR NOT kept"))
+    untouched, thinned = without(docs, exceptions), exceptions.where("kept")
+    if thinned.isEmpty():
+        return untouched
+    return untouched.union(fetch(docs, thinned).select("row.*"))
 
 
 def text_hash() -> Column:
@@ -73,3 +106,23 @@ def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     texts = docs.select(text_hash(), "text").join(stored_lookup(sample), "text_hash")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return checkpoint(texts.dropDuplicates(sample.columns).repartition(cores, "text_hash"))
+
+
+def _keyed(docs: DataFrame, key: Column | None = None) -> DataFrame:
+    return docs.select(row_key() if key is None else key, F.struct("*").alias("row"))
+
+
+def _join(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    return _sift(rows, keys, count).possible.join(broadcast_if_small(keys, count), "key")
+
+
+def _sift(rows: DataFrame, keys: DataFrame, count: int) -> bloom.Sifted:
+    """Set aside the rows that need not meet ``keys``, where that spares them a shuffle."""
+    limit = _broadcast_rows(rows)
+    if limit < count <= limit * bloom.MAX_KEYS_PER_BLOCK:
+        return bloom.sift(rows, keys, count, limit)
+    return bloom.Sifted(rows, rows.where(F.lit(False)))
+
+
+def _broadcast_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
