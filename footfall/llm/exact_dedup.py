@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName
 from footfall.llm.perfect_hash import SHARD_DIGESTS, DigestIndex
-from footfall.llm.rows import fetch, kept_rows, repeated, row_key
+from footfall.llm.rows import fetch_all, kept_rows, row_key
 from footfall.operators.groups import as_lookup
 from footfall.plans.checkpoints import checkpoint
 
+# What a supposed repeat asserts: that its winner, here or in the history, has this text.
+_CLAIM = ["winner", "elsewhere", "text"]
+
 
 @dataclass(frozen=True)
 class History:
@@ -77,9 +80,11 @@ def _verdicts(docs: DataFrame, history: History | None) -> DataFrame:
         (F.col("indexed").isNotNull() & F.lit(history is not None)).alias("elsewhere"),
     )
     verdicts = checkpoint(rows.join(checkpoint(resolved), "digest"))
-    refuted = checkpoint(_refuted(verdicts, docs, history))
-    if not refuted.isEmpty():
-        verdicts = _regroup(verdicts, refuted)
+    texts = _texts(docs, verdicts.where("group_size > 1 OR elsewhere"))
+    false_claims = checkpoint(_false_claims(texts, verdicts, history))
+    if not false_claims.isEmpty():
+        refuted = texts.join(false_claims, _CLAIM, "left_semi").select("key", "text").distinct()
+        verdicts = _regroup(verdicts, checkpoint(refuted))
     return verdicts.withColumn("kept", _stays())
 
 
@@ -102,29 +107,26 @@ def _older_half(groups: DataFrame) -> DataFrame:
     return groups.where(F.col("winner.id") <= F.lit(median))
 
 
-def _refuted(verdicts: DataFrame, docs: DataFrame, history: History | None) -> DataFrame:
-    """``key`` and ``text`` of the supposed repeats whose winner does not have the same bytes."""
-    involved = verdicts.where("group_size > 1 OR elsewhere")
-    texts = _texts(docs, involved.groupBy("key").agg(repeated()))
-    originals = texts.withColumn("elsewhere", F.lit(False))
-    if history:
-        located = verdicts.where("elsewhere").select(F.col("winner").alias("key")).distinct()
-        earlier = _texts(history.docs, located.withColumn("repeated", F.lit(True)))
-        originals = originals.unionByName(earlier.withColumn("elsewhere", F.lit(True)))
-    return (
-        verdicts.where(~_stays())
-        .select("key", "winner", "elsewhere")
-        .distinct()
-        .join(texts, "key")
-        .join(originals.toDF("winner", "original", "elsewhere"), ["winner", "elsewhere"], "left")
-        .where(~F.col("text").eqNullSafe(F.col("original")))
-        .select("key", "text")
-    )
-
+def _false_claims(texts: DataFrame, verdicts: DataFrame, history: History | None) -> DataFrame:
+    """The distinct claims among ``texts`` whose winner does not have the same bytes.
 
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    found = fetch(docs.select("doc_id", "text"), wanted)
-    return checkpoint(found.select("key", normalize("row.text").alias("text")))
+    Grouping by the whole text is the comparison: a claim holds if the winner itself falls into its
+    group. A flood of copies thus shrinks to one text per task before the shuffle.
+    """
+    claims = texts.withColumn("is_winner", _stays())
+    if history:
+        located = verdicts.where("elsewhere").withColumn("key", F.col("winner"))
+        earlier = _texts(history.docs, located)
+        claims = claims.unionByName(earlier.withColumn("is_winner", F.lit(True)))
+    judged = claims.groupBy(*_CLAIM).agg(F.bool_or("is_winner").alias("holds"))
+    return judged.where("NOT holds").drop("holds")
+
+
+def _texts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The ``key`` and claim of each row of ``docs`` that has one of these verdicts."""
+    wanted = verdicts.select("key", "winner", "elsewhere").distinct()
+    found = fetch_all(docs.select("doc_id", "text"), wanted)
+    return found.withColumn("text", normalize("row.text")).drop("row")
 
 
 def _regroup(verdicts: DataFrame, refuted: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ import hashlib
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.llm import exact_dedup
 from footfall.llm.exact_dedup import History, drop_exact_duplicates, find_exact_duplicates
 from footfall.llm.perfect_hash import DigestIndex, PerfectHash
 from footfall.llm.queries import exact_duplicates
 from footfall.llm.queries_sql import EXACT_DUPLICATES
+from footfall.llm.rows import row_key
 from tests.llm.support import DOCS, NO_BROADCASTS, prose, run_corpus_sql, with_clashes
 from tests.support import assert_same_table, data_dir, rows_of, settings
 
@@ -53,6 +56,16 @@ def test_history_wins_unless_its_text_has_changed(frame):
     ]
 
 
+def test_texts_that_only_share_a_digest_are_told_apart(frame, monkeypatch):
+    # A collision made up for the test: every text gets the same digest.
+    digest = F.lit(_digest(0)).alias("digest")
+    monkeypatch.setattr(exact_dedup, "_digests", lambda docs: docs.select(row_key(), digest))
+    docs = frame([(1, "a b"), (2, "a\tb"), (3, "c"), (4, "c"), (4, "c"), (5, "d")], DOCS)
+    assert rows_of(find_exact_duplicates(docs), "doc_id", "keep_id", "group_size") == [
+        (1, 1, 2), (2, 1, 2), (3, 3, 3), (4, 3, 3), (4, 3, 3), (5, 5, 1),
+    ]
+
+
 def test_odd_rows(frame):
     long, big = prose("long", 100_000), 2**62
     rows = [(2, None), (1, ""), (3, " "), (4, "\t\x0b"), (None, "a b"), (big, "a\r\nb")]
