@@ -28,11 +28,15 @@ from footfall.plans.checkpoints import checkpoint
 _TEXT_COST = 600
 
 
-def crowd_links(crowd: DataFrame, rule: Resemblance, tile_shingles: int) -> DataFrame:
+def crowd_links(
+    crowd: DataFrame, sketches: DataFrame, rule: Resemblance, tile_shingles: int
+) -> DataFrame:
     """Links (``left``, ``right``) that connect whatever any links within ``crowd`` connect.
 
-    ``crowd`` has a row of ``node``, ``size``, ``registers`` and ``text`` per text.
+    ``crowd`` has a row of ``node``, ``size`` and ``text`` per text, and ``sketches`` has one of
+    ``node`` and ``registers``.
     """
+    texts = crowd.join(sketches, "node")
     members = checkpoint(_prefix_groups(crowd, rule))
     tiles_needed = F.ceil(F.sum(F.col("size") + _TEXT_COST) / tile_shingles)
     tile_count = F.least(tiles_needed, F.count("*"))
@@ -46,10 +50,10 @@ def crowd_links(crowd: DataFrame, rule: Resemblance, tile_shingles: int) -> Data
         "anchor", "node", "tiles", is_pivot.alias("settled"), F.explode(own_tiles).alias("tile")
     )
     placed = placed.withColumns({"strip": F.lit(0), "probes": F.lit(True)})
-    forest = checkpoint(_link_tiles(placed, crowd, rule))
+    forest = checkpoint(_link_tiles(placed, texts, rule))
     divided = forest.where("tiles > 1").drop("root")
     if not divided.where("NOT settled").isEmpty():
-        forest = forest.unionByName(_link_tiles(_across_tiles(divided, tile_count), crowd, rule))
+        forest = forest.unionByName(_link_tiles(_across_tiles(divided, tile_count), texts, rule))
     return forest.select(F.col("node").alias("left"), F.col("root").alias("right"))
 
 
@@ -98,7 +102,7 @@ def _across_tiles(members: DataFrame, tile_count: Column) -> DataFrame:
     return probing.unionByName(probed)
 
 
-def _link_tiles(placed: DataFrame, crowd: DataFrame, rule: Resemblance) -> DataFrame:
+def _link_tiles(placed: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """Give each text its ``root`` within its tile, and say if it reaches a ``settled`` text."""
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
@@ -108,7 +112,7 @@ def _link_tiles(placed: DataFrame, crowd: DataFrame, rule: Resemblance) -> DataF
             root=components["node"].transform("min"), settled=components["settled"].transform("any")
         )
 
-    tiles = placed.join(crowd, "node").groupBy("anchor", "strip", "tile")
+    tiles = placed.join(texts, "node").groupBy("anchor", "strip", "tile")
     return tiles.applyInPandas(
         link, "anchor long, node long, size long, tiles long, root long, settled boolean"
     )

@@ -109,15 +109,17 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: Resemblance, limits: WorkLim
     shared = checkpoint(entries.join(stored_lookup(buckets), "band"))
 
     flags = stored_lookup(shared.groupBy("node").agg(F.bool_or("crowded").alias("crowded")))
-    wanted = nodes.select("node", "key", "repeated", "size", "registers").join(flags, "node")
-    suspects = fetch(docs.select("doc_id", "text"), wanted)
-    suspects = checkpoint(
-        suspects.select("node", "crowded", "size", "registers", readable("row.text").alias("text"))
-    )
+    wanted = nodes.select("node", "key", "repeated", "size").join(flags, "node")
+    found = fetch(docs.select("doc_id", "text"), wanted)
+    texts = checkpoint(found.select("node", "crowded", "size", readable("row.text").alias("text")))
+    # A sketch is several times as wide as a key, so it stays out of what ``fetch`` may broadcast.
+    sketches = checkpoint(nodes.select("node", "size", "registers").join(flags, "node"))
+
     pairs = _bucket_pairs(shared.where("NOT crowded").drop("crowded").join(flags, "node"))
-    crowd = suspects.where("crowded").drop("crowded")
-    return _verified(_plausible(pairs, suspects, rule), suspects, rule).unionByName(
-        crowd_links(crowd, rule, limits.tile_shingles)
+    crowd = texts.where("crowded").drop("crowded")
+    registers = sketches.where("crowded").select("node", "registers")
+    return _verified(_plausible(pairs, sketches, rule), texts, rule).unionByName(
+        crowd_links(crowd, registers, rule, limits.tile_shingles)
     )
 
 
@@ -134,7 +136,7 @@ def _bucket_pairs(entries: DataFrame) -> DataFrame:
     )
 
 
-def _plausible(pairs: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
+def _plausible(pairs: DataFrame, sketches: DataFrame, rule: Resemblance) -> DataFrame:
     @F.arrow_udf("boolean")
     def may_link(left: pa.Array, right: pa.Array) -> pa.Array:
         sketches = (hyperminhash.as_matrix(side.field("registers")) for side in (left, right))
@@ -142,16 +144,16 @@ def _plausible(pairs: DataFrame, suspects: DataFrame, rule: Resemblance) -> Data
         estimates, used = hyperminhash.estimate_jaccard(*sketches, *sizes)
         return pa.array(hyperminhash.may_reach(estimates, used, rule.percent / 100))
 
-    return _pairs_where(may_link, pairs, suspects.select("node", F.struct("size", "registers")))
+    return _pairs_where(may_link, pairs, sketches.select("node", F.struct("size", "registers")))
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     @F.arrow_udf("boolean")
     def links(left: pa.Array, right: pa.Array) -> pa.Array:
         sets = ((rule.shingles(text.as_py()) for text in pair) for pair in zip(left, right))
         return pa.array([rule.links(*pair) for pair in sets], pa.bool_())
 
-    return _pairs_where(links, pairs, suspects.select("node", "text"))
+    return _pairs_where(links, pairs, texts.select("node", "text"))
 
 
 def _pairs_where(test, pairs: DataFrame, values: DataFrame) -> DataFrame:
