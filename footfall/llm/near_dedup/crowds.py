@@ -36,7 +36,8 @@ def crowd_links(
     ``crowd`` has a row of ``node``, ``size`` and ``text`` per text, and ``sketches`` has one of
     ``node`` and ``registers``.
     """
-    texts = crowd.join(sketches, "node")
+    # A pivot is a hot key when tiles fetch their texts. Spark can split it only on a stored table.
+    texts = checkpoint(crowd.join(sketches, "node"))
     members = checkpoint(_prefix_groups(crowd, rule))
     tiles_needed = F.ceil(F.sum(F.col("size") + _TEXT_COST) / tile_shingles)
     tile_count = F.least(tiles_needed, F.count("*"))
