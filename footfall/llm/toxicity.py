@@ -6,8 +6,8 @@ as the risk on unlabelled text minus that share of the risk on toxic text. A fle
 this estimate below zero by memorising; non-negative positive-unlabelled learning (Kiryo et al.,
 2017) forbids that.
 
-The model is linear in the word stems that a document contains, so a few insults count as much in
-a long document as in a short one.
+The model is linear in the logarithms of a document's counts of word stems. Nothing is divided by
+the length, so a few insults count as much in a long document as in a short one.
 """
 
 from dataclasses import dataclass
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from footfall.functions.arrow import contiguous, ranges, to_numpy
 from footfall.functions.columns import ColumnOrName
 from footfall.llm.batches import map_texts, readable, split_words, text_chunks
-from footfall.llm.numerics import sigmoid, sorted_distinct
+from footfall.llm.numerics import sigmoid
 from footfall.llm.rows import sampled_texts, text_hash
 from footfall.plans.checkpoints import checkpoint
 
@@ -40,28 +40,36 @@ class ToxicityTraining:
     It sees a hash sample of at most ``max_toxic`` and ``max_unlabelled`` distinct texts. The model
     weighs up to ``max_stems`` stems, each with a log likelihood ratio of at least ``min_evidence``
     for being commoner in toxic text, and an implied toxic share of at least ``min_precision``.
-    A unit of weight costs ``penalty`` times as much as missing one confirmed example.
+
+    A weight w costs ``lasso * w + ridge * w**2 / 2``, in units of one missed confirmed example.
+    The first term drops needless stems. The second keeps a rare stem from being decisive on the
+    strength of a few examples, and shares weight among insults that tend to come together.
     """
 
     max_toxic: int = 4_000
     max_unlabelled: int = 16_000
     max_stems: int = 10_000
-    min_evidence: float = 5.0
+    min_evidence: float = 4.0
     min_precision: float = 0.6
-    penalty: float = 0.1
+    lasso: float = 0.05
+    ridge: float = 0.3
     steps: int = 300
     step_size: float = 0.1
 
 
 class _Incidence(NamedTuple):
-    """Which of ``count`` texts contain which stems, as distinct pairs in row order."""
+    """Which of ``count`` texts contain which stems, as distinct pairs in row order.
+
+    A pair's strength is log2(1 + occurrences), so 1 for a stem that the text has once.
+    """
 
     rows: np.ndarray
     stems: np.ndarray
+    strengths: np.ndarray
     count: int
 
     def margins(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.stems], self.count) + bias
+        return np.bincount(self.rows, weights[self.stems] * self.strengths, self.count) + bias
 
 
 @dataclass(frozen=True)
@@ -131,11 +139,10 @@ def fit_toxicity(
     stems = _telling_stems(sample, prior, training)
     if not stems:
         return ToxicityModel([], np.zeros(0), -np.inf)
-    examples = sample.select("confirmed", _stem_numbers(stems).alias("stems")).toArrow()
+    examples = sample.select("confirmed", _stem_strengths(stems).alias("stems")).toArrow()
     listed = contiguous(examples["stems"])
-    found = _Incidence(
-        to_numpy(pc.list_parent_indices(listed)), to_numpy(listed.flatten()), len(listed)
-    )
+    columns = pc.list_parent_indices(listed), *listed.flatten().flatten()
+    found = _Incidence(*map(to_numpy, columns), len(listed))
     weights, bias = _minimise_risk(found, to_numpy(examples["confirmed"]), prior, training)
     return ToxicityModel(stems, weights, bias)
 
@@ -191,8 +198,9 @@ def _minimise_risk(
             # The estimated risk on clean text is impossible, so step back out of the overfit.
             errors = -clean_share * scores
         slopes = 2 * errors * scores * (1 - scores)
-        by_stem = np.bincount(found.stems, slopes[found.rows])
-        gradient = np.append(by_stem + training.penalty * toxic_share.max(), slopes.sum())
+        by_stem = np.bincount(found.stems, slopes[found.rows] * found.strengths)
+        penalty = (training.lasso + training.ridge * values[:-1]) * toxic_share.max()
+        gradient = np.append(by_stem + penalty, slopes.sum())
         mean += 0.1 * (gradient - mean)
         spread += 0.01 * (gradient**2 - spread)
         scale = np.sqrt(spread / (1 - 0.99**step)) + 1e-8
@@ -201,13 +209,17 @@ def _minimise_risk(
     return values[:-1], float(values[-1])
 
 
-def _stem_numbers(stems: list[str]) -> Column:
-    def numbers(texts: pa.Array) -> pa.Array:
+def _stem_strengths(stems: list[str]) -> Column:
+    """For each of ``stems`` that a text contains, its place in that list and its strength."""
+    entry = pa.struct({"stem": pa.int64(), "strength": pa.float64()})
+
+    def strengths(texts: pa.Array) -> pa.Array:
         found, _ = _find_stems(texts, pa.array(stems))
         starts = np.searchsorted(found.rows, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(starts, found.stems.astype(np.int32))
+        entries = pa.StructArray.from_arrays([found.stems, found.strengths], fields=list(entry))
+        return pa.ListArray.from_arrays(starts, entries)
 
-    return map_texts(numbers, pa.list_(pa.int32()), "text")
+    return map_texts(strengths, pa.list_(entry), "text")
 
 
 def _find_stems(texts: pa.Array, stems: pa.Array | None = None) -> tuple[_Incidence, pa.Array]:
@@ -227,5 +239,5 @@ def _find_stems(texts: pa.Array, stems: pa.Array | None = None) -> tuple[_Incide
     per_token = np.bincount(owners, minlength=len(tokens.vocabulary))
     counts = per_token[tokens.ids]
     listed = numbers[np.argsort(owners)][ranges(np.cumsum(per_token)[tokens.ids] - counts, counts)]
-    pairs = sorted_distinct(np.repeat(tokens.rows, counts) << 32 | listed)
-    return _Incidence(pairs >> 32, pairs & 0xFFFFFFFF, len(texts)), stems
+    pairs, times = np.unique(np.repeat(tokens.rows, counts) << 32 | listed, return_counts=True)
+    return _Incidence(pairs >> 32, pairs & 0xFFFFFFFF, np.log2(1 + times), len(texts)), stems

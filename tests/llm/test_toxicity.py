@@ -36,6 +36,13 @@ def test_unlabelled_toxic_text_does_not_hold_the_scores_down(frame, model):
         assert row.score > 0.8 if row.doc_id % 5 == 0 else row.score <= 0.2
 
 
+def test_repeated_and_varied_insults_raise_the_score(frame, model):
+    texts = ["hello", "vlorp", "vlorp, vlorp", "vlorp grobnak"]
+    scored = score_toxicity(frame(list(enumerate(texts)), DOCS), model)
+    clean, once, twice, varied = (score for _, score in rows_of(scored, "doc_id", "score"))
+    assert clean < once < twice < varied
+
+
 def test_odd_rows(frame, model):
     long = prose("long", 300_000)
     rows = [(1, None), (2, ""), *[(None, "you GROBNAK")] * 2, (3, long), (4, f"{long} vlorp")]
