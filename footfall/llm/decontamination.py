@@ -1,23 +1,18 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-1. Documents are cut into overlapping item-sized windows, and each window gets a SimHash.
-2. A multi-index yields every window whose fingerprint is within a Hamming radius of an item's.
-3. The passage around such a window is compared with the item on exact, weighted word shingles.
-
-A window for every item length at every word would be dozens of fingerprints per word. Windows
-therefore advance by a stride of about a third of their width, and an item takes the widest window
-that fits inside it wherever the stride falls. The item is indexed at each of its offsets, so a
-verbatim copy always has a window at distance 0. An edited copy is found if one of its windows
-stays within the radius, which is likely but not certain. Items of more than about a hundred words
-are found through any of their 63-word windows, and verified whole like all others.
+1. A window as wide as a shingle starts at every word of a document, and each gets a SimHash.
+2. A multi-index yields every window whose fingerprint is within a Hamming radius of an anchor's.
+3. All passages around such a window are compared with the item on exact, weighted word shingles.
+
+An item's anchors are its heaviest shingles, so many that the others together stay below the
+threshold. A passage that reaches the threshold therefore holds an anchor verbatim, as a window at
+distance 0. It is found however the copy was edited or shortened, and whatever the radius.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import simhash
@@ -27,18 +22,7 @@ from footfall.operators.groups import as_lookup
 from footfall.operators.ordering import combine, number_rows
 from footfall.plans.checkpoints import checkpoint
 
-
-class _Shape(NamedTuple):
-    """Windows of ``width`` words that start at every ``stride``-th word."""
-
-    width: int
-    stride: int
-
-
-_SHAPES = tuple(
-    _Shape(width, math.ceil(width / 3))
-    for width in (1, 2, 3, 5, 7, 10, 15, 22, 31, 45, simhash.MAX_WORDS)
-)
+_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -47,8 +31,9 @@ class OverlapRules:
 
     It must hold ``threshold`` of the weight of the item's distinct ``shingle_words``-word
     shingles. A shingle weighs ln(1 + items / items that have it), so that instructions which many
-    items share count for little. At most ``index_rows`` index entries are broadcast at once; a
-    larger benchmark takes several passes over the documents.
+    items share count for little. Inserted words stretch a copy, so a passage may exceed the item's
+    length by the share ``1 - threshold`` at either end. At most ``index_rows`` index entries are
+    broadcast at once; a larger benchmark takes several passes over the documents.
     """
 
     shingle_words: int = 5
@@ -103,116 +88,143 @@ def drop_contaminated(
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 1)
-    fitting = (F.when(F.size("words") >= width + stride, width) for width, stride in _SHAPES)
-    numbered = {"item": F.monotonically_increasing_id(), "width": F.greatest(*fitting)}
-    items = checkpoint(items.distinct().withColumns(numbered))
-    passages = _candidate_passages(docs, items, rules)
-    passages = passages.join(_weighted_shingles(items, rules), "item")
-
-    held = F.array_intersect(_shingles(F.col("passage"), F.col("span")), F.map_keys("weights"))
-    weight = F.aggregate(held, F.lit(0.0), lambda total, shingle: total + F.col("weights")[shingle])
-    similarity = F.round(weight / F.col("total_weight"), 9).alias("similarity")
-    evidence = F.struct(similarity, F.array_join("passage", " ").alias("passage"))
+    length = F.size("words")
+    measures = {
+        "item": F.monotonically_increasing_id(),
+        "length": length,
+        "span": F.least(length, F.lit(rules.shingle_words)),
+        "reach": length + 2 * F.ceil(length * (1 - rules.threshold)).cast("int"),
+    }
+    shingles = _weighted_shingles(checkpoint(items.distinct().withColumns(measures)))
+    weights = shingles.groupBy("item", "item_id", "span", "reach").agg(
+        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
+        F.sum("weight").alias("total_weight"),
+    )
+    regions = _candidate_regions(docs, _anchors(shingles, rules.threshold), rules)
+    passages = _best_passages(regions.join(checkpoint(weights), "item"))
+    evidence = F.struct("similarity", "passage")
     best = passages.groupBy("key", "item_id").agg(F.max(evidence).alias("best"))
     return best.select("key", "item_id", "best.*").where(F.col("similarity") >= rules.threshold)
 
 
-def _candidate_passages(docs: DataFrame, items: DataFrame, rules: OverlapRules) -> DataFrame:
-    """``key``, ``item`` and the words of each ``passage`` in which a window is near the item's.
+def _weighted_shingles(items: DataFrame) -> DataFrame:
+    """Each distinct ``shingle`` of each item, with its first ``offset`` and its ``weight``."""
+    placed = F.posexplode(_shingles(F.col("words"), F.col("span"))).alias("offset", "shingle")
+    shingles = items.select("*", placed).groupBy(*items.drop("words").columns, "shingle")
+    shingles = shingles.agg(F.min("offset").alias("offset"))
+    weight = F.log1p(items.count() / F.count("*")).alias("weight")
+    return checkpoint(shingles.join(as_lookup(shingles.groupBy("shingle").agg(weight)), "shingle"))
+
+
+def _anchors(shingles: DataFrame, threshold: float) -> DataFrame:
+    """The shingles of which a matching passage must hold one, with the ``width`` of their window.
+
+    Among equal weights the longer go first, since documents hold those less often by chance.
+    """
+    item = Window.partitionBy("item")
+    lightest_first = item.orderBy("weight", F.length("shingle"), "offset")
+    share = F.sum("weight").over(lightest_first) / F.sum("weight").over(item)
+    # A similarity is rounded, so it may reach the threshold from just below.
+    needed = shingles.withColumn("share", share).where(F.col("share") >= threshold - 10**-_DIGITS)
+    return needed.withColumn("width", F.least("span", F.lit(simhash.MAX_WORDS)))
+
+
+def _candidate_regions(docs: DataFrame, anchors: DataFrame, rules: OverlapRules) -> DataFrame:
+    """``key``, ``item`` and the words of each ``region`` in which a window is near an anchor.
 
     Windows live only inside the scan: they meet the broadcast index there, and nothing but the
-    passages is shuffled.
+    regions is shuffled.
     """
-    widths = {row.width for row in items.select("width").distinct().collect()}
-    shapes = [shape for shape in _SHAPES if shape.width in widths] or _SHAPES[:1]
-    indexed = number_rows(_item_windows(items, shapes[-1].width), ["item", "offset"])
     own, theirs, width = F.col("fingerprint"), F.col("item_fingerprint"), F.col("width")
-    probes = _document_windows(docs, shapes).select(
+    hashed = anchors.withColumn("hashes", _hashes(F.split("shingle", " ")))
+    marked = hashed.withColumn("item_fingerprint", _fingerprint(F.lit(0), rules))
+    marked = marked.select("item", "offset", "length", "span", "reach", width, theirs)
+    indexed = number_rows(marked, ["item", "offset"])
+    widths = sorted(row.width for row in indexed.rows.select(width).distinct().collect())
+    probes = _document_windows(docs, widths or [1], rules).select(
         "key", "words", "start", own, F.explode(rules.index.keys(own, width)).alias("block")
     )
     entries = indexed.rows.withColumn("block", F.explode(rules.index.nearby_keys(theirs, width)))
 
-    # Inserted words stretch a copy, so the passage reaches a little beyond the item's length.
-    slack = F.ceil(F.col("length") * (1 - rules.threshold)).cast("int")
-    first = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("length") + 2 * slack).alias("passage")
+    # A region covers every passage that holds the window. It is placed by where the item would
+    # begin, so that all windows of an unbroken copy name the same region.
+    margin = F.col("reach") - F.col("span")
+    first = F.greatest(F.col("start") - F.col("offset") - margin, F.lit(0))
+    region = F.slice("words", first + 1, F.col("length") + 2 * margin).alias("region")
     per_pass = max(1, rules.index_rows // rules.index.keys_per_fingerprint)
 
     def search(low: int) -> DataFrame:
         part = entries.where(F.col("position").between(low, low + per_pass - 1))
         met = probes.join(F.broadcast(part), "block")
         near = met.where(simhash.distance(own, theirs) <= rules.index.radius)
-        return near.select("key", "item", passage)
+        return near.select("key", "item", region)
 
     return combine(*map(search, range(0, max(1, indexed.total), per_pass))).distinct()
 
 
-def _item_windows(items: DataFrame, widest: int) -> DataFrame:
-    """The fingerprint of each item's window at every ``offset``."""
-    hashed = items.select("item", "width", F.lit(1).alias("stride"), _hashes().alias("hashes"))
-    return _windows(hashed, widest).select(
-        "item",
-        (F.size("hashes") + 1).alias("length"),
-        "width",
-        F.col("start").alias("offset"),
-        F.col("fingerprint").alias("item_fingerprint"),
-    )
+def _best_passages(regions: DataFrame) -> DataFrame:
+    """Each region's ``passage`` of up to ``reach`` words with the highest ``similarity``.
 
+    A passage loses nothing by moving on to its first shared shingle, so only those starts count.
+    """
+    places, reach, span = F.col("places"), F.col("reach"), F.col("span")
 
-def _document_windows(docs: DataFrame, shapes: Sequence[_Shape]) -> DataFrame:
-    """The windows of all ``shapes``, each with its document's ``key`` and ``words``."""
-    listed = (F.struct(F.lit(w).alias("width"), F.lit(s).alias("stride")) for w, s in shapes)
-    hashed = docs.select(row_key(), _words().alias("words")).withColumn("hashes", _hashes())
-    return _windows(hashed.select("*", F.inline(F.array(*listed))), shapes[-1].width)
+    def place_in_item(shingle: Column) -> Column:
+        return F.array_position(F.map_keys("weights"), shingle).cast("int")
 
+    def scored(place: Column, at: Column) -> Column:
+        held = F.array_remove(F.array_distinct(F.slice(places, at + 1, reach - span + 1)), 0)
+        weights = F.map_values("weights")
+        weight = F.aggregate(held, F.lit(0.0), lambda total, one: total + weights[one - 1])
+        similarity = F.round(weight / F.col("total_weight"), _DIGITS)
+        return F.when(place > 0, F.struct(similarity.alias("similarity"), at.alias("at")))
 
-def _windows(rows: DataFrame, widest: int) -> DataFrame:
-    """Add ``start`` and ``fingerprint`` for each window of ``width`` of a row's ``hashes``."""
-    hashes, width, start = F.col("hashes"), F.col("width"), F.col("start")
-    padded = [F.coalesce(F.get("window", place), F.lit(0)) for place in range(widest)]
+    placed = F.transform(_shingles(F.col("region"), span), place_in_item)
+    passage = F.array_join(F.slice("region", F.col("best.at") + 1, reach), " ")
     return (
-        rows.withColumn("start", F.explode(_starts(hashes, width, F.col("stride"))))
-        .withColumn("window", F.slice(hashes, start + 1, width))
-        .withColumn("fingerprint", simhash.fingerprint(padded, width))
+        regions.withColumn("places", placed)
+        .withColumn("best", F.array_max(F.transform(places, scored)))
+        .select("key", "item_id", "best.similarity", passage.alias("passage"))
     )
 
 
-def _weighted_shingles(items: DataFrame, rules: OverlapRules) -> DataFrame:
-    """Per item: the ``span`` of its shingles, their ``weights`` as a map, and the total."""
-    spans = items.withColumn("span", F.least(F.size("words"), F.lit(rules.shingle_words)))
-    distinct = F.array_distinct(_shingles(F.col("words"), F.col("span")))
-    shingles = spans.select("item", "item_id", "span", F.explode(distinct).alias("shingle"))
-    weight = F.log1p(items.count() / F.count("*")).alias("weight")
-    weighted = shingles.join(as_lookup(shingles.groupBy("shingle").agg(weight)), "shingle")
-    return checkpoint(
-        weighted.groupBy("item", "item_id", "span").agg(
-            F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
-            F.sum("weight").alias("total_weight"),
-        )
+def _document_windows(docs: DataFrame, widths: Sequence[int], rules: OverlapRules) -> DataFrame:
+    """The windows of all ``widths`` at every ``start``, with their text's ``key`` and ``words``."""
+    return (
+        docs.select(row_key(), _words().alias("words"))
+        .withColumn("hashes", _hashes(F.col("words")))
+        .withColumn("width", F.explode(F.array(*map(F.lit, widths))))
+        .withColumn("start", F.explode(_starts(F.col("hashes"), F.col("width"))))
+        .withColumn("fingerprint", _fingerprint(F.col("start"), rules))
     )
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _fingerprint(start: Column, rules: OverlapRules) -> Column:
+    """The SimHash of ``width`` of a row's ``hashes``. Each word is hashed with its place, or the
+    articles and prepositions that all windows contain would make their fingerprints alike."""
+    width = F.col("width")
+    features = [
+        F.when(width > at, F.xxhash64(F.get("hashes", start + at), F.lit(at))).otherwise(0)
+        for at in range(min(rules.shingle_words, simhash.MAX_WORDS))
+    ]
+    return simhash.fingerprint(features, width)
 
 
-def _hashes() -> Column:
-    """A hash per word but the last. A short word is hashed together with the next one, or the
-    articles and prepositions that all windows contain would make their fingerprints alike."""
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
-    def feature(word: Column, at: Column) -> Column:
-        return F.xxhash64(word, F.when(F.octet_length(word) <= 3, F.get("words", at + 1)))
 
-    return F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), feature)
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _shingles(words: Column, span: Column) -> Column:
     return F.transform(
-        _starts(words, span, 1), lambda at: F.array_join(F.slice(words, at + 1, span), " ")
+        _starts(words, span), lambda at: F.array_join(F.slice(words, at + 1, span), " ")
     )
 
 
-def _starts(values: Column, length: Column, step: Column | int) -> Column:
-    """Every ``step``-th index from 0 at which ``length`` of ``values`` remain; null if none."""
+def _starts(values: Column, length: Column) -> Column:
+    """Every index from 0 at which ``length`` of ``values`` remain; null if none."""
     last = F.size(values) - length
-    return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
+    return F.when(last >= 0, F.sequence(F.lit(0), last))

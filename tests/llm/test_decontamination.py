@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from footfall.llm.decontamination import (
     flag_contamination,
 )
 from footfall.llm.queries import benchmark_contamination
-from tests.llm.support import DOCS, edited, prose, with_clashes
+from tests.llm.support import DOCS, edited, prose, with_clashes, words
 from tests.support import data_dir, executed_plans, read_rows, rows_of
 
 ITEMS = "item_id long, text string"
@@ -61,6 +62,53 @@ def test_copies_are_found_at_every_length_and_alignment(frame):
     ]
 
 
+def _brute_force(docs: list[list[str]], items: dict[int, list[str]]) -> list[tuple]:
+    """Every item against every passage, under the default rules."""
+
+    def shingles(text):
+        return {tuple(text[at : at + 5]) for at in range(len(text) - 4)}
+
+    own = {number: shingles(item) for number, item in items.items()}
+    counts = Counter(shingle for held in own.values() for shingle in held)
+
+    def weight(held):
+        return sum(math.log1p(len(items) / counts[shingle]) for shingle in held)
+
+    found = []
+    for n, doc in enumerate(docs):
+        present = shingles(doc)
+        for number in (number for number in items if own[number] & present):
+            reach = len(items[number]) + 2 * math.ceil(len(items[number]) / 5)
+            held = (own[number] & shingles(doc[at : at + reach]) for at in range(len(doc)))
+            similarity = round(max(map(weight, held)) / weight(own[number]), 9)
+            if similarity >= 0.8:
+                found.append((n, number, pytest.approx(similarity)))
+    return found
+
+
+def test_edited_and_shortened_copies_match_brute_force(frame):
+    items = {length: words(f"item {length}", length) for length in range(15, 61)}
+    items |= {61: items[30][:20] + words("own end", 9), 62: words("refrain", 8) * 4}
+    # The copies are made up and deliberately corrupted for the test.
+    copies = []
+    for item in items.values():
+        for at in range(0, len(item), 3):
+            before, after = item[:at], item[at + 1 :]
+            copies += [[*before, "changed", *after], before + after]
+            copies.append(before + words("inserted", at + 1) + item[at:])
+        for cut in range(1, len(item) // 4):
+            copies += [item[cut:], item[:-cut]]
+    docs = [words(n, n % 23) + copy + words(-n, n % 5) for n, copy in enumerate(copies)]
+    found = find_overlaps(
+        frame([(n, " ".join(doc)) for n, doc in enumerate(docs)], DOCS),
+        frame([(number, " ".join(item)) for number, item in items.items()], ITEMS),
+    )
+    found, expected = rows_of(found, "doc_id", "item_id", "similarity"), _brute_force(docs, items)
+    assert len(docs) / 2 < len(expected) < len(docs)
+    assert len(found) == len(expected)
+    assert found == expected
+
+
 def test_shingles_that_items_share_weigh_less(frame):
     instruction = prose("instruction", 26)
     items = [(n, f"{instruction} {prose(n, 2)}") for n in range(50)]
