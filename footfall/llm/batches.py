@@ -27,13 +27,8 @@ def map_texts(
     """Apply a function from whole texts to one ``result`` each, half a megabyte at a time.
 
     The function sees null as the empty text and broken UTF-8 as replacement characters.
-
-    Spark's default batch holds tens of megabytes of text, which the JVM and every Python worker
-    each keep several times. Unless the session has a batch size of its own, it gets a smaller one.
     """
-    conf = SparkSession.active().conf
-    if conf.get(_BATCH_SETTING, None) is None:
-        conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    limit_batches()
 
     @F.arrow_udf(from_arrow_type(result))
     def by_chunk(texts: pa.Array) -> pa.Array:
@@ -43,6 +38,17 @@ def map_texts(
     return by_chunk(readable(text))
 
 
+def limit_batches() -> None:
+    """Give the session a smaller Arrow batch, unless it has a batch size of its own.
+
+    Spark's default batch holds tens of megabytes of text, which the JVM and every Python worker
+    each keep several times.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def readable(text: ColumnOrName) -> Column:
     """The text as valid UTF-8, and empty where it is null."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.arrow import contiguous, ranges, to_numpy
 from footfall.functions.columns import ColumnOrName
-from footfall.llm.batches import map_texts, readable, split_words, text_chunks
+from footfall.llm.batches import limit_batches, map_texts, readable, split_words, text_chunks
 from footfall.llm.numerics import sigmoid
-from footfall.llm.rows import sampled_texts, text_hash
+from footfall.llm.rows import fetch, repeated, sampled_texts, text_hash
 from footfall.plans.checkpoints import checkpoint
 
 THRESHOLD = 0.3
@@ -37,9 +37,10 @@ _END_MARK = "$"
 class ToxicityTraining:
     """Bounds and settings of the fit.
 
-    It sees a hash sample of at most ``max_toxic`` and ``max_unlabelled`` distinct texts. The model
-    weighs up to ``max_stems`` stems, each with a log likelihood ratio of at least ``min_evidence``
-    for being commoner in toxic text, and an implied toxic share of at least ``min_precision``.
+    The model weighs up to ``max_stems`` stems, each with a log likelihood ratio of at least
+    ``min_evidence`` for being commoner in toxic text, and an implied toxic share of at least
+    ``min_precision``. Both are counted over all distinct texts. Only the weights are fitted on a
+    hash sample, of at most ``max_toxic`` and ``max_unlabelled`` of them.
 
     A weight w costs ``lasso * w + ridge * w**2 / 2``, in units of one missed confirmed example.
     The first term drops needless stems. The second keeps a rare stem from being decisive on the
@@ -131,24 +132,33 @@ def fit_toxicity(
         toxic, total = audited.agg(F.count_if("confirmed"), F.count("*")).first()
         prior = (toxic + 0.5) / (total + 1)
 
+    corpus = hashes.groupBy("text_hash").agg(repeated()).join(audited, "text_hash", "left")
+    corpus = checkpoint(corpus.fillna({"confirmed": False}))
+    stems = _telling_stems(docs, corpus, prior, training)
+    if not stems:
+        return ToxicityModel([], np.zeros(0), -np.inf)
+
     confirmed = audited.where("confirmed").orderBy("text_hash").limit(training.max_toxic)
-    unlabelled = hashes.select("text_hash", F.lit(False).alias("confirmed")).distinct()
+    unlabelled = corpus.select("text_hash", F.lit(False).alias("confirmed"))
     unlabelled = unlabelled.orderBy("text_hash").limit(training.max_unlabelled)
     sample = sampled_texts(docs, confirmed.unionByName(unlabelled))
 
-    stems = _telling_stems(sample, prior, training)
-    if not stems:
-        return ToxicityModel([], np.zeros(0), -np.inf)
     examples = sample.select("confirmed", _stem_strengths(stems).alias("stems")).toArrow()
     listed = contiguous(examples["stems"])
     columns = pc.list_parent_indices(listed), *listed.flatten().flatten()
     found = _Incidence(*map(to_numpy, columns), len(listed))
-    weights, bias = _minimise_risk(found, to_numpy(examples["confirmed"]), prior, training)
+    is_confirmed = to_numpy(examples["confirmed"])
+    weights, bias = _minimise_risk(found, len(stems), is_confirmed, prior, training)
     return ToxicityModel(stems, weights, bias)
 
 
-def _telling_stems(sample: DataFrame, prior: float, training: ToxicityTraining) -> list[str]:
-    """The stems that confirmed texts contain far more often than unlabelled ones."""
+def _telling_stems(
+    docs: DataFrame, corpus: DataFrame, prior: float, training: ToxicityTraining
+) -> list[str]:
+    """The stems that confirmed texts contain far more often than the whole corpus does.
+
+    ``corpus`` has a row per distinct text: its ``text_hash``, ``repeated`` and ``confirmed``.
+    """
 
     def count_stems(batches):
         for batch in batches:
@@ -156,14 +166,17 @@ def _telling_stems(sample: DataFrame, prior: float, training: ToxicityTraining)
                 texts = batch["text"].filter(pc.equal(batch["confirmed"], confirmed))
                 for found, stems in map(_find_stems, text_chunks(texts)):
                     counts = np.bincount(found.stems, minlength=len(stems))
-                    columns = [stems, counts * confirmed, counts * (not confirmed)]
+                    columns = [stems, counts * confirmed, counts]
                     yield pa.record_batch(columns, ["stem", "toxic", "unlabelled"])
 
-    toxic, total = sample.agg(F.count_if("confirmed"), F.count("*")).first()
-    texts = sample.select("confirmed", readable("text").alias("text"))
+    toxic, total = corpus.agg(F.count_if("confirmed"), F.count("*")).first()
+    wanted = corpus.withColumnRenamed("text_hash", "key")
+    texts = fetch(docs.select("text"), wanted, text_hash().alias("key"))
+    texts = texts.select("confirmed", readable("row.text").alias("text"))
+    limit_batches()
     counts = texts.mapInArrow(count_stems, "stem string, toxic long, unlabelled long")
     seen = F.sum("toxic")
-    expected = (F.sum("unlabelled") + 1) * (toxic / max(total - toxic, 1))
+    expected = (F.sum("unlabelled") + 1) * (toxic / max(total, 1))
     evidence = seen * F.log(F.try_divide(seen, expected)) - (seen - expected)
     best = (
         counts.groupBy("stem")
@@ -177,9 +190,9 @@ def _telling_stems(sample: DataFrame, prior: float, training: ToxicityTraining)
 
 
 def _minimise_risk(
-    found: _Incidence, confirmed: np.ndarray, prior: float, training: ToxicityTraining
+    found: _Incidence, width: int, confirmed: np.ndarray, prior: float, training: ToxicityTraining
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by full-batch Adam on the non-negative risk.
+    """The weights of ``width`` stems and the bias, by full-batch Adam on the non-negative risk.
 
     The loss is the squared error of the probability. It is bounded, so no single example can drag
     the estimate down, and its minimum is a calibrated score. Stems are evidence for toxicity only,
@@ -188,7 +201,7 @@ def _minimise_risk(
     toxic_share = np.where(confirmed, prior / confirmed.sum(), 0.0)
     clean_share = np.where(confirmed, -toxic_share, 1 / (~confirmed).sum())
     prior_odds = np.log(prior / (1 - prior))
-    values = np.append(np.zeros(found.stems.max() + 1), prior_odds)
+    values = np.append(np.zeros(width), prior_odds)
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
         scores = sigmoid(found.margins(values[:-1], values[-1]))
@@ -198,7 +211,7 @@ def _minimise_risk(
             # The estimated risk on clean text is impossible, so step back out of the overfit.
             errors = -clean_share * scores
         slopes = 2 * errors * scores * (1 - scores)
-        by_stem = np.bincount(found.stems, slopes[found.rows] * found.strengths)
+        by_stem = np.bincount(found.stems, slopes[found.rows] * found.strengths, width)
         penalty = (training.lasso + training.ridge * values[:-1]) * toxic_share.max()
         gradient = np.append(by_stem + penalty, slopes.sum())
         mean += 0.1 * (gradient - mean)

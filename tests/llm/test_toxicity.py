@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from footfall.llm.queries import toxicity_scores
-from footfall.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from footfall.llm.toxicity import ToxicityTraining, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import DOCS, by_id, prose, with_clashes
 from tests.support import data_dir, read_rows, rows_of
 
@@ -43,6 +43,21 @@ def test_repeated_and_varied_insults_raise_the_score(frame, model):
     assert clean < once < twice < varied
 
 
+def test_stems_are_chosen_on_all_distinct_texts_whatever_the_sample(frame):
+    rows = [(n, f"{prose(n, 20)} {INSULTS[n % 3] if n < 21 else ''}") for n in range(1_000)]
+    # Copies of one text count once, or they would make its insult look commonplace.
+    docs = frame(rows + [(n, "the word vlorp") for n in range(1_000, 1_200)], DOCS)
+    labels = frame([(n, 1) for n in range(21)], LABELS)
+    model = fit_toxicity(docs, labels, 0.021, ToxicityTraining(max_unlabelled=50))
+    assert {f"{insult}$" for insult in INSULTS} <= set(model.stems)
+    flagged = score_toxicity(docs.where("doc_id < 1000"), model).where("predicted = 1")
+    assert rows_of(flagged, "doc_id") == [(n,) for n in range(21)]
+
+    # A stem that no sampled text has still needs its place among the weights.
+    tiny = fit_toxicity(docs, labels, 0.021, ToxicityTraining(max_toxic=1, max_unlabelled=1))
+    assert tiny.stems == model.stems and len(tiny.weights) == len(model.stems)
+
+
 def test_odd_rows(frame, model):
     long = prose("long", 300_000)
     rows = [(1, None), (2, ""), *[(None, "you GROBNAK")] * 2, (3, long), (4, f"{long} vlorp")]
