@@ -7,6 +7,7 @@ Zstandard dictionary, and the templates are ranked by the bytes they save. Compr
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -173,8 +174,8 @@ class _Scanner:
         for rank, number in enumerate(sorted(promising, key=lambda number: -savings[number])):
             if best and rank >= self.rules.leaders:
                 break
-            match = _compare(self.dictionaries[number].words, words)
-            if match and match.similarity >= self.rules.min_similarity and match.merit > best_merit:
+            match = _locate(self.dictionaries[number].words, words, self.rules.min_similarity)
+            if match and match.merit > best_merit:
                 span = block[match.first].start(), block[match.last].end()
                 name = self.rules.templates[number].license
                 best = Finding(name, *span, savings[number], match.similarity, match.differences)
@@ -190,15 +191,35 @@ class _Match(NamedTuple):
     differences: list[str]
 
 
-def _compare(expected: Sequence[str], words: Sequence[str]) -> _Match | None:
+def _locate(expected: Sequence[str], words: Sequence[str], min_similarity: float) -> _Match | None:
     """Align a template with the words around their longest common run.
 
+    Where that alignment is rejected, the words before and after the run are searched in turn.
+    """
+    runs, wanted = SequenceMatcher(None, words, expected, autojunk=False), Counter(expected)
+    slack, stretches = len(expected) // 5, [(0, len(words))]
+    while stretches:
+        low, high = stretches.pop()
+        # No alignment does better than one in which all shared words agree and none is extra.
+        shared = (wanted & Counter(words[low:high])).total()
+        if not shared or 2 * shared / (len(expected) + shared) < min_similarity:
+            continue
+        anchor = runs.find_longest_match(low, high)
+        begin = anchor.a - anchor.b
+        bounds = max(low, begin - slack), min(high, begin + len(expected) + slack)
+        match = _compare(expected, words, *bounds)
+        if match and match.similarity >= min_similarity:
+            return match
+        stretches += [(anchor.a + anchor.size, high), (low, anchor.a)]
+    return None
+
+
+def _compare(expected: Sequence[str], words: Sequence[str], offset: int, end: int) -> _Match | None:
+    """Align a template with the words from ``offset`` to ``end``.
+
     There is no match if the two differ in a decisive word or a version, or a negation precedes.
     """
-    anchor = SequenceMatcher(None, words, expected, autojunk=False).find_longest_match()
-    slack = len(expected) // 5
-    offset = max(0, anchor.a - anchor.b - slack)
-    window = words[offset : anchor.a - anchor.b + len(expected) + slack]
+    window = words[offset:end]
     steps = SequenceMatcher(None, expected, window, autojunk=False).get_opcodes()
     agreed = [step for step in steps if step[0] == "equal"]
     if not agreed:

@@ -43,6 +43,17 @@ def test_near_misses_are_not_confirmed(frame):
     assert _findings(frame, texts) == [[]] * len(texts)
 
 
+def test_a_rejected_mention_hides_no_notice_nearby(frame):
+    # The mentions and notices are made up for the test.
+    denial = "This is not licensed under the MIT License."
+    notice = "The examples are licensed under the MIT License."
+    layouts = [(denial, notice), (denial, denial, notice, denial, notice), (denial, denial)]
+    texts = [" ".join(layout) for layout in layouts]
+    for text, findings in zip(texts, _findings(frame, texts)):
+        assert [one.license for one in findings] == ["MIT"] * text.count(notice)
+        assert all(text[: one.start].endswith("examples are ") for one in findings)
+
+
 def test_licences_that_follow_each_other_are_all_found(frame):
     chosen = [*TEMPLATES[:13], *TEMPLATES[13::9]] * 2
     [findings] = _findings(frame, ["\n\n".join(template.text for template in chosen)])
