@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.splitting import write_node_dictionaries
-from footfall.models.text import embed_titles
+from footfall.models.text import embed_words, title_texts
 from footfall.operators import graphs
 from footfall.operators.checkins import review_texts, to_checkins
 from footfall.operators.features import identity_features
@@ -47,11 +47,9 @@ def build_labelled_graph(spark: SparkSession, input_dir: str, output_dir: str) -
     return stored
 
 
-def build_title_vectors(
-    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str
-) -> DataFrame:
-    """Store a vector of each title's text, by the sentence model in ``model_dir``."""
-    vectors = embed_titles(read_table(spark, input_dir, "titles"), model_dir)
+def build_title_vectors(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Store each title as a rarity-weighted random projection of its words."""
+    vectors = embed_words(title_texts(read_table(spark, input_dir, "titles")), "title_id")
     return write_table(vectors, output_dir, "title_vectors")
 
 

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.randomness import DEFAULT_SEED, random_vector
 from footfall.functions.vectors import l2_normalize, sum_vectors
-from footfall.models.exported import sentence_model
-from footfall.models.inference import encode_batches
 from footfall.operators.groups import as_lookup
 
 
@@ -33,9 +31,3 @@ def embed_words(texts: DataFrame, key: str, width: int = 64, seed: int = DEFAULT
 def title_texts(titles: DataFrame) -> DataFrame:
     """Each title's name, genres and type as one ``text``."""
     return titles.select("title_id", F.concat_ws(". ", "name", "genre", "type").alias("text"))
-
-
-def embed_titles(titles: DataFrame, model_dir: str) -> DataFrame:
-    """A ``vec`` of each title's text, from the exported sentence model in ``model_dir``."""
-    model = sentence_model(titles.sparkSession, model_dir)
-    return encode_batches(title_texts(titles), "text", model)

@@ -1,48 +1,14 @@
-"""Running a caller's models. The tiny networks and the vocabulary are made up for these tests."""
+"""Running a caller's model, and vectors of titles. The titles are made up for these tests."""
 
 import numpy as np
 import pytest
 
-from footfall.models import exported, text
-from footfall.models.history.inputs import encode_histories, pack_histories
+from footfall.jobs.graph_tables import build_title_vectors
+from footfall.jobs.history_scoring import check_names
+from footfall.models import text
 from footfall.models.inference import encode_batches
 from footfall.schemas import TITLES
-from tests.support import rows_of
-
-FLOAT, INT64 = 1, 7
-
-
-def message(*fields) -> bytes:
-    """Protocol-buffer encoding of (field number, integer or text or bytes) pairs."""
-
-    def varint(n):
-        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
-
-    def encode(number, value):
-        if isinstance(value, int):
-            return varint(number << 3) + varint(value)
-        payload = value.encode() if isinstance(value, str) else value
-        return varint(number << 3 | 2) + varint(len(payload)) + payload
-
-    return b"".join(encode(*field) for field in fields)
-
-
-def onnx_network(operator: str, input_name: str, input_type: int, table=None) -> bytes:
-    """An ONNX model of one operator, whose first operand is ``table`` if there is one."""
-
-    def declared(name, element_type):
-        return message((1, name), (2, message((1, message((1, element_type))))))
-
-    operands, constants = [(1, input_name)], []
-    if table is not None:
-        operands.insert(0, (1, "table"))
-        content = (2, FLOAT), (8, "table"), (9, table.astype("<f4").tobytes())
-        constants.append((5, message(*((1, size) for size in table.shape), *content)))
-    node = message(*operands, (2, "out"), (4, operator))
-    ends = (11, declared(input_name, input_type)), (12, declared("out", FLOAT))
-    return message(
-        (1, 8), (7, message((1, node), (2, "net"), *constants, *ends)), (8, message((2, 17)))
-    )
+from tests.support import data_dir, read_rows, rows_of
 
 
 def test_any_batch_model_runs_over_a_column(frame):
@@ -52,26 +18,16 @@ def test_any_batch_model_runs_over_a_column(frame):
     assert rows_of(encoded) == [(n, list([n, 1] @ weights)) for n in range(7)]
 
 
-def test_an_exported_sequence_network_is_pooled_over_real_positions(spark, frame, tmp_path):
-    pytest.importorskip("onnxruntime")
-    (tmp_path / "net.onnx").write_bytes(onnx_network("Exp", "history", FLOAT))
-    encoder = exported.ExportedSequenceEncoder(spark, tmp_path / "net.onnx", length=4)
-    rows = [(1, 0, [0.0, 1.0]), (1, 1, [0.0, 2.0]), (2, 0, [3.0, 0.0])]
-    entries = frame(rows, "user_id long, position int, vec array<double>")
-    encoded = [vec for _, vec in rows_of(encode_histories(pack_histories(entries), encoder))]
-    np.testing.assert_allclose(encoded, [[1, (np.e + np.e**2) / 2], [np.e**3, 1]], rtol=1e-5)
+def test_a_file_name_is_no_encoder():
+    with pytest.raises(ValueError, match="unknown encoder"):
+        check_names("net.onnx")
 
 
-def test_a_sentence_model_reads_the_whole_text(frame, tmp_path):
-    pytest.importorskip("onnxruntime")
-    tokenizers = pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "sea": 1, "sky": 2}, "?"))
-    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
-    (tmp_path / "model.onnx").write_bytes(onnx_network("Gather", "input_ids", INT64, np.eye(3)))
-    titles = frame([(1, "sky"), (2, "sea " * 300 + "sky " * 400), (3, None)], TITLES)
-    vectors = [vec for _, vec in rows_of(text.embed_titles(titles, tmp_path))]
-    np.testing.assert_allclose(vectors, [[0, 0, 1], [0, 0.6, 0.8], [0, 0, 0]], atol=1e-6)
+def test_every_title_gets_a_vector_without_a_model(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    vectors = dict(rows_of(build_title_vectors(spark, folder, tmp_path)))
+    assert set(vectors) == {row["title_id"] for row in read_rows(folder, "titles")}
+    assert {len(vec) for vec in vectors.values()} == {64}
 
 
 def test_titles_that_share_words_are_near(frame):

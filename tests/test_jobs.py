@@ -103,7 +103,6 @@ def test_a_job_stops_if_its_input_is_missing(spark, tmp_path, job):
     leading = {
         "query": ["monthly_counts"],
         "stream": ["monthly-counts"],
-        "title-vectors": [nowhere],
         **dict.fromkeys(["history-recommend", "history-evaluate", "history-ablate"], [nowhere]),
     }
     with pytest.raises(FileNotFoundError, match="missing input"):
