@@ -21,6 +21,7 @@ from footfall.jobs import (
     history_training,
     ingest,
     link_prediction,
+    search,
     splitting,
     streams,
     visit_tables,
@@ -66,6 +67,9 @@ JOBS: dict[str, Callable] = {
     "compare-recommenders": comparison.compare,
     "embed-facts": embeddings.embed_facts,
     "embed-checkins": embeddings.embed_checkins,
+    "complete-facts": search.complete_facts,
+    "index-items": search.index_items,
+    "search-items": search.search_items,
     "stream": streams.run_stream,
     "export-dumps": export.export_dumps,
     "export-checkins": export.export_checkins,

@@ -1,6 +1,8 @@
 """Conversions between Arrow vector columns and NumPy matrices, for use inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,11 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, np.float64).ravel())
 
 
+def with_columns(table: pa.Table, columns: Mapping[str, object]) -> pa.Table:
+    """``table`` with these columns in place of those of the same name, or else at its end."""
+    return pa.table(dict(zip(table.column_names, table.columns)) | dict(columns))
+
+
 def split_batches(
     batches: Iterable[pa.RecordBatch], by: str | None
 ) -> Iterator[tuple[object, pa.RecordBatch]]:
@@ -41,6 +48,19 @@ def split_batches(
             yield from ((value, batch.filter(values == value)) for value in distinct)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``by``, from batches that are sorted by it."""
+
+    def runs() -> Iterator[tuple[object, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = to_numpy(batch[by])
+            starts = [0, *np.flatnonzero(values[1:] != values[:-1]) + 1, len(values)]
+            yield from ((values[start], batch[start:stop]) for start, stop in pairwise(starts))
+
+    for _, parts in groupby(runs(), key=itemgetter(0)):
+        yield pa.Table.from_batches(part for _, part in parts)
+
+
 def sum_rows(values: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     """A matrix of ``count`` rows in which row ``t`` sums the ``values`` whose target is ``t``."""
     width = values.shape[1]

@@ -1,159 +1,256 @@
-"""An index that groups item vectors by direction and length, so that a search can skip most."""
+"""An index of nested cells of vectors, by which a search skips or counts whole groups of items.
+
+Each level is a table that says how every cell of the level above is divided, and how far the items
+of each part extend. A query goes down by one join per level and enters only the cells whose bounds
+leave its question open. There are two levels, and more once a cell would have too many parts, so
+the smallest cells stay equally large however the catalogue grows. Only the parts of the whole
+catalogue, of which there are at most ``_MAX_PARTS``, are ever collected.
+
+Centres are fitted on samples. They decide only how much work is saved: every item is assigned, and
+the bounds cover all of them.
+"""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from footfall.functions.arrow import sum_rows, to_matrix, to_numpy, unit_rows
+from footfall.functions.arrow import from_matrix, sum_rows, to_matrix, to_numpy, with_columns
 from footfall.functions.randomness import DEFAULT_SEED, random_fraction
-from footfall.operators.scan import CELL, FLOOR, SEEN_SCORE
+from footfall.operators.geometry import EUCLIDEAN, INNER_PRODUCT, Extents, Geometry
+from footfall.operators.ordering import combine
+from footfall.operators.scan import FLOOR, SEEN_SCORE
+from footfall.operators.tiles import CELL, map_blocks, map_cell_tiles, strips
 from footfall.plans.checkpoints import checkpoint
-from footfall.schemas import DOUBLE, INT, LONG, VECTOR, struct
-from footfall.session import block_values
-from footfall.sources.files import join_path
+from footfall.schemas import DOUBLE, LONG, VECTOR, struct
+from footfall.session import block_values, shuffle_partitions
+from footfall.sources.files import join_path, require_inputs
 from footfall.sources.tables import local_table, write_table
 
-# How many cells are nearer to a user than the one that they were sent to.
-CLOSENESS = "_closeness"
+# The product, over the levels, of a cell's rank from 1 among its siblings as a query sees them.
+REMOTENESS = "_remoteness"
+# The score that a counting query wants beaten, and how many items beat it by their bounds alone.
+BAR = "_bar"
+ENCLOSED = "_enclosed"
 
-_MIN_DIRECTIONS = 48
-_DIRECTIONS_PER_BLOCK = 4
-_SAMPLES_PER_DIRECTION = 24
-# Each direction has a cell for its shorter vectors and one for its longer ones.
-_LENGTHS = 2
-_CONES = struct(cell=INT, axis=VECTOR, angle=DOUBLE, shortest=DOUBLE, longest=DOUBLE)
+_MIN_LEVELS = 2
+_MAX_PARTS = 1024
+_MIN_CELLS = 128
+_CELLS_PER_BLOCK = 8
+_SAMPLES_PER_PART = 24
 _CLUSTERING_STEPS = 8
-_ROUTED_AT_ONCE = 1024
-# Bounds are widened by this angle, which is more than the rounding error in computing them.
-_ANGLE_MARGIN = 1e-6
+_PAIRS_AT_ONCE = 1 << 15
 
+_EXTENTS = {"radius": F.max, "reach": F.max, "angle": F.max, "shortest": F.min, "longest": F.max}
+_CENTRES = struct(**{CELL: LONG}, part=LONG, vec=VECTOR)
 
-class Cones(NamedTuple):
-    """Per cell: its axis, the widest angle of an item from it, and its items' extreme norms."""
+# From the rows that are in one cell, and the parts of that cell, to the rows one level down.
+_Step = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
-    axes: np.ndarray
-    angles: np.ndarray
-    shortest: np.ndarray
-    longest: np.ndarray
 
-    def closeness(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and cell, how many cells promise it more along their axis."""
-        products = np.einsum("vd,cd->vc", vectors, self.axes * self.longest[:, None])
-        return np.argsort(np.argsort(-products, axis=1, kind="stable"), axis=1)
+class Routed(NamedTuple):
+    """Queries once per smallest cell to be ``searched``, and rows of what is already ``settled``."""
 
-    def ceilings(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and cell, an inner product that no item of the cell exceeds."""
-        to_axis = np.arccos(np.clip(unit_rows(vectors) @ self.axes.T, -1, 1))
-        cosine = np.cos(np.maximum(to_axis - self.angles - _ANGLE_MARGIN, 0)) + _ANGLE_MARGIN
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        return lengths * cosine * np.where(cosine > 0, self.longest, self.shortest)
+    searched: DataFrame
+    settled: DataFrame
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Items with their cell, and the cone around each cell."""
+    """``items`` with their smallest ``CELL``, and the ``levels`` from the coarsest down.
+
+    A level has a row for each ``part`` of each ``CELL``: its centre as ``vec``, its ``size`` and
+    its extents. The whole catalogue is cell 0, and a part is a cell of the next level.
+    """
 
     items: DataFrame
-    cones: Cones
+    levels: tuple[DataFrame, ...]
 
     @classmethod
-    def build(cls, items: DataFrame, count: int, width: int) -> "CellIndex":
-        """Index ``count`` items. The axes come from a sample of about one block.
+    def build(
+        cls, items: DataFrame, count: int, width: int, cell_items: int | None = None
+    ) -> "CellIndex":
+        """Index ``count`` rows of ``item_id`` and ``vec`` in cells of about ``cell_items``.
 
-        Sending a user to a cell costs as much as scoring thousands of items, so cells are kept as
-        large as a good part of a block.
+        Sending a query to a cell costs as much as scoring thousands of items, so by default the
+        cells of a large catalogue fill a good part of a block.
         """
-        block_rows = max(block_values(items.sparkSession) // width, 1)
-        wanted = count * _DIRECTIONS_PER_BLOCK // block_rows
-        directions = max(min(wanted, block_rows // _SAMPLES_PER_DIRECTION), _MIN_DIRECTIONS)
-        share = directions * _SAMPLES_PER_DIRECTION / count
-        chosen = items.where(random_fraction(DEFAULT_SEED, "item_id") < share)
-        sample = to_matrix(chosen.toArrow().sort_by("item_id")["vec"])
-        axes = _cluster(sample, directions)
-        length_cuts = np.quantile(np.linalg.norm(sample, axis=1), np.arange(1, _LENGTHS) / _LENGTHS)
-
-        def assign(batches):
-            for batch in filter(len, batches):
-                vectors = to_matrix(batch["vec"])
-                cosines, norms = unit_rows(vectors) @ axes.T, np.linalg.norm(vectors, axis=1)
-                angles = np.arccos(np.clip(cosines.max(axis=1), -1, 1)) * (norms > 0)
-                cells = cosines.argmax(axis=1) * _LENGTHS + np.searchsorted(length_cuts, norms)
-                batch = batch.append_column(CELL, pa.array(cells, pa.int32()))
-                yield batch.append_column("angle", angles).append_column("norm", norms)
-
-        schema = struct(*items.schema, **{CELL: INT}, angle=DOUBLE, norm=DOUBLE)
-        assigned = checkpoint(items.mapInArrow(assign, schema))
-        extents = np.zeros((3, len(axes) * _LENGTHS))
-        summary = assigned.groupBy(CELL).agg(F.max("angle"), F.min("norm"), F.max("norm"))
-        for cell, *extent in summary.collect():
-            extents[:, cell] = extent
-        return cls(assigned.drop("angle", "norm"), Cones(axes.repeat(_LENGTHS, axis=0), *extents))
+        spark = items.sparkSession
+        block_rows = block_values(spark) // width
+        cell_items = max(cell_items or min(block_rows / _CELLS_PER_BLOCK, count / _MIN_CELLS), 1)
+        most_parts = min(max(block_rows // _SAMPLES_PER_PART, _MIN_CELLS), _MAX_PARTS)
+        depth = max(math.ceil(math.log(max(count / cell_items, 1), most_parts)), _MIN_LEVELS)
+
+        members = items.select("item_id", "vec", F.lit(0).cast("long").alias(CELL))
+        placed_rows = struct(*members.schema, **dict.fromkeys(_EXTENTS, DOUBLE))
+        cells = local_table(spark, [{"part": 0, "size": count}], struct(part=LONG, size=LONG))
+        levels = []
+        for level in range(depth):
+            parts = F.ceil(F.pow(F.col("size") / cell_items, 1 / (depth - level)))
+            quotas = cells.withColumn("parts", F.least(parts, F.lit(most_parts)))
+            centres = checkpoint(_fit_centres(members, quotas))
+            placed = checkpoint(_meet(members, "item_id", centres, level, _assign, placed_rows))
+            extents = placed.groupBy(F.col(CELL).alias("part")).agg(
+                F.count("*").alias("size"), *(pick(n).alias(n) for n, pick in _EXTENTS.items())
+            )
+            members, cells = placed.drop(*_EXTENTS), checkpoint(centres.join(extents, "part"))
+            levels.append(cells)
+        return cls(members, tuple(levels))
 
     def save(self, folder: str) -> None:
         """Store the index, so that later searches of the same items need not build it."""
-        cones = enumerate(zip(*(part.tolist() for part in self.cones)))
-        rows = (dict(zip(_CONES.names, (cell, *cone))) for cell, cone in cones)
+        levels = (cells.withColumn("level", F.lit(n)) for n, cells in enumerate(self.levels))
         write_table(self.items, folder, "items")
-        write_table(local_table(self.items.sparkSession, rows, _CONES), folder, "cones")
+        write_table(combine(*levels), folder, "cells")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CellIndex":
         """An index that ``save`` has stored."""
-        _, *parts = zip(*sorted(spark.read.parquet(join_path(folder, "cones")).collect()))
-        return cls(spark.read.parquet(join_path(folder, "items")), Cones(*map(np.array, parts)))
+        paths = [join_path(folder, name) for name in ("items", "cells")]
+        require_inputs(spark, *paths)
+        items, cells = map(spark.read.parquet, paths)
+        depth = (cells.agg(F.max("level")).first()[0] or 0) + 1
+        return cls(items, tuple(cells.where(f"level = {n}").drop("level") for n in range(depth)))
 
     def locate(self, pairs: DataFrame | None) -> DataFrame | None:
         """User-item pairs with the cell of their item."""
-        return None if pairs is None else pairs.join(self.items.select("item_id", CELL), "item_id")
+        if pairs is None:
+            return None
+        return checkpoint(pairs.join(self.items.select("item_id", CELL), "item_id"))
 
-    def nearest(self, users: DataFrame, probes: int = 1) -> DataFrame:
-        """Each user once for each of the ``probes`` cells that point most nearly their way."""
-        return self._route(users, lambda batch, closeness: closeness < probes)
+    def pairs_in(self, searched: DataFrame) -> int:
+        """How many scores it takes to search these rows' cells."""
+        sizes = self.levels[-1].select(F.col("part").alias(CELL), "size")
+        return searched.select(CELL).join(sizes, CELL).agg(F.sum("size")).first()[0] or 0
 
-    def promising(self, users: DataFrame, first: int = 1, stop: float = math.inf) -> DataFrame:
-        """Each user once for every cell in this range of closeness that could reach their floor."""
-        cones = self.cones
+    def promising(
+        self, users: DataFrame, remoteness: float = math.inf, geometry: Geometry = INNER_PRODUCT
+    ) -> DataFrame:
+        """Each user once per cell, up to this ``REMOTENESS``, that could reach their ``FLOOR``.
 
-        def choose(batch: pa.RecordBatch, closeness: np.ndarray) -> np.ndarray:
-            seen_scores, floors = (to_numpy(batch[name])[:, None] for name in (SEEN_SCORE, FLOOR))
-            best = np.fmax(cones.ceilings(to_matrix(batch["vec"])), seen_scores)
-            return (first <= closeness) & (closeness < stop) & ((best >= floors) | np.isnan(floors))
+        A null floor is reached by anything. A user's ``SEEN_SCORE`` may turn up in any cell.
+        """
+        step = partial(_towards_best, geometry=geometry, limit=remoteness)
+        start = users.withColumn(REMOTENESS, F.lit(1).cast("long"))
+        return self._descend(start, "user_id", step).searched
 
-        return self._route(users, choose)
+    def around_bar(self, queries: DataFrame, key: str, geometry: Geometry) -> Routed:
+        """Route queries that ask how many items score strictly above their ``BAR``.
 
-    def _route(
-        self, users: DataFrame, choose: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
-    ) -> DataFrame:
-        """One row per user and chosen cell, with that cell's ``CLOSENESS`` to the user."""
-        cones = self.cones
-
-        def route(batches):
-            for batch in batches:
-                for start in range(0, len(batch), _ROUTED_AT_ONCE):
-                    part = batch.slice(start, _ROUTED_AT_ONCE)
-                    closeness = cones.closeness(to_matrix(part["vec"]))
-                    rows, cells = np.nonzero(choose(part, closeness))
-                    routed = part.take(rows).append_column(CELL, pa.array(cells, pa.int32()))
-                    yield routed.append_column(CLOSENESS, pa.array(closeness[rows, cells]))
-
-        return users.mapInArrow(route, struct(*users.schema, **{CELL: INT, CLOSENESS: LONG}))
-
-
-def _cluster(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Unit axes of the sample's main directions, by spherical k-means."""
-    directions = unit_rows(sample[sample.any(axis=1)])
-    if not len(directions):
-        return np.eye(1, sample.shape[1])
-    axes = np.random.default_rng(DEFAULT_SEED).permutation(directions)[:cells]
+        Cells wholly above it are added up as ``ENCLOSED`` in the settled rows, at whichever level
+        that shows. Those wholly below are skipped. ``key`` is any column that spreads the queries.
+        """
+        start = queries.withColumn(ENCLOSED, F.lit(0).cast("long"))
+        return self._descend(start, key, partial(_along_bar, geometry=geometry))
+
+    def _descend(self, queries: DataFrame, key: str, step: _Step) -> Routed:
+        pending, settled = queries.withColumn(CELL, F.lit(0).cast("long")), []
+        schema = pending.schema.toNullable()
+        for level, cells in enumerate(self.levels):
+            routed = checkpoint(_meet(pending, key, cells, level, step, schema))
+            pending = routed.where(F.isnotnull(CELL))
+            settled.append(routed.where(F.isnull(CELL)))
+        return Routed(pending, combine(*settled))
+
+
+def _meet(
+    rows: DataFrame, key: str, parts: DataFrame, level: int, step: _Step, schema: StructType
+) -> DataFrame:
+    """Apply ``step`` to bounded runs of the rows in a cell, each time with all of its parts."""
+
+    def in_runs(own: pa.Table, given: pa.Table) -> Iterator[pa.Table]:
+        given = given.sort_by("part").combine_chunks()
+        for strip in strips(len(own), len(given), _PAIRS_AT_ONCE) if len(given) else ():
+            yield from step(own[strip], given)
+
+    if level:
+        return map_cell_tiles(rows, parts, lambda tile: in_runs(*tile[:2]), schema, query_key=key)
+    top = parts.toArrow()
+
+    def meet_top(batches):
+        for batch in batches:
+            for result in in_runs(pa.table(batch), top):
+                yield from result.to_batches()
+
+    return rows.mapInArrow(meet_top, schema)
+
+
+def _extents(parts: pa.Table) -> Extents:
+    return Extents(to_matrix(parts["vec"]), *(to_numpy(parts[name]) for name in _EXTENTS))
+
+
+def _towards_best(
+    users: pa.Table, parts: pa.Table, geometry: Geometry, limit: float
+) -> Iterator[pa.Table]:
+    bounds = geometry.bounds(to_matrix(users["vec"]), _extents(parts))
+    so_far, seen, floors = (to_numpy(users[c])[:, None] for c in (REMOTENESS, SEEN_SCORE, FLOOR))
+    remoteness = so_far * (np.argsort(np.argsort(-bounds.likely, kind="stable")) + 1)
+    hopeless = np.fmax(bounds.high, seen) < floors
+    rows, chosen = np.nonzero((remoteness <= limit) & ~hopeless)
+    places = {CELL: parts["part"].take(chosen), REMOTENESS: remoteness[rows, chosen]}
+    yield with_columns(users.take(rows), places)
+
+
+def _along_bar(queries: pa.Table, parts: pa.Table, geometry: Geometry) -> Iterator[pa.Table]:
+    bounds = geometry.bounds(to_matrix(queries["vec"]), _extents(parts))
+    bars = to_numpy(queries[BAR])[:, None]
+    above, below = bounds.low > bars, bounds.high <= bars
+    rows, chosen = np.nonzero(~above & ~below)
+    yield with_columns(queries.take(rows), {CELL: parts["part"].take(chosen)})
+    counts = above @ to_numpy(parts["size"])
+    counted = with_columns(queries, {ENCLOSED: counts, CELL: pa.nulls(len(counts), pa.int64())})
+    yield counted.filter(counts > 0)
+
+
+def _assign(items: pa.Table, parts: pa.Table) -> Iterator[pa.Table]:
+    vectors, centres = to_matrix(items["vec"]), to_matrix(parts["vec"])
+    nearest = _nearest(vectors, centres)
+    extents = dict(zip(_EXTENTS, Extents.of(vectors, centres[nearest])[1:]))
+    yield with_columns(items, {CELL: parts["part"].take(nearest), **extents})
+
+
+def _fit_centres(members: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Up to ``parts`` centres for each cell, fitted in its own task on a sample of its members."""
+    cells = quotas.withColumn(CELL, F.col("part"))
+    shares = cells.select(CELL, F.try_divide(F.col("parts") * _SAMPLES_PER_PART, "size").alias("p"))
+    sample = members.join(shares, CELL).where(random_fraction(DEFAULT_SEED, "item_id") < F.col("p"))
+    # With one member that is always there, not even the least likely sample is empty.
+    firsts = members.groupBy(CELL).agg(F.min("item_id").alias("item_id"))
+    sample = combine(sample.drop("p"), members.join(firsts, [CELL, "item_id"]))
+
+    def divide(rows: pa.Table) -> pa.Table:
+        rows, cell = rows.sort_by("item_id"), rows[CELL][0].as_py()
+        centres = _cluster(to_matrix(rows["vec"]), rows["parts"][0].as_py())
+        parts = cell * _MAX_PARTS + np.arange(len(centres))
+        return pa.table([np.full(len(parts), cell), parts, from_matrix(centres)], _CENTRES.names)
+
+    wanted = sample.join(cells.select(CELL, "parts"), CELL)
+    return map_blocks(wanted, CELL, shuffle_partitions(members.sparkSession), divide, _CENTRES)
+
+
+def _cluster(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` centres by k-means from far-apart starts (Arthur and Vassilvitskii, 2007)."""
+    rng, gaps, starts = np.random.default_rng(DEFAULT_SEED), np.full(len(sample), np.inf), [0]
+    while len(starts) < count:
+        gaps = np.minimum(gaps, np.square(sample - sample[starts[-1]]).sum(axis=1))
+        if not gaps.any():
+            break
+        starts.append(rng.choice(len(sample), p=gaps / gaps.sum()))
+    centres = sample[starts]
     for _ in range(_CLUSTERING_STEPS):
-        strips = np.array_split(directions, math.ceil(len(directions) / _ROUTED_AT_ONCE))
-        nearest = np.concatenate([(strip @ axes.T).argmax(axis=1) for strip in strips])
-        sums = sum_rows(directions, nearest, len(axes))
-        axes = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), axes)
-    return axes
+        nearest = _nearest(sample, centres)
+        sizes = np.bincount(nearest, minlength=len(centres))
+        centres = sum_rows(sample, nearest, len(centres))[sizes > 0] / sizes[sizes > 0, None]
+    return centres
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    runs = strips(len(vectors), len(centres))
+    return np.concatenate([EUCLIDEAN.scores(vectors[run], centres.T).argmax(1) for run in runs])

@@ -1,18 +1,16 @@
 """Scores and top-k lists from user vectors (``user_id``, ``vec``) and item vectors."""
 
 import math
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.randomness import DEFAULT_SEED, random_fraction
 from footfall.functions.vectors import NORM_FLOOR, fixed_dot, l2_norm, vector_width
-from footfall.operators.cells import CLOSENESS, CellIndex
+from footfall.operators.cells import REMOTENESS, CellIndex
 from footfall.operators.groups import top_rows
 from footfall.operators.ordering import combine
 from footfall.operators.scan import (
-    CELL,
     FLOOR,
     PRODUCT,
     SEEN_SCORE,
@@ -20,8 +18,9 @@ from footfall.operators.scan import (
     list_keys,
     merge_lists,
     scan,
+    scan_cells,
 )
-from footfall.operators.tiles import measure
+from footfall.operators.tiles import CELL, measure
 from footfall.plans.checkpoints import checkpoint
 
 LIST_LENGTH = 20
@@ -30,9 +29,10 @@ LIST_LENGTH = 20
 SEEN_POLICIES = {"drop": float("-inf"), "zero": 0.0, "keep": None}
 
 _PAIR = ["user_id", "item_id"]
+_LIST_COLUMNS = ("rank", "item_id", "score", "seen")
 _CALIBRATION_USERS = 500
-# After how many of a user's nearest cells the floor of their list is raised.
-_WAVES = (2, 8, math.inf)
+# Cells up to this remoteness give a user a first list, which all other cells then have to beat.
+_FIRST_WAVE = 4
 
 
 def vectors_of(nodes: DataFrame, kind: str) -> DataFrame:
@@ -107,8 +107,22 @@ def top_k(
     for model, _, count, width in large:
         own_users, own_items, own_seen = (_of_model(df, by, model) for df in (users, items, seen))
         index = CellIndex.build(own_items, count, width)
-        parts.append(_search_index(index, own_users, k, own_seen, scoring))
-    return combine(*parts).select(*keys, "rank", "item_id", "score", "seen")
+        parts.append(_search_index(index, own_users, k, index.locate(own_seen), scoring))
+    return combine(*parts).select(*keys, *_LIST_COLUMNS)
+
+
+def indexed_top_k(
+    users: DataFrame,
+    index: CellIndex,
+    k: int = LIST_LENGTH,
+    seen: DataFrame | None = None,
+    policy: str | Column = "drop",
+    scoring: Scoring = Scoring(),
+) -> DataFrame:
+    """``top_k`` over the items of an index that has already been built."""
+    users, _, seen = _prepare(users, index.items, k, seen, policy)
+    lists = _search_index(index, users, k, index.locate(seen), scoring)
+    return lists.select(*list_keys(users), *_LIST_COLUMNS)
 
 
 def approx_top_k(
@@ -130,16 +144,15 @@ def approx_top_k(
         return top_k(users, items, k, seen)
     users, items, seen = _prepare(users, items, k, seen, "drop")
     index = index or CellIndex.build(items, sizes[0].items, sizes[0].width)
-    keys = list_keys(users)
+    keys, seen = list_keys(users), index.locate(seen)
     share = _CALIBRATION_USERS / sizes[0].queries
-    probes = _probes_for_recall(index, users, k, seen, recall, share)
-    routed = index.nearest(users, probes).drop(CLOSENESS)
-    lists = checkpoint(merge_lists(_search_cells(index, routed, k, seen), keys, k))
+    routed = _nearest(index, users, _remoteness_for_recall(index, users, k, seen, recall, share))
+    lists = checkpoint(merge_lists(scan_cells(routed, index.items, k, seen, Scoring()), keys, k))
     full = lists.where(F.col("rank") == k)
     if full.count() < sizes[0].queries:
         exact = _search_index(index, users.join(full, keys, "left_anti"), k, seen, Scoring())
         lists = lists.join(full, keys, "left_semi").unionByName(exact)
-    return lists.select(*keys, "rank", "item_id", "score", "seen")
+    return lists.select(*keys, *_LIST_COLUMNS)
 
 
 def _seen_score(policy: str | Column) -> Column:
@@ -172,42 +185,44 @@ def _of_model(rows: DataFrame | None, by: str | None, model: int) -> DataFrame |
     return rows if rows is None or by is None else rows.where(F.col(by) == model)
 
 
-def _search_cells(
-    index: CellIndex,
-    routed: DataFrame,
-    k: int,
-    seen: DataFrame | None,
-    scoring: Scoring = Scoring(),
+def _without_floor(users: DataFrame) -> DataFrame:
+    return users.withColumn(FLOOR, F.lit(None).cast("double"))
+
+
+def _nearest(
+    index: CellIndex, users: DataFrame, remoteness: int, scoring: Scoring = Scoring()
 ) -> DataFrame:
-    """The best candidates in each cell that a user was sent to."""
-    return scan(checkpoint(routed), index.items, k, index.locate(seen), scoring, CELL).rows
+    return index.promising(_without_floor(users), remoteness, scoring.geometry).drop(REMOTENESS)
 
 
 def _search_index(
     index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, scoring: Scoring
 ) -> DataFrame:
-    """Search each user's cells in waves, nearest first, skipping those that cannot beat the
-    ``k``-th item found so far."""
-    keys = list_keys(users)
-
-    def search(routed: DataFrame) -> DataFrame:
-        return _search_cells(index, routed.drop(CLOSENESS), k, seen, scoring)
+    """Search each user's nearest cells, then those others that could beat the ``k``-th item found.
 
-    lists = merge_lists(search(index.nearest(users, _WAVES[0])), keys, k)
-    floor = (F.col(PRODUCT) - scoring.slack).alias(FLOOR)
-    for wave in pairwise(_WAVES):
-        lists = checkpoint(lists)
-        pending = users.join(lists.where(F.col("rank") == k).select(*keys, floor), keys, "left")
-        lists = merge_lists(lists.unionByName(search(index.promising(pending, *wave))), keys, k)
-    return lists
+    The ``seen`` pairs have the cell of their item.
+    """
+    keys, first = list_keys(users), _nearest(index, users, _FIRST_WAVE, scoring)
+    lists = checkpoint(merge_lists(scan_cells(first, index.items, k, seen, scoring), keys, k))
+    floor = (F.max(PRODUCT) - scoring.slack).alias(FLOOR)
+    progress = (
+        combine(first.select(*keys, CELL), lists.where(F.col("rank") == k).select(*keys, PRODUCT))
+        .groupBy(*keys)
+        .agg(floor, F.collect_list(CELL).alias("_searched"))
+    )
+    routed = index.promising(users.join(progress, keys), geometry=scoring.geometry)
+    others = routed.where(~F.array_contains("_searched", F.col(CELL))).drop("_searched", REMOTENESS)
+    found = scan_cells(others, index.items, k, seen, scoring)
+    return merge_lists(lists.unionByName(found), keys, k)
 
 
-def _probes_for_recall(
+def _remoteness_for_recall(
     index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, recall: float, share: float
 ) -> int:
-    """Send a ``share`` of the users to all cells, and see how near their best items' cells are."""
+    """Send a ``share`` of the users to all cells, and see how remote their best items' cells are."""
     chosen = random_fraction(DEFAULT_SEED, "user_id") < share
-    everywhere = index.nearest(users.where(chosen), probes=len(index.cones.axes))
-    candidates = _search_cells(index, everywhere, k, None if seen is None else seen.where(chosen))
+    everywhere = index.promising(_without_floor(users.where(chosen)))
+    seen = None if seen is None else seen.where(chosen)
+    candidates = scan_cells(everywhere, index.items, k, seen, Scoring())
     exact = merge_lists(candidates, list_keys(users), k)
-    return math.ceil(exact.agg(F.percentile(CLOSENESS, recall)).first()[0] or 0) + 1
+    return math.ceil(exact.agg(F.percentile(REMOTENESS, recall)).first()[0] or 1)

@@ -1,5 +1,6 @@
 """Top-k lists by scoring each user against a set of items, tile by tile."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -7,20 +8,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.arrow import to_matrix, to_numpy
+from footfall.operators.geometry import INNER_PRODUCT, Geometry
 from footfall.operators.groups import top_rows
-from footfall.operators.tiles import CellSize, Tile, Tiled, map_tiles, strips
+from footfall.operators.tiles import CELL, CellSize, Tile, Tiled, map_cell_tiles, map_tiles, strips
 from footfall.schemas import BOOLEAN, DOUBLE, INT, struct
 
 # Columns of a search that steer it and are not part of what identifies a list.
 SEEN_SCORE = "_seen_score"
 FLOOR = "_floor"
-CELL = "_cell"
 PRODUCT = "_product"
 _SORT_KEY = "_sort_key"
 
 _LANES = 256
+_IDS = {"query_key": "user_id", "item_key": "item_id"}
 
 
 @dataclass(frozen=True)
@@ -29,11 +32,13 @@ class Scoring:
 
     With ``squash`` the score is the product's ``tanh``. With ``decimals``, scores that agree to
     that many places tie; ``slack`` is then the most by which two tying products can differ.
+    Under another ``geometry``, its scores take the place of the products.
     """
 
     squash: bool = False
     decimals: int | None = None
     slack: float = 0.0
+    geometry: Geometry = INNER_PRODUCT
 
     def scores(self, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The scores, and the values by which they are sorted."""
@@ -60,6 +65,25 @@ def scan(
     A ``seen`` pair's product is replaced by the row's ``SEEN_SCORE`` unless that is null. Where
     there is a ``FLOOR``, products below it are not worth reporting.
     """
+    kernel, schema = _list_kernel(users, items, k, scoring)
+    return map_tiles(users, items, kernel, schema, **_IDS, pairs=seen, cell=cell, sizes=sizes)
+
+
+def scan_cells(
+    users: DataFrame, items: DataFrame, k: int, seen: DataFrame | None, scoring: Scoring
+) -> DataFrame:
+    """``scan`` within each ``CELL`` of an index."""
+    return map_cell_tiles(users, items, *_list_kernel(users, items, k, scoring), **_IDS, pairs=seen)
+
+
+def merge_lists(candidates: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The ``k`` best of the candidates that several tiles found for each list."""
+    return top_rows(candidates, keys, [F.desc(_SORT_KEY), "item_id"], k)
+
+
+def _list_kernel(
+    users: DataFrame, items: DataFrame, k: int, scoring: Scoring
+) -> tuple[Callable[[Tile], pa.Table], StructType]:
     keys = list_keys(users)
     schema = struct(
         **{name: users.schema[name].dataType for name in keys},
@@ -69,14 +93,7 @@ def scan(
         seen=BOOLEAN,
         **{PRODUCT: DOUBLE, _SORT_KEY: DOUBLE},
     )
-    kernel = partial(_scan_tile, keys=keys, k=k, scoring=scoring)
-    ids = {"query_key": "user_id", "item_key": "item_id"}
-    return map_tiles(users, items, kernel, schema, **ids, pairs=seen, cell=cell, sizes=sizes)
-
-
-def merge_lists(candidates: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """The ``k`` best of the candidates that several tiles found for each list."""
-    return top_rows(candidates, keys, [F.desc(_SORT_KEY), "item_id"], k)
+    return partial(_scan_tile, keys=keys, k=k, scoring=scoring), schema
 
 
 def _scan_tile(tile: Tile, keys: list[str], k: int, scoring: Scoring) -> pa.Table:
@@ -91,7 +108,7 @@ def _scan_tile(tile: Tile, keys: list[str], k: int, scoring: Scoring) -> pa.Tabl
 
     found = []
     for strip in strips(len(queries), len(items)):
-        products = vectors[strip] @ catalog
+        products = scoring.geometry.scores(vectors[strip], catalog)
         marked = np.arange(*np.searchsorted(seen_rows, [strip.start, strip.stop]))
         marked = marked[~np.isnan(seen_scores[marked])]
         products[seen_rows[marked] - strip.start, seen_columns[marked]] = seen_scores[marked]

@@ -8,9 +8,8 @@ neither table is broadcast or collected.
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
-from itertools import accumulate, groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footfall.functions.arrow import ranges, split_batches, to_numpy
+from footfall.functions.arrow import ranges, sorted_groups, to_numpy
 from footfall.functions.columns import long_array
 from footfall.operators.ordering import combine
+from footfall.plans.checkpoints import checkpoint
 from footfall.session import block_values
 
+# The group of items that a row belongs to or is sent to.
+CELL = "_cell"
+
 # A tile is worth a task of its own from the first number of scores on, and is cut at the second.
 _MIN_TILE_SCORES, _MAX_TILE_SCORES = 1 << 21, 1 << 30
 _MAX_PARTITIONS = 100_000
@@ -33,6 +36,9 @@ _BLOCKS_PER_COPIER = 4
 _MAX_SCANNED_BLOCKS = 8
 _STRIP_SCORES = 1 << 20
 
+# A kernel whose result may be large yields it in pieces.
+Result = pa.Table | Iterable[pa.Table]
+
 
 def strips(rows: int, columns: int, scores: int = _STRIP_SCORES) -> Iterator[slice]:
     """Runs of the rows of a score matrix that are small enough to stay in a processor cache."""
@@ -100,11 +106,19 @@ class _Grid(NamedTuple):
     copied: Counter
 
 
+class _Cuts(NamedTuple):
+    """For a row's cell: the number of its first tile, and into how many blocks each side is cut."""
+
+    first_tile: Column
+    queries: Column
+    items: Column
+
+
 def map_blocks(
     df: DataFrame,
     block: str,
     partitions: int,
-    kernel: Callable[[pa.Table], pa.Table],
+    kernel: Callable[[pa.Table], Result],
     schema: StructType,
 ) -> DataFrame:
     """Apply ``kernel`` to the rows of each numbered ``block``, which the caller keeps bounded.
@@ -115,8 +129,9 @@ def map_blocks(
     """
 
     def apply(batches):
-        for _, parts in groupby(split_batches(batches, block), key=itemgetter(0)):
-            yield from kernel(pa.Table.from_batches(part for _, part in parts)).to_batches()
+        for rows in sorted_groups(batches, block):
+            for piece in _pieces(kernel(rows)):
+                yield from piece.to_batches()
 
     partitions = min(partitions, _MAX_PARTITIONS)
     dealt = df.repartitionById(partitions, F.pmod(block, F.lit(partitions)).cast("int"))
@@ -124,16 +139,8 @@ def map_blocks(
 
 
 def measure(queries: DataFrame, items: DataFrame, cell: str | None = None) -> list[CellSize]:
-    """The size of every cell that has both queries and items."""
-    number = _cell_number(cell)
-    rows = (
-        queries.select(number.alias("cell"), F.lit(None).cast("int").alias("width"))
-        .union(items.select(number, F.array_size("vec")))
-        .groupBy("cell")
-        .agg(F.count_if(F.isnull("width")), F.count("width"), F.max("width"))
-        .collect()
-    )
-    return [size for size in map(CellSize._make, rows) if size.queries and size.items]
+    """The size of each of a few cells that has both queries and items."""
+    return list(map(CellSize._make, _cell_sizes(queries, items, _cell_number(cell)).collect()))
 
 
 def map_tiles(
@@ -160,42 +167,106 @@ def map_tiles(
     limit = block_values(queries.sparkSession)
     grid = _plan_grid(sizes, limit, queries.sparkSession.sparkContext.defaultParallelism)
     tiles_per_cell = (q * i for q, i in zip(grid.query_blocks, grid.item_blocks))
-    first_tile, query_blocks, item_blocks = (
-        F.get(long_array(values), cell_number)
-        for values in ([0, *accumulate(tiles_per_cell)], grid.query_blocks, grid.item_blocks)
+    listed = [0, *accumulate(tiles_per_cell)], grid.query_blocks, grid.item_blocks
+    cuts = _Cuts(*(F.get(long_array(values), cell_number) for values in listed))
+    keys = {"queries": query_key, "items": item_key}
+
+    def prepare(df: DataFrame, role: str) -> DataFrame:
+        used = df.where(cuts.queries > 0)
+        # A small table sits in few tasks, which must not write all its copies by themselves.
+        copiers = min(grid.copied[role] // (_BLOCKS_PER_COPIER * limit), grid.partitions)
+        return used.repartition(copiers, keys[role]) if copiers > 1 else used
+
+    rows = _deal(queries, items, pairs, keys, cuts, prepare)
+    return Tiled(_apply(rows, grid.partitions, kernel, schema), max(grid.item_blocks) <= 1)
+
+
+def map_cell_tiles(
+    queries: DataFrame,
+    items: DataFrame,
+    kernel: Callable[[Tile], Result],
+    schema: StructType,
+    *,
+    query_key: str,
+    item_key: str | None = None,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
+    """``map_tiles`` within each ``CELL``, where there may be any number of cells.
+
+    How each cell is cut is a table too, and reaches the rows by a join. A cell that draws many
+    queries gets as many more tiles, and the items of a cell without queries stay where they are.
+    Without an ``item_key``, all items of a cell are in each of its tiles.
+    """
+    spark, limit = queries.sparkSession, block_values(queries.sparkSession)
+    sizes = checkpoint(_cell_sizes(queries, items, F.col(CELL)))
+    query_blocks, item_blocks = (
+        F.ceil(F.col(side) * F.col("width") / limit) if key else F.lit(1)
+        for side, key in (("queries", query_key), ("items", item_key))
+    )
+    copied = (F.col("queries") * item_blocks + F.col("items") * query_blocks) * F.col("width")
+    last_cell, values = sizes.agg(F.max(CELL), F.sum(copied)).fillna(0).first()
+    grid = sizes.select(CELL, query_blocks.alias("_query_cuts"), item_blocks.alias("_item_cuts"))
+    stride = 2**62 // (last_cell + 1) - 1 | 1
+    cuts = _Cuts(F.col(CELL) * stride, F.col("_query_cuts"), F.col("_item_cuts"))
+    keys = {"queries": query_key, "items": item_key or CELL}
+    rows = _deal(queries, items, pairs, keys, cuts, lambda df, _: df.join(grid, CELL))
+    return _apply(rows, max(values // limit, spark.sparkContext.defaultParallelism), kernel, schema)
+
+
+def _cell_sizes(queries: DataFrame, items: DataFrame, number: Column) -> DataFrame:
+    return (
+        queries.select(number.alias(CELL), F.lit(None).cast("int").alias("width"))
+        .union(items.select(number, F.array_size("vec")))
+        .groupBy(CELL)
+        .agg(F.count_if(F.isnull("width")), F.count("width"), F.max("width"))
+        .toDF(CELL, "queries", "items", "width")
+        .where("queries > 0 AND items > 0")
     )
 
-    sides = {"queries": (query_key, query_blocks), "items": (item_key, item_blocks)}
+
+def _deal(
+    queries: DataFrame,
+    items: DataFrame,
+    pairs: DataFrame | None,
+    keys: Mapping[str, str],
+    cuts: _Cuts,
+    prepare: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """Every row once per ``tile`` that needs it, as a struct that is named after its role."""
 
     def place(df: DataFrame, role: str) -> DataFrame:
         """A row goes to its own block of a side whose key it has, and to all of the other's."""
-        placed = df.where(query_blocks > 0)
-        copiers = min(grid.copied[role] // (_BLOCKS_PER_COPIER * limit), grid.partitions)
-        if copiers > 1:
-            # A small table sits in few tasks, which must not write all its copies by themselves.
-            placed = placed.repartition(copiers, sides[role][0])
-        for side, (key, count) in sides.items():
+        placed = prepare(df, role)
+        for (side, key), count in zip(keys.items(), (cuts.queries, cuts.items)):
             own, every = F.pmod(F.xxhash64(key), count), F.explode(F.sequence(F.lit(0), count - 1))
             placed = placed.withColumn(f"_{side}_block", own if role in (side, "pairs") else every)
-        tile = first_tile + F.col("_queries_block") * item_blocks + F.col("_items_block")
+        tile = cuts.first_tile + F.col("_queries_block") * cuts.items + F.col("_items_block")
         return placed.select(tile.alias("tile"), F.struct(*df.columns).alias(role))
 
     parts = [place(queries, "queries"), place(items, "items")]
     if pairs is not None:
         # Equal keys hash alike only if they have the same type.
-        owners = {query_key: queries, item_key: items}
-        typed = {key: F.col(key).cast(df.schema[key].dataType) for key, df in owners.items()}
+        owners = zip(keys.values(), (queries, items))
+        typed = {key: F.col(key).cast(df.schema[key].dataType) for key, df in owners}
         parts.append(place(pairs.withColumns(typed), "pairs"))
-    nothing = to_arrow_schema(schema).empty_table()
+    return combine(*parts)
+
 
-    def apply(table: pa.Table) -> pa.Table:
+def _apply(
+    rows: DataFrame, partitions: int, kernel: Callable[[Tile], Result], schema: StructType
+) -> DataFrame:
+    wanted = to_arrow_schema(schema)
+
+    def apply(table: pa.Table) -> Iterator[pa.Table]:
         tile = Tile(*(_unpack(table, role) for role in Tile._fields))
-        if not len(tile.queries) or not len(tile.items):
-            return nothing
-        return kernel(tile).select(nothing.column_names).cast(nothing.schema)
+        if len(tile.queries) and len(tile.items):
+            yield from (piece.select(wanted.names).cast(wanted) for piece in _pieces(kernel(tile)))
+
+    return map_blocks(rows, "tile", partitions, apply, schema)
+
 
-    rows = map_blocks(combine(*parts), "tile", grid.partitions, apply, schema)
-    return Tiled(rows, max(grid.item_blocks) <= 1)
+def _pieces(result: Result) -> Iterable[pa.Table]:
+    return [result] if isinstance(result, pa.Table) else result
 
 
 def _unpack(table: pa.Table, role: str) -> pa.Table | None:

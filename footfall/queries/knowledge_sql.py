@@ -17,27 +17,33 @@ SELECT split, count(*) AS facts, count(DISTINCT (head, rel, tail)) AS distinct_f
 FROM kg_facts LEFT JOIN train USING (head, rel, tail) GROUP BY split
 """
 
+# Each model's score of a tail's vector, given h and r.
+_SCORES = {
+    "transe": "-list_sum([abs(h[i] + r[i] - {t}[i]) FOR i IN range(1, 17)])",
+    "distmult": "list_sum([h[i] * r[i] * {t}[i] FOR i IN range(1, 17)])",
+    "complex": """list_sum([
+        h[i] * r[i] * {t}[i] + h[i + 8] * r[i] * {t}[i + 8] + h[i] * r[i + 8] * {t}[i + 8]
+        - h[i + 8] * r[i + 8] * {t}[i] FOR i IN range(1, 9)])""",
+    "rotate": """9 - sqrt(list_sum([
+        pow(h[i] * cos(r[i]) - h[i + 8] * sin(r[i]) - {t}[i], 2)
+        + pow(h[i] * sin(r[i]) + h[i + 8] * cos(r[i]) - {t}[i + 8], 2) FOR i IN range(1, 9)]))""",
+}
+
 SCORE_FACTS = f"""
 SELECT head, rel, tail,
-       -list_sum([abs(h[i] + r[i] - t[i]) FOR i IN range(1, 17)]) AS transe_score,
-       list_sum([h[i] * r[i] * t[i] FOR i IN range(1, 17)]) AS distmult_score,
-       list_sum([h[i] * r[i] * t[i] + h[i + 8] * r[i] * t[i + 8] + h[i] * r[i + 8] * t[i + 8]
-                 - h[i + 8] * r[i + 8] * t[i] FOR i IN range(1, 9)]) AS complex_score,
-       9 - sqrt(list_sum([pow(h[i] * cos(r[i]) - h[i + 8] * sin(r[i]) - t[i], 2)
-                          + pow(h[i] * sin(r[i]) + h[i + 8] * cos(r[i]) - t[i + 8], 2)
-                          FOR i IN range(1, 9)])) AS rotate_score
+       {", ".join(f"{score.format(t='t')} AS {model}_score" for model, score in _SCORES.items())}
 FROM (SELECT DISTINCT head, rel, tail FROM kg_facts) {_WITH_VECTORS}
 """
 
-KG_RANK_REPORT = f"""
+
+def _rank_report(score: str) -> str:
+    return f"""
 WITH held_out AS (
     SELECT *, row_number() OVER () AS fact FROM kg_facts {_WITH_VECTORS}
     WHERE split IN ('validation', 'test')
 ),
 ranks AS (
-    SELECT split, 1 + count(*) FILTER (
-        list_sum([abs(h[i] + r[i] - vec[i]) FOR i IN range(1, 17)])
-        < list_sum([abs(h[i] + r[i] - t[i]) FOR i IN range(1, 17)])) AS rank
+    SELECT split, 1 + count(*) FILTER ({score.format(t="vec")} > {score.format(t="t")}) AS rank
     FROM held_out, node_vectors
     WHERE kind = 'entity' AND h IS NOT NULL AND r IS NOT NULL AND t IS NOT NULL
     GROUP BY split, fact
@@ -47,3 +53,32 @@ SELECT split, count(rank) AS facts, count(*) - count(rank) AS skipped, avg(rank)
        avg(1 / rank) AS mrr, avg((rank <= 10)::INT) AS hits_at_10
 FROM ranks GROUP BY split
 """
+
+
+KG_RANK_REPORT = _rank_report(_SCORES["transe"])
+
+KG_MODEL_RANK_REPORT = " UNION ALL ".join(
+    f"SELECT '{model}' AS model, * FROM ({_rank_report(score)})" for model, score in _SCORES.items()
+)
+
+KG_FACT_COMPLETION = f"""
+WITH points AS (
+    SELECT DISTINCT head, rel, h, r FROM kg_facts {_WITH_VECTORS}
+    WHERE h IS NOT NULL AND r IS NOT NULL
+),
+nearest AS (
+    SELECT head, rel,
+           (row_number() OVER (PARTITION BY head, rel ORDER BY round(distance, 9), tail))::INT
+               AS rank,
+           tail, distance
+    FROM (SELECT head, rel, node_id AS tail,
+                 {" + ".join(f"abs(h[{i}] + r[{i}] - vec[{i}])" for i in range(1, 17))} AS distance
+          FROM points, node_vectors WHERE kind = 'entity')
+    ANTI JOIN (SELECT * FROM kg_facts WHERE split = 'train') USING (head, rel, tail)
+    QUALIFY rank <= 10
+)
+SELECT nearest.*, coalesce(held_out, false) AS held_out
+FROM nearest
+LEFT JOIN (SELECT DISTINCT head, rel, tail, true AS held_out FROM kg_facts WHERE split <> 'train')
+USING (head, rel, tail)
+"""

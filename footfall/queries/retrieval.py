@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.jobs import search
 from footfall.operators import losses, metrics, retrieval
 from footfall.operators.histories import in_splits, known_visits, soft_labels
+from footfall.plans.checkpoints import scratch_folder
 from footfall.queries.inputs import stored_vectors, visits
 
 
@@ -24,6 +26,12 @@ def top_k_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.top_k(*stored_vectors(spark, data_dir), seen=seen).drop("seen")
 
 
+def indexed_top_k_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same exact lists from a stored index, which scores only cells that could improve one."""
+    index_dir = search.index_items(spark, data_dir, scratch_folder(spark, "index"))
+    return search.search_items(spark, data_dir, index_dir, scratch_folder(spark, "lists"))
+
+
 def approx_top_k_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's 20 best unvisited items among the catalogue's most promising cells."""
     seen = known_visits(visits(spark, data_dir))

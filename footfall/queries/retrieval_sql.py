@@ -124,3 +124,5 @@ SELECT user_id,
            * ln(1 + exp(-tanh(score)))) AS loss
 FROM scores LEFT JOIN labels USING (user_id, item_id) GROUP BY user_id
 """
+
+INDEXED_TOP_K_UNSEEN = TOP_K_UNSEEN

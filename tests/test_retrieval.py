@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import losses, metrics, retrieval
+from footfall.operators import cells, losses, metrics, retrieval
 from footfall.operators.cells import CellIndex
-from footfall.operators.scan import FLOOR, SEEN_SCORE, Scoring
-from footfall.operators.tiles import map_blocks, measure
+from footfall.operators.geometry import EUCLIDEAN, INNER_PRODUCT, MANHATTAN, Extents
+from footfall.operators.scan import FLOOR, SEEN_SCORE, Scoring, scan_cells
+from footfall.operators.tiles import map_blocks
 from footfall.queries.inputs import stored_vectors
 from footfall.schemas import LONG, struct
 from footfall.session import BLOCK_VALUES
@@ -88,10 +89,38 @@ def test_the_index_rules_out_most_cells(frame, clustered):
     users, items = clustered
     index = CellIndex.build(frame(enumerate(items.tolist()), ITEMS), *items.shape)
     floors = np.sort(users @ items.T)[:, -5]
-    searches = frame(
-        zip(users.tolist(), floors), f"vec array<double>, {FLOOR} double, {SEEN_SCORE} double"
-    )
-    assert index.promising(searches).count() < 0.3 * len(users) * len(index.cones.axes)
+    columns = f"{USERS}, {FLOOR} double, {SEEN_SCORE} double"
+    searches = frame(zip(range(len(users)), users.tolist(), floors), columns)
+    assert index.promising(searches).count() < 0.3 * len(users) * index.levels[-1].count()
+
+
+def test_an_index_gains_levels_rather_than_larger_cells(spark, frame, clustered, monkeypatch):
+    users, items = clustered[0], np.vstack([clustered[1][:600], np.ones((300, 8))])
+    monkeypatch.setattr(cells, "_MAX_PARTS", 5)
+    with settings(spark, CRAMPED):
+        index = CellIndex.build(frame(enumerate(items.tolist()), ITEMS), *items.shape, 10)
+        found = retrieval.indexed_top_k(frame(enumerate(users.tolist()), USERS), index, 3)
+    assert len(index.levels) == 3 and index.levels[0].count() <= 5
+    assert [level.agg(F.sum("size")).first()[0] for level in index.levels] == [len(items)] * 3
+    best = np.argsort(-(users[:, None] * items).sum(axis=2), kind="stable")[:, :3]
+    assert rows_of(found, "user_id", "rank", "item_id") == [
+        (user, place + 1, item) for (user, place), item in np.ndenumerate(best)
+    ]
+
+
+@pytest.mark.parametrize("geometry", [INNER_PRODUCT, EUCLIDEAN, MANHATTAN])
+@pytest.mark.parametrize("spread", [0, 1e-9, 0.1, 5])
+def test_bounds_enclose_every_score_of_their_cell(geometry, spread):
+    rng = np.random.default_rng(7)
+    for centre in [np.zeros(5), *rng.normal(size=(40, 5))]:
+        vectors = centre + spread * rng.normal(size=(12, 5))
+        points = np.vstack([rng.normal(size=(30, 5)), np.zeros(5), vectors, -vectors])
+        each = Extents.of(vectors, np.tile(centre, (len(vectors), 1)))
+        cell = Extents(*(part.max(axis=0, keepdims=True) for part in each))
+        bounds = geometry.bounds(points, cell._replace(shortest=each.shortest.min(keepdims=True)))
+        scores = geometry.scores(points, vectors.T)
+        assert (bounds.low <= scores).all() and (scores <= bounds.high).all()
+        assert spread > 1e-9 or (bounds.high - bounds.low).max() < 1e-3
 
 
 @pytest.mark.parametrize(
@@ -156,18 +185,22 @@ def test_losses_stay_finite_for_huge_scores(frame):
     assert totals.first() == pytest.approx((5e5, -np.log(1e-7) / 2, 500_000.5))
 
 
-def test_an_indexed_search_scores_under_half_of_the_supplied_pairs(spark, monkeypatch):
-    users, items = stored_vectors(spark, data_dir("sf0.1"))
-    expected, scan, scored = retrieval.top_k(users, items).toArrow(), retrieval.scan, []
+def test_the_share_of_pairs_that_is_scored_falls_as_the_catalogue_grows(spark, monkeypatch):
+    def share(dataset):
+        users, items = stored_vectors(spark, data_dir(dataset))
+        index, scored = CellIndex.build(items, items.count(), 16, cell_items=16), []
+
+        def counting_scan(routed, *rest):
+            scored.append(index.pairs_in(routed))
+            return scan_cells(routed, *rest)
 
-    def counting_scan(routed, indexed, *rest):
-        scored.extend(size.queries * size.items for size in measure(routed, indexed, rest[-1]))
-        return scan(routed, indexed, *rest)
+        monkeypatch.setattr(retrieval, "scan_cells", counting_scan)
+        found = retrieval.indexed_top_k(users, index).toArrow()
+        assert_same_table(found, retrieval.top_k(users, items).toArrow())
+        return sum(scored) / (users.count() * items.count())
 
-    monkeypatch.setattr(retrieval, "scan", counting_scan)
-    with settings(spark, {BLOCK_VALUES: 6_000}):
-        assert_same_table(retrieval.top_k(users, items).toArrow(), expected)
-    assert 0 < sum(scored) < users.count() * items.count() / 2
+    small, large = share("sf0.01"), share("sf0.1")
+    assert 0 < large < min(0.5, 0.75 * small)
 
 
 def test_a_stored_index_gives_the_same_approximate_lists(spark, tmp_path):
