@@ -23,11 +23,18 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_numpy(contiguous(column).flatten()).reshape(len(column), -1)
 
 
-def from_matrix(matrix: np.ndarray) -> pa.Array:
+def from_matrix(matrix: np.ndarray, dtype: type = np.float64) -> pa.Array:
     """The rows of a matrix as a column of vectors."""
     rows, width = matrix.shape
     offsets = np.arange(rows + 1, dtype=np.int32) * width
-    return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, np.float64).ravel())
+    return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, dtype).ravel())
+
+
+def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A column that has the bytes of the rows of ``values`` between each two ``bounds``."""
+    offsets = pa.array(bounds * values[:1].nbytes, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def with_columns(table: pa.Table, columns: Mapping[str, object]) -> pa.Table:

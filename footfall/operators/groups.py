@@ -1,6 +1,6 @@
 """Ordered work within groups, of which one may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from footfall.functions.columns import ColumnOrName
+from footfall.functions.columns import ColumnOrName, long_array
 from footfall.plans.checkpoints import checkpoint
 from footfall.session import shuffle_partitions, task_rows
 
@@ -229,6 +229,11 @@ def latest_before(
     return answered.where(~F.col("_is_event")).select(*probes.columns, "latest")
 
 
+def per_value(df: DataFrame, name: str, values: Iterable[int]) -> DataFrame:
+    """Every row once for each of a few integer ``values``, which go into the column ``name``."""
+    return df.withColumn(name, F.explode(long_array(list(values)).cast("array<int>")))
+
+
 def repeat_rows(df: DataFrame, times: str, name: str) -> DataFrame:
     """Repeat each row ``times`` times, numbered from 0 in ``name``. Long runs span many tasks."""
     spark = df.sparkSession

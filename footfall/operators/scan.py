@@ -99,7 +99,8 @@ def _list_kernel(
 def _scan_tile(tile: Tile, keys: list[str], k: int, scoring: Scoring) -> pa.Table:
     tile = tile._replace(items=tile.items.sort_by("item_id"))
     queries, items = tile.queries, tile.items
-    vectors, catalog = to_matrix(queries["vec"]), np.ascontiguousarray(to_matrix(items["vec"]).T)
+    vectors = to_matrix(queries["vec"])
+    catalog = np.ascontiguousarray(to_matrix(items["vec"]).T, float)
     seen_rows, seen_columns, _ = tile.marked_cells("user_id", "item_id")
     seen_scores = to_numpy(queries[SEEN_SCORE])[seen_rows]
     floors = np.full(len(queries), np.finfo(float).min)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from footfall.functions.arrow import ranges, sorted_groups, to_numpy
 from footfall.functions.columns import long_array
@@ -34,6 +34,8 @@ _MIN_TILE_SCORES, _MAX_TILE_SCORES = 1 << 21, 1 << 30
 _MAX_PARTITIONS = 100_000
 _BLOCKS_PER_COPIER = 4
 _MAX_SCANNED_BLOCKS = 8
+# A cell holds too few vectors wider than this to repay sending a query there.
+_MAX_INDEXED_WIDTH = 512
 _STRIP_SCORES = 1 << 20
 
 # A kernel whose result may be large yields it in pieces.
@@ -91,7 +93,8 @@ class CellSize(NamedTuple):
 
     def is_worth_indexing(self, spark: SparkSession) -> bool:
         """Whether the items fill too many blocks to send every query to all of them."""
-        return self.items * self.width > _MAX_SCANNED_BLOCKS * block_values(spark)
+        is_large = self.items * self.width > _MAX_SCANNED_BLOCKS * block_values(spark)
+        return is_large and self.width <= _MAX_INDEXED_WIDTH
 
 
 class _Grid(NamedTuple):
@@ -126,6 +129,9 @@ def map_blocks(
     Blocks are dealt to tasks in turn. Hashing a few equal blocks would give some tasks several
     and others none. Unlike the grouped ``applyInArrow`` of Spark 4.1, this leaves no off-heap
     buffer behind after each task, which would add up over a long training run.
+
+    A null array arrives as an empty one. Spark takes quadratic time to hand a run of null arrays to
+    Python, and the rows of one kind among several form just such runs.
     """
 
     def apply(batches):
@@ -134,8 +140,11 @@ def map_blocks(
                 yield from piece.to_batches()
 
     partitions = min(partitions, _MAX_PARTITIONS)
-    dealt = df.repartitionById(partitions, F.pmod(block, F.lit(partitions)).cast("int"))
-    return dealt.sortWithinPartitions(block).mapInArrow(apply, schema)
+    dealt = df.repartitionById(partitions, F.expr(f"int(pmod(`{block}`, {partitions}))"))
+    ordered = dealt.sortWithinPartitions(block)
+    if arrays := [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]:
+        ordered = ordered.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
+    return ordered.mapInArrow(apply, schema)
 
 
 def measure(queries: DataFrame, items: DataFrame, cell: str | None = None) -> list[CellSize]:
@@ -232,7 +241,7 @@ def _deal(
     cuts: _Cuts,
     prepare: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
-    """Every row once per ``tile`` that needs it, as a struct that is named after its role."""
+    """Every row once per ``tile`` that needs it, as a struct and a vector named after its role."""
 
     def place(df: DataFrame, role: str) -> DataFrame:
         """A row goes to its own block of a side whose key it has, and to all of the other's."""
@@ -241,7 +250,8 @@ def _deal(
             own, every = F.pmod(F.xxhash64(key), count), F.explode(F.sequence(F.lit(0), count - 1))
             placed = placed.withColumn(f"_{side}_block", own if role in (side, "pairs") else every)
         tile = cuts.first_tile + F.col("_queries_block") * cuts.items + F.col("_items_block")
-        return placed.select(tile.alias("tile"), F.struct(*df.columns).alias(role))
+        vector = [] if role == "pairs" else [F.col("vec").alias(f"{role}_vec")]
+        return placed.select(tile.alias("tile"), F.struct(*df.drop("vec").columns).alias(role), *vector)
 
     parts = [place(queries, "queries"), place(items, "items")]
     if pairs is not None:
@@ -272,7 +282,10 @@ def _pieces(result: Result) -> Iterable[pa.Table]:
 def _unpack(table: pa.Table, role: str) -> pa.Table | None:
     if role not in table.column_names:
         return None
-    return pa.Table.from_struct_array(table[role].combine_chunks().drop_null())
+    rows = pa.Table.from_struct_array(table[role].combine_chunks().drop_null())
+    if role == "pairs":
+        return rows
+    return rows.append_column("vec", table[f"{role}_vec"].filter(table[role].is_valid()))
 
 
 def _cell_number(cell: str | None) -> Column:

@@ -11,6 +11,7 @@ DATE = T.DateType()
 TIME = T.TimestampNTZType()
 TEXT_MAP = T.MapType(STRING, STRING)
 VECTOR = T.ArrayType(DOUBLE)
+COMPACT_VECTOR = T.ArrayType(T.FloatType())
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SPLITS = ("train", "validation", "test")

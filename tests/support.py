@@ -102,9 +102,16 @@ def executed_plans(spark):
         plans.append(run.physicalPlanDescription())
 
 
+def sql_connection() -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one thread, since its parallel hash joins fail now and then."""
+    connection = duckdb.connect()
+    connection.execute("SET threads = 1")
+    return connection
+
+
 def run_sql(folder: str, sql: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a data set's tables and over any named results."""
-    with duckdb.connect() as connection:
+    with sql_connection() as connection:
         for name in TABLES:
             connection.read_parquet(os.path.join(folder, f"{name}.parquet")).create_view(name)
         for name, table in results.items():
