@@ -6,14 +6,17 @@ from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import long_array, lookup
 from footfall.plans.checkpoints import checkpoint
+from footfall.session import collected_sizes, shuffle_partitions
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+# The upper level of a prefix sum has at most this many ranges, however many rows there are.
+_MAX_RANGES = 1024
 
 
 class Numbered(NamedTuple):
@@ -47,14 +50,38 @@ def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def with_offsets(
+    df: DataFrame, order: Sequence[str], size: str, name: str = "offset", within: str | None = None
+) -> DataFrame:
+    """Add the sum of ``size`` over all rows that come earlier in ``order``, which has no ties.
+
+    This is a prefix sum in two levels: one window runs within each range of the order, and another
+    over the boundedly many totals of the ranges. ``within`` names a non-null column with a handful
+    of values, for each of which the sum starts anew.
+    """
+    leading = [within] if within else []
+    ranges = min(shuffle_partitions(df.sparkSession), _MAX_RANGES)
+    dealt = df.repartitionByRange(ranges, *leading, *order)
+    stored = checkpoint(dealt.withColumn("_range", F.spark_partition_id()))
+
+    def earlier(group: Sequence[str], keys: Sequence[str]) -> Column:
+        return F.sum(size).over(Window.partitionBy(*group).orderBy(*keys)) - F.col(size)
+
+    own = [*leading, "_range"]
+    totals = stored.groupBy(*own).agg(F.sum(size).alias(size))
+    bases = totals.select(*own, earlier(leading, ["_range"]).alias("_base"))
+    placed = stored.withColumn(name, earlier(own, order)).join(F.broadcast(bases), own)
+    return placed.select(*df.columns, (F.col("_base") + F.col(name)).alias(name))
+
+
 def number_rows(
     df: DataFrame, order: Sequence[str], name: str = "position", within: str | None = None
 ) -> Numbered:
     """Add each row's exact position, from 0, in the ascending ``order``.
 
-    Every partition of a range sort counts its own rows, and only the partition sizes are
-    collected to turn those counts into positions. The sorted rows are checkpointed, so the
-    result is cheap to use several times.
+    Every partition of a range sort counts its own rows, and the sizes of the partitions before it
+    turn those counts into positions. A few sizes are collected, and more are summed by Spark and
+    joined. The sorted rows are checkpointed, so the result is cheap to use several times.
 
     ``within`` names a non-null string or integer column with a handful of values, such as a
     split, each of which is numbered from 0. For many groups, use ``OrderedGroups``.
@@ -62,18 +89,26 @@ def number_rows(
     leading = [within] if within else []
     ordered = sort_rows(df, [*leading, *order])
     stored = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS)
-
-    partition_sizes, counts = Counter(), Counter()
-    for row in stored.groupBy(partition.alias("_partition"), *leading).count().collect():
-        partition_sizes[row["_partition"]] += row["count"]
-        counts[row[within] if within else None] += row["count"]
-
-    sizes = (partition_sizes[index] for index in range(max(partition_sizes, default=0)))
-    starts = long_array([0, *accumulate(sizes)])
-    position = starts[partition.cast("int")] + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    partition = F.shiftright(name, _ROW_BITS).cast("int").alias("_partition")
+    sizes = stored.groupBy(partition, F.col(within) if within else F.lit("")).count()
+    sizes, counts = sizes.toDF("_partition", "value", "count"), Counter()
+
+    if shuffle_partitions(df.sparkSession) <= collected_sizes(df.sparkSession):
+        by_partition = Counter()
+        for index, value, count in sizes.collect():
+            by_partition[index] += count
+            counts[value] += count
+        earlier = (by_partition[index] for index in range(max(by_partition, default=0)))
+        start = long_array([0, *accumulate(earlier)])[partition]
+    else:
+        sizes = checkpoint(sizes)
+        counts.update(dict(sizes.groupBy("value").sum("count").collect()))
+        totals = sizes.groupBy("_partition").agg(F.sum("count").alias("count"))
+        starts = checkpoint(with_offsets(totals, ["_partition"], "count", "_start").drop("count"))
+        stored, start = stored.select("*", partition).join(starts, "_partition"), F.col("_start")
+    position = start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     if within:
         values = sorted(counts)
         firsts = accumulate((counts[value] for value in values), initial=0)
         position -= lookup(within, dict(zip(values, firsts)))
-    return Numbered(stored.withColumn(name, position), counts)
+    return Numbered(stored.withColumn(name, position).drop("_partition", "_start"), counts)

@@ -39,6 +39,7 @@ LOCAL_DEFAULTS = {
 
 TASK_ROWS = "spark.footfall.taskRows"
 BLOCK_VALUES = "spark.footfall.blockValues"
+COLLECTED_SIZES = "spark.footfall.collectedSizes"
 
 
 def build_session(
@@ -69,3 +70,8 @@ def task_rows(spark: SparkSession) -> int:
 def block_values(spark: SparkSession) -> int:
     """How many numbers a block of vectors may hold in the memory of one task."""
     return int(spark.conf.get(BLOCK_VALUES, "2000000"))
+
+
+def collected_sizes(spark: SparkSession) -> int:
+    """How many sizes of partitions or file blocks may be collected, rather than summed by Spark."""
+    return int(spark.conf.get(COLLECTED_SIZES, "1000"))

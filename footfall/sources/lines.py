@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.ordering import sort_rows
+from footfall.operators.ordering import sort_rows, with_offsets
 from footfall.plans.checkpoints import checkpoint
 from footfall.schemas import LONG, STRING, struct
+from footfall.session import collected_sizes
 from footfall.sources.files import output_path
 from footfall.sources.tables import local_table
 
+_BLOCK = ["file", "block"]
 _BLOCK_SHIFTS = struct(file=STRING, block=LONG, shift=LONG)
 
 
@@ -25,19 +27,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(lines: DataFrame, within: str | None = None) -> DataFrame:
     """Add ``line_no`` to the result of ``read_lines``, from 1 through the files in name order.
 
-    One task reads a block from top to bottom, so nothing has to be sorted: one row per block is
-    collected, and it says how far the task's own counter is off. ``within`` names a column that
-    tells several inputs apart, each of which is numbered from 1.
+    One task reads a block from top to bottom, so no line has to be sorted: the sizes of the blocks
+    before it say how far the task's own counter is off. ``within`` names a column that tells
+    several inputs apart, each of which is numbered from 1.
     """
     stored = checkpoint(lines.withColumn("_counter", F.monotonically_increasing_id()))
-    by_block = stored.groupBy("file", "block", within or F.lit(""))
-    blocks = by_block.agg(F.min("_counter"), F.count("*")).collect()
+    blocks = stored.groupBy(*_BLOCK, within or F.lit("")).agg(F.min("_counter"), F.count("*"))
+    shifted = stored.join(_shifts(blocks.toDF(*_BLOCK, "source", "first", "size")), _BLOCK)
+    return shifted.select((F.col("_counter") + F.col("shift")).alias("line_no"), *lines.columns)
+
+
+def _shifts(blocks: DataFrame) -> DataFrame:
+    """What to add to each block's counter. A few sizes are collected, and Spark sums more."""
+    spark = blocks.sparkSession
+    listed = blocks.take(collected_sizes(spark) + 1)
+    if len(listed) > collected_sizes(spark):
+        placed = with_offsets(blocks, _BLOCK, "size", within="source")
+        return checkpoint(placed.selectExpr(*_BLOCK, "offset + 1 - first AS shift"))
     shifts, lines_before = [], Counter()
-    for file, block, source, first, size in sorted(blocks):
+    for file, block, source, first, size in sorted(listed):
         shifts.append({"file": file, "block": block, "shift": lines_before[source] + 1 - first})
         lines_before[source] += size
-    shifted = stored.join(local_table(lines.sparkSession, shifts, _BLOCK_SHIFTS), ["file", "block"])
-    return shifted.select((F.col("_counter") + F.col("shift")).alias("line_no"), *lines.columns)
+    return local_table(spark, shifts, _BLOCK_SHIFTS)
 
 
 def write_lines(

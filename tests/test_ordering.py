@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.functions.vectors import sum_vectors
 from footfall.operators.groups import (
     OrderedGroups,
     as_lookup,
@@ -14,7 +15,10 @@ from footfall.operators.groups import (
     top_rows,
 )
 from footfall.operators.ids import first_seen_ids, sorted_ids
-from footfall.operators.ordering import number_rows, sort_rows
+from footfall.operators.ordering import number_rows, sort_rows, with_offsets
+from footfall.operators.sums import sum_by_key
+from footfall.session import COLLECTED_SIZES
+from footfall.sources.lines import number_lines, read_lines
 from tests.support import CRAMPED, rows_of, settings
 
 
@@ -32,10 +36,15 @@ def skewed():
     return [(rng.choice(groups), step, rng.choice(values)) for step in rng.sample(range(9999), 900)]
 
 
-def test_rows_are_numbered_in_order_within_each_label(frame):
+@pytest.mark.parametrize("collected", [0, 1000], ids=["summed by Spark", "collected"])
+def test_rows_are_numbered_in_order_within_each_label(spark, frame, collected):
     rng = random.Random(2)
     rows = [(rng.choice("xxy😀￮"), rng.choice([None, 5, rng.randrange(99)])) for _ in range(300)]
-    numbered = number_rows(frame(rows, "label string, value int"), ["value"], within="label")
+    with settings(spark, {COLLECTED_SIZES: collected}):
+        numbered = number_rows(frame(rows, "label string, value int"), ["value"], within="label")
+        nothing = number_rows(frame([], "value int"), ["value"])
+    assert numbered.rows.columns == ["label", "value", "position"]
+    assert nothing.total == nothing.rows.count() == 0
     assert numbered.counts == Counter(label for label, _ in rows)
     expected = [
         (label, position, value)
@@ -47,6 +56,32 @@ def test_rows_are_numbered_in_order_within_each_label(frame):
     assert rows_of(numbered.rows, "label", "position", "value") == expected
 
 
+def test_offsets_are_the_sums_of_all_earlier_sizes(frame):
+    rng = random.Random(5)
+    rows = [(rng.choice("aab"), key, rng.choice([0, 3, 2**40])) for key in range(200)]
+    table = frame(rng.sample(rows, len(rows)), "label string, key int, size long")
+    assert rows_of(with_offsets(table, ["key"], "size", within="label"), "key", "offset") == [
+        (key, sum(size for other, _, size in rows[:key] if other == label)) for label, key, _ in rows
+    ]
+
+
+def test_lines_of_many_blocks_are_numbered_without_collecting_them(spark, tmp_path):
+    for name, first in (("a.txt", 1), ("b.txt", 301)):
+        (tmp_path / name).write_text("".join(f"{n}\n" for n in range(first, first + 300)))
+    with settings(spark, {COLLECTED_SIZES: 3, "spark.sql.files.maxPartitionBytes": 200}):
+        numbered = number_lines(read_lines(spark, tmp_path))
+    assert numbered.select("file", "block").distinct().count() > 10
+    assert rows_of(numbered, "line_no", "line") == [(n, str(n)) for n in range(1, 601)]
+
+
+def test_wide_vectors_are_summed_across_batches(spark):
+    rows = spark.range(500, numPartitions=3).selectExpr(
+        "least(id % 50, 3) AS key", "id % 2 = 0 AS even", "array(1D, id) AS vec"
+    )
+    expected = rows.groupBy("key", "even").agg(sum_vectors("vec", 2))
+    assert rows_of(sum_by_key(rows, ["key", "even"])) == rows_of(expected)
+
+
 def test_a_sort_spreads_a_flood_of_copies(spark):
     copies = spark.range(4000, numPartitions=8).select(F.least("id", F.lit(7)).alias("key"))
     sizes = sort_rows(copies, ["key"]).groupBy(F.spark_partition_id()).count()
