@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.randomness import DEFAULT_SEED
 from footfall.operators import histories
-from footfall.operators.covisitation import covisitation, new_links
+from footfall.operators.covisitation import (
+    adjacency_links,
+    covisitation,
+    new_links,
+    packed_adjacency,
+)
 from footfall.operators.sampling import training_batches
 from footfall.plans.stages import content_key, materialize
 from footfall.schemas import BOOLEAN, LONG, struct
@@ -17,20 +22,27 @@ from footfall.sources.tables import read_table, write_table
 from footfall.sources.triples import VISIT_COLUMNS, read_triples
 from footfall.sources.versioned import VersionedTable
 
-COVISITATION = "covisitation"
+COVISITATION = "covisitation_words"
 COHORT = "cold_start_cohort"
 
 _MERGED_LINKS = struct(src=LONG, dst=LONG, added=BOOLEAN)
 
 
-def build_covisitation(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Store which items share a visitor in train or validation, unless the stored table is of
-    the same visits."""
+def stored_adjacency(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """The packed graph of the train and validation visits, built unless it is stored for them."""
     visits = read_triples(spark, input_dir, histories.KNOWN_SPLITS).select("user_id", "item_id")
-    build = partial(covisitation, visits)
+    build = partial(packed_adjacency, visits)
     return materialize(spark, output_dir, COVISITATION, build, content_key(visits))
 
 
+def build_covisitation(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Store as bitmaps which items share a visitor in train or validation, and return the links.
+
+    A complete stored table of the same visits is reused.
+    """
+    return adjacency_links(stored_adjacency(spark, input_dir, output_dir))
+
+
 def merge_covisitation(earlier: DataFrame, arrivals: DataFrame, store_dir: str) -> DataFrame:
     """Bring the stored links of the ``earlier`` visits up to date with ``arrivals``.
 
@@ -52,11 +64,14 @@ def stored_cohort(visits: DataFrame, folder: str) -> DataFrame:
 
 
 def export_cold_start(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write the test visits of the 15% of users with the shortest histories, in line order."""
+    """Write the test visits of the 15% of users with the shortest histories, in line order.
+
+    Returns them with their ``position`` in the whole test file, from 0.
+    """
     visits = read_triples(spark, input_dir, ordered=True)
     cold = histories.cohort_slice(visits, stored_cohort(visits, output_dir))
     write_tsv(cold, output_dir, "cold_start_test.tsv", VISIT_COLUMNS, ["line_no"])
-    return cold.select("line_no", *VISIT_COLUMNS, "history_length")
+    return cold.selectExpr("line_no - 1 AS position", *VISIT_COLUMNS, "history_length")
 
 
 def export_examples(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -9,9 +9,7 @@ from footfall.models.history import encoders, inputs, scoring, self_attention
 from footfall.models.layers import load_layers
 from footfall.operators import histories, sampling
 from footfall.operators.covisitation import covisitation_degrees
-from footfall.operators.ordering import number_rows
 from footfall.plans.checkpoints import checkpoint, scratch_folder
-from footfall.plans.stages import concurrently
 from footfall.queries.inputs import dataset_name, visits
 from footfall.sources.tables import read_table
 
@@ -45,19 +43,9 @@ def history_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def cold_start_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported test visits of the 15% of users with the shortest histories.
-
-    The job knows a visit by its line in the test file; here it gets the table's number back.
-    """
-
-    def run_job() -> DataFrame:
-        source = export.export_visits(spark, data_dir, scratch_folder(spark, "triples"))
-        return visit_tables.export_cold_start(spark, source, scratch_folder(spark, "cold-start"))
-
-    test_lines = histories.in_splits(visits(spark, data_dir), "test").select("line_no")
-    exported, lines = concurrently(spark, run_job, lambda: number_rows(test_lines, ["line_no"]))
-    placed = exported.withColumn("position", F.col("line_no") - 1).drop("line_no")
-    return placed.join(lines.rows, "position").select(*exported.columns)
+    """The exported test visits of the 15% of users with the shortest histories."""
+    source = export.export_visits(spark, data_dir, scratch_folder(spark, "triples"))
+    return visit_tables.export_cold_start(spark, source, scratch_folder(spark, "cold-start"))
 
 
 def user_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +151,12 @@ def history_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_training.fit_model(visits(spark, data_dir), output_dir, dataset_name(data_dir))
 
 
+def history_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter of a history model of width 1,024, trained until it converges."""
+    output_dir, dataset = scratch_folder(spark, "model"), dataset_name(data_dir)
+    return history_training.export_model(visits(spark, data_dir), output_dir, dataset)
+
+
 def history_model_tuning(spark: SparkSession, data_dir: str, trials: int = 100) -> DataFrame:
     """One row per setting of the two soft-target weights, with its metrics at 5.
 

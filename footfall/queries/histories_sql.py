@@ -138,8 +138,10 @@ SELECT *, count(*) OVER (PARTITION BY history_length) AS users_with_length FROM
 
 COLD_START_EXPORT = f"""
 WITH {_LENGTHS}
-SELECT line_no, user_id, item_id, frequency, history_length
-FROM visits JOIN cold USING (user_id) WHERE split = 'test'
+SELECT position, user_id, item_id, frequency, history_length
+FROM (SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS position
+      FROM visits WHERE split = 'test')
+JOIN cold USING (user_id)
 """
 
 USER_SEQUENCES = """

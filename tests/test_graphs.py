@@ -5,9 +5,11 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.models.layers import Layer
 from footfall.operators import covisitation, features, histories, neighborhoods
+from footfall.plans.checkpoints import checkpoint
 from footfall.queries.graphs import temporal_edge_scores
 from footfall.schemas import CHECKINS, VISITS
 from tests.support import at, data_dir, read_rows, rows_of
@@ -55,6 +57,38 @@ def test_degrees_under_several_accounts_that_share_many_items(spark, frame):
     assert list(degrees.values()) == [20_001] * 20_000
 
 
+@pytest.fixture(scope="module")
+def crawled(spark):
+    """One account has been to 50,000 items and another to a fifth of them. Each of these items also
+    has a visitor of its own, who has been to one more."""
+    items = spark.range(50_000)
+    own = items.selectExpr("id AS user_id", "explode(array(id, -1 - id)) AS item_id")
+    accounts = items.selectExpr("explode(if(id % 5 = 0, array(-1, -2), array(-1)))", "id")
+    return checkpoint(own.union(accounts))
+
+
+def test_degrees_of_many_items_with_different_audiences(crawled):
+    degrees = covisitation.covisitation_degrees(crawled)
+    assert rows_of(degrees.groupBy(F.col("item_id") >= 0, "degree").count()) == [
+        (False, 2, 50_000),
+        (True, 50_001, 50_000),
+    ]
+
+
+def test_no_task_dominates_the_join_of_a_busy_user(spark, crawled):
+    words = checkpoint(spark.range(50_000 // 64).selectExpr("-1L AS user_id", "id AS word"))
+    met = covisitation.join_within_users(crawled, words)
+    sizes = [size for _, size in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 * words.count()
+    assert len(sizes) >= 8 and max(sizes) < 1.5 * np.mean(sizes)
+
+
+def test_a_busy_users_links_are_stored_64_to_a_row(spark):
+    visits = spark.range(1280).selectExpr("id % 2 AS user_id", "xxhash64(id) AS item_id")
+    adjacency = checkpoint(covisitation.packed_adjacency(visits))
+    assert 64 * adjacency.count() == covisitation.adjacency_links(adjacency).count() == 2 * 640**2
+
+
 def test_every_hop_is_bounded_by_the_seeds_own_time(frame):
     edges = [(f"r{hour}", "u", "b", 5.0, at(hour)) for hour in range(1, 9)]
     edges += [("other", "v", "b", 5.0, at(6.5)), ("future", "v", "c", 5.0, at(7))]

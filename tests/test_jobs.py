@@ -176,6 +176,7 @@ def test_cold_start_export_stores_its_cohort(spark, tmp_path):
     train = "".join(f"{user} 1 1\n" * user for user in range(1, 15))
     for split, text in {"train": train, "validation": "", "test": "2 9 4\n3 5 1\n2 7 1\n"}.items():
         (tmp_path / f"{split}.tsv").write_text(text)
-    visit_tables.export_cold_start(spark, tmp_path, tmp_path)
+    exported = visit_tables.export_cold_start(spark, tmp_path, tmp_path)
+    assert rows_of(exported, "position", "item_id", "history_length") == [(0, 9, 4), (2, 7, 4)]
     assert lines_of(tmp_path / "cold_start_test.tsv") == ["2\t9\t4", "2\t7\t1"]
     assert rows_of(spark.read.parquet(str(tmp_path / visit_tables.COHORT))) == [(1, 1), (2, 4)]
