@@ -16,6 +16,7 @@ from footfall.jobs import (
     end_to_end,
     export,
     factorization,
+    graph_layers,
     graph_tables,
     history_scoring,
     history_training,
@@ -59,6 +60,11 @@ JOBS: dict[str, Callable] = {
     "recommend-businesses": link_prediction.recommend_businesses,
     "recommend-titles": link_prediction.recommend_titles,
     "score-links": link_prediction.score_links,
+    "graph-train": graph_layers.train,
+    "graph-recommend": graph_layers.recommend,
+    "graph-embed": graph_layers.embed_nodes,
+    "graph-score-edges": graph_layers.score_edges,
+    "history-export": history_training.export,
     "history-train": history_training.train,
     "history-tune": history_training.tune,
     "history-recommend": history_scoring.recommend,
@@ -110,7 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name)
             elif dataclasses.is_dataclass(parameter.default):
                 for field in dataclasses.fields(parameter.default):
-                    _add_option(command, field.name, field.type, field.default)
+                    default = getattr(parameter.default, field.name)
+                    _add_option(command, field.name, field.type, default)
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser

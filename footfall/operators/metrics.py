@@ -145,13 +145,22 @@ def metric_variants(lists: DataFrame, truth: DataFrame, k: int = LIST_LENGTH) ->
     )
 
 
-def link_prediction_report(lists: DataFrame, truth: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Mean precision, recall and MAP over all users with truth. AP divides by ``min(k, t)``."""
-    return user_hits(lists, truth, [k]).selectExpr(
-        "count(*) AS users",
-        "avg(hits / k) AS precision_at_k",
-        "avg(hits / truth_rows) AS recall_at_k",
-        "avg(precision_sum / least(k, truth_rows)) AS map_at_k",
+def link_prediction_report(
+    lists: DataFrame, truth: DataFrame, k: int = LIST_LENGTH, **by: Sequence
+) -> DataFrame:
+    """Mean precision, recall and MAP over all users with truth. AP divides by ``min(k, t)``.
+
+    Each keyword names a column that tells sets of lists apart, and gives its values.
+    """
+    for name, values in by.items():
+        truth = truth.withColumn(name, F.explode(F.lit(list(values))))
+    owner = F.struct(*by, "user_id") if by else F.col("user_id")
+    hits = user_hits(lists.withColumn("user_id", owner), truth.withColumn("user_id", owner), [k])
+    return hits.groupBy(*(F.col(f"user_id.{name}").alias(name) for name in by)).agg(
+        F.expr("count(*) AS users"),
+        F.expr("avg(hits / k) AS precision_at_k"),
+        F.expr("avg(hits / truth_rows) AS recall_at_k"),
+        F.expr("avg(precision_sum / least(k, truth_rows)) AS map_at_k"),
     )
 
 

@@ -160,18 +160,21 @@ h{depth} AS (
 )"""
 
 
-PROPAGATE_FEATURES = f"""
-WITH directed AS (
-    SELECT unnest(['user', 'item']) AS kind, unnest([user_id, item_id]) AS node_id,
-           unnest(['item', 'user']) AS to_kind, unnest([item_id, user_id]) AS to_id
-    FROM visits WHERE split = 'train'
-),
+# From the edges in ``directed`` to every node's values in ``h3``.
+THREE_ROUNDS = f"""
 h0 AS (
     SELECT kind, node_id, unnest(range(16)) AS dim, unnest(vec) AS value
     FROM (SELECT kind, node_id, vec FROM node_vectors WHERE kind = 'user'
           UNION ALL SELECT 'item', item_id, vec FROM item_vectors)
 ),
-{_propagation(1)}, {_propagation(2)}, {_propagation(3)}
+{_propagation(1)}, {_propagation(2)}, {_propagation(3)}"""
+
+PROPAGATE_FEATURES = f"""
+WITH directed AS (
+    SELECT unnest(['user', 'item']) AS kind, unnest([user_id, item_id]) AS node_id,
+           unnest(['item', 'user']) AS to_kind, unnest([item_id, user_id]) AS to_id
+    FROM visits WHERE split = 'train'
+), {THREE_ROUNDS}
 SELECT * FROM h3
 """
 
