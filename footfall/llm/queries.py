@@ -1,22 +1,29 @@
 """Each corpus operator with its production settings, over a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.chat import assemble_examples, format_turns
+from footfall.llm.collocations.ranking import find_collocations
 from footfall.llm.decontamination import flag_contamination
 from footfall.llm.exact_dedup import find_exact_duplicates
 from footfall.llm.language import fit_languages, identify_languages
 from footfall.llm.licenses.scan import scan_licenses
 from footfall.llm.mixing import Mixture, plan_mix
 from footfall.llm.near_dedup.detection import find_near_duplicates
+from footfall.llm.packing.sequences import Packing, list_pieces, pack_documents
 from footfall.llm.pii.redaction import fit_pii, redact_pii
 from footfall.llm.pii.synthetic import invented_examples
+from footfall.llm.repair.conversations import audit_repairs, repair_conversations
 from footfall.llm.tables import read_corpus_table, read_documents
 from footfall.llm.toxicity import fit_toxicity, score_toxicity
 from footfall.llm.urls import Rule, judge_urls, keyword_rules, rule_table
 
 MIXTURE = Mixture(weights=(5, 2, 1), volume=1.0, max_epochs=3.0)
+TOKENIZER = "word_bpe_49k.json"
+PACKING = Packing(end_id=2, capacity=4096)
 
 SITE_RULES = (
     Rule("block", "net", "/"),
@@ -107,6 +114,27 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir)).select("doc_id", "licenses", "findings")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum.
+
+    The tokenizer is read from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = list_pieces(pack_documents(read_documents(spark, data_dir), tokenizer, PACKING))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that repair it, and a digest of the result."""
+    return audit_repairs(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of 2 to 5 words that occur 100 times or more."""
+    return find_collocations(read_documents(spark, data_dir))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of a document's id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

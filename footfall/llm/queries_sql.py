@@ -75,3 +75,45 @@ SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(reached) AS compo
 FROM reach LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+               unnest(regexp_split_to_array(
+                   translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                   '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), counts AS (
+    SELECT lang, phrase, size, count(*) AS f
+    FROM (
+        SELECT lang, size,
+               unnest([array_to_string(words[i : i + size - 1], ' ')
+                       FOR i IN generate_series(1, len(words) - size + 1)]) AS phrase
+        FROM pieces, range(1, 6) sizes(size)
+    )
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, phrase, size, f AS a, string_split(phrase, ' ') AS words
+    FROM counts WHERE size > 1 AND f >= 100
+), cuts AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, rest.f AS r, n,
+           (1000::HUGEINT * a * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts rest ON rest.lang = c.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
+    JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) totals
+        ON totals.lang = c.lang
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = c.lang AND longer.size > c.size AND longer.a >= c.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' ')
+    )
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM cuts QUALIFY rank <= 2000
+"""

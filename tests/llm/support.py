@@ -4,12 +4,11 @@ import os
 import random
 import string
 
-import duckdb
 import pyarrow as pa
 
 from footfall.llm.rows import BROADCAST_ROWS
 from footfall.llm.tables import SCHEMAS
-from tests.support import CRAMPED
+from tests.support import CRAMPED, sql_connection
 
 DOCS = "doc_id long, text string"
 NO_BROADCASTS = {**CRAMPED, BROADCAST_ROWS: 0}
@@ -47,7 +46,7 @@ def by_id(df, column: str = "doc_id") -> dict:
 
 def run_corpus_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the corpus tables of a data set."""
-    with duckdb.connect() as connection:
+    with sql_connection() as connection:
         for name in SCHEMAS:
             connection.read_parquet(os.path.join(folder, f"{name}.parquet")).create_view(name)
         return pa.table(connection.sql(sql))
@@ -55,7 +54,7 @@ def run_corpus_sql(folder: str, sql: str) -> pa.Table:
 
 def sql_over(sql: str, **frames) -> pa.Table:
     """Run DuckDB SQL over small DataFrames."""
-    with duckdb.connect() as connection:
+    with sql_connection() as connection:
         for name, df in frames.items():
             connection.register(name, df.toArrow())
         return pa.table(connection.sql(sql))
