@@ -40,45 +40,44 @@ class PhraseGraph:
     paths: DataFrame
     ends: DataFrame
     order: int
+    min_count: int
 
     @classmethod
-    def of(cls, pieces: DataFrame, order: int, rounds: int) -> "PhraseGraph":
+    def of(cls, pieces: DataFrame, order: int, min_count: int, rounds: int) -> "PhraseGraph":
         """Build the graph of weighted pieces, and compact its unary paths in up to ``rounds``.
 
-        A round at most doubles a path. A longer one stays in several rows, which changes no count.
+        Only edges of at least ``min_count`` form paths; the others matter as flow alone and stay
+        single. A round at most doubles a path. A longer one stays in several rows, which changes no
+        count.
         """
         words = pieces.withColumn("words", F.split("piece", " "))
         edges = F.coalesce(_phrases_of("words", order), F.array())
         phrases = F.explode(F.array_append(edges, last_words("piece", order - 1))).alias("phrase")
+        grams = _add_up(words.select("lang", phrases, "weight"))
         size = F.coalesce(F.array_size(F.split("phrase", " ")), F.lit(0))
-        grams = checkpoint(_add_up(words.select("lang", phrases, "weight")).withColumn("size", size))
-        edges, ends = grams.where(F.col("size") == order), grams.where(F.col("size") < order)
-        return cls(_compact(edges.drop("size"), ends, order - 1, rounds), ends, order)
+        grams = checkpoint(grams.withColumn("size", size))
+        edges, ends = grams.where(f"size = {order}").drop("size"), grams.where(f"size < {order}")
+        is_solid = F.col("weight") >= min_count
+        paths = _compact(edges.where(is_solid), ends, order - 1, rounds)
+        return cls(paths.union(edges.where(~is_solid)), ends, order, min_count)
 
-    def counts(self, min_count: int) -> tuple[DataFrame, DataFrame]:
+    def counts(self) -> tuple[DataFrame, DataFrame]:
         """Every ``phrase`` of at least ``min_count``, with its ``size`` and its count as ``weight``;
         and each language's number of words ``n``."""
         paths = self.paths.withColumn("words", F.split("phrase", " "))
-
-        def along(rows: DataFrame, size: int) -> DataFrame:
-            phrase = F.explode(_phrases_of("words", size)).alias("phrase")
-            return rows.select("lang", phrase, "weight")
-
-        # Whatever enters a node inside a path leaves it by that path, so its count needs no sum.
-        trimmed = paths.withColumn("words", F.slice("words", 2, F.size("words") - 2))
-        inner = along(trimmed, self.order - 1)
-        levels = {self.order: along(paths.where(F.col("weight") >= min_count), self.order)}
-        longer = self.paths
+        phrase = F.explode(_phrases_of("words", self.order)).alias("phrase")
+        is_frequent = F.col("weight") >= self.min_count
+        levels = {self.order: paths.select("lang", phrase, "weight")}
         for size in range(self.order - 1, 0, -1):
-            flow = longer.withColumn("phrase", first_words("phrase", size))
+            flow = levels[size + 1].withColumn("phrase", first_words("phrase", size))
             ending = self.ends.where(F.col("size") >= size)
-            level = _add_up(combine(flow, ending.withColumn("phrase", last_words("phrase", size))))
-            levels[size] = longer = checkpoint(level.union(inner) if longer is self.paths else level)
+            corrections = ending.withColumn("phrase", last_words("phrase", size))
+            levels[size] = checkpoint(_add_up(combine(flow, corrections)))
 
         phrases = combine(*(rows.withColumn("size", F.lit(size)) for size, rows in levels.items()))
         words = combine(levels[1], self.ends.where("size = 0"))
         totals = words.groupBy("lang").agg(F.sum("weight").alias("n"))
-        return checkpoint(phrases.where(F.col("weight") >= min_count)), checkpoint(totals)
+        return checkpoint(phrases.where(is_frequent)), checkpoint(totals)
 
 
 def _phrases_of(words: str, size: int) -> Column:

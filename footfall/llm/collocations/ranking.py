@@ -49,8 +49,8 @@ def find_collocations(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> Da
     rows.
     """
     pieces = weighted_pieces(docs, rules.min_count, rules.max_buckets)
-    graph = PhraseGraph.of(pieces, rules.max_words, rules.compaction_rounds)
-    counts, totals = graph.counts(rules.min_count)
+    graph = PhraseGraph.of(pieces, rules.max_words, rules.min_count, rules.compaction_rounds)
+    counts, totals = graph.counts()
     candidates = counts.where("size > 1").withColumnRenamed("weight", "a")
 
     cuts = _outermost(candidates, rules.nested_percent).join(totals, "lang")

@@ -84,13 +84,13 @@ def test_an_empty_table_has_no_collocations(frame):
 def test_unary_paths_become_one_row_and_end_where_pieces_branch_start_or_end(frame):
     passage = prose("passage", 30)
     pieces = {passage: 2, "a b c d e": 1, "x c d e f": 1, "p q r s t": 1, "q r": 1, "o o o o": 3}
-    graph = PhraseGraph.of(frame([("en", *piece) for piece in pieces.items()], PIECES), 3, 40)
+    graph = PhraseGraph.of(frame([("en", *piece) for piece in pieces.items()], PIECES), 3, 1, 40)
     assert dict(rows_of(graph.paths, "phrase", "weight")) == {
         passage: 2, "a b c d": 1, "x c d": 1, "c d e": 2, "d e f": 1, "p q r": 1, "q r s t": 1,
         "o o o": 6,
     }
     expected = count_phrases(list(Counter(pieces).elements()), 3)
-    counts, totals = graph.counts(1)
+    counts, totals = graph.counts()
     assert {tuple(row.phrase.split()): row.weight for row in counts.collect()} == expected
     assert rows_of(totals) == [("en", 89)]
 
