@@ -33,11 +33,13 @@ def last_words(phrase: str, count: int | str) -> Column:
 class PhraseGraph:
     """``paths`` of edges that share a ``weight``, each as one ``phrase``; and the pieces' ``ends``.
 
+    Edges below ``min_count`` matter as flow alone, so they stay single ``rare_edges``.
     An end is the last ``order - 1`` words of a piece, or all of a shorter one, with their number as
     ``size``. An end of size 0 stands for words that lie in no piece.
     """
 
     paths: DataFrame
+    rare_edges: DataFrame
     ends: DataFrame
     order: int
     min_count: int
@@ -46,9 +48,7 @@ class PhraseGraph:
     def of(cls, pieces: DataFrame, order: int, min_count: int, rounds: int) -> "PhraseGraph":
         """Build the graph of weighted pieces, and compact its unary paths in up to ``rounds``.
 
-        Only edges of at least ``min_count`` form paths; the others matter as flow alone and stay
-        single. A round at most doubles a path. A longer one stays in several rows, which changes no
-        count.
+        A round at most doubles a path. A longer one stays in several rows, which changes no count.
         """
         words = pieces.withColumn("words", F.split("piece", " "))
         edges = F.coalesce(_phrases_of("words", order), F.array())
@@ -59,7 +59,7 @@ class PhraseGraph:
         edges, ends = grams.where(f"size = {order}").drop("size"), grams.where(f"size < {order}")
         is_solid = F.col("weight") >= min_count
         paths = _compact(edges.where(is_solid), ends, order - 1, rounds)
-        return cls(paths.union(edges.where(~is_solid)), ends, order, min_count)
+        return cls(paths, edges.where(~is_solid), ends, order, min_count)
 
     def counts(self) -> tuple[DataFrame, DataFrame]:
         """Every ``phrase`` of at least ``min_count``, with its ``size`` and its count as ``weight``;
@@ -67,7 +67,7 @@ class PhraseGraph:
         paths = self.paths.withColumn("words", F.split("phrase", " "))
         phrase = F.explode(_phrases_of("words", self.order)).alias("phrase")
         is_frequent = F.col("weight") >= self.min_count
-        levels = {self.order: paths.select("lang", phrase, "weight")}
+        levels = {self.order: paths.select("lang", phrase, "weight").union(self.rare_edges)}
         for size in range(self.order - 1, 0, -1):
             flow = levels[size + 1].withColumn("phrase", first_words("phrase", size))
             ending = self.ends.where(F.col("size") >= size)
