@@ -54,11 +54,11 @@ def readable(text: ColumnOrName) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+def text_chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive, non-empty slices of a column without nulls. No text is ever cut."""
     texts = contiguous(texts)
     ends = np.cumsum(to_numpy(pc.binary_length(texts)) + _ROW_BYTES)
-    starts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
     for start, stop in pairwise([*starts, len(texts)]):
         yield texts[start:stop]
 

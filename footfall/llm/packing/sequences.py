@@ -7,7 +7,7 @@ into open windows, and hands each window on as soon as it is full.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched
+from itertools import accumulate, batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,8 @@ from footfall.llm.packing.windows import OpenWindows, Piece, Window, fill, power
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
 _SEQUENCES = pa.schema({"n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)})
 _BATCH_TOKENS = 1 << 20
+# The larger a chunk of texts is, the fewer of its words are distinct.
+_CHUNK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def _pack_partition(batches, definition: str, packing: Packing) -> Iterator[pa.R
     def documents() -> Iterator[Piece]:
         encode, end = TextEncoder(definition), np.array([packing.end_id], TOKEN)
         for batch in batches:
-            encoded = (ids for chunk in text_chunks(batch["text"]) for ids in encode(chunk))
+            encoded = chain.from_iterable(map(encode, text_chunks(batch["text"], _CHUNK_BYTES)))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end], dtype=TOKEN))
 

@@ -1,63 +1,109 @@
 """Token ids of whole texts, by a ready-made tokenizer of the ``tokenizers`` library."""
 
 import os
-from array import array
+import string
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from footfall.functions.arrow import to_numpy
-from footfall.llm.batches import split_words
+from footfall.llm.batches import Words, split_words
 
 # Ids travel as little-endian unsigned 32-bit numbers.
 TOKEN = np.dtype("<u4")
 
-_MEMORY_BYTES = 128 << 20
-_BYTES_PER_WORD, _BYTES_PER_LETTER = 150, 4
-_PROBE = " It's 2  words,\tthen\nMORE\r\n(x)\x0b́y\x0c'll ΟΔΟΣ . "
+_MEMORY_BYTES = 32 << 20
+_SENTENCE_MARKS = ".,;:!?"
+# The Latin, Greek and Cyrillic letters, none of which combines with the one before it.
+_LETTERS = string.ascii_letters + "".join(
+    filter(str.isalpha, map(chr, (*range(0xC0, 0x250), *range(0x386, 0x482))))
+)
+_PROBES = [
+    " It's 2  words,\tthen\nMORE?!\r\n(x)\x0b́y\x0c'll ΟΔΟΣ . ",
+    f"{_LETTERS} {'. '.join(_LETTERS)}",
+    " ".join(map("".join, pairwise(_LETTERS))),
+]
 
 
 class TextEncoder:
     """Encodes texts within one task. The tokenizer adds no special tokens and cuts nothing off.
 
-    A tokenizer that drops white space gives a text the ids of its words in turn. It then sees each
-    distinct word only once, which is several times faster. Any other tokenizer sees whole texts.
+    A tokenizer that drops case and white space, and sets sentence marks apart, gives a text the ids
+    of its words in turn. It then sees each distinct word only once, and a word of plain letters goes
+    straight to its model, which is several times faster. Probe texts show whether that gives the
+    tokenizer's own ids. If not, it sees whole texts.
     """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *words = self._encode([_PROBE, *_PROBE.split()])
-        self.by_word = whole == b"".join(words)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._spellings = {}
+        for letter in _LETTERS if tokenizer.normalizer and tokenizer.pre_tokenizer else "":
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+            if len(parts) == 1:
+                self._spellings[ord(letter)] = parts[0][0]
+        self._plain_letters = "".join(map(chr, self._spellings))
+        self._forget()
+        self.by_word = self._by_word(pa.array(_PROBES)).equals(self._whole(_PROBES))
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text of a column without nulls."""
-        if not self.by_word:
-            return [np.frombuffer(ids, np.uintc) for ids in self._encode(texts.to_pylist())]
+        encoded = self._by_word(texts) if self.by_word else self._whole(texts.to_pylist())
+        ids = to_numpy(encoded.values)
+        return [ids[start:stop] for start, stop in pairwise(encoded.offsets.to_pylist())]
+
+    def _whole(self, texts: list[str]) -> pa.ListArray:
+        encode = self._tokenizer.encode_batch_fast
+        return _id_lists(encode([text], add_special_tokens=False)[0].ids for text in texts)
+
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
-        spelled = self._recall(words.vocabulary.to_pylist()).take(words.ids)
-        bounds = to_numpy(spelled.offsets)[np.searchsorted(words.rows, np.arange(len(texts) + 1))]
-        ids = to_numpy(spelled.values)
-        return [ids[start:stop] for start, stop in pairwise(bounds)]
+        stems = pc.ascii_lower(pc.ascii_rtrim(words.vocabulary, _SENTENCE_MARKS))
+        marks = pc.utf8_ltrim(words.vocabulary, self._plain_letters)
+        apart = pc.binary_join_element_wise(stems, marks, " ")
+        parts = split_words(pc.if_else(self._is_plain(stems), apart, words.vocabulary))
+        by_word = _concatenate(self._recall(parts.vocabulary), parts, len(words.vocabulary))
+        return _concatenate(by_word, words, len(texts))
 
-    def _recall(self, words: list[str]) -> pa.ListArray:
+    def _is_plain(self, words: pa.Array) -> pa.Array:
+        return pc.equal(pc.utf8_ltrim(words, self._plain_letters), "")
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from a memory of bounded size."""
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        self._known_bytes += _BYTES_PER_WORD * len(new) + _BYTES_PER_LETTER * sum(map(len, new))
-        encoded = list(map(self._known.get, words))
-        ids = np.frombuffer(b"".join(encoded), np.uintc)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, encoded)]) // ids.itemsize, ids)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        if self._known.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        merged = pa.concat_arrays([self._known, words]).dictionary_encode()
+        new, places = merged.dictionary[len(self._known) :], merged.indices[len(self._known) :]
+        is_plain, tokenize = to_numpy(self._is_plain(new)), self._tokenizer.model.tokenize
+        plain = new.filter(is_plain).to_pylist()
+        spelled = (word if word.isascii() else word.translate(self._spellings) for word in plain)
+        others = self._whole(new.filter(~is_plain).to_pylist())
+        learned = pa.concat_arrays([others, _id_lists([t.id for t in tokenize(w)] for w in spelled)])
+        in_order = learned.take(np.argsort(np.argsort(is_plain, kind="stable")))
+        self._known, self._ids = merged.dictionary, pa.concat_arrays([self._ids, in_order])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        self._known, self._ids = pa.array([], pa.string()), _id_lists([])
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, bounds = [], [0]
+    for own in lists:
+        ids += own
+        bounds.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, np.uint32))
+
+
+def _concatenate(ids: pa.ListArray, words: Words, texts: int) -> pa.ListArray:
+    """The ids of each of some texts, given those of their vocabulary."""
+    in_turn = ids.take(words.ids)
+    bounds = to_numpy(in_turn.offsets)[np.searchsorted(words.rows, np.arange(texts + 1))]
+    return pa.ListArray.from_arrays(bounds, in_turn.values)
