@@ -1,12 +1,13 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-1. A window as wide as a shingle starts at every word of a document, and each gets a SimHash.
-2. A multi-index yields every window whose fingerprint is within a Hamming radius of an anchor's.
+1. Windows about as long as the items start at every word of a document, and each gets a SimHash of
+   its word pairs. Their lengths come in classes, and an item takes the longest class that fits into
+   the shortest passage that could count as a copy of it.
+2. A multi-index yields every window whose fingerprint is within a Hamming radius of one of an item.
 3. All passages around such a window are compared with the item on exact, weighted word shingles.
 
-An item's anchors are its heaviest shingles, so many that the others together stay below the
-threshold. A passage that reaches the threshold therefore holds an anchor verbatim, as a window at
-distance 0. It is found however the copy was edited or shortened, and whatever the radius.
+No finding is false. A verbatim or shortened copy is always found, and so is any other that leaves
+one window intact. A copy that is edited throughout is found if a window stays within the radius.
 """
 
 from collections.abc import Sequence
@@ -16,13 +17,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import simhash
-from footfall.llm.rows import row_key, stored_lookup, without
+from footfall.llm.rows import fetch_all, row_key, stored_lookup, without
 from footfall.llm.simhash import MultiIndex
 from footfall.operators.groups import as_lookup
-from footfall.operators.ordering import combine, number_rows
 from footfall.plans.checkpoints import checkpoint
 
+# The lengths of windows in words. All but the first have an odd number of pairs, so no vote ties.
+WIDTHS = (1, 2, 4, 6, 12, 24, 48)
+
 _DIGITS = 9
+# The blocks of the scripts that have no spaces: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_WORD = (
+    rf"[a-z0-9]++(?![^\x00-\x7F])|[{_LETTERS}&&[^{_UNSPACED}]]++|[{_LETTERS}&&[{_UNSPACED}]]"
+)
 
 
 @dataclass(frozen=True)
@@ -32,8 +41,8 @@ class OverlapRules:
     It must hold ``threshold`` of the weight of the item's distinct ``shingle_words``-word
     shingles. A shingle weighs ln(1 + items / items that have it), so that instructions which many
     items share count for little. Inserted words stretch a copy, so a passage may exceed the item's
-    length by the share ``1 - threshold`` at either end. At most ``index_rows`` index entries are
-    broadcast at once; a larger benchmark takes several passes over the documents.
+    length by the share ``1 - threshold`` at either end. An index of up to ``index_rows`` entries is
+    broadcast, and a larger one is partitioned together with the documents' fingerprints.
     """
 
     shingle_words: int = 5
@@ -47,10 +56,11 @@ def find_overlaps(
 ) -> DataFrame:
     """The evidence: ``doc_id``, ``item_id``, ``similarity`` and the best ``passage`` of each pair.
 
-    Words are lower-cased runs of letters, marks and digits. Texts of any length are searched
-    whole. A text or item that is null or has under two words matches nothing, and an item shorter
-    than a shingle must occur verbatim. Repeated documents or items count once, and null ids are
-    carried along. Other columns are ignored, and an empty table on either side gives no rows.
+    Words are lower-cased runs of letters, marks and digits, or single characters in a script
+    without spaces. Texts of any length are searched whole. A text or item that is null or has no
+    word matches nothing, and an item shorter than a shingle must occur verbatim. Of equally good
+    passages the first is reported. Repeated documents or items count once, and null ids are carried
+    along. Other columns are ignored, and an empty table on either side gives no rows.
     """
     found = _overlaps(docs, benchmark, rules)
     return found.select(F.col("key.id").alias("doc_id"), "item_id", "similarity", "passage")
@@ -87,141 +97,142 @@ def drop_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 1)
     length = F.size("words")
     measures = {
         "item": F.monotonically_increasing_id(),
         "length": length,
         "span": F.least(length, F.lit(rules.shingle_words)),
-        "reach": length + 2 * F.ceil(length * (1 - rules.threshold)).cast("int"),
+        "reach": length + 2 * F.ceil(F.round(length * (1 - rules.threshold), _DIGITS)).cast("int"),
     }
-    shingles = _weighted_shingles(checkpoint(items.distinct().withColumns(measures)))
-    weights = shingles.groupBy("item", "item_id", "span", "reach").agg(
-        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
-        F.sum("weight").alias("total_weight"),
+    items = benchmark.select("item_id", _words("text").alias("words")).where(length > 0)
+    items = checkpoint(items.distinct().withColumns(measures))
+    shingles = _weighted_shingles(items)
+    classed = items.join(_window_widths(shingles, rules.threshold), "item")
+    regions = checkpoint(_candidate_regions(docs, classed, rules))
+
+    suspects = fetch_all(docs.select("doc_id", "text"), regions.select("key").distinct())
+    texts = checkpoint(suspects.select("key", _words("row.text").alias("words")))
+    best = _best_starts(texts.join(stored_lookup(regions), "key"), shingles)
+    best = stored_lookup(best.where(F.col("similarity") >= rules.threshold))
+    passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("reach")), " ")
+    return (
+        texts.join(best, "key")
+        .groupBy("key", "item_id")
+        .agg(F.max(F.struct("similarity", -F.col("start"), passage.alias("passage"))).alias("best"))
+        .select("key", "item_id", "best.similarity", "best.passage")
     )
-    regions = _candidate_regions(docs, _anchors(shingles, rules.threshold), rules)
-    passages = _best_passages(regions.join(checkpoint(weights), "item"))
-    evidence = F.struct("similarity", "passage")
-    best = passages.groupBy("key", "item_id").agg(F.max(evidence).alias("best"))
-    return best.select("key", "item_id", "best.*").where(F.col("similarity") >= rules.threshold)
 
 
 def _weighted_shingles(items: DataFrame) -> DataFrame:
-    """Each distinct ``shingle`` of each item, with its first ``offset`` and its ``weight``."""
-    placed = F.posexplode(_shingles(F.col("words"), F.col("span"))).alias("offset", "shingle")
-    shingles = items.select("*", placed).groupBy(*items.drop("words").columns, "shingle")
-    shingles = shingles.agg(F.min("offset").alias("offset"))
+    """Each distinct ``shingle`` of each item, with its ``share`` of the item's weight."""
+    placed = items.withColumn("at", F.explode(_starts(F.col("words"), F.col("span"))))
+    shingles = checkpoint(placed.select("item", "item_id", "span", _shingle()).distinct())
     weight = F.log1p(items.count() / F.count("*")).alias("weight")
-    return checkpoint(shingles.join(as_lookup(shingles.groupBy("shingle").agg(weight)), "shingle"))
-
+    weighted = shingles.join(as_lookup(shingles.groupBy("shingle").agg(weight)), "shingle")
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("item"))
+    return checkpoint(weighted.withColumn("share", share).drop("weight"))
 
-def _anchors(shingles: DataFrame, threshold: float) -> DataFrame:
-    """The shingles of which a matching passage must hold one, with the ``width`` of their window.
 
-    Among equal weights the longer go first, since documents hold those less often by chance.
-    """
-    item = Window.partitionBy("item")
-    lightest_first = item.orderBy("weight", F.length("shingle"), "offset")
-    share = F.sum("weight").over(lightest_first) / F.sum("weight").over(item)
-    # A similarity is rounded, so it may reach the threshold from just below.
-    needed = shingles.withColumn("share", share).where(F.col("share") >= threshold - 10**-_DIGITS)
-    return needed.withColumn("width", F.least("span", F.lit(simhash.MAX_WORDS)))
+def _window_widths(shingles: DataFrame, threshold: float) -> DataFrame:
+    """Each item's ``width``. A copy needs at least as many shingles as its heaviest ones take."""
+    heaviest_first = Window.partitionBy("item").orderBy(F.desc("share"), "shingle")
+    before = F.round(F.sum("share").over(heaviest_first) - F.col("share"), _DIGITS)
+    needed = shingles.withColumn("before", before).where(F.col("before") < threshold)
+    shortest = F.count("*") + F.max("span") - 1
+    fitting = (F.when(shortest >= width, width) for width in reversed(WIDTHS))
+    return needed.groupBy("item").agg(F.coalesce(*fitting).alias("width"))
 
 
-def _candidate_regions(docs: DataFrame, anchors: DataFrame, rules: OverlapRules) -> DataFrame:
-    """``key``, ``item`` and the words of each ``region`` in which a window is near an anchor.
+def _candidate_regions(docs: DataFrame, items: DataFrame, rules: OverlapRules) -> DataFrame:
+    """Each ``key`` and ``item`` with the words ``first`` to ``last`` around windows that are near.
 
-    Windows live only inside the scan: they meet the broadcast index there, and nothing but the
-    regions is shuffled.
+    The documents are scanned once. With a broadcast index, their windows never leave that scan.
     """
-    own, theirs, width = F.col("fingerprint"), F.col("item_fingerprint"), F.col("width")
-    hashed = anchors.withColumn("hashes", _hashes(F.split("shingle", " ")))
-    marked = hashed.withColumn("item_fingerprint", _fingerprint(F.lit(0), rules))
-    marked = marked.select("item", "offset", "length", "span", "reach", width, theirs)
-    indexed = number_rows(marked, ["item", "offset"])
-    widths = sorted(row.width for row in indexed.rows.select(width).distinct().collect())
-    probes = _document_windows(docs, widths or [1], rules).select(
-        "key", "words", "start", own, F.explode(rules.index.keys(own, width)).alias("block")
+    items = checkpoint(items)
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [1]
+    # Documents have a window at every word, so a long item can do with one at every few.
+    stride = F.expr("least(1 + length DIV 64, 8)")
+    own = _windows(items.withColumnRenamed("width", "own_width"), widths).where("width = own_width")
+    own = own.where((F.col("start") % stride == 0) | F.expr("start + width = length")).selectExpr(
+        "item", "length", "span", "reach", "width", "start AS offset", "fingerprint AS filed"
+    )
+    own, width, filed = checkpoint(own), F.col("width"), F.col("filed")
+    index = own.withColumn("block", F.explode(rules.index.nearby_keys(filed, width))).drop("width")
+    if own.count() * rules.index.keys_per_fingerprint <= rules.index_rows:
+        index = F.broadcast(index)
+
+    fingerprint = F.col("fingerprint")
+    probes = _windows(docs.select(row_key(), _words("text").alias("words")), widths).select(
+        "key", "start", fingerprint, F.explode(rules.index.keys(fingerprint, width)).alias("block")
+    )
+    is_near = simhash.distance(fingerprint, filed) <= rules.index.radius
+    near = probes.join(index, "block").where(is_near)
+    # Where the item would begin is rounded, so that the windows of one copy name the same region.
+    origin = "int(floor((start - offset) / length)) * length"
+    bounds = f"greatest({origin} - reach, 0) AS first", f"{origin} + 2 * length + reach AS last"
+    return near.selectExpr("key", "item", "span", "reach", *bounds).distinct()
+
+
+def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each row once per ``start`` and ``width`` that fit its ``words``, with a ``fingerprint``."""
+    start, pair_counts = F.col("start"), [width - 1 for width in widths if width > 1]
+    pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
+    features = [F.coalesce(F.get("pairs", start + at), F.lit(0)) for at in range(widths[-1] - 1)]
+    fingerprints = simhash.running_fingerprints(features, pair_counts)
+    if widths[0] == 1:
+        alone = F.shiftrightunsigned(F.xxhash64(F.get("words", start)), 64 - simhash.BITS)
+        fingerprints.insert(0, alone)
+    names = [f"fingerprint_{width}" for width in widths]
+    return (
+        texts.withColumn("pairs", pairs)
+        .withColumn("start", F.explode(_starts(F.col("pairs"), F.lit(widths[0]))))
+        .select("*", *(column.alias(name) for name, column in zip(names, fingerprints)))
+        .select("*", F.posexplode(F.array(*names)).alias("place", "fingerprint"))
+        .withColumn("width", F.lit(list(widths))[F.col("place")])
+        .where(start + F.col("width") <= F.size("pairs"))
     )
-    entries = indexed.rows.withColumn("block", F.explode(rules.index.nearby_keys(theirs, width)))
-
-    # A region covers every passage that holds the window. It is placed by where the item would
-    # begin, so that all windows of an unbroken copy name the same region.
-    margin = F.col("reach") - F.col("span")
-    first = F.greatest(F.col("start") - F.col("offset") - margin, F.lit(0))
-    region = F.slice("words", first + 1, F.col("length") + 2 * margin).alias("region")
-    per_pass = max(1, rules.index_rows // rules.index.keys_per_fingerprint)
-
-    def search(low: int) -> DataFrame:
-        part = entries.where(F.col("position").between(low, low + per_pass - 1))
-        met = probes.join(F.broadcast(part), "block")
-        near = met.where(simhash.distance(own, theirs) <= rules.index.radius)
-        return near.select("key", "item", region)
-
-    return combine(*map(search, range(0, max(1, indexed.total), per_pass))).distinct()
 
 
-def _best_passages(regions: DataFrame) -> DataFrame:
-    """Each region's ``passage`` of up to ``reach`` words with the highest ``similarity``.
+def _best_starts(regions: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Per document and item, the ``start`` of the ``reach`` words with the highest ``similarity``.
 
-    A passage loses nothing by moving on to its first shared shingle, so only those starts count.
+    An occurrence of a shingle counts for a range of starts, which begins after the occurrence
+    before it. So the similarity is a running sum of shares that come and go.
     """
-    places, reach, span = F.col("places"), F.col("reach"), F.col("span")
-
-    def place_in_item(shingle: Column) -> Column:
-        return F.array_position(F.map_keys("weights"), shingle).cast("int")
-
-    def scored(place: Column, at: Column) -> Column:
-        held = F.array_remove(F.array_distinct(F.slice(places, at + 1, reach - span + 1)), 0)
-        weights = F.map_values("weights")
-        weight = F.aggregate(held, F.lit(0.0), lambda total, one: total + weights[one - 1])
-        similarity = F.round(weight / F.col("total_weight"), _DIGITS)
-        return F.when(place > 0, F.struct(similarity.alias("similarity"), at.alias("at")))
-
-    placed = F.transform(_shingles(F.col("region"), span), place_in_item)
-    passage = F.array_join(F.slice("region", F.col("best.at") + 1, reach), " ")
-    return (
-        regions.withColumn("places", placed)
-        .withColumn("best", F.array_max(F.transform(places, scored)))
-        .select("key", "item_id", "best.similarity", passage.alias("passage"))
+    places = F.explode(F.sequence("first", F.greatest("first", F.least("last", F.size("words")))))
+    shares = stored_lookup(shingles.drop("span"))
+    matches = (
+        regions.withColumn("at", places)
+        .select("key", "item", "at", "reach", "span", _shingle())
+        .join(shares, ["item", "shingle"])
+        .distinct()
+        .repartition("key", "item")
     )
-
-
-def _document_windows(docs: DataFrame, widths: Sequence[int], rules: OverlapRules) -> DataFrame:
-    """The windows of all ``widths`` at every ``start``, with their text's ``key`` and ``words``."""
+    pair = ["key", "item", "item_id", "reach"]
+    previous = F.lag("at").over(Window.partitionBy(*pair, "shingle").orderBy("at"))
+    changes = """inline(array(
+        struct(greatest(previous + 1, at + span - reach, 0) AS start, share),
+        struct(at + 1 AS start, -share AS share)
+    ))"""
+    similarity = F.round(F.sum("share").over(Window.partitionBy(*pair).orderBy("start")), _DIGITS)
     return (
-        docs.select(row_key(), _words().alias("words"))
-        .withColumn("hashes", _hashes(F.col("words")))
-        .withColumn("width", F.explode(F.array(*map(F.lit, widths))))
-        .withColumn("start", F.explode(_starts(F.col("hashes"), F.col("width"))))
-        .withColumn("fingerprint", _fingerprint(F.col("start"), rules))
+        matches.withColumn("previous", previous)
+        .selectExpr(*pair, changes)
+        .withColumn("similarity", similarity)
+        .groupBy(*pair)
+        .agg(F.expr("min_by(struct(similarity, start), (-similarity, start)) AS best"))
+        .select(*pair, "best.*")
     )
 
 
-def _fingerprint(start: Column, rules: OverlapRules) -> Column:
-    """The SimHash of ``width`` of a row's ``hashes``. Each word is hashed with its place, or the
-    articles and prepositions that all windows contain would make their fingerprints alike."""
-    width = F.col("width")
-    features = [
-        F.when(width > at, F.xxhash64(F.get("hashes", start + at), F.lit(at))).otherwise(0)
-        for at in range(min(rules.shingle_words, simhash.MAX_WORDS))
-    ]
-    return simhash.fingerprint(features, width)
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def _shingles(words: Column, span: Column) -> Column:
-    return F.transform(
-        _starts(words, span), lambda at: F.array_join(F.slice(words, at + 1, span), " ")
-    )
+def _shingle() -> Column:
+    """The digest of the ``span`` words from ``at``, which gives every shingle the same size."""
+    words = F.slice("words", F.col("at") + 1, F.col("span"))
+    return F.unhex(F.sha2(F.array_join(words, " "), 256)).alias("shingle")
 
 
 def _starts(values: Column, length: Column) -> Column:

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, combinations, pairwise
+from functools import reduce
+from itertools import batched, combinations, pairwise, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,34 +11,35 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import add_up, long_array
 
 BITS = 60
-MAX_WORDS = 63
+MAX_FEATURES = 63
 
 _EVERY_THIRD_BIT = sum(1 << bit for bit in range(0, BITS, 3))
 _EVERY_SIXTH_BIT = sum(1 << bit for bit in range(0, BITS, 6))
 
 
-def fingerprint(hashes: Sequence[Column], words: Column) -> Column:
-    """The bits that more than half of a window's word hashes set (Charikar, 2002).
+def running_fingerprints(features: Sequence[Column], counts: Sequence[int]) -> list[Column]:
+    """For each of the ascending ``counts``, the bits that more than half of that many leading
+    ``features`` set (Charikar, 2002). No count may exceed ``MAX_FEATURES``.
 
-    ``hashes`` holds the hashes of the ``words`` words, padded with zeros to at most ``MAX_WORDS``.
-
-    Many vote counters share a long, so that one addition advances them all. Runs of seven words
-    are counted in 3-bit counters, and the runs are summed in 6-bit counters. There is no lambda,
-    so Spark compiles all of it, and each run is a shared subexpression with a method of its own.
+    The vote sums run on from one count to the next, so every feature is added once. Many counters
+    share a long, so that one addition advances them all: runs of seven features are counted in
+    three bits, and the runs are summed in six. There is no lambda, so Spark compiles all of it, and
+    each sum is a shared subexpression with a method of its own.
     """
-    won = []
-    for phase in range(3):
-        runs = [
-            add_up(F.shiftright(value, phase).bitwiseAND(_EVERY_THIRD_BIT) for value in run)
-            for run in batched(hashes, 7)
-        ]
-        for half in (0, 3):
-            votes = add_up(F.shiftright(run, half).bitwiseAND(7 * _EVERY_SIXTH_BIT) for run in runs)
-            # With this head start, a counter reaches its top bit exactly when it has a majority.
-            votes += (31 - F.shiftright(words, 1)) * F.lit(_EVERY_SIXTH_BIT)
-            bit = phase + half
-            won.append(F.shiftright(votes, 5 - bit).bitwiseAND(_EVERY_SIXTH_BIT << bit))
-    return add_up(won)
+    votes, fingerprints = [F.lit(0)] * 6, []
+    for start, count in pairwise([0, *counts]):
+        for run, phase in product(batched(features[start:count], 7), range(3)):
+            narrow = add_up(F.shiftright(one, phase).bitwiseAND(_EVERY_THIRD_BIT) for one in run)
+            for half in (0, 3):
+                votes[phase + half] += F.shiftright(narrow, half).bitwiseAND(7 * _EVERY_SIXTH_BIT)
+        # With this head start, a counter reaches its top bit exactly when it has a majority.
+        head_start = (31 - count // 2) * _EVERY_SIXTH_BIT
+        won = (
+            F.shiftright(total + head_start, 5 - bit).bitwiseAND(_EVERY_SIXTH_BIT << bit)
+            for bit, total in enumerate(votes)
+        )
+        fingerprints.append(reduce(lambda bits, more: bits.bitwiseOR(more), won))
+    return fingerprints
 
 
 def distance(left: Column, right: Column) -> Column:

@@ -24,13 +24,15 @@ ITEMS = "item_id long, text string"
 
 def test_a_fingerprint_is_the_bitwise_majority(frame):
     draw = random.Random(0)
-    windows = [[draw.getrandbits(64) - 2**63 for _ in range(n)] for n in (1, 2, 7, 10, 62, 63)]
-    windows.append([-1] * simhash.MAX_WORDS)
-    padded = [F.coalesce(F.get("hashes", at), F.lit(0)) for at in range(simhash.MAX_WORDS)]
+    counts = (1, 2, 7, 10, 62, simhash.MAX_FEATURES)
+    windows = [[draw.getrandbits(64) - 2**63 for _ in range(counts[-1])], [-1] * counts[-1]]
+    features = [F.get("hashes", at) for at in range(counts[-1])]
     rows = frame([(window,) for window in windows], "hashes array<long>")
-    for hashes, value in rows.select("*", simhash.fingerprint(padded, F.size("hashes"))).collect():
-        votes = [sum(one >> bit & 1 for one in hashes) for bit in range(simhash.BITS)]
-        assert value == sum(1 << bit for bit, ones in enumerate(votes) if 2 * ones > len(hashes))
+    fingerprints = simhash.running_fingerprints(features, counts)
+    for hashes, *values in rows.select("*", *fingerprints).collect():
+        for count, value in zip(counts, values):
+            votes = [sum(one >> bit & 1 for one in hashes[:count]) for bit in range(simhash.BITS)]
+            assert value == sum(1 << bit for bit, ones in enumerate(votes) if 2 * ones > count)
 
 
 @pytest.mark.parametrize("index", [simhash.MultiIndex(), simhash.MultiIndex(radius=8, blocks=3)])
@@ -53,8 +55,8 @@ def test_copies_are_found_at_every_length_and_alignment(frame):
     ]
     rows += [(-1, edited(items[400], 100, 300)), (-2, items[400][:900]), (-3, prose("clean", 500))]
     rows += [(-4, items[400].replace(items[400].split()[200], "three more words", 1))]
-    two_passes = OverlapRules(index_rows=100_000)
-    found = find_overlaps(frame(rows, DOCS), frame(list(items.items()), ITEMS), two_passes)
+    partitioned = OverlapRules(index_rows=100_000)
+    found = find_overlaps(frame(rows, DOCS), frame(list(items.items()), ITEMS), partitioned)
     assert rows_of(found, "doc_id", "item_id", "similarity") == [
         (-4, 400, pytest.approx(391 / 396)),
         (-1, 400, pytest.approx(386 / 396)),
@@ -99,14 +101,26 @@ def test_edited_and_shortened_copies_match_brute_force(frame):
         for cut in range(1, len(item) // 4):
             copies += [item[cut:], item[:-cut]]
     docs = [words(n, n % 23) + copy + words(-n, n % 5) for n, copy in enumerate(copies)]
-    found = find_overlaps(
+    tables = (
         frame([(n, " ".join(doc)) for n, doc in enumerate(docs)], DOCS),
         frame([(number, " ".join(item)) for number, item in items.items()], ITEMS),
     )
-    found, expected = rows_of(found, "doc_id", "item_id", "similarity"), _brute_force(docs, items)
+    expected = {row[:2]: row[2] for row in _brute_force(docs, items)}
     assert len(docs) / 2 < len(expected) < len(docs)
-    assert len(found) == len(expected)
-    assert found == expected
+    found, unedited = (
+        {row[:2]: row.similarity for row in find_overlaps(*tables, rules).collect()}
+        for rules in (OverlapRules(), OverlapRules(index=simhash.MultiIndex(radius=0)))
+    )
+    assert found == {pair: expected[pair] for pair in found}
+    assert len(found) >= 0.95 * len(expected)
+    assert set(unedited) < set(found) and len(found) - len(unedited) > 0.05 * len(expected)
+
+
+def test_items_of_one_word_or_without_spaces_are_found(frame):
+    items = [(1, "Photosynthesis"), (2, "下列哪一个选项最能概括这段文字的主要内容？")]
+    rows = [(1, "On photosynthesis, again"), (2, f"第3题：{items[1][1]}请作答"), (3, "photo 这段文字")]
+    found = find_overlaps(frame(rows, DOCS), frame(items, ITEMS))
+    assert rows_of(found, "doc_id", "item_id", "similarity") == [(1, 1, 1.0), (2, 2, 1.0)]
 
 
 def test_shingles_that_items_share_weigh_less(frame):
@@ -139,7 +153,7 @@ def test_odd_rows(frame):
     rows = [(1, item), (1, item), (1, "clean"), (None, item), (2, None), (3, "")]
     rows.append((4, f"{prose('long', 60_000)} {item}"))
     docs = with_clashes(frame(rows, DOCS), "item_id", "hashes", "passage")
-    items = with_clashes(frame([(8, item), (7, item), (7, item), (9, None), (5, "clean")], ITEMS))
+    items = with_clashes(frame([(8, item), (7, item), (7, item), (9, None), (5, "?!")], ITEMS))
     assert rows_of(flag_contamination(docs, items), "doc_id", "n_items", "item_id") == [
         (None, 2, 7), (1, 0, None), (1, 2, 7), (1, 2, 7), (2, 0, None), (3, 0, None), (4, 2, 7),
     ]
