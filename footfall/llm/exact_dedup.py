@@ -17,6 +17,7 @@ from footfall.functions.columns import ColumnOrName
 from footfall.llm.perfect_hash import SHARD_DIGESTS, DigestIndex
 from footfall.llm.rows import fetch_all, kept_rows, row_key
 from footfall.operators.groups import as_lookup
+from footfall.operators.ordering import combine
 from footfall.plans.checkpoints import checkpoint
 
 # What a supposed repeat asserts: that its winner, here or in the history, has this text.
@@ -33,7 +34,7 @@ class History:
     @classmethod
     def of(cls, docs: DataFrame, shard_digests: int = SHARD_DIGESTS) -> "History":
         """Index ``docs``. Store ``index.shards`` to skip this step for later deliveries."""
-        return cls(docs, DigestIndex.build(_groups(_digests(docs)), shard_digests))
+        return cls(docs, DigestIndex.build(checkpoint(_firsts(_digests(docs))), shard_digests))
 
 
 def find_exact_duplicates(docs: DataFrame, history: History | None = None) -> DataFrame:
@@ -70,16 +71,18 @@ def normalize(text: ColumnOrName) -> Column:
 def _verdicts(docs: DataFrame, history: History | None) -> DataFrame:
     """Each row's ``key``, ``digest``, ``winner``, ``group_size`` and whether it is ``kept``."""
     rows = checkpoint(_digests(docs))
-    groups = _groups(rows)
-    index = history.index if history else DigestIndex.build(_older_half(groups))
-    members = index.lookup(groups.select("digest")).withColumnRenamed("winner", "indexed")
-    resolved = groups.join(members, "digest", "left").select(
-        "digest",
-        F.coalesce("indexed", "winner").alias("winner"),
-        "group_size",
-        (F.col("indexed").isNotNull() & F.lit(history is not None)).alias("elsewhere"),
-    )
-    verdicts = checkpoint(rows.join(checkpoint(resolved), "digest"))
+    rows = rows.withColumn("is_old", F.lit(False) if history else _in_older_half(rows))
+    old, new = checkpoint(_firsts(rows.where("is_old"))), rows.where("NOT is_old")
+    index = history.index if history else DigestIndex.build(old)
+    members = checkpoint(index.lookup(new.select("digest").distinct()))
+    winners = combine(
+        old.withColumn("is_old", F.lit(True)),
+        members.withColumn("elsewhere", F.lit(history is not None)),
+        _firsts(new.join(members, "digest", "left_anti")),
+    ).fillna(False)
+    sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
+    resolved = checkpoint(winners.join(sizes, "digest"))
+    verdicts = checkpoint(rows.join(resolved, ["digest", "is_old"]).drop("is_old"))
     texts = _texts(docs, verdicts.where("group_size > 1 OR elsewhere"))
     false_claims = checkpoint(_false_claims(texts, verdicts, history))
     if not false_claims.isEmpty():
@@ -96,15 +99,14 @@ def _digests(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.unhex(F.sha2(normalize("text"), 256)).alias("digest"))
 
 
-def _groups(rows: DataFrame) -> DataFrame:
-    """One row per digest. Partial aggregation shrinks a flood of copies before the shuffle."""
-    totals = F.min("key").alias("winner"), F.count("*").alias("group_size")
-    return checkpoint(rows.groupBy("digest").agg(*totals))
+def _firsts(rows: DataFrame) -> DataFrame:
+    """Each digest's ``winner``. Partial aggregation shrinks a flood of copies before a shuffle."""
+    return rows.groupBy("digest").agg(F.min("key").alias("winner"))
 
 
-def _older_half(groups: DataFrame) -> DataFrame:
-    median = groups.agg(F.percentile_approx("winner.id", 0.5, 100)).first()[0]
-    return groups.where(F.col("winner.id") <= F.lit(median))
+def _in_older_half(rows: DataFrame) -> Column:
+    median = rows.agg(F.percentile_approx("key.id", 0.5, 100)).first()[0]
+    return F.coalesce(F.col("key.id") <= F.lit(median), F.lit(False))
 
 
 def _false_claims(texts: DataFrame, verdicts: DataFrame, history: History | None) -> DataFrame:

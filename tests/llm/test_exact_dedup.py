@@ -46,6 +46,14 @@ def test_the_query_matches_its_sql(spark):
     assert_same_table(result, run_corpus_sql(folder, EXACT_DUPLICATES))
 
 
+def test_only_the_index_links_a_newer_row_to_an_older_one(frame, monkeypatch):
+    docs = frame(list(enumerate("abcadd")), DOCS)
+    assert [row[1] for row in rows_of(find_exact_duplicates(docs))] == [0, 1, 2, 0, 4, 4]
+    lookup = DigestIndex.lookup
+    monkeypatch.setattr(DigestIndex, "lookup", lambda *given: lookup(*given).limit(0))
+    assert [row[1] for row in rows_of(find_exact_duplicates(docs))] == [0, 1, 2, 3, 4, 4]
+
+
 def test_history_wins_unless_its_text_has_changed(frame):
     indexed = frame([(50, "old"), (51, "was edited"), (52, "was deleted"), (53, "resent")], DOCS)
     now = frame([(50, "old"), (50, "old"), (51, "something else"), (53, "resent")], DOCS)
