@@ -44,3 +44,12 @@ def fit_calibration(margins: np.ndarray, positive: np.ndarray) -> tuple[float, f
         curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + 1e-3 * np.eye(2)
         line -= np.linalg.solve(curvature, inputs.T @ (fitted - targets))
     return float(line[0]), float(line[1])
+
+
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of ``data``, by its length and its outer eight bytes."""
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+    lengths = (ends - starts).astype(np.uint64)
+    surplus = 8 * (8 - np.minimum(lengths, 8))
+    first, last = (eights[places] << surplus for places in (starts, np.maximum(ends - 8, starts)))
+    return scramble(scramble(first + lengths) + last)

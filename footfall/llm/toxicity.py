@@ -10,6 +10,7 @@ The model is linear in the logarithms of a document's counts of word stems. Noth
 the length, so a few insults count as much in a long document as in a short one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from footfall.functions.arrow import contiguous, ranges, to_numpy
 from footfall.functions.columns import ColumnOrName
 from footfall.llm.batches import limit_batches, map_texts, readable, split_words, text_chunks
-from footfall.llm.numerics import sigmoid
-from footfall.llm.rows import fetch, repeated, sampled_texts, text_hash
+from footfall.llm.numerics import scramble, sigmoid, span_hashes
+from footfall.llm.rows import fetch, repeated, text_hash
+from footfall.operators.sums import PIECES, collect_totals, to_pieces
 from footfall.plans.checkpoints import checkpoint
 
 THRESHOLD = 0.3
@@ -31,25 +33,25 @@ THRESHOLD = 0.3
 # A word's stems are its beginnings of these lengths, and the whole word with an end mark.
 _STEM_LENGTHS = (4, 5, 6, 7)
 _END_MARK = "$"
+# However many stems qualify, they are hashed to this many weights and into a filter of these bits.
+_WEIGHT_SLOTS, _FILTER_BITS, _BITS_PER_STEM = 1 << 20, 1 << 23, 3
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Bounds and settings of the fit.
+    """Settings of the fit, which covers all distinct texts and samples nothing.
 
-    The model weighs up to ``max_stems`` stems, each with a log likelihood ratio of at least
-    ``min_evidence`` for being commoner in toxic text, and an implied toxic share of at least
-    ``min_precision``. Both are counted over all distinct texts. Only the weights are fitted on a
-    hash sample, of at most ``max_toxic`` and ``max_unlabelled`` of them.
+    The model weighs every stem with a log likelihood ratio of at least ``min_evidence`` for being
+    commoner in toxic text, and an implied toxic share of at least ``min_precision``. Texts with the
+    same counts of these stems form one group. Spark sums each step's gradient over the groups,
+    unless they have at most ``local_entries`` numbers and can be collected, with the same result.
 
     A weight w costs ``lasso * w + ridge * w**2 / 2``, in units of one missed confirmed example.
     The first term drops needless stems. The second keeps a rare stem from being decisive on the
     strength of a few examples, and shares weight among insults that tend to come together.
     """
 
-    max_toxic: int = 4_000
-    max_unlabelled: int = 16_000
-    max_stems: int = 10_000
+    local_entries: int = 4_000_000
     min_evidence: float = 4.0
     min_precision: float = 0.6
     lasso: float = 0.05
@@ -58,6 +60,36 @@ class ToxicityTraining:
     step_size: float = 0.1
 
 
+class StemFeatures(NamedTuple):
+    """The chosen stems at a fixed size: the packed ``bits`` of a Bloom filter, and ``slots``."""
+
+    bits: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, stems: DataFrame) -> "StemFeatures":
+        """Hash a table of stems, of which only the boundedly many distinct places are collected."""
+
+        def hashed(batches):
+            for batch in batches:
+                slots, bits = _stem_places(batch["stem"])
+                yield pa.record_batch({"place": np.append(bits, _FILTER_BITS + slots)})
+
+        places = to_numpy(stems.mapInArrow(hashed, "place long").distinct().toArrow()["place"])
+        is_set = np.zeros(_FILTER_BITS + _WEIGHT_SLOTS, bool)
+        is_set[places] = True
+        return cls(np.packbits(is_set[:_FILTER_BITS]), np.flatnonzero(is_set[_FILTER_BITS:]))
+
+    def numbers(self, stems: pa.Array) -> np.ndarray:
+        """The number of each stem's weight, or -1 if it has none."""
+        slots, bits = _stem_places(stems)
+        passing = np.flatnonzero((self.bits[bits >> 3] & 128 >> (bits & 7)).all(axis=0))
+        passing = passing[np.isin(slots[passing], self.slots)]
+        numbers = np.full(len(stems), -1)
+        numbers[passing] = np.searchsorted(self.slots, slots[passing])
+        return numbers
+
+
 class _Incidence(NamedTuple):
     """Which of ``count`` texts contain which stems, as distinct pairs in row order.
 
@@ -69,15 +101,41 @@ class _Incidence(NamedTuple):
     strengths: np.ndarray
     count: int
 
-    def margins(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.stems] * self.strengths, self.count) + bias
+    def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        evidence = np.bincount(self.rows, weights[self.stems] * self.strengths, self.count)
+        return sigmoid(evidence + bias)
+
+
+class _Groups(NamedTuple):
+    """Groups of texts with the same stems, and their estimated shares of toxic and clean text."""
+
+    found: _Incidence
+    toxic: np.ndarray
+    clean: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> "_Groups":
+        listed = contiguous(rows["stems"])
+        columns = pc.list_parent_indices(listed), *listed.flatten().flatten()
+        found = _Incidence(*map(to_numpy, columns), len(listed))
+        return cls(found, to_numpy(rows["toxic"]), to_numpy(rows["clean"]))
+
+    def risk_sums(self, values: np.ndarray) -> np.ndarray:
+        """The risk on clean text, its gradient, and the gradient of the risk on toxic text."""
+        found, scores = self.found, self.found.scores(values[:-1], values[-1])
+        sums = [[self.clean @ scores**2]]
+        for errors in (self.clean * scores, self.toxic * (scores - 1)):
+            slopes = 2 * errors * scores * (1 - scores)
+            by_entry = slopes[found.rows] * found.strengths
+            sums += [np.bincount(found.stems, by_entry, len(values) - 1), [slopes.sum()]]
+        return np.concatenate(sums)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model with one weight per stem."""
+    """A logistic model over hashed stems."""
 
-    stems: list[str]
+    features: StemFeatures
     weights: np.ndarray
     bias: float
 
@@ -85,8 +143,7 @@ class ToxicityModel:
         """The probability that a whole text is toxic."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            found, _ = _find_stems(texts, pa.array(self.stems, pa.string()))
-            return pa.array(sigmoid(found.margins(self.weights, self.bias)))
+            return pa.array(_find_stems(texts, self.features)[0].scores(self.weights, self.bias))
 
         return map_texts(probabilities, pa.float64(), text)
 
@@ -134,27 +191,28 @@ def fit_toxicity(
 
     corpus = hashes.groupBy("text_hash").agg(repeated()).join(audited, "text_hash", "left")
     corpus = checkpoint(corpus.fillna({"confirmed": False}))
-    stems = _telling_stems(docs, corpus, prior, training)
-    if not stems:
-        return ToxicityModel([], np.zeros(0), -np.inf)
-
-    confirmed = audited.where("confirmed").orderBy("text_hash").limit(training.max_toxic)
-    unlabelled = corpus.select("text_hash", F.lit(False).alias("confirmed"))
-    unlabelled = unlabelled.orderBy("text_hash").limit(training.max_unlabelled)
-    sample = sampled_texts(docs, confirmed.unionByName(unlabelled))
-
-    examples = sample.select("confirmed", _stem_strengths(stems).alias("stems")).toArrow()
-    listed = contiguous(examples["stems"])
-    columns = pc.list_parent_indices(listed), *listed.flatten().flatten()
-    found = _Incidence(*map(to_numpy, columns), len(listed))
-    is_confirmed = to_numpy(examples["confirmed"])
-    weights, bias = _minimise_risk(found, len(stems), is_confirmed, prior, training)
-    return ToxicityModel(stems, weights, bias)
+    toxic, total = corpus.agg(F.count_if("confirmed"), F.count("*")).first()
+    features = StemFeatures.of(_telling_stems(docs, corpus, toxic / max(total, 1), prior, training))
+    if not len(features.slots):
+        return ToxicityModel(features, np.zeros(0), -np.inf)
+
+    described = docs.select(text_hash(), _stem_strengths(features).alias("stems")).distinct()
+    toxic_share = F.count_if("confirmed") * (prior / toxic)
+    groups = described.join(audited, "text_hash", "left").groupBy("stems").agg(
+        toxic_share.alias("toxic"), (F.count("*") / total - toxic_share).alias("clean")
+    )
+    risk_sums = _summed_over(checkpoint(groups), training.local_entries)
+    values = _minimise_risk(risk_sums, len(features.slots), prior, prior / toxic, training)
+    return ToxicityModel(features, values[:-1], float(values[-1]))
 
 
 def _telling_stems(
-    docs: DataFrame, corpus: DataFrame, prior: float, training: ToxicityTraining
-) -> list[str]:
+    docs: DataFrame,
+    corpus: DataFrame,
+    confirmed_share: float,
+    prior: float,
+    training: ToxicityTraining,
+) -> DataFrame:
     """The stems that confirmed texts contain far more often than the whole corpus does.
 
     ``corpus`` has a row per distinct text: its ``text_hash``, ``repeated`` and ``confirmed``.
@@ -169,65 +227,85 @@ def _telling_stems(
                     columns = [stems, counts * confirmed, counts]
                     yield pa.record_batch(columns, ["stem", "toxic", "unlabelled"])
 
-    toxic, total = corpus.agg(F.count_if("confirmed"), F.count("*")).first()
     wanted = corpus.withColumnRenamed("text_hash", "key")
     texts = fetch(docs.select("text"), wanted, text_hash().alias("key"))
     texts = texts.select("confirmed", readable("row.text").alias("text"))
     limit_batches()
     counts = texts.mapInArrow(count_stems, "stem string, toxic long, unlabelled long")
     seen = F.sum("toxic")
-    expected = (F.sum("unlabelled") + 1) * (toxic / max(total, 1))
+    expected = (F.sum("unlabelled") + 1) * confirmed_share
     evidence = seen * F.log(F.try_divide(seen, expected)) - (seen - expected)
-    best = (
+    return (
         counts.groupBy("stem")
         .agg(evidence.alias("evidence"), F.try_divide(prior * seen, expected).alias("precision"))
         .where(F.col("evidence") >= training.min_evidence)
         .where(F.col("precision") >= max(training.min_precision, prior))
-        .orderBy(F.desc("evidence"), "stem")
-        .limit(training.max_stems)
+        .select("stem")
     )
-    return [row.stem for row in best.collect()]
+
+
+def _summed_over(groups: DataFrame, local_entries: int) -> Callable[[np.ndarray], np.ndarray]:
+    """``_Groups.risk_sums`` over a whole table."""
+    if groups.agg(F.sum(F.size("stems") + 1)).first()[0] <= local_entries:
+        return _Groups.of(groups.toArrow()).risk_sums
+
+    def on_cluster(values: np.ndarray) -> np.ndarray:
+        def of_task(batches):
+            sums = (_Groups.of(batch).risk_sums(values) for batch in batches)
+            yield to_pieces(0, sum(sums, np.zeros(1 + 2 * len(values))))
+
+        return collect_totals(groups.mapInArrow(of_task, PIECES))[0]
+
+    return on_cluster
 
 
 def _minimise_risk(
-    found: _Incidence, width: int, confirmed: np.ndarray, prior: float, training: ToxicityTraining
-) -> tuple[np.ndarray, float]:
+    risk_sums: Callable[[np.ndarray], np.ndarray],
+    width: int,
+    prior: float,
+    example_share: float,
+    training: ToxicityTraining,
+) -> np.ndarray:
     """The weights of ``width`` stems and the bias, by full-batch Adam on the non-negative risk.
 
     The loss is the squared error of the probability. It is bounded, so no single example can drag
     the estimate down, and its minimum is a calibrated score. Stems are evidence for toxicity only,
     so a text without any is at most as likely to be toxic as the prior says.
     """
-    toxic_share = np.where(confirmed, prior / confirmed.sum(), 0.0)
-    clean_share = np.where(confirmed, -toxic_share, 1 / (~confirmed).sum())
     prior_odds = np.log(prior / (1 - prior))
     values = np.append(np.zeros(width), prior_odds)
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
-        scores = sigmoid(found.margins(values[:-1], values[-1]))
-        if clean_share @ scores**2 >= 0:
-            errors = clean_share * scores - toxic_share * (1 - scores)
-        else:
-            # The estimated risk on clean text is impossible, so step back out of the overfit.
-            errors = -clean_share * scores
-        slopes = 2 * errors * scores * (1 - scores)
-        by_stem = np.bincount(found.stems, slopes[found.rows] * found.strengths, width)
-        penalty = (training.lasso + training.ridge * values[:-1]) * toxic_share.max()
-        gradient = np.append(by_stem + penalty, slopes.sum())
+        sums = risk_sums(values)
+        by_clean, by_toxic = sums[1 : 1 + 2 * len(values)].reshape(2, -1)
+        # A negative risk on clean text is impossible, so then step back out of the overfit.
+        gradient = by_clean + by_toxic if sums[0] >= 0 else -by_clean
+        gradient[:-1] += (training.lasso + training.ridge * values[:-1]) * example_share
         mean += 0.1 * (gradient - mean)
         spread += 0.01 * (gradient**2 - spread)
         scale = np.sqrt(spread / (1 - 0.99**step)) + 1e-8
         values -= training.step_size * mean / (1 - 0.9**step) / scale
         values = np.append(values[:-1].clip(0), min(values[-1], prior_odds))
-    return values[:-1], float(values[-1])
+    return values
+
+
+def _stem_places(stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each stem's slot among the weights, and a row for each of its bits in the filter."""
+    stems = pa.concat_arrays([stems, pa.array([_END_MARK], stems.type)])
+    bounds = np.frombuffer(stems.buffers()[1], np.int32, len(stems))
+    hashes = [span_hashes(stems.buffers()[2].to_pybytes(), bounds[:-1], bounds[1:])]
+    while len(hashes) <= _BITS_PER_STEM:
+        hashes.append(scramble(hashes[-1]))
+    places = np.array(hashes).view(np.int64)
+    return places[0] & _WEIGHT_SLOTS - 1, places[1:] & _FILTER_BITS - 1
 
 
-def _stem_strengths(stems: list[str]) -> Column:
-    """For each of ``stems`` that a text contains, its place in that list and its strength."""
+def _stem_strengths(features: StemFeatures) -> Column:
+    """For each of the features that a text has, its number and its strength."""
     entry = pa.struct({"stem": pa.int64(), "strength": pa.float64()})
 
     def strengths(texts: pa.Array) -> pa.Array:
-        found, _ = _find_stems(texts, pa.array(stems))
+        found, _ = _find_stems(texts, features)
         starts = np.searchsorted(found.rows, np.arange(len(texts) + 1))
         entries = pa.StructArray.from_arrays([found.stems, found.strengths], fields=list(entry))
         return pa.ListArray.from_arrays(starts, entries)
@@ -235,8 +313,10 @@ def _stem_strengths(stems: list[str]) -> Column:
     return map_texts(strengths, pa.list_(entry), "text")
 
 
-def _find_stems(texts: pa.Array, stems: pa.Array | None = None) -> tuple[_Incidence, pa.Array]:
-    """Where the given ``stems`` occur, or else all stems. Each distinct token is stemmed once."""
+def _find_stems(
+    texts: pa.Array, features: StemFeatures | None = None
+) -> tuple[_Incidence, pa.Array | None]:
+    """Where the ``features`` occur, or else all stems and their list. A token is stemmed once."""
     tokens = split_words(texts)
     pieces = pc.split_pattern_regex(pc.utf8_lower(tokens.vocabulary), r"[^\pL\pM\pN]+")
     words, word_tokens = pieces.flatten(), to_numpy(pc.list_parent_indices(pieces))
@@ -246,8 +326,11 @@ def _find_stems(texts: pa.Array, stems: pa.Array | None = None) -> tuple[_Incide
     spelled = pa.concat_arrays([values.filter(exists) for values, exists in variants])
     owners = np.concatenate([word_tokens[exists] for _, exists in variants])
 
-    stems = spelled.unique() if stems is None else stems
-    numbers = to_numpy(pc.index_in(spelled, stems).fill_null(-1))
+    if features is None:
+        encoded = spelled.dictionary_encode()
+        stems, numbers = encoded.dictionary, to_numpy(encoded.indices)
+    else:
+        stems, numbers = None, features.numbers(spelled)
     owners, numbers = owners[numbers >= 0], numbers[numbers >= 0]
     per_token = np.bincount(owners, minlength=len(tokens.vocabulary))
     counts = per_token[tokens.ids]

@@ -3,12 +3,15 @@
 import os
 import random
 import string
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from footfall.llm.rows import BROADCAST_ROWS
 from footfall.llm.tables import SCHEMAS
-from tests.support import CRAMPED, sql_connection
+from tests.support import CRAMPED, arrow_table, sql_connection
 
 DOCS = "doc_id long, text string"
 NO_BROADCASTS = {**CRAMPED, BROADCAST_ROWS: 0}
@@ -44,6 +47,15 @@ def by_id(df, column: str = "doc_id") -> dict:
     return {row[column]: row for row in df.collect()}
 
 
+def write_corpus(folder: Path, **tables) -> str:
+    """A folder with all corpus tables; those that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        table = arrow_table(tables.get(name, []), StructType.fromDDL(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_corpus_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the corpus tables of a data set."""
     with sql_connection() as connection:

@@ -2,13 +2,8 @@
 
 from collections import Counter
 
-import pyarrow.parquet as pq
-from pyspark.sql.types import StructType
-
 import corpus_pipeline
-from footfall.llm.tables import SCHEMAS
-from tests.llm.support import edited, prose, with_clashes
-from tests.support import arrow_table
+from tests.llm.support import edited, prose, with_clashes, write_corpus
 
 ITEM = prose("item", 30)
 CLEAN = [(n, prose(n, 100), "en", f"source{n % 3}", None) for n in range(90)]
@@ -22,17 +17,10 @@ PLANTED = {
 }
 
 
-def _write(folder, **tables) -> str:
-    for name, schema in SCHEMAS.items():
-        table = arrow_table(tables.get(name, []), StructType.fromDDL(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)
-
-
 def test_every_stage_takes_effect(spark, tmp_path):
     rows = [*CLEAN, *ODD, *(row for planted in PLANTED.values() for row in planted)]
     labels = [(n, 1, int(n >= 100)) for n in (*range(70), *range(100, 116))]
-    folder = _write(tmp_path, documents=rows, labels=labels, benchmark=[(1, ITEM)])
+    folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, ITEM)])
     docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), "score", "kept")
     columns, left = docs.columns, Counter(row[0] for row in rows)
 
@@ -50,6 +38,6 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
-    mixed = corpus_pipeline.run(spark, _write(tmp_path))
+    mixed = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy"]
     assert mixed.count() == 0

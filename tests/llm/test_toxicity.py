@@ -1,13 +1,16 @@
 """Toxicity is learned from confirmed examples and unlabelled text."""
 
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.llm.queries import toxicity_scores
 from footfall.llm.toxicity import ToxicityTraining, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.support import DOCS, by_id, prose, with_clashes
+from tests.llm.support import DOCS, by_id, prose, with_clashes, write_corpus
 from tests.support import data_dir, read_rows, rows_of
 
 LABELS = "doc_id long, toxic int"
@@ -43,19 +46,45 @@ def test_repeated_and_varied_insults_raise_the_score(frame, model):
     assert clean < once < twice < varied
 
 
-def test_stems_are_chosen_on_all_distinct_texts_whatever_the_sample(frame):
+def test_stems_are_chosen_on_all_distinct_texts_wherever_the_gradient_is_summed(frame):
     rows = [(n, f"{prose(n, 20)} {INSULTS[n % 3] if n < 21 else ''}") for n in range(1_000)]
     # Copies of one text count once, or they would make its insult look commonplace.
     docs = frame(rows + [(n, "the word vlorp") for n in range(1_000, 1_200)], DOCS)
     labels = frame([(n, 1) for n in range(21)], LABELS)
-    model = fit_toxicity(docs, labels, 0.021, ToxicityTraining(max_unlabelled=50))
-    assert {f"{insult}$" for insult in INSULTS} <= set(model.stems)
+    model = fit_toxicity(docs, labels, 0.021)
+    stems = pa.array([f"{word}$" for word in (*INSULTS, "word", "the")])
+    assert (model.features.numbers(stems) >= 0).tolist() == [True, True, True, False, False]
     flagged = score_toxicity(docs.where("doc_id < 1000"), model).where("predicted = 1")
     assert rows_of(flagged, "doc_id") == [(n,) for n in range(21)]
 
-    # A stem that no sampled text has still needs its place among the weights.
-    tiny = fit_toxicity(docs, labels, 0.021, ToxicityTraining(max_toxic=1, max_unlabelled=1))
-    assert tiny.stems == model.stems and len(tiny.weights) == len(model.stems)
+    collected, summed = (
+        fit_toxicity(docs, labels, 0.021, ToxicityTraining(local_entries=limit, steps=4))
+        for limit in (10**6, 0)
+    )
+    np.testing.assert_allclose([*summed.weights, summed.bias], [*collected.weights, collected.bias])
+
+
+def test_scores_are_those_of_plainly_counted_stems(frame, model):
+    texts = ["", "Vlorp, VLORP! snirfle-grobnak's", "grobnakish vlor", _document(5)[1]]
+    scored = score_toxicity(frame(list(enumerate(texts)), DOCS), model)
+    for text, score in rows_of(scored, "text", "score"):
+        words = re.findall(r"[^\W_]+", text.lower())
+        stems = [word[:n] for word in words for n in range(4, min(len(word), 7) + 1)]
+        stems = pa.array([*stems, *(f"{word}$" for word in words)], pa.string())
+        counts = Counter(n for n in model.features.numbers(stems) if n >= 0)
+        margin = model.bias + sum(model.weights[n] * np.log2(1 + counts[n]) for n in counts)
+        assert score == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    def scores(name, held_out_label):
+        docs = list(map(_document, range(200)))
+        held_out = {n: held_out_label for n, _ in docs if zlib.crc32(b"%d" % n) % 4 == 2}
+        labels = [(n, 0, held_out.get(n, int(n % 5 == 0))) for n, _ in docs]
+        folder = write_corpus(tmp_path / name, documents=docs, labels=labels)
+        return [row[2] for row in rows_of(toxicity_scores(spark, folder))]
+
+    assert scores("clean", 0) == pytest.approx(scores("toxic", 1))
 
 
 def test_odd_rows(frame, model):
