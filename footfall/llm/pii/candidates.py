@@ -20,6 +20,9 @@ _SHAPES = {
         r"|(?:[0-9a-f]{0,4}+:){2,7}[0-9a-f]{1,4}(?!:\w))(?!\w)"
     ),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+    "secret": re.compile(
+        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,256}+(?![\w+/-])={0,2}"
+    ),
 }
 # How many digits a number of each kind has.
 _DIGITS = {"card": range(12, 20), "phone": range(7, 16), "ssn": range(9, 10)}
@@ -35,13 +38,17 @@ CUES = {
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "ssn": ("ssn", "social", "security", "taxpayer"),
     "iban": ("iban", "account", "transfer", "konto", "compte", "cuenta"),
+    "secret": ("token", "key", "apikey", "secret", "password", "bearer", "passwort", "clave"),
 }
 # Words that announce numbers which identify things and not people.
 COUNTER_CUES = (
     "order", "invoice", "tracking", "serial", "isbn", "version", "build", "total", "population",
-    "part", "ticket", "bestellung", "commande", "pedido",
+    "part", "ticket", "commit", "checksum", "id", "bestellung", "commande", "pedido",
 )
 
+# How the access keys of some widely used services begin.
+_KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk-", "sk_live_", "xoxb-")
+
 _CONTEXT_CHARS = 48
 _CONTEXT_WORDS = 4
 
@@ -92,6 +99,8 @@ def _format(value: str, kind: str) -> list[float]:
         value.startswith("+"),
         value.startswith("("),
         bool(_DATE.search(value)),
+        value.startswith(_KEY_PREFIXES),
+        len(set(value)),
     ]
 
 
@@ -113,7 +122,7 @@ def _passes_check(value: str, digits: str, kind: str) -> bool:
 def _context(text: str, span: Span) -> list[float]:
     before = text[max(0, span.start - _CONTEXT_CHARS) : span.start].lower()
     after = text[span.end : span.end + 3]
-    recent = re.findall(r"\w+", before)[: -_CONTEXT_WORDS - 1 : -1]
+    recent = re.findall(r"[^\W_]+", before)[: -_CONTEXT_WORDS - 1 : -1]
 
     def nearest(cues: tuple[str, ...]) -> int:
         return next((back for back, word in enumerate(recent) if word in cues), _CONTEXT_WORDS)

@@ -3,7 +3,7 @@
 import re
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 
 class Span(NamedTuple):

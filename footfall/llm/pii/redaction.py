@@ -112,9 +112,10 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``spans`` (structs like ``Finding``, by start and then kind) and the ``redacted`` text.
 
     Each span becomes a placeholder such as ``[EMAIL]``. Standard spans of different kinds may
-    overlap and then share one. A null or empty text has no spans and stays as it is, and a long
-    one is searched whole in linear time. Rows are treated alone, so repeats agree. Other columns
-    stay unless they are named like an output, and an empty table gives no rows.
+    overlap and then share one. Of equally likely proposals that overlap, the first by name of kind,
+    start and end wins. A null or empty text has no spans and stays as it is, and a long one is
+    searched whole in linear time. Rows are treated alone, so repeats agree. Other columns stay
+    unless they are named like an output, and an empty table gives no rows.
     """
     report = model.report("text")
     return docs.withColumns(

@@ -18,7 +18,8 @@ from footfall.llm.pii.formats import KINDS, Span, digits_of, iban_remainder, pas
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _ANNOTATED = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
-# In these layouts, # is a digit, N a digit from 2, H a hexadecimal digit and W a word.
+# In these layouts, # is a digit, N a digit from 2, H a hexadecimal digit, W a word, * any letter
+# or digit and ^ a capital or a digit.
 # Spellings that are personal data wherever they stand:
 _EVIDENT = {
     "email": ("W.W@W.com", "W##@W.W.org", "W [at] W [dot] net", "W(at)W(dot)de", "W.W[at]W.fr",
@@ -32,12 +33,15 @@ _EVIDENT = {
     "ssn": ("###-##-####",),
     "iban": ("DE## #### #### #### #### ##", "FR## #### #### #### #### #### ###",
              "ES######################", "GB## ABCD #### #### #### ##"),
+    "secret": ("AKIA#" + "^" * 15, "AIza#" + "*" * 34, "ghp_#" + "*" * 35, "sk-#" + "*" * 47,
+               "sk_live_#" + "*" * 23, "xoxb-###########-" + "*" * 24),
 }
 # Spellings that are personal data only after a cue:
 _AMBIGUOUS = {
     "card": ("################", "#### #### #### ####"),
     "phone": ("N#########", "N##-####", "0### #######", "N## ### ###"),
     "ssn": ("#########", "### ## ####"),
+    "secret": ("H" * 32, "H" * 40, "H" * 64, "^" * 40, "*" * 9 + "#" + "*" * 10, "*" * 42 + "#="),
 }
 # Spellings that never are:
 _LOOK_ALIKES = (
@@ -67,11 +71,12 @@ def _sentence(random: Random) -> dict:
     for _ in range(3):
         cue, value, kind = _mention(random)
         text += "".join(f"{_word(random)} " for _ in range(random.choice((0, 1, 4, 5, 6, 7))))
+        link = random.choice((" ", ": ", " no. ", " is ", "=", ' = "')) if cue else ""
         if cue:
-            text += random.choice((cue, cue.title())) + random.choice((" ", ": ", " no. ", " is "))
+            text += random.choice((cue, cue.title())) + link
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value))._asdict())
-        text += value + random.choice((" ", " ", " ", ", ", ".\n", "; "))
+        text += value + '"' * link.count('"') + random.choice((" ", " ", " ", ", ", ".\n", "; "))
     return {"text": text, "spans": spans}
 
 
@@ -93,6 +98,8 @@ def _mention(random: Random) -> tuple[str | None, str, str | None]:
 
 def _fill(random: Random, layouts: tuple[str, ...]) -> str:
     symbols = {"#": string.digits, "N": string.digits[2:], "H": "0123456789abcdef"}
+    symbols["*"] = string.ascii_letters + string.digits
+    symbols["^"] = string.ascii_uppercase + string.digits
     layout = random.choice(layouts)
     return "".join(
         _word(random) if mark == "W" else random.choice(symbols.get(mark, mark)) for mark in layout

@@ -1,4 +1,4 @@
-"""Personal data is found and look-alikes are not. Every address and number here is made up."""
+"""Personal data is found and look-alikes are not. Every address, number and key is made up."""
 
 import hashlib
 import random
@@ -94,6 +94,8 @@ def test_accuracy_on_held_out_examples(spark, model):
         ("Their SSN is 000-12-3456.", [("ssn", "000-12-3456")]),
         ("Pay DE89 3704 0044 0532 0130 00 now", [("iban", "DE89 3704 0044 0532 0130 00")]),
         ("seen from 2001:db8:85a3::7334 twice", [("ip", "2001:db8:85a3::7334")]),
+        ("export API_KEY=q7Rk2mZx9LpW4vTn8bYc1sHd", [("secret", "q7Rk2mZx9LpW4vTn8bYc1sHd")]),
+        ("Fixed in commit 9fce7a1b3d5f08e2c4a6b8d0f1e3c5a7b9d2e4f6 today", []),
         ("On 2021-03-14 at 15:30:00 about 1 250 000 people paid $3141592", []),
     ],
 )
@@ -114,6 +116,15 @@ def test_the_query_reports_the_plain_spans(spark):
     assert not result
 
 
+def test_the_assigned_tokens_of_the_documents_are_found(model):
+    assigned = found = 0
+    for doc in read_rows(data_dir("sf0.1"), "documents"):
+        for match in re.finditer(r'(?i)token = "(\w{40})"', doc["text"]):
+            assigned += 1
+            found += ("secret", *match.span(1)) in [one[:3] for one in model.find(doc["text"])]
+    assert found >= 0.95 * assigned > 100
+
+
 def test_odd_rows(frame, model):
     long = prose("long", 300_000)
     rows = [(1, None), (2, ""), *[(None, "😀 a@1.2.3.4 b")] * 2, (3, f"{long} a@b.cd")]
