@@ -36,7 +36,8 @@ _FINDINGS = pa.list_(
         }
     )
 )
-_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
+_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+(?:(?<=[nN])['’][tT]\b)?")
+_NEGATED_VERB = re.compile(r"cannot|.*n['’]t")
 _NEGATIONS = ("not", "never", "longer")
 _COMPRESSION = {"compression_level": 6, "min_match": 4, "hash_log": 12, "chain_log": 12}
 
@@ -165,6 +166,7 @@ class _Scanner:
 
     def _best(self, block: list[re.Match]) -> Finding | None:
         words = [word[0].lower().replace("licenc", "licens") for word in block]
+        words = ["not" if _NEGATED_VERB.fullmatch(word) else word for word in words]
         encoded = _encode(words)
         alone = self.plain.size_of(encoded)
         savings = [alone - dictionary.size_of(encoded) for dictionary in self.dictionaries]

@@ -20,6 +20,7 @@ _NAMES = {
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
@@ -103,18 +104,35 @@ _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Pu
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the
 terms of the GNU {name} as published by the Free Software Foundation, either version {version} of
 the License, or (at your option) any later version."""
 
 _GNU_LICENSES = {
     "GPL-2.0-or-later": ("General Public License", "2"),
     "GPL-3.0-or-later": ("General Public License", "3"),
+    "LGPL-2.0-or-later": ("Library General Public License", "2"),
     "LGPL-2.1-or-later": ("Lesser General Public License", "2.1"),
     "LGPL-3.0-or-later": ("Lesser General Public License", "3"),
     "AGPL-3.0-or-later": ("Affero General Public License", "3"),
 }
 
+# The heading with which the full text of each long licence opens.
+_HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": 'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means',
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+
+# A notice needs one of these. Without it, a licence is merely mentioned.
+_GRANTING_VERBS = ("licensed", "released", "distributed", "available")
+
 TEMPLATES = (
     Template("MIT", _MIT),
     Template("ISC", _ISC),
@@ -123,7 +141,8 @@ TEMPLATES = (
     Template("Apache-2.0", _APACHE_HEADER),
     Template("MPL-2.0", _MPL_HEADER),
     *(
-        Template(spdx, _GNU_HEADER.format(name=name, version=version))
+        Template(spdx, _GNU_HEADER.format(work=work, name=name, version=version))
+        for work in ("program", "library")
         for spdx, (name, version) in _GNU_LICENSES.items()
     ),
     Template(
@@ -131,18 +150,23 @@ TEMPLATES = (
     ),
     Template("All-Rights-Reserved", "All rights reserved."),
     *(
-        Template(spdx, f"{verb} under {name}.")
+        Template(spdx, f"{verb.title()} under {name}.")
         for spdx, names in _NAMES.items()
         for name in names
-        for verb in ("Licensed", "Released", "Distributed")
+        for verb in _GRANTING_VERBS
+    ),
+    *(Template(spdx, heading) for spdx, heading in _HEADINGS.items()),
+    *(
+        Template(spdx, f"SPDX-License-Identifier: {spdx}")
+        for spdx in (*_NAMES, *_GNU_LICENSES, "Unlicense")
     ),
 )
 
 # Besides version numbers, the words that make a wording another licence, or none, if they differ.
 DECISIVE_WORDS = frozenset(
     "not no never without mit isc bsd apache mozilla gnu lesser affero cc cc0 nc nd sa "
-    "noncommercial noderivatives sharealike later".split()
-)
+    "library noncommercial noderivatives sharealike later spdx unlicense gpl lgpl agpl mpl".split()
+).union(_GRANTING_VERBS)
 
 # Beginnings of words that lie in or near any licence text.
 CUES = (

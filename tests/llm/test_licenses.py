@@ -1,5 +1,7 @@
 """Licences are recognised, told from their close relatives, and compared word by word."""
 
+from pathlib import Path
+
 import pytest
 
 from footfall.llm.licenses.scan import LicenseRules, scan_licenses
@@ -36,6 +38,9 @@ def test_near_misses_are_not_confirmed(frame):
     texts = [
         "Licensed under the Apache License, Version 1.1.",
         "This is not licensed under the MIT License.",
+        "This isn't licensed under the MIT License.",
+        "It CAN’T be compared with the GNU Lesser General Public License, version 2.1.",
+        "SPDX-License-Identifier: Zlib",
         "Released under the GNU General Public License, version 4.",
         "You need a driving licence and permission to park here.",
         MIT[:300],
@@ -60,6 +65,25 @@ def test_licences_that_follow_each_other_are_all_found(frame):
     assert [one.license for one in findings] == [template.license for template in chosen]
 
 
+def test_full_licence_texts_are_found_with_or_without_their_appendix(frame):
+    names = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0"}
+    names |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    files = [Path("/usr/share/common-licenses", name) for name in names]
+    if not all(file.exists() for file in files):
+        pytest.skip("this system keeps no common licence texts")
+    whole = [file.read_text() for file in files]
+    terms = [text.partition("END OF TERMS AND CONDITIONS")[0] for text in whole]
+    for spdx, findings in zip([*names.values()] * 2, _findings(frame, whole + terms)):
+        assert findings[0].license == spdx
+        assert {one.license.removesuffix("-or-later") for one in findings} == {spdx}
+
+
+def test_of_equal_templates_the_first_wins(frame):
+    templates = [Template(name, "Licensed to everyone in this house.") for name in "BA"]
+    [[finding]] = _findings(frame, [templates[0].text], LicenseRules(templates))
+    assert finding.license == "B"
+
+
 def test_own_templates_need_a_cue(frame):
     templates = [Template("House", "Anyone in this house may borrow the ladder on Sundays.")]
     with pytest.raises(ValueError):
