@@ -62,8 +62,8 @@ class PhraseGraph:
         return cls(paths, edges.where(~is_solid), ends, order, min_count)
 
     def counts(self) -> tuple[DataFrame, DataFrame]:
-        """Every ``phrase`` of at least ``min_count``, with its ``size`` and its count as ``weight``;
-        and each language's number of words ``n``."""
+        """Every ``phrase`` of at least ``min_count``, with its ``size`` and its count as
+        ``weight``; and each language's number of words ``n``."""
         paths = self.paths.withColumn("words", F.split("phrase", " "))
         phrase = F.explode(_phrases_of("words", self.order)).alias("phrase")
         is_frequent = F.col("weight") >= self.min_count

@@ -5,7 +5,7 @@ words, that the corpus has fewer than ``min_count`` times, because no phrase is
 its parts. That leaves the count of every frequent phrase as it is, and spares most of the shuffle.
 
 Words and pairs are counted in hashed buckets (Park, Chen and Yu, 1995), which gives one bit per
-bucket to broadcast. Sharing a bucket can only keep a piece uncut, so the bits never decide a result.
+bucket to broadcast. Sharing a bucket can only keep a piece uncut, so the bits decide no result.
 """
 
 from collections.abc import Iterable, Iterator
@@ -63,7 +63,8 @@ def weighted_pieces(docs: DataFrame, min_count: int, max_buckets: int) -> DataFr
     texts = docs.select(lang, F.xxhash64(lang), readable("text")).toDF("lang", "salt", "text")
     limit_batches()
     bits = docs.sparkSession.sparkContext.broadcast(_busy_buckets(texts, min_count, max_buckets))
-    return texts.mapInArrow(partial(_cut_texts, bits=bits), "lang string, piece string, weight long")
+    cut = partial(_cut_texts, bits=bits)
+    return texts.mapInArrow(cut, "lang string, piece string, weight long")
 
 
 def _busy_buckets(texts: DataFrame, min_count: int, max_buckets: int) -> np.ndarray:
@@ -117,11 +118,13 @@ def _cut_texts(batches, bits: Broadcast) -> Iterator[pa.RecordBatch]:
             joins = stays[:-1] & words.continues & is_busy(words.pair_hashes)
             kept = np.flatnonzero(stays)
             starts = np.flatnonzero(~np.append(False, joins)[kept])
-            runs = pa.ListArray.from_arrays(np.append(starts, len(kept)), words.spans.take(2 * kept))
-            found = langs.take(words.rows[kept[starts]]), pc.binary_join(runs, " ")
-            yield pa.table([*found, np.ones(len(runs), np.int64)], ["lang", "piece", "weight"])
-            cut_out = np.bincount(words.rows[~stays], minlength=len(langs))
-            yield pa.table([langs, pa.nulls(len(langs), pa.string()), cut_out], ["lang", "piece", "weight"])
+            spelled = words.spans.take(2 * kept)
+            runs = pa.ListArray.from_arrays(np.append(starts, len(kept)), spelled)
+            rows = words.rows[kept[starts]]
+            found = {"lang": langs.take(rows), "piece": pc.binary_join(runs, " ")}
+            yield pa.table(found | {"weight": np.ones(len(runs), np.int64)})
+            cut_out = {"lang": langs, "piece": pa.nulls(len(langs), pa.string())}
+            yield pa.table(cut_out | {"weight": np.bincount(words.rows[~stays], None, len(langs))})
 
     for tables in _buffered(pieces(), _BUFFERED_ROWS):
         groups = pa.concat_tables(tables).group_by(["lang", "piece"], use_threads=False)
@@ -140,19 +143,13 @@ def _words_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Wo
 
 def _split(texts: pa.Array, salts: np.ndarray) -> _Words:
     lowered = pc.ascii_lower(texts).cast(pa.binary()).to_pylist()
-    joined = b"\n".join([*lowered, b"\n" * 8])
+    joined = b"\n".join([*lowered, b""])
     kinds = _KINDS[np.frombuffer(joined, np.uint8)]
     bounds = np.flatnonzero(np.diff(kinds == _LETTER, prepend=False))
     starts, ends = bounds[::2], bounds[1::2]
     rows = np.searchsorted(np.cumsum([len(text) + 1 for text in lowered]), starts, "right")
     stops_before = np.searchsorted(np.flatnonzero(kinds == _STOP), starts)
-
-    # A word is hashed by its length and its first and last eight bytes.
-    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
-    lengths = (ends - starts).astype(np.uint64)
-    surplus = 8 * (8 - np.minimum(lengths, 8))
-    first, last = (eights[places] << surplus for places in (starts, np.maximum(ends - 8, starts)))
-    hashes = scramble(scramble(first + lengths + salts[rows]) + last)
+    hashes = span_hashes(joined, starts, ends) ^ salts[rows]
 
     offsets = pa.py_buffer(np.append(bounds, len(joined)).astype(np.int32))
     spans = pa.Array.from_buffers(pa.string(), len(bounds), [None, offsets, pa.py_buffer(joined)])

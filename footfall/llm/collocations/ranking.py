@@ -36,7 +36,7 @@ class PhraseRules:
 
 
 def find_collocations(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFrame:
-    """Each language's best phrases: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
+    """The best phrases: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
 
     ``a`` is the phrase's count and ``n`` the language's number of words. Cutting the phrase in two
     gives parts with the counts ``l`` and ``r``, and the score ``1000 * a * n / (l * r)`` rounded
@@ -55,7 +55,8 @@ def find_collocations(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> Da
 
     cuts = _outermost(candidates, rules.nested_percent).join(totals, "lang")
     cuts = cuts.withColumn("cut", F.expr("explode(sequence(1, size - 1))"))
-    for name, part in (("l", first_words("phrase", "cut")), ("r", last_words("phrase", "size - cut"))):
+    parts = {"l": first_words("phrase", "cut"), "r": last_words("phrase", "size - cut")}
+    for name, part in parts.items():
         known = counts.selectExpr("lang", "phrase AS part", f"weight AS {name}")
         cuts = cuts.withColumn("part", part).join(known, ["lang", "part"])
     weakest = F.expr(f"min(struct({_SCORE} AS score, cut, l, r)) AS weakest")

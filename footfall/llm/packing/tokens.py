@@ -33,9 +33,9 @@ class TextEncoder:
     """Encodes texts within one task. The tokenizer adds no special tokens and cuts nothing off.
 
     A tokenizer that drops case and white space, and sets sentence marks apart, gives a text the ids
-    of its words in turn. It then sees each distinct word only once, and a word of plain letters goes
-    straight to its model, which is several times faster. Probe texts show whether that gives the
-    tokenizer's own ids. If not, it sees whole texts.
+    of its words in turn. It then sees each distinct word only once, and a word of plain letters
+    goes straight to its model, which is several times faster. Probe texts show whether that gives
+    the tokenizer's own ids. If not, it sees whole texts.
     """
 
     def __init__(self, definition: str):
@@ -46,7 +46,8 @@ class TextEncoder:
         tokenizer.no_padding()
         self._spellings = {}
         for letter in _LETTERS if tokenizer.normalizer and tokenizer.pre_tokenizer else "":
-            parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+            normal = tokenizer.normalizer.normalize_str(letter)
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
             if len(parts) == 1:
                 self._spellings[ord(letter)] = parts[0][0]
         self._plain_letters = "".join(map(chr, self._spellings))
@@ -85,7 +86,8 @@ class TextEncoder:
         plain = new.filter(is_plain).to_pylist()
         spelled = (word if word.isascii() else word.translate(self._spellings) for word in plain)
         others = self._whole(new.filter(~is_plain).to_pylist())
-        learned = pa.concat_arrays([others, _id_lists([t.id for t in tokenize(w)] for w in spelled)])
+        direct = _id_lists([token.id for token in tokenize(word)] for word in spelled)
+        learned = pa.concat_arrays([others, direct])
         in_order = learned.take(np.argsort(np.argsort(is_plain, kind="stable")))
         self._known, self._ids = merged.dictionary, pa.concat_arrays([self._ids, in_order])
         return self._ids.take(places)

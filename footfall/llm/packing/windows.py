@@ -45,7 +45,7 @@ class OpenWindows:
         return int(self.counts.sum())
 
     def best_level(self, size: int) -> int:
-        """The level that should take ``size`` more tokens, the fullest on ties; 0 opens a window."""
+        """The level that should take ``size`` tokens, the fullest on ties; 0 opens a window."""
         leaving, joining = self.counts[: self.capacity - size + 1], self.counts[size:]
         growth = 2 * (joining - leaving) + 2
         # Neither empty nor full windows are counted.

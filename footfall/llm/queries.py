@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.chat import assemble_examples, format_turns
+from footfall.llm.chat import ChatTemplate, assemble_examples, format_turns
 from footfall.llm.collocations.ranking import find_collocations
 from footfall.llm.decontamination import flag_contamination
 from footfall.llm.exact_dedup import find_exact_duplicates
@@ -64,6 +64,33 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_examples(format_turns(read_corpus_table(spark, data_dir, "conversations")))
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each conversation's turns and loss text, read back from its formatted output."""
+    return read_back_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def read_back_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """The work of ``chat_digests`` for turns from any source."""
+    examples = assemble_examples(format_turns(turns, template), turns_per_example=None)
+    under_loss = F.filter("segments", lambda segment: segment["loss"])["text"]
+    read_back = examples.withColumns(
+        {
+            "turns": template.parse(F.col("text")),
+            "learned": template.unescape(F.array_join(under_loss, "")),
+        }
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        "valid",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under 85% resemblance of 5-word shingles."""
     return find_near_duplicates(read_documents(spark, data_dir))
@@ -114,7 +141,9 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir)).select("doc_id", "licenses", "findings")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum.
 
     The tokenizer is read from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
@@ -122,7 +151,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = list_pieces(pack_documents(read_documents(spark, data_dir), tokenizer, PACKING))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ _AUDITS = pa.schema(
 
 
 def repair_conversations(turns: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
-    """One row per ``conv_id`` and ``page``, with the ``steps`` that make the conversation well formed.
+    """Per ``conv_id`` and ``page``, the ``steps`` that make the conversation well formed.
 
     A conversation may open with a system turn, and must otherwise be pairs of a user and an
     assistant turn; roles are known by their initials. A step has its ``edit`` (Keep, Rerole, Delete
@@ -77,8 +77,8 @@ def repaired_turns(repairs: DataFrame) -> DataFrame:
 
 
 def audit_repairs(repairs: DataFrame, expected: DataFrame | None = None) -> DataFrame:
-    """One row per conversation: its counts of faults, the ``cost`` and ``audit`` string of its edits,
-    and ``repaired_sha256`` of its remaining ``role:text`` lines.
+    """One row per conversation: its counts of faults, the ``cost`` and ``audit`` string of its
+    edits, and ``repaired_sha256`` of its remaining ``role:text`` lines.
 
     A ``conv_id`` of ``expected`` that has no rows gets zeros, no edits and the hash of the empty
     text. A hash has to read its pages in order, but they stream past and are never held together.
@@ -118,16 +118,16 @@ def _edit_by_page(rows: DataFrame, size: int, page_turns: int) -> DataFrame:
     pages = checkpoint(_pages(_mark(rows, size), F.expr(page.format("position")), is_last))
     narrow = pages.select(*_PAGE, "symbols")
 
-    def through_pages(summary: Column, chain: Callable, result: pa.DataType, name: str) -> DataFrame:
+    def in_turn(summary: Column, chain: Callable, result: pa.DataType, name: str) -> DataFrame:
         summaries = narrow.select(*_PAGE, summary.alias("summary")).groupBy("conversation")
         listed = summaries.agg(ordered_list("page", "summary")["summary"].alias("all"))
         chained = F.posexplode(_apply(chain, result, "all")).alias("page", name)
         return narrow.join(checkpoint(listed.select("conversation", chained)), _PAGE)
 
     crossings = _apply(edits.crossing_costs, pa.list_(_NUMBERS), "symbols")
-    narrow = through_pages(crossings, edits.checkpoint_costs, pa.list_(_NUMBERS), "after")
+    narrow = in_turn(crossings, edits.checkpoint_costs, pa.list_(_NUMBERS), "after")
     exits = _apply(edits.exit_states, _NUMBERS, "symbols", "after")
-    narrow = through_pages(exits, edits.entry_states, _NUMBERS, "entry")
+    narrow = in_turn(exits, edits.entry_states, _NUMBERS, "entry")
     walked = _apply(edits.block_edits, _EDITS, "symbols", "after", "entry", "is_last")
     return pages.join(narrow.drop("symbols"), _PAGE).withColumn("edits", walked)
 
@@ -159,9 +159,9 @@ def _pages(marked: DataFrame, page: Column, *traits: Column) -> DataFrame:
     initial = F.col("seen.initial")
     letter = F.when(initial.isin(*"sua"), initial).otherwise(edits.OTHER)
     symbol = F.when(F.isnull("fault"), letter).when(F.col("fault") == "truncated", F.upper(letter))
-    fields = "position", "turn", "role", "text", "fault", symbol.otherwise(edits.DOOMED).alias("symbol")
+    symbol = symbol.otherwise(edits.DOOMED).alias("symbol")
     pages = marked.groupBy("conversation", page.cast("long").alias("page"), *traits).agg(
-        ordered_list(*fields).alias("rows"),
+        ordered_list("position", "turn", "role", "text", "fault", symbol).alias("rows"),
         F.sum("gaps").alias("gaps"),
         F.count_if("is_illegal").alias("illegal"),
     )

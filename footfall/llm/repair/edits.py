@@ -103,7 +103,7 @@ def exit_states(symbols: str, after: Costs) -> list[int]:
 
 
 def entry_states(exits: Sequence[Sequence[int]]) -> list[int]:
-    """The state in which the walk enters each block of a conversation, from their ``exit_states``."""
+    """The state in which the walk enters each block, from the blocks' ``exit_states``."""
     return list(accumulate(exits[:-1], lambda state, leaving: leaving[state], initial=_OPENING))
 
 
@@ -120,7 +120,8 @@ def _uses(state: int, symbol: str, after: Costs) -> Iterator[tuple[str, int, int
         return
     for letter, reached in (("K", _MOVES[state].get(symbol.lower())), ("R", _NEXT[state])):
         if reached is not None:
-            yield letter, reached, COSTS[letter] + TRUNCATION_COST * symbol.isupper() + after[reached]
+            cost = COSTS[letter] + TRUNCATION_COST * symbol.isupper()
+            yield letter, reached, cost + after[reached]
 
 
 def _step_back(after: Costs, symbol: str) -> Costs:

@@ -7,9 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.chat import ChatTemplate, assemble_examples, format_turns
-from footfall.llm.queries import chat_examples
-from tests.llm.support import by_id, with_clashes
-from tests.support import CRAMPED, data_dir, executed_plans, read_rows, rows_of, settings
+from footfall.llm.queries import chat_digests, chat_examples
+from footfall.llm.queries_sql import CHAT_DIGESTS
+from tests.llm.support import by_id, run_corpus_sql, with_clashes
+from tests.support import (
+    CRAMPED,
+    assert_same_table,
+    data_dir,
+    executed_plans,
+    read_rows,
+    rows_of,
+    settings,
+)
 
 TURNS = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -98,3 +107,8 @@ def test_the_query_round_trips_without_python(spark):
 def test_markers_that_a_text_could_forge_are_refused(marker):
     with pytest.raises(ValueError):
         ChatTemplate(turn_end=marker)
+
+
+def test_the_digests_that_are_read_back_match_their_sql(spark):
+    folder = data_dir("sf0.01")
+    assert_same_table(chat_digests(spark, folder).toArrow(), run_corpus_sql(folder, CHAT_DIGESTS))

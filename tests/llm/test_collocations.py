@@ -38,7 +38,8 @@ def plain_collocations(rows: list[tuple], rules: PhraseRules) -> list[tuple]:
         n = sum(count for words, count in f.items() if len(words) == 1)
         candidates = {" ".join(w): a for w, a in f.items() if len(w) > 1 and a >= rules.min_count}
         for phrase, a in candidates.items():
-            longer = (b for other, b in candidates.items() if f" {phrase} " in f" {other} " != f" {phrase} ")
+            around = (other for other in candidates if f" {phrase} " in f" {other} ")
+            longer = (candidates[other] for other in around if other != phrase)
             if not any(100 * b >= rules.nested_percent * a for b in longer):
                 words = tuple(phrase.split(" "))
                 parts = [(f[words[:cut]], f[words[cut:]]) for cut in range(1, len(words))]
@@ -51,17 +52,20 @@ def plain_collocations(rows: list[tuple], rules: PhraseRules) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def odd_rows():
-    """Few words, so that paths branch and scores tie; with nulls, repeats, loops and a long text."""
+    """Few words, so that paths branch and scores tie; with nulls, repeats, loops, a long text."""
     draw = random.Random(0)
     words = ["a", "A", "b", "ü", "Ü", "😀", "�", "x y", "\x00", "longer-than-sixteen-bytes"]
     gaps = [" "] * 14 + ["\t", "  ", ". ", ",", "\n", "\x0b", "?!"]
 
     def text(size):
-        return "".join(draw.choice([*words, prose(draw.random(), 1)]) + draw.choice(gaps) for _ in range(size))
+        chosen = (draw.choice([*words, prose(draw.random(), 1)]) for _ in range(size))
+        return "".join(word + draw.choice(gaps) for word in chosen)
 
-    rows = [(draw.choice(["en", "en", "", "und", None]), text(draw.randrange(40))) for _ in range(300)]
+    langs = ["en", "en", "", "und", None]
+    rows = [(draw.choice(langs), text(draw.randrange(40))) for _ in range(300)]
     rows += [("en", prose("passage", 40))] * 4 + [("en", f"b {prose('passage', 40)[40:]}")] * 3
-    return [*rows, ("en", None), (None, ""), ("de", "la " * 50), ("fr", "un deux " * 70_000), ("xx", "..")]
+    rows += [("en", None), (None, ""), ("xx", "..")]
+    return [*rows, ("de", "la " * 50), ("fr", "un deux " * 70_000)]
 
 
 @pytest.mark.parametrize(
@@ -96,7 +100,8 @@ def test_unary_paths_become_one_row_and_end_where_pieces_branch_start_or_end(fra
 
 
 def test_pieces_are_cut_at_rare_words_and_pairs(frame):
-    docs = frame([("en", f"one two {n} three four") for n in range(5)] + [("en", "two three")], TEXTS)
+    texts = [*(f"one two {n} three four" for n in range(5)), "two three"]
+    docs = frame([("en", text) for text in texts], TEXTS)
     pieces = weighted_pieces(docs, min_count=5, max_buckets=1 << 20).groupBy("piece").sum("weight")
     assert dict(pieces.collect()) == {"one two": 5, "three four": 5, "two": 1, "three": 1, None: 5}
 

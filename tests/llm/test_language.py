@@ -1,12 +1,14 @@
 """Language identification by family and then by language."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from footfall.llm.language import fit_languages, fit_svm, identify_languages, ngram_features
 from footfall.llm.queries import document_languages
-from tests.llm.support import DOCS, by_id, with_clashes
+from tests.llm.support import DOCS, by_id, with_clashes, write_corpus
 from tests.support import data_dir, read_rows, rows_of
 
 LABELLED = "lang string, text string"
@@ -75,3 +77,15 @@ def test_accuracy_on_held_out_documents(spark):
     held_out = [doc for doc in docs if result[doc["doc_id"]].held_out]
     assert len(result) == len(docs) and 0.25 < len(held_out) / len(docs) < 0.42
     assert np.mean([result[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) > 0.98
+
+
+def test_held_out_languages_change_no_prediction(spark, tmp_path):
+    def predictions(name, held_out_lang):
+        rows = [(text, lang) for lang, texts in SENTENCES.items() for text in texts] * 4
+        docs = [
+            (n, text, held_out_lang if zlib.crc32(b"%d" % n) % 3 == 1 else lang)
+            for n, (text, lang) in enumerate(rows)
+        ]
+        return rows_of(document_languages(spark, write_corpus(tmp_path / name, documents=docs)))
+
+    assert predictions("russian", "ru") == predictions("unknown", "xx")

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from footfall.llm.mixing import Mixture, mix_sources, plan_mix
@@ -68,3 +69,14 @@ def test_an_empty_table_gives_an_empty_mix(frame):
 def test_senseless_weights_are_refused(weights):
     with pytest.raises(ValueError):
         Mixture(weights)
+
+
+def test_the_copies_are_the_integers_that_one_offset_prefix_sum_crosses(frame):
+    docs = frame([(n, prose(n, n), "ab"[n % 2]) for n in range(1, 120)], SOURCED)
+    plan = sorted(plan_mix(docs, Mixture((5, 2))).collect())
+    for source in "ab":
+        rows = [row for row in plan if row.source == source]
+        sums = np.arange(1, len(rows) + 1) * rows[0].target / rows[0].source_size
+        crossed = np.cumsum([row.copies for row in rows])
+        offset = max((crossed - sums).max(), 0) + 1e-9
+        assert offset < 1 and np.floor(sums + offset).tolist() == crossed.tolist()

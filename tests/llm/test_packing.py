@@ -40,7 +40,9 @@ def documents(sizes: list[int]) -> list[Piece]:
     return [Piece(n, size, 0, np.arange(size)) for n, size in enumerate(sizes)]
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_ids_are_those_of_the_whole_text(monkeypatch, name, by_word):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 2000)
     with open(tokenizer_file(name), encoding="utf-8") as definition:
@@ -81,9 +83,10 @@ def test_a_stream_in_which_nothing_fits_together_is_filled_up_as_it_goes(short_t
     windows = [next(stream)]
     assert waiting.__length_hint__() == 991
     windows += stream
-    assert {fill(window) for window in windows} == ({64, 32, 8, 2, 1} if short_tails else {64, 33, 10})
-    placed = sorted((p.doc_id, p.start + n, i) for w in windows for p in w for n, i in enumerate(p.ids))
-    assert placed == [(doc_id, n, n) for doc_id in range(1001) for n in range(33)]
+    assert set(map(fill, windows)) == ({64, 32, 8, 2, 1} if short_tails else {64, 33, 10})
+    pieces = (piece for window in windows for piece in window)
+    placed = ((one.doc_id, *token) for one in pieces for token in enumerate(one.ids, one.start))
+    assert sorted(placed) == [(doc_id, n, n) for doc_id in range(1001) for n in range(33)]
 
 
 def test_the_query_accounts_for_every_token_with_little_padding(spark):

@@ -22,7 +22,7 @@ WELL_FORMED = re.compile("(s?(ua)+)?")
 def searched_edits(rows: list[tuple[str, str | None]]) -> tuple[int, str, tuple]:
     """The least ``(cost, audit, roles)`` over all edits of rows of a role and its fault.
 
-    What may still follow depends only on the last two initials so far, which keeps the search small.
+    What may still follow depends only on the last two initials, which keeps the search small.
     """
 
     @cache
@@ -49,12 +49,13 @@ def searched_edits(rows: list[tuple[str, str | None]]) -> tuple[int, str, tuple]
 
 def plain_audit(conv_id: int | None, rows: list[tuple]) -> tuple:
     """The audit row of one conversation's ``(turn, role, text)`` rows."""
-    rows = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    rows = sorted((n is not None, n or 0, role or "", text or "") for n, role, text in rows)
     faults = []
     for at, (_, _, role, text) in enumerate(rows):
         visible = text.strip(" \t\n\x0b\x0c\r")
         is_repeat = (role, text) in [row[2:] for row in rows[:at]]
-        checks = {"blank": not visible, "duplicate": is_repeat, "truncated": visible[-1:] not in ".!?"}
+        is_cut = not visible.endswith(tuple(".!?"))
+        checks = {"blank": not visible, "duplicate": is_repeat, "truncated": is_cut}
         faults.append(next((fault for fault, holds in checks.items() if holds), None))
     cost, audit, roles = searched_edits([(row[2], fault) for row, fault in zip(rows, faults)])
     texts = iter(row[3] for row in rows)
@@ -102,8 +103,8 @@ def test_every_short_run_of_turns_gets_the_least_edits():
 
 
 def test_a_hand_worked_conversation(frame):
-    rows = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!"), (4, "user", "Hello")]
-    rows += [(5, "assistant", " "), (6, "user", "Well?")]
+    rows = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!")]
+    rows += [(4, "user", "Hello"), (5, "assistant", " "), (6, "user", "Well?")]
     repairs = repair_conversations(frame([(7, *row) for row in rows], TURNS))
     # KKDRDKI, which lets the assistant say the unfinished "Hello", costs 11 too.
     assert rows_of(audit_repairs(repairs))[0][:-1] == (7, 2, 1, 1, 1, 2, 11, "KKDDDR")
