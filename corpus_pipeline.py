@@ -1,7 +1,10 @@
 """From raw documents to a training mix: five stages, each working on all that the last one kept.
 
-Cheap per-document filtering comes first, so that the stages which compare documents see fewer.
+Filtering single documents comes first, so that the stages which compare documents see fewer.
 Mixing comes last, so that its targets refer to what really is left of each source.
+
+Every stage reads texts whole, accepts nulls in any column, carries other columns along whatever
+their names, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +21,34 @@ from footfall.plans.checkpoints import RollingCheckpoint
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learned from the confirmed toxic ones, rejects."""
+    """Drop the documents that a model, learned from the confirmed toxic ones, rejects.
+
+    A null or empty text has no evidence against it. Repeated rows all stay or all go.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each text."""
+    """Keep the first document of each text.
+
+    A null text is empty, a null id comes last, and one of several repeated rows stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that 80% resemblance of 5-word shingles connects."""
+    """Keep the first document of each group that 80% resemblance of 5-word shingles connects.
+
+    A text without words is linked to nothing and stays, and one of several repeated rows stays.
+    """
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, percent=80))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    A null or empty text contains none and stays. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

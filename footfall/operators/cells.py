@@ -56,7 +56,7 @@ _Step = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 
 class Routed(NamedTuple):
-    """Queries once per smallest cell to be ``searched``, and rows of what is already ``settled``."""
+    """Queries once per smallest cell to be ``searched``, and rows of what is ``settled``."""
 
     searched: DataFrame
     settled: DataFrame

@@ -219,7 +219,7 @@ def _search_index(
 def _remoteness_for_recall(
     index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, recall: float, share: float
 ) -> int:
-    """Send a ``share`` of the users to all cells, and see how remote their best items' cells are."""
+    """Send a ``share`` of the users to all cells, and see how remote their best items lie."""
     chosen = random_fraction(DEFAULT_SEED, "user_id") < share
     everywhere = index.promising(_without_floor(users.where(chosen)))
     seen = None if seen is None else seen.where(chosen)

@@ -251,7 +251,8 @@ def _deal(
             placed = placed.withColumn(f"_{side}_block", own if role in (side, "pairs") else every)
         tile = cuts.first_tile + F.col("_queries_block") * cuts.items + F.col("_items_block")
         vector = [] if role == "pairs" else [F.col("vec").alias(f"{role}_vec")]
-        return placed.select(tile.alias("tile"), F.struct(*df.drop("vec").columns).alias(role), *vector)
+        others = F.struct(*df.drop("vec").columns).alias(role)
+        return placed.select(tile.alias("tile"), others, *vector)
 
     parts = [place(queries, "queries"), place(items, "items")]
     if pairs is not None:

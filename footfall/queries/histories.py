@@ -1,7 +1,6 @@
 """Visit histories, the examples made from them, and the model that recommends from them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.functions.randomness import DEFAULT_SEED
 from footfall.jobs import export, history_scoring, history_training, visit_tables

@@ -61,7 +61,7 @@ def test_offsets_are_the_sums_of_all_earlier_sizes(frame):
     rows = [(rng.choice("aab"), key, rng.choice([0, 3, 2**40])) for key in range(200)]
     table = frame(rng.sample(rows, len(rows)), "label string, key int, size long")
     assert rows_of(with_offsets(table, ["key"], "size", within="label"), "key", "offset") == [
-        (key, sum(size for other, _, size in rows[:key] if other == label)) for label, key, _ in rows
+        (key, sum(row[2] for row in rows[:key] if row[0] == label)) for label, key, _ in rows
     ]
 
 
