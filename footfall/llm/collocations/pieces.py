@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.arrow import to_binary, to_numpy
 from footfall.llm.batches import limit_batches, readable, text_chunks
-from footfall.llm.numerics import scramble
+from footfall.llm.numerics import scramble, span_hashes
 from footfall.operators.tiles import map_blocks
 from footfall.session import shuffle_partitions
 
