@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.functions.arrow import to_binary, to_numpy
 from footfall.llm.batches import limit_batches, readable, text_chunks
@@ -33,8 +34,9 @@ _KINDS[list(b" \t")] = _SPACE
 _KINDS[list(b".,;:!?\n\x0b\x0c\r")] = _STOP
 
 _STRIPE_BITS = 16
-# How many words or pieces a task gathers before it adds them up and passes them on.
-_BUFFERED_ROWS = 1 << 21
+# How many words and pairs a task gathers before it counts them and passes them on.
+_BUFFERED_ENTRIES = 1 << 23
+_PIECES = pa.schema({"lang": pa.string(), "piece": pa.string(), "weight": pa.int64()})
 
 
 class _Words(NamedTuple):
@@ -63,8 +65,7 @@ def weighted_pieces(docs: DataFrame, min_count: int, max_buckets: int) -> DataFr
     texts = docs.select(lang, F.xxhash64(lang), readable("text")).toDF("lang", "salt", "text")
     limit_batches()
     bits = docs.sparkSession.sparkContext.broadcast(_busy_buckets(texts, min_count, max_buckets))
-    cut = partial(_cut_texts, bits=bits)
-    return texts.mapInArrow(cut, "lang string, piece string, weight long")
+    return texts.mapInArrow(partial(_cut_texts, bits=bits), from_arrow_schema(_PIECES))
 
 
 def _busy_buckets(texts: DataFrame, min_count: int, max_buckets: int) -> np.ndarray:
@@ -83,8 +84,8 @@ def _busy_buckets(texts: DataFrame, min_count: int, max_buckets: int) -> np.ndar
             yield (hashes & np.uint64(buckets - 1)).astype(np.min_scalar_type(buckets))
 
     def count(batches) -> Iterator[pa.RecordBatch]:
-        for parts in _buffered(entered(batches), 4 * _BUFFERED_ROWS):
-            hit, counts = np.unique(np.concatenate(parts), return_counts=True)
+        for gathered in _buffered(entered(batches)):
+            hit, counts = np.unique(gathered, return_counts=True)
             bounds = np.flatnonzero(np.diff(hit >> _STRIPE_BITS, prepend=-1, append=-1))
             stripes = (hit[bounds[:-1]] >> _STRIPE_BITS).astype(np.int32)
             columns = hit.astype(np.uint16), np.minimum(counts, min_count).astype(count_type)
@@ -112,24 +113,18 @@ def _cut_texts(batches, bits: Broadcast) -> Iterator[pa.RecordBatch]:
         buckets = (hashes & np.uint64(8 * len(bits.value) - 1)).astype(np.int64)
         return (bits.value[buckets >> 3] >> (buckets & 7) & 1).astype(bool)
 
-    def pieces() -> Iterator[pa.Table]:
-        for langs, words in _words_of(batches):
-            stays = is_busy(words.hashes)
-            joins = stays[:-1] & words.continues & is_busy(words.pair_hashes)
-            kept = np.flatnonzero(stays)
-            starts = np.flatnonzero(~np.append(False, joins)[kept])
-            spelled = words.spans.take(2 * kept)
-            runs = pa.ListArray.from_arrays(np.append(starts, len(kept)), spelled)
-            rows = words.rows[kept[starts]]
-            found = {"lang": langs.take(rows), "piece": pc.binary_join(runs, " ")}
-            yield pa.table(found | {"weight": np.ones(len(runs), np.int64)})
-            cut_out = {"lang": langs, "piece": pa.nulls(len(langs), pa.string())}
-            yield pa.table(cut_out | {"weight": np.bincount(words.rows[~stays], None, len(langs))})
-
-    for tables in _buffered(pieces(), _BUFFERED_ROWS):
-        groups = pa.concat_tables(tables).group_by(["lang", "piece"], use_threads=False)
-        totals = groups.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"})
-        yield from totals.to_batches()
+    for langs, words in _words_of(batches):
+        stays = is_busy(words.hashes)
+        joins = stays[:-1] & words.continues & is_busy(words.pair_hashes)
+        kept = np.flatnonzero(stays)
+        starts = np.flatnonzero(~np.append(False, joins)[kept])
+        runs = pa.ListArray.from_arrays(np.append(starts, len(kept)), words.spans.take(2 * kept))
+        found = {"lang": langs.take(words.rows[kept[starts]]), "piece": pc.binary_join(runs, " ")}
+        groups = pa.table(found).group_by(list(found), use_threads=False)
+        counted = groups.aggregate([([], "count_all")])
+        yield from pa.table(counted.columns, schema=_PIECES).to_batches()
+        cut_out = np.bincount(words.rows[~stays], minlength=len(langs))
+        yield pa.record_batch([langs, pa.nulls(len(langs), pa.string()), cut_out], schema=_PIECES)
 
 
 def _words_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Words]]:
@@ -156,13 +151,13 @@ def _split(texts: pa.Array, salts: np.ndarray) -> _Words:
     return _Words(spans, rows, hashes, np.diff(stops_before) == 0)
 
 
-def _buffered[T](parts: Iterable[T], rows: int) -> Iterator[list[T]]:
-    """Runs of ``parts`` that have about this many rows together, and at least one."""
+def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same values in non-empty arrays of about ``_BUFFERED_ENTRIES``."""
     held, count = [], 0
     for part in parts:
         held, count = [*held, part], count + len(part)
-        if count >= rows:
-            yield held
+        if count >= _BUFFERED_ENTRIES:
+            yield np.concatenate(held)
             held, count = [], 0
     if count:
-        yield held
+        yield np.concatenate(held)
