@@ -6,8 +6,8 @@
 2. A multi-index yields every window whose fingerprint is within a Hamming radius of one of an item.
 3. All passages around such a window are compared with the item on exact, weighted word shingles.
 
-No finding is false. A verbatim or shortened copy is always found, and so is any other that leaves
-one window intact. A copy that is edited throughout is found if a window stays within the radius.
+No finding is false, and a verbatim or shortened copy is always found. An edited copy is found if
+one of its windows stays within the radius.
 """
 
 from collections.abc import Sequence
@@ -26,6 +26,8 @@ from footfall.plans.checkpoints import checkpoint
 WIDTHS = (1, 2, 4, 6, 12, 24, 48)
 
 _DIGITS = 9
+# Documents have a window at every word, so an item can do with one at every few.
+_STRIDES_PER_WIDTH = 4
 # The blocks of the scripts that have no spaces: Thai and Lao, Myanmar, Khmer, kana and Han.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 _LETTERS = r"\p{L}\p{M}\p{N}"
@@ -134,13 +136,17 @@ def _weighted_shingles(items: DataFrame) -> DataFrame:
 
 
 def _window_widths(shingles: DataFrame, threshold: float) -> DataFrame:
-    """Each item's ``width``. A copy needs at least as many shingles as its heaviest ones take."""
+    """The ``width`` and ``stride`` of each item's windows, such that any intact copy holds one.
+
+    A copy needs at least as many shingles as the item's heaviest take to reach the threshold.
+    """
     heaviest_first = Window.partitionBy("item").orderBy(F.desc("share"), "shingle")
     before = F.round(F.sum("share").over(heaviest_first) - F.col("share"), _DIGITS)
     needed = shingles.withColumn("before", before).where(F.col("before") < threshold)
     shortest = F.count("*") + F.max("span") - 1
-    fitting = (F.when(shortest >= width, width) for width in reversed(WIDTHS))
-    return needed.groupBy("item").agg(F.coalesce(*fitting).alias("width"))
+    width = F.coalesce(*(F.when(shortest >= fitting, fitting) for fitting in reversed(WIDTHS)))
+    stride = F.least(F.ceil(width / _STRIDES_PER_WIDTH), shortest - width + 1)
+    return needed.groupBy("item").agg(width.alias("width"), stride.alias("stride"))
 
 
 def _candidate_regions(docs: DataFrame, items: DataFrame, rules: OverlapRules) -> DataFrame:
@@ -150,10 +156,8 @@ def _candidate_regions(docs: DataFrame, items: DataFrame, rules: OverlapRules) -
     """
     items = checkpoint(items)
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [1]
-    # Documents have a window at every word, so a long item can do with one at every few.
-    stride = F.expr("least(1 + length DIV 64, 8)")
     own = _windows(items.withColumnRenamed("width", "own_width"), widths).where("width = own_width")
-    own = own.where((F.col("start") % stride == 0) | F.expr("start + width = length")).selectExpr(
+    own = own.where("start % stride = 0 OR start + width = length").selectExpr(
         "item", "length", "span", "reach", "width", "start AS offset", "fingerprint AS filed"
     )
     own, width, filed = checkpoint(own), F.col("width"), F.col("filed")
