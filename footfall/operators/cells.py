@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +32,7 @@ from footfall.plans.checkpoints import checkpoint
 from footfall.schemas import DOUBLE, LONG, VECTOR, struct
 from footfall.session import block_values, shuffle_partitions
 from footfall.sources.files import join_path, require_inputs
-from footfall.sources.tables import local_table, write_table
+from footfall.sources.tables import write_table
 
 # The product, over the levels, of a cell's rank from 1 among its siblings as a query sees them.
 REMOTENESS = "_remoteness"
@@ -90,17 +90,16 @@ class CellIndex:
 
         members = items.select("item_id", "vec", F.lit(0).cast("long").alias(CELL))
         placed_rows = struct(*members.schema, **dict.fromkeys(_EXTENTS, DOUBLE))
-        cells = local_table(spark, [{"part": 0, "size": count}], struct(part=LONG, size=LONG))
-        levels = []
+        sized, levels = members.withColumn("size", F.lit(count)), []
         for level in range(depth):
             parts = F.ceil(F.pow(F.col("size") / cell_items, 1 / (depth - level)))
-            quotas = cells.withColumn("parts", F.least(parts, F.lit(most_parts)))
-            centres = checkpoint(_fit_centres(members, quotas))
+            centres = checkpoint(_fit_centres(sized, F.least(parts, F.lit(most_parts))))
             placed = checkpoint(_meet(members, "item_id", centres, level, _assign, placed_rows))
             extents = placed.groupBy(F.col(CELL).alias("part")).agg(
                 F.count("*").alias("size"), *(pick(n).alias(n) for n, pick in _EXTENTS.items())
             )
             members, cells = placed.drop(*_EXTENTS), checkpoint(centres.join(extents, "part"))
+            sized = members.join(cells.select(F.col("part").alias(CELL), "size"), CELL)
             levels.append(cells)
         return cls(members, tuple(levels))
 
@@ -216,23 +215,24 @@ def _assign(items: pa.Table, parts: pa.Table) -> Iterator[pa.Table]:
     yield with_columns(items, {CELL: parts["part"].take(nearest), **extents})
 
 
-def _fit_centres(members: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Up to ``parts`` centres for each cell, fitted in its own task on a sample of its members."""
-    cells = quotas.withColumn(CELL, F.col("part"))
-    shares = cells.select(CELL, F.try_divide(F.col("parts") * _SAMPLES_PER_PART, "size").alias("p"))
-    sample = members.join(shares, CELL).where(random_fraction(DEFAULT_SEED, "item_id") < F.col("p"))
+def _fit_centres(members: DataFrame, parts: Column) -> DataFrame:
+    """Up to ``parts`` centres for each cell, fitted in its own task on a sample of its members.
+
+    Every member has the ``size`` of its cell.
+    """
+    lot = random_fraction(DEFAULT_SEED, CELL, "item_id")
+    drawn = members.where(lot * F.col("size") < parts * _SAMPLES_PER_PART)
     # With one member that is always there, not even the least likely sample is empty.
     firsts = members.groupBy(CELL).agg(F.min("item_id").alias("item_id"))
-    sample = combine(sample.drop("p"), members.join(firsts, [CELL, "item_id"]))
+    sample = combine(drawn, members.join(firsts, "item_id", "left_semi")).withColumn("parts", parts)
 
     def divide(rows: pa.Table) -> pa.Table:
         rows, cell = rows.sort_by("item_id"), rows[CELL][0].as_py()
         centres = _cluster(to_matrix(rows["vec"]), rows["parts"][0].as_py())
-        parts = cell * _MAX_PARTS + np.arange(len(centres))
-        return pa.table([np.full(len(parts), cell), parts, from_matrix(centres)], _CENTRES.names)
+        ids = cell * _MAX_PARTS + np.arange(len(centres))
+        return pa.table([np.full(len(ids), cell), ids, from_matrix(centres)], _CENTRES.names)
 
-    wanted = sample.join(cells.select(CELL, "parts"), CELL)
-    return map_blocks(wanted, CELL, shuffle_partitions(members.sparkSession), divide, _CENTRES)
+    return map_blocks(sample, CELL, shuffle_partitions(members.sparkSession), divide, _CENTRES)
 
 
 def _cluster(sample: np.ndarray, count: int) -> np.ndarray:
