@@ -27,11 +27,11 @@ from footfall.sources.json_lines import (
     parsed_once,
     rejected,
 )
+from footfall.sources.keyed import KeyedTable
 from footfall.sources.lines import number_lines, read_lines, write_lines
 from footfall.sources.reports import publish_report
 from footfall.sources.tables import read_table, table_path, write_table
 from footfall.sources.triples import VISIT_COLUMNS, parse_triples
-from footfall.sources.versioned import VersionedTable
 
 REJECTED = "rejected"
 
@@ -115,10 +115,10 @@ def shard_feed(
     return records.select("line_no", "position", "shard")
 
 
-def record_table(spark: SparkSession, store_dir: str, feed: str) -> VersionedTable:
+def record_table(spark: SparkSession, store_dir: str, feed: str) -> KeyedTable:
     """The stored records of one feed, with the ``source_line`` that last changed each."""
     schema = struct(*RECORD_KINDS[feed][0], source_line=LONG)
-    return VersionedTable(spark, join_path(store_dir, DUMP_TABLES[feed]), schema, [f"{feed}_id"])
+    return KeyedTable(spark, join_path(store_dir, DUMP_TABLES[feed]), schema, [f"{feed}_id"])
 
 
 def load_records(
@@ -141,7 +141,7 @@ def merge_feed(
     """
     table = record_table(spark, output_dir, feed)
     parsed = _parse_feed(spark, input_dir, feed)
-    merge_name = f"{feed}-{(table.version() or 0) + 1:06d}"
+    merge_name = f"{feed}-{(table.last_batch() or 0) + 1:06d}"
     write_table(rejected(parsed, "line_no", "feed"), join_path(output_dir, REJECTED), merge_name)
-    table.commit(last_versions(accepted(parsed), table.keys[0]))
+    table.upsert(last_versions(accepted(parsed), table.keys[0]))
     return table.read()

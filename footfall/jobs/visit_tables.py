@@ -18,9 +18,14 @@ from footfall.plans.stages import content_key, materialize
 from footfall.schemas import BOOLEAN, LONG, struct
 from footfall.sources.delimited import write_tsv
 from footfall.sources.files import join_path
-from footfall.sources.tables import read_table, write_table
+from footfall.sources.tables import (
+    append_batch,
+    finished_batches,
+    read_batches,
+    read_table,
+    write_table,
+)
 from footfall.sources.triples import VISIT_COLUMNS, read_triples
-from footfall.sources.versioned import VersionedTable
 
 COVISITATION = "covisitation_words"
 COHORT = "cold_start_cohort"
@@ -49,12 +54,12 @@ def merge_covisitation(earlier: DataFrame, arrivals: DataFrame, store_dir: str)
     The table is built first if it is missing. Only links that it lacks are written, marked as
     ``added``, so a batch that is merged again changes nothing. Returns the whole table.
     """
-    path = join_path(store_dir, "merged_covisitation")
-    table = VersionedTable(earlier.sparkSession, path, _MERGED_LINKS, ["src", "dst"])
-    if table.version() is None:
-        table.create(covisitation(earlier).withColumn("added", F.lit(False)))
-    table.commit(new_links(table.read(), earlier, arrivals).withColumn("added", F.lit(True)))
-    return table.read()
+    spark, table = earlier.sparkSession, join_path(store_dir, "merged_covisitation")
+    if not finished_batches(spark, table):
+        append_batch(covisitation(earlier).withColumn("added", F.lit(False)), table)
+    missing = new_links(read_batches(spark, table, _MERGED_LINKS), earlier, arrivals)
+    append_batch(missing.withColumn("added", F.lit(True)), table)
+    return read_batches(spark, table, _MERGED_LINKS)
 
 
 def stored_cohort(visits: DataFrame, folder: str) -> DataFrame:

@@ -35,6 +35,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder at ``path`` unless there is one."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def partitions_of(spark: SparkSession, table: str) -> list[str]:
+    """The names of the ``column=value`` folders directly below ``table``."""
+    file_system, pattern = locate(spark, join_path(table, "*=*"))
+    return [entry.getPath().getName() for entry in file_system.globStatus(pattern) or []]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark finished writing the table at ``path``."""
     return exists(spark, join_path(path, SUCCESS_MARKER))

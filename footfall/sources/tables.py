@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.schemas import TABLES
-from footfall.sources.files import join_path, output_path, require_inputs
+from footfall.sources.files import complete_tables, join_path, output_path, require_inputs
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,6 +32,34 @@ def write_table(
     return stored.select(*df.columns) if partition_by else stored
 
 
+def batch_name(number: int) -> str:
+    """The name of the folder that holds one numbered write of a growing table."""
+    return f"batch={number}"
+
+
+def finished_batches(spark: SparkSession, table: str) -> list[int]:
+    """The ascending numbers of the batches of ``table`` that were written to the end."""
+    return sorted(int(name.partition("=")[2]) for name in complete_tables(spark, table))
+
+
+def read_folders(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
+    """The rows of any number of Parquet folders, which may be empty."""
+    paths = list(paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+
+
+def append_batch(rows: DataFrame, table: str) -> None:
+    """Add rows to a table that only grows. Readers see all of them or, after a stop, none."""
+    number = max(finished_batches(rows.sparkSession, table), default=-1) + 1
+    write_table(rows, table, batch_name(number))
+
+
+def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """All rows that ``append_batch`` has added to ``table``."""
+    names = map(batch_name, finished_batches(spark, table))
+    return read_folders(spark, (join_path(table, name) for name in names), schema)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A few rows of settings or results as a one-partition DataFrame."""
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

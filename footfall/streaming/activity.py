@@ -10,36 +10,26 @@ from footfall.schemas import DATE, LONG, STRING, TIME, struct
 from footfall.streaming.base import TableStream
 
 
-def _merge_months(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("month_end").agg(
-        F.sum("reviews").alias("reviews"), F.sum("distinct_reviews").alias("distinct_reviews")
-    )
-
-
 class MonthlyCounts(TableStream):
     """Rows and distinct reviews per calendar month.
 
     A copy may come years after the original, so the state store remembers every review id. It
     does so in two steps, the first per input partition, which keeps a flood of copies from
-    meeting in one task. A batch stores its rows and the reviews that no earlier batch has seen.
+    meeting in one task. The counts are state too, so a batch stores the totals of its months.
     """
 
     schema = struct(month_end=DATE, reviews=LONG, distinct_reviews=LONG)
     keys = ("month_end",)
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, _merge_months)
+    buckets = 1
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ids = stream.where(F.isnotnull("date"))
         ids = ids.select(month_end("date").alias("month_end"), "review_id")
         thinned = ids.withColumn("lane", F.spark_partition_id()).dropDuplicates().drop("lane")
         first_seen = thinned.dropDuplicates().withColumn("is_first", F.lit(True))
-        return first_seen.unionByName(ids.withColumn("is_first", F.lit(False)))
-
-    def changes(self, batch: DataFrame, version: int) -> DataFrame:
+        marked = first_seen.unionByName(ids.withColumn("is_first", F.lit(False)))
         is_first = F.col("is_first")
-        return batch.groupBy("month_end").agg(
+        return marked.groupBy("month_end").agg(
             F.count_if(~is_first).alias("reviews"), F.count_if(is_first).alias("distinct_reviews")
         )
 

@@ -1,50 +1,50 @@
 """What all streaming jobs share: exactly-once upserts into a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.sources.files import join_path
-from footfall.sources.versioned import VersionedTable
+from footfall.sources.keyed import KeyedTable
 
 
 class TableStream(ABC):
     """A streaming job that keeps the table in its ``folder`` current.
 
-    A batch is committed as the table version with its own number. After a stop Spark replays
-    the last batch, and a version that is already in is skipped, so no row is lost or doubled.
-    There is no watermark: a row counts however late it comes.
+    A batch is written to a folder with its own number. After a stop Spark replays the last batch,
+    and one whose folder is finished is skipped, so no row is lost or doubled. There is no
+    watermark: a row counts however late it comes.
     """
 
     schema: StructType
     keys: Sequence[str]
+    buckets: int | None = None
     # Whether ``changes`` uses its batch more than once, which makes caching it worthwhile.
     rereads_batch = False
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
         path = join_path(folder, "table")
-        self.table = VersionedTable(spark, path, self.schema, self.keys, merge)
+        self.table = KeyedTable(spark, path, self.schema, self.keys, self.buckets)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job; its output, batch by batch, goes to ``changes``."""
 
-    def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        """The rows to commit for one batch."""
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        """The rows to upsert for one batch."""
         return batch
 
+    def resolve(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The rows that the changed keys get, given the ``earlier`` rows stored for them."""
+        return changes
+
     def current(self) -> DataFrame:
-        """The result as of the last committed batch."""
+        """The result as of the last finished batch."""
         return self.table.read()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -54,7 +54,7 @@ class TableStream(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", join_path(self.folder, "progress"))
-            .foreachBatch(self._commit)
+            .foreachBatch(self._store_batch)
             .trigger(**trigger)
             .start()
         )
@@ -64,15 +64,15 @@ class TableStream(ABC):
         self.start(stream).awaitTermination()
         return self.current()
 
-    def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version <= (self.table.version() or 0):
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        if number <= (self.table.last_batch() or 0):
             # A replayed batch must still be computed, because that is what advances Spark's state.
             batch.write.format("noop").mode("append").save()
             return
         if self.rereads_batch:
             batch.persist()
         try:
-            self.table.commit(self.changes(batch, version), version)
+            self.table.upsert(self.changes(batch, number), self.resolve, number)
         finally:
             batch.unpersist()

@@ -1,7 +1,5 @@
 """Every node's latest positive edges, kept current for serving a graph model."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import neighborhoods
@@ -13,22 +11,25 @@ from footfall.streaming.base import TableStream
 class RecentNeighbors(TableStream):
     """The ``n`` latest positive edges of each user and business, by date and not by arrival.
 
-    The latest of all edges are among the latest of their own batches. So a batch stores at most
-    ``n`` rows per node, even for a hub, and the table merges them with the same ranking.
+    The latest of all edges are among the latest of their own batches. So a batch brings at most
+    ``n`` rows per node, even for a hub, and they are ranked again with the stored ones.
     """
 
     schema = struct(node=STRING, neighbor=STRING, date=TIME, review_id=STRING, rank=INT)
     keys = ("node",)
 
     def __init__(self, spark: SparkSession, folder: str, n: int = neighborhoods.NEIGHBORS):
-        self._latest = partial(neighborhoods.latest_edges, n=n)
-        super().__init__(spark, folder, self._latest)
+        super().__init__(spark, folder)
+        self.n = n
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return neighborhoods.incident_edges(filter_positive(to_checkins(stream)))
 
-    def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        return self._latest(batch)
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        return neighborhoods.latest_edges(batch, self.n)
+
+    def resolve(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:
+        return neighborhoods.latest_edges(changes.unionByName(earlier), self.n)
 
     def current(self) -> DataFrame:
         return self.table.read().select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.schemas import LONG, REVIEWS, struct
 from footfall.sources.files import join_path
 from footfall.sources.json_lines import RECORD_KINDS, accepted, parse_json_lines, rejected
-from footfall.sources.tables import write_table
+from footfall.sources.tables import batch_name, write_table
 from footfall.streaming.base import TableStream
 
 
@@ -22,8 +22,8 @@ def merge_versions(rows: DataFrame) -> DataFrame:
 class ReviewFeed(TableStream):
     """Parses feed lines, keeps each review's last-written line, and quarantines unusable lines.
 
-    ``merge_versions`` gives the same answer however lines are batched. So a batch stores only its
-    own winners, and never has to look at the table.
+    ``merge_versions`` gives the same answer however lines are batched. So a batch is cut down to
+    its own winners, and only those meet the stored rows.
     """
 
     schema = struct(*REVIEWS, source_line=LONG, versions=LONG)
@@ -31,13 +31,16 @@ class ReviewFeed(TableStream):
     rereads_batch = True
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, merge_versions)
+        super().__init__(spark, folder)
         self.quarantine = join_path(folder, "quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_json_lines(stream.where(F.col("feed") == "review"), *RECORD_KINDS["review"])
 
-    def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        write_table(rejected(batch, "line_no"), self.quarantine, f"batch={version}")
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        write_table(rejected(batch, "line_no"), self.quarantine, batch_name(number))
         lines = accepted(batch).withColumnRenamed("line_no", "source_line")
         return merge_versions(lines.withColumn("versions", F.lit(1)))
+
+    def resolve(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:
+        return merge_versions(changes.unionByName(earlier))

@@ -12,8 +12,8 @@ from footfall.operators.trajectories import leg_between, with_legs, with_stops
 from footfall.plans.checkpoints import RollingCheckpoint
 from footfall.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIME, struct
 from footfall.sources.files import join_path
-from footfall.sources.tables import write_table
-from footfall.sources.versioned import DELETED, VersionedTable
+from footfall.sources.keyed import KeyedTable
+from footfall.sources.tables import batch_name, write_table
 from footfall.streaming.base import TableStream
 
 _STOP = struct(date=TIME, latitude=DOUBLE, longitude=DOUBLE)
@@ -57,23 +57,26 @@ class ImpossibleTravel(TableStream):
         self.user_buckets = user_buckets
         self._stops = join_path(folder, "stops")
         self._store = RollingCheckpoint()
-        self._stretches = VersionedTable(
+        self._stretches = KeyedTable(
             spark, join_path(folder, "stretches"), _STRETCHES, _STRETCH_KEY
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return to_checkins(stream).withColumn("month", month_end("date"))
 
-    def changes(self, batch: DataFrame, version: int) -> DataFrame:
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
         stops = with_stops(batch, self.businesses).select(*_STRETCH_KEY, *TIME_ORDER, "stop")
         bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.user_buckets))
         shelved = stops.withColumn("shelf", F.year("month") * self.user_buckets + bucket)
         shelved = shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", "month")
-        arrived = write_table(shelved, self._stops, f"batch={version}", "shelf")
-        self._stretches.commit(self._walk_stretches(arrived), version)
+        arrived = write_table(shelved, self._stops, batch_name(number), "shelf")
+        self._stretches.upsert(self._walk_stretches(arrived), batch=number)
         users = arrived.select("user_id").distinct()
         return self._verdicts(self._stretches.read().join(users, "user_id", "left_semi"))
 
+    def resolve(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:
+        return changes.where(F.col("fast_legs") > 0)
+
     def _walk_stretches(self, arrived: DataFrame) -> DataFrame:
         """Fresh summaries of the months of each user in which something has arrived."""
         known = self.spark.read.schema(arrived.schema).parquet(self._stops)
@@ -109,6 +112,5 @@ class ImpossibleTravel(TableStream):
                 fast_legs.alias("fast_legs"),
                 F.min(F.least("first_fast", "fast_at")).alias("first_fast"),
                 (checkins > self.rules.heavy_user_reviews).alias("is_bot"),
-                (fast_legs == 0).alias(DELETED),
             )
         )

@@ -15,15 +15,14 @@ from footfall.plans.stages import (
     materialize,
     run_stages,
 )
-from footfall.schemas import BOOLEAN, LONG, STRING, struct
+from footfall.schemas import LONG, STRING, struct
 from footfall.sources.files import exists
+from footfall.sources.keyed import KeyedTable
 from footfall.sources.reports import RunLog
-from footfall.sources.tables import write_table
-from footfall.sources.versioned import DELETED, VersionedTable
-from tests.support import mark_unfinished, rows_of, settings
+from footfall.sources.tables import append_batch, read_batches, write_table
+from tests.support import executed_plans, mark_unfinished, rows_of, settings
 
 ROW = struct(key=LONG, value=STRING)
-CHANGE = struct(*ROW, **{DELETED: BOOLEAN})
 
 
 def test_scratch_lives_in_the_configured_folder_and_only_it_is_cleared(spark, tmp_path):
@@ -100,66 +99,96 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
         concurrently(spark, lambda: 1, lambda: 1 / 0)
 
 
-def test_upserts_deletes_replays_and_compaction(spark, frame, tmp_path):
-    table = VersionedTable(spark, tmp_path, ROW, ["key"], compact_after=3)
-    assert table.version() is None and rows_of(table.read()) == []
+def _drop_nulls(changes, earlier):
+    return changes.where("value IS NOT NULL")
+
+
+def test_upserts_deletes_and_replays(spark, frame, tmp_path):
+    table = KeyedTable(spark, tmp_path, ROW, ["key"])
+    assert table.last_batch() is None and rows_of(table.read()) == []
     table.create(frame([(1, "a"), (2, "b"), (3, "c")], ROW))
     table.create(frame([(9, "ignored")], ROW))
-    table.commit(frame([(1, None), (4, "d")], ROW))
-    table.commit(frame([(2, "b", True), (4, "e", False)], CHANGE))
-    table.commit(frame([(4, "replayed")], ROW), version=2)
-    with pytest.raises(ValueError, match="lacks the commits"):
-        table.commit(frame([(4, "too early")], ROW), version=4)
+    table.upsert(frame([(1, None), (4, "d")], ROW))
+    table.upsert(frame([(2, None), (4, "e")], ROW), _drop_nulls)
+    table.upsert(frame([(4, "replayed")], ROW), batch=2)
+    table.upsert(frame([], ROW))
     assert rows_of(table.read()) == [(1, None), (3, "c"), (4, "e")]
 
-    table.commit(frame([(2, "back")], ROW))
+    table.upsert(frame([(2, "back")], ROW))
     assert rows_of(table.read()) == [(1, None), (2, "back"), (3, "c"), (4, "e")]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"0000000003-snapshot"}
+    assert table.last_batch() == 4
 
 
-def test_small_commits_do_not_rewrite_a_large_table(spark, frame, tmp_path):
-    def opened():
-        return VersionedTable(spark, tmp_path, ROW, ["key"], compact_after=2)
+def test_an_upsert_rewrites_only_its_buckets_and_a_read_is_a_scan(spark, frame, tmp_path):
+    expected = dict.fromkeys(range(40), "start")
+    KeyedTable(spark, tmp_path, ROW, ["key"], buckets=4).create(frame(expected.items(), ROW))
+    table = KeyedTable(spark, tmp_path, ROW, ["key"], buckets=7)
+    before = table.read()
+    table.upsert(frame([(5, "new")], ROW))
+    with executed_plans(spark) as plans:
+        assert rows_of(table.read()) == list((expected | {5: "new"}).items())
+    assert not any("Join" in plan or "Exchange" in plan for plan in plans)
+    folders = {Path(file).parent for file in table.read().inputFiles()}
+    assert sorted(folder.parent.name for folder in folders) == ["batch=0"] * 3 + ["batch=1"]
+    assert rows_of(before) == list(expected.items())
 
-    table, expected, folders = opened(), dict.fromkeys(range(12), "start"), []
-    table.create(frame(expected.items(), ROW))
-    for version, (key, value) in enumerate(zip([1, 1, 2, 3, 2, 1], [*"ab", None, *"cd", None]), 1):
-        table.commit(frame([(key, value, value is None)], CHANGE))
-        expected[key] = value
-        rows = opened().read()
-        assert rows_of(rows) == [row for row in expected.items() if row[1]]
-        assert table.version() == version
-        folders.append({Path(file).parent.name[9:] for file in rows.inputFiles()})
-    assert folders[3:] == [
-        {"0-snapshot", "4-backlog"}, {"0-snapshot", "4-backlog", "5-changes"}, {"6-snapshot"},
-    ]
 
+def test_an_emptied_bucket_does_not_fall_back_on_its_earlier_rows(spark, frame, tmp_path):
+    table = KeyedTable(spark, tmp_path, ROW, ["key"])
+    table.upsert(frame([(1, "a")], ROW))
+    table.upsert(frame([(1, None)], ROW), _drop_nulls)
+    assert rows_of(table.read()) == []
 
-def test_a_merge_rule_sees_each_row_of_a_backlog_once(spark, frame, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").sum("n").toDF("key", "n")
+
+def test_a_rule_sees_the_stored_rows_of_the_changed_keys_once(spark, frame, tmp_path):
+    def add_up(changes, earlier):
+        return changes.union(earlier).groupBy("key").sum("n").toDF("key", "n")
 
     counts = struct(key=LONG, n=LONG)
-    table = VersionedTable(spark, tmp_path, counts, ["key"], add_up, compact_after=2)
+    table = KeyedTable(spark, tmp_path, counts, ["key"], buckets=1)
     table.create(frame([(key, 1) for key in range(4)], counts))
-    for n in (10, 100, 1000):
-        table.commit(frame([(0, n)], counts))
+    for batch, n in [(9, 10), (10, 100), (10, 100), (11, 1000)]:
+        table.upsert(frame([(0, n)], counts), add_up, batch)
     assert rows_of(table.read()) == [(0, 1111), (1, 1), (2, 1), (3, 1)]
-    mark_unfinished(tmp_path / "0000000002-backlog")
-    reopened = VersionedTable(spark, tmp_path, counts, ["key"], add_up, compact_after=2)
-    assert rows_of(reopened.read())[0] == (0, 1111)
 
 
-def test_a_stop_during_a_commit_leaves_the_old_table(spark, frame, tmp_path):
-    table = VersionedTable(spark, tmp_path, ROW, ["key"])
+def test_a_stop_during_an_upsert_leaves_the_old_table(spark, frame, tmp_path):
+    table = KeyedTable(spark, tmp_path, ROW, ["key"])
     table.create(frame([(1, "old")], ROW))
-    table.commit(frame([(1, "half"), (2, "half")], ROW))
-    mark_unfinished(tmp_path / "0000000001-changes")
+    table.upsert(frame([(1, "half"), (2, "half")], ROW))
+    mark_unfinished(tmp_path / "batch=1")
     assert rows_of(table.read()) == [(1, "old")]
-    table.commit(frame([(1, "new")], ROW))
+    table.upsert(frame([(1, "new")], ROW))
     assert rows_of(table.read()) == [(1, "new")]
 
 
+def test_a_batch_is_not_finished_before_its_empty_buckets(spark, frame, tmp_path, monkeypatch):
+    table = KeyedTable(spark, tmp_path, ROW, ["key"])
+    table.create(frame([(1, "old")], ROW))
+    monkeypatch.setattr("footfall.sources.keyed.make_folder", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        table.upsert(frame([(1, None), (2, "half")], ROW), _drop_nulls)
+    assert table.last_batch() == 0 and rows_of(table.read()) == [(1, "old")]
+
+
+def test_a_table_that_lost_a_bucket_is_not_read_in_part(spark, frame, tmp_path):
+    table = KeyedTable(spark, tmp_path, ROW, ["key"])
+    table.create(frame([(key, "start") for key in range(20)], ROW))
+    table.upsert(frame([(1, "new")], ROW))
+    mark_unfinished(tmp_path / "batch=0")
+    with pytest.raises(FileNotFoundError, match="some buckets"):
+        table.read()
+
+
+def test_an_unfinished_append_is_unseen_and_written_again(spark, frame, tmp_path):
+    for value in ("first", "half"):
+        append_batch(frame([(1, value)], ROW), tmp_path)
+    mark_unfinished(tmp_path / "batch=1")
+    assert rows_of(read_batches(spark, tmp_path, ROW)) == [(1, "first")]
+    append_batch(frame([(1, "second")], ROW), tmp_path)
+    assert rows_of(read_batches(spark, tmp_path, ROW)) == [(1, "first"), (1, "second")]
+
+
 def test_a_run_log_grows_but_never_doubles_a_named_entry(spark, frame, tmp_path):
     log = RunLog(spark, tmp_path)
     assert rows_of(log.read(ROW)) == []
