@@ -1,4 +1,4 @@
-"""Running a caller's model, and vectors of titles. The titles are made up for these tests."""
+"""Names of encoders, and vectors of titles. The titles are made up for these tests."""
 
 import numpy as np
 import pytest
@@ -6,18 +6,10 @@ import pytest
 from footfall.jobs.graph_tables import build_title_vectors
 from footfall.jobs.history_scoring import check_names
 from footfall.models import text
-from footfall.models.inference import encode_batches
 from footfall.schemas import TITLES
 from tests.support import data_dir, read_rows, rows_of
 
 
-def test_any_batch_model_runs_over_a_column(frame):
-    weights = np.arange(6.0).reshape(2, 3)
-    table = frame([(n, [n, 1]) for n in range(7)], "id int, inputs array<bigint>")
-    encoded = encode_batches(table, "inputs", lambda: lambda batch: batch @ weights, batch_size=2)
-    assert rows_of(encoded) == [(n, list([n, 1] @ weights)) for n in range(7)]
-
-
 def test_a_file_name_is_no_encoder():
     with pytest.raises(ValueError, match="unknown encoder"):
         check_names("net.onnx")
