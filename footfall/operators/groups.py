@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from footfall.functions.columns import ColumnOrName, long_array
+from footfall.functions.columns import ColumnOrName, long_array, lookup
 from footfall.plans.checkpoints import checkpoint
 from footfall.session import shuffle_partitions, task_rows
 
@@ -268,6 +268,28 @@ def ordered_list(*columns: ColumnOrName) -> Column:
     return F.sort_array(F.collect_list(F.struct(*columns)))
 
 
+def salted_join(
+    rows: DataFrame, partners: DataFrame, key: str, counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which the ``rows`` of a hot ``key`` are dealt over several lanes.
+
+    ``counts`` has each key's ``count`` of rows and is read twice. A key is hot if it has more than
+    one shuffle partition's share of them, so fewer keys than partitions are collected. Only their
+    ``partners`` are copied to each lane. A row's lane follows from the partition that it is read
+    from, which spreads even equal rows, and alike on every retry if ``rows`` is a stored table.
+    """
+    spark, count = rows.sparkSession, F.col("count")
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    share = max(total / shuffle_partitions(spark), task_rows(spark))
+    hot = counts.where(count > share).select(F.xxhash64(key), F.ceil(count / share)).collect()
+    if not hot:
+        return rows.join(partners, key, how)
+    lanes = F.coalesce(lookup(F.xxhash64(key), dict(hot)), F.lit(1)).cast("int")
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    copied = partners.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate, keyed by its first column, for a join in which a key may be hot.
 
