@@ -3,6 +3,7 @@
 Trying every rule on every URL costs their product. Here each rule is filed under the one of its
 tokens that the fewest URLs contain. A URL's own tokens fetch the few rules that could fit it, and
 only those run their regular expression. Rules are a table, so there may be millions of them.
+Both joins are salted, since a token or an address may be that of most rows.
 """
 
 from collections.abc import Iterable
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.columns import ColumnOrName
+from footfall.operators.groups import salted_join
 from footfall.plans.checkpoints import checkpoint
 from footfall.sources.tables import local_table
 
@@ -72,10 +74,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rows = pages.select(address, F.struct("*").alias("row"))
     subject = F.concat("address.host", "address.path")
     tokens = F.array_union(F.regexp_extract_all(subject, F.lit(_TOKEN), 0), F.lit([_ANY_URL]))
-    probes = checkpoint(pages.select(address).distinct()).withColumn("token", F.explode(tokens))
+    addresses = checkpoint(pages.select(address).groupBy("address").count())
+    probes = addresses.select("address", F.explode(tokens).alias("token"))
+    frequencies = checkpoint(probes.groupBy("token").count())
 
     decisions = (
-        probes.join(_index(rules, probes), "token")
+        salted_join(probes, _index(rules, frequencies), "token", frequencies)
         .where(F.regexp_like(subject, F.col("pattern")))
         .groupBy("address")
         .agg(F.max(F.struct("priority", F.length("rule"), "verdict", "rule")).alias("best"))
@@ -90,12 +94,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     row = F.col("row")
     for name, value in outputs.items():
         row = row.withField(name, value)
-    judged = rows.join(checkpoint(decisions), "address", "left")
+    judged = salted_join(rows, checkpoint(decisions), "address", addresses, "left")
     return judged.select(row.alias("row")).select("row.*")
 
 
-def _index(rules: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each distinct rule with its regular expression and the token that the fewest probes have."""
+def _index(rules: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each distinct rule with its regular expression and the token that the fewest URLs have."""
     host, path = _ascii_lower(F.coalesce("host", F.lit(""))), F.coalesce("path", F.lit(""))
     pattern = F.concat(
         F.lit(r"(?s)\A(?:[^/]*\.)?"), _regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _regex(path, ".*")
@@ -111,7 +115,7 @@ def _index(rules: DataFrame, probes: DataFrame) -> DataFrame:
         F.explode_outer(literals).alias("token"),
     ).fillna({"token": _ANY_URL})
     rarest = F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token"))
-    counted = options.join(checkpoint(probes.groupBy("token").count()), "token", "left")
+    counted = options.join(frequencies, "token", "left")
     filed = counted.groupBy("rule", "verdict", "priority", "pattern").agg(rarest.alias("token"))
     return checkpoint(filed)
 

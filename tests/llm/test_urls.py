@@ -5,7 +5,7 @@ from footfall.llm.queries import SITE_RULES, url_verdicts
 from footfall.llm.queries_sql import URL_VERDICTS
 from footfall.llm.urls import Rule, judge_urls, keyword_rules, rule_table
 from tests.llm.support import CLASHING, NO_BROADCASTS, run_corpus_sql, with_clashes
-from tests.support import assert_same_table, data_dir, rows_of, settings
+from tests.support import CRAMPED, assert_same_table, data_dir, executed_plans, rows_of, settings
 
 
 def _decisions(spark, frame, addresses, rules):
@@ -61,12 +61,22 @@ def test_partial_tokens_wildcards_and_ties(spark, frame):
 def test_a_rule_is_filed_under_the_token_that_fewest_urls_have(spark, frame):
     probes = frame([("com",)] * 3 + [("shop",)] * 2 + [("cart",)], "token string")
     rules = [Rule("block", "shop.com", "/cart/"), Rule("block", "shop.com", "/cart")]
-    index = urls._index(rule_table(spark, rules), probes)
+    index = urls._index(rule_table(spark, rules), probes.groupBy("token").count())
     assert rows_of(index, "rule", "token") == [
         ("shop.com/cart", "shop"), ("shop.com/cart/", "cart"),
     ]
 
 
+def test_a_hot_token_and_a_hot_address_are_salted(spark):
+    # The addresses are made up.
+    url = "if(id % 3 = 0, 'http://a.net/', 'http://site' || id || if(id % 3 = 1, '.net/', '.org/'))"
+    pages = spark.range(600, numPartitions=6).selectExpr("id", f"{url} AS url")
+    with settings(spark, CRAMPED), executed_plans(spark) as plans:
+        verdicts = rows_of(judge_urls(pages, rule_table(spark, SITE_RULES)), "id", "verdict")
+    assert verdicts == [(n, "allow" if n % 3 == 2 else "block") for n in range(600)]
+    assert sum("_lane" in plan for plan in plans) == 2
+
+
 def test_odd_rows_come_back_whole(spark, frame):
     long_path = "/de/" + "x/" * 100_000
     rows = [(None, None), (1, ""), (2, "example.net/"), *[(3, f"a://example.com{long_path}")] * 2]
