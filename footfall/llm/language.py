@@ -48,6 +48,8 @@ FAMILIES = {
 
 _FEATURE_BITS = 12
 _LONGEST_NGRAM = 3
+# One in this many of each side's texts is held back to calibrate a machine's scores.
+_HELD_BACK = 4
 _GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "family": pa.string()})
 _MACHINE = "scope string, first string, second string"
 # The scope of the machines that choose among families.
@@ -232,10 +234,19 @@ def _packed_features(texts: pa.Array) -> pa.Array:
 
 
 def _calibrated_machine(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
-    """An SVM whose output is scaled to log odds. Its boundary stays where the SVM put it."""
+    """An SVM whose output is scaled to log odds. Its boundary stays where the SVM put it.
+
+    A machine is too sure of its own training texts, so the scale comes from a second one's margins
+    on texts that were held back from it. With too few texts for that, all serve both purposes.
+    """
     weights = fit_svm(features, positive, cost)
-    margins = features @ weights[:-1].astype(np.float32) + weights[-1]
-    slope, _ = fit_calibration(np.append(margins, -margins), np.append(positive, ~positive))
+    held = np.where(positive, np.cumsum(positive), np.cumsum(~positive)) % _HELD_BACK == 0
+    if len(set(positive[held])) == 2:
+        judged = fit_svm(features[~held], positive[~held], cost)
+    else:
+        judged, held = weights, np.ones_like(held)
+    margins, truth = features[held] @ judged[:-1].astype(np.float32) + judged[-1], positive[held]
+    slope, _ = fit_calibration(np.append(margins, -margins), np.append(truth, ~truth))
     return weights * max(slope, 1e-6)
 
 

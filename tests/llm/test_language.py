@@ -6,7 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm.language import fit_languages, fit_svm, identify_languages, ngram_features
+from footfall.llm.language import (
+    Contest,
+    fit_languages,
+    fit_svm,
+    identify_languages,
+    ngram_features,
+)
 from footfall.llm.queries import document_languages
 from tests.llm.support import DOCS, by_id, with_clashes, write_corpus
 from tests.support import data_dir, read_rows, rows_of
@@ -52,6 +58,21 @@ def test_machines_exist_only_between_families_and_within_them(model):
     }
 
 
+@pytest.mark.parametrize("leads, winner", [([0, 0, 0], "a"), ([1, -1, 1], "a"), ([1, -3, 1], "c")])
+def test_equal_votes_go_to_the_likelier_and_then_to_the_first(leads, winner):
+    pairs, weights = np.array([(0, 1), (0, 2), (1, 2)]), np.array([[0.0, lead] for lead in leads])
+    names, _ = Contest(np.array(list("abc")), pairs, weights).decide(np.zeros((1, 1)))
+    assert list(names) == [winner]
+
+
+def test_labels_that_can_only_be_memorised_give_unsure_scores(frame):
+    draw = np.random.default_rng(0)
+    texts = ["".join(draw.choice(list("abcdefghijklmnop "), 30)) for _ in range(600)]
+    guessing = fit_languages(frame(zip(["es", "pt"] * 200, texts), LABELLED))
+    scores = rows_of(identify_languages(frame(enumerate(texts[400:]), DOCS), guessing), "score")
+    assert np.mean(scores) < 0.6
+
+
 def test_related_languages_and_odd_rows(frame, model):
     mostly_russian = "el niño " * 100 + "собаки в городе " * 100_000
     rows = [(1, "los niños están en la ciudad"), (2, "os meninos estão na cidade"), (3, None)]
