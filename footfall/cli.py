@@ -57,6 +57,7 @@ JOBS: dict[str, Callable] = {
     "training-batches": visit_tables.export_batches,
     "als-recommend": factorization.recommend,
     "als-tune": factorization.tune,
+    "als-fold-in": factorization.fold_in,
     "recommend-businesses": link_prediction.recommend_businesses,
     "recommend-titles": link_prediction.recommend_titles,
     "score-links": link_prediction.score_links,

@@ -100,13 +100,11 @@ def test_a_restart_redoes_only_the_half_written_stage(spark, awkward, prepared):
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_a_job_stops_if_its_input_is_missing(spark, tmp_path, job):
     nowhere = tmp_path / "nowhere"
-    leading = {
-        "query": ["monthly_counts"],
-        "stream": ["monthly-counts"],
-        **dict.fromkeys(["history-recommend", "history-evaluate", "history-ablate"], [nowhere]),
-    }
+    required = [each for each in cli._parameters(cli.JOBS[job]) if each.default is each.empty]
+    names = {"query": ["monthly_counts"], "stream": ["monthly-counts"]}
+    leading = names.get(job, [nowhere] * (len(required) - 2))
     with pytest.raises(FileNotFoundError, match="missing input"):
-        _run(spark, job, *leading.get(job, []), nowhere, tmp_path / "output")
+        _run(spark, job, *leading, nowhere, tmp_path / "output")
     assert not (tmp_path / "output").exists()
 
 

@@ -13,7 +13,7 @@ from tests.support import CRAMPED, rows_of, settings
 def test_equal_rows_of_a_hot_key_reach_several_tasks(spark, frame, how):
     key = "CASE WHEN id % 10 = 0 THEN id WHEN id % 10 < 8 THEN 1 END AS key"
     rows = spark.range(1000, numPartitions=8).selectExpr(key)
-    partners = frame([(1, "a"), (1, "b"), (20, "c"), (None, "d"), (7, "e")], "key long, name string")
+    partners = frame(zip([1, 1, 20, None, 7], "abcde"), "key long, name string")
     with settings(spark, {**CRAMPED, "spark.sql.shuffle.partitions": 16}):
         joined = salted_join(rows, partners, "key", rows.groupBy("key").count(), how)
         found = rows_of(joined.withColumn("task", F.spark_partition_id()))
