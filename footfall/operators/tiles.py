@@ -6,6 +6,7 @@ block of items and reduces the product on the spot. No row is ever made for a si
 neither table is broadcast or collected.
 """
 
+import gc
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -123,30 +124,43 @@ def map_blocks(
     partitions: int,
     kernel: Callable[[pa.Table], Result],
     schema: StructType,
+    one_each: bool = False,
 ) -> DataFrame:
     """Apply ``kernel`` to the rows of each numbered ``block``, which the caller keeps bounded.
 
     Blocks are dealt to tasks in turn. Hashing a few equal blocks would give some tasks several
     and others none. Unlike the grouped ``applyInArrow`` of Spark 4.1, this leaves no off-heap
-    buffer behind after each task, which would add up over a long training run.
+    buffer behind after each task, which would add up over a long training run. ``one_each`` says
+    that the blocks are numbered from 0 to below ``partitions``, which spares the tasks a sort.
 
     A null array arrives as an empty one. Spark takes quadratic time to hand a run of null arrays to
     Python, and the rows of one kind among several form just such runs.
     """
 
     def apply(batches):
+        _settle_worker()
         for rows in sorted_groups(batches, block):
             for piece in _pieces(kernel(rows)):
                 yield from piece.to_batches()
 
-    partitions = min(partitions, _MAX_PARTITIONS)
-    dealt = df.repartitionById(partitions, F.expr(f"int(pmod(`{block}`, {partitions}))"))
-    ordered = dealt.sortWithinPartitions(block)
+    tasks = min(partitions, _MAX_PARTITIONS)
+    dealt = df.repartitionById(tasks, F.expr(f"int(pmod(`{block}`, {tasks}))"))
+    ordered = dealt if one_each and tasks == partitions else dealt.sortWithinPartitions(block)
     if arrays := [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]:
         ordered = ordered.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
     return ordered.mapInArrow(apply, schema)
 
 
+def _settle_worker() -> None:
+    """Exempt the modules that a Python worker has loaded from its later garbage collections.
+
+    A reused worker runs a full collection after every task, and walking through NumPy, pandas and
+    Arrow takes longer than a short task itself. This happens once, so no garbage can pile up.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def measure(queries: DataFrame, items: DataFrame, cell: str | None = None) -> list[CellSize]:
     """The size of each of a few cells that has both queries and items."""
     return list(map(CellSize._make, _cell_sizes(queries, items, _cell_number(cell)).collect()))
