@@ -8,6 +8,9 @@ catalogue, of which there are at most ``_MAX_PARTS``, are ever collected.
 
 Centres are fitted on samples. They decide only how much work is saved: every item is assigned, and
 the bounds cover all of them.
+
+Vectors that fill many dimensions evenly leave nearly every cell open. A search therefore sends a
+few queries ahead, and scans the catalogue in plain blocks unless ``pays_off`` says otherwise.
 """
 
 import math
@@ -47,6 +50,9 @@ _CELLS_PER_BLOCK = 8
 _SAMPLES_PER_PART = 24
 _CLUSTERING_STEPS = 8
 _PAIRS_AT_ONCE = 1 << 15
+_SCOUTS = 500
+# A search may make this many times the copies of a scan, since it also has less to score.
+_SCORING_WEIGHT = 3
 
 _EXTENTS = {"radius": F.max, "reach": F.max, "angle": F.max, "shortest": F.min, "longest": F.max}
 _CENTRES = struct(**{CELL: LONG}, part=LONG, vec=VECTOR)
@@ -62,6 +68,11 @@ class Routed(NamedTuple):
     settled: DataFrame
 
 
+def is_scout(queries: int, *key: str) -> Column:
+    """Whether a row is among the few hundred, of that many ``queries``, that try an index first."""
+    return random_fraction(DEFAULT_SEED, *key) * queries < _SCOUTS
+
+
 @dataclass(frozen=True)
 class CellIndex:
     """``items`` with their smallest ``CELL``, and the ``levels`` from the coarsest down.
@@ -129,6 +140,13 @@ class CellIndex:
         sizes = self.levels[-1].select(F.col("part").alias(CELL), "size")
         return searched.select(CELL).join(sizes, CELL).agg(F.sum("size")).first()[0] or 0
 
+    def pays_off(self, searched: DataFrame, all_pairs: int) -> bool:
+        """Whether searching these rows' cells is cheaper than scoring ``all_pairs`` in blocks.
+
+        A query is copied once per cell that it searches, and a scan copies it once per block.
+        """
+        return self.pairs_in(searched) * _CELLS_PER_BLOCK <= all_pairs * _SCORING_WEIGHT
+
     def promising(
         self, users: DataFrame, remoteness: float = math.inf, geometry: Geometry = INNER_PRODUCT
     ) -> DataFrame:

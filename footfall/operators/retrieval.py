@@ -5,9 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.randomness import DEFAULT_SEED, random_fraction
 from footfall.functions.vectors import NORM_FLOOR, fixed_dot, l2_norm, vector_width
-from footfall.operators.cells import REMOTENESS, CellIndex
+from footfall.operators.cells import REMOTENESS, CellIndex, is_scout
 from footfall.operators.groups import top_rows
 from footfall.operators.ordering import combine
 from footfall.operators.scan import (
@@ -20,7 +19,7 @@ from footfall.operators.scan import (
     scan,
     scan_cells,
 )
-from footfall.operators.tiles import CELL, measure
+from footfall.operators.tiles import CELL, CellSize, measure
 from footfall.plans.checkpoints import checkpoint
 
 LIST_LENGTH = 20
@@ -30,7 +29,6 @@ SEEN_POLICIES = {"drop": float("-inf"), "zero": 0.0, "keep": None}
 
 _PAIR = ["user_id", "item_id"]
 _LIST_COLUMNS = ("rank", "item_id", "score", "seen")
-_CALIBRATION_USERS = 500
 # Cells up to this remoteness give a user a first list, which all other cells then have to beat.
 _FIRST_WAVE = 4
 
@@ -72,9 +70,9 @@ def exclude_seen(scores: DataFrame, seen: DataFrame, policy: str = "drop") -> Da
     )
 
 
-def top_k_per_user(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's ``k`` best scored pairs with ``rank`` from 1, ties going to the lower item."""
-    return top_rows(scores, ["user_id"], [F.desc("score"), "item_id"], k)
+def top_k_per_user(scores: DataFrame, k: int = LIST_LENGTH, item: str = "item_id") -> DataFrame:
+    """Each user's ``k`` best scored pairs with ``rank`` from 1. Ties go to the lower ``item``."""
+    return top_rows(scores, ["user_id"], [F.desc("score"), item], k)
 
 
 def top_k(
@@ -93,21 +91,21 @@ def top_k(
     ``by`` names a small integer column of all inputs that keeps several models apart.
 
     A model's catalogue of a few blocks is scanned. A larger one is indexed: the nearest cells
-    give each user a first list, and other cells are searched only if they could improve on it.
+    give each user a first list, and other cells are searched only if they could improve on it. If
+    that leaves a sample of the users with most cells to search, the catalogue is scanned too.
     """
     users, items, seen = _prepare(users, items, k, seen, policy, by)
     keys = list_keys(users)
-    sizes = measure(users, items, by)
-    large = [size for size in sizes if size.is_worth_indexing(users.sparkSession)]
-    small = [size for size in sizes if size not in large]
-    parts = []
-    if small or not large:
-        lists, is_final = scan(users, items, k, seen, scoring, by, small)
+    parts, scanned = [], []
+    for size in measure(users, items, by):
+        own = (_of_model(df, by, size.cell) for df in (users, items, seen))
+        if (lists := _search_if_cheaper(*own, size, k, scoring)) is None:
+            scanned.append(size)
+        else:
+            parts.append(lists)
+    if scanned or not parts:
+        lists, is_final = scan(users, items, k, seen, scoring, by, scanned)
         parts.append(lists if is_final else merge_lists(lists, keys, k))
-    for model, _, count, width in large:
-        own_users, own_items, own_seen = (_of_model(df, by, model) for df in (users, items, seen))
-        index = CellIndex.build(own_items, count, width)
-        parts.append(_search_index(index, own_users, k, index.locate(own_seen), scoring))
     return combine(*parts).select(*keys, *_LIST_COLUMNS)
 
 
@@ -145,8 +143,8 @@ def approx_top_k(
     users, items, seen = _prepare(users, items, k, seen, "drop")
     index = index or CellIndex.build(items, sizes[0].items, sizes[0].width)
     keys, seen = list_keys(users), index.locate(seen)
-    share = _CALIBRATION_USERS / sizes[0].queries
-    routed = _nearest(index, users, _remoteness_for_recall(index, users, k, seen, recall, share))
+    remoteness = _remoteness_for_recall(index, *_scouts(users, seen, sizes[0]), k, recall)
+    routed = _nearest(index, users, remoteness)
     lists = checkpoint(merge_lists(scan_cells(routed, index.items, k, seen, Scoring()), keys, k))
     full = lists.where(F.col("rank") == k)
     if full.count() < sizes[0].queries:
@@ -195,13 +193,38 @@ def _nearest(
     return index.promising(_without_floor(users), remoteness, scoring.geometry).drop(REMOTENESS)
 
 
-def _search_index(
-    index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, scoring: Scoring
-) -> DataFrame:
-    """Search each user's nearest cells, then those others that could beat the ``k``-th item found.
+def _scouts(
+    users: DataFrame, seen: DataFrame | None, size: CellSize
+) -> tuple[DataFrame, DataFrame | None]:
+    """A few hundred of the users, and their seen pairs."""
+    chosen = is_scout(size.queries, "user_id")
+    return users.where(chosen), None if seen is None else seen.where(chosen)
 
-    The ``seen`` pairs have the cell of their item.
-    """
+
+def _search_if_cheaper(
+    users: DataFrame,
+    items: DataFrame,
+    seen: DataFrame | None,
+    size: CellSize,
+    k: int,
+    scoring: Scoring,
+) -> DataFrame | None:
+    """The lists from a new index, or None if the catalogue is small or its cells prune little."""
+    if not size.is_worth_indexing(users.sparkSession):
+        return None
+    index = CellIndex.build(items, size.items, size.width)
+    scouts, their_pairs = _scouts(users, seen, size)
+    scouts = checkpoint(scouts)
+    _, still_open = _first_wave(index, scouts, k, index.locate(their_pairs), scoring)
+    if not index.pays_off(still_open, scouts.count() * size.items):
+        return None
+    return _search_index(index, users, k, index.locate(seen), scoring)
+
+
+def _first_wave(
+    index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, scoring: Scoring
+) -> tuple[DataFrame, DataFrame]:
+    """The lists from each user's nearest cells, and the user once per cell that could beat them."""
     keys, first = list_keys(users), _nearest(index, users, _FIRST_WAVE, scoring)
     lists = checkpoint(merge_lists(scan_cells(first, index.items, k, seen, scoring), keys, k))
     floor = (F.max(PRODUCT) - scoring.slack).alias(FLOOR)
@@ -211,18 +234,27 @@ def _search_index(
         .agg(floor, F.collect_list(CELL).alias("_searched"))
     )
     routed = index.promising(users.join(progress, keys), geometry=scoring.geometry)
-    others = routed.where(~F.array_contains("_searched", F.col(CELL))).drop("_searched", REMOTENESS)
-    found = scan_cells(others, index.items, k, seen, scoring)
-    return merge_lists(lists.unionByName(found), keys, k)
+    others = routed.where(~F.array_contains("_searched", F.col(CELL)))
+    return lists, others.drop("_searched", REMOTENESS)
+
+
+def _search_index(
+    index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, scoring: Scoring
+) -> DataFrame:
+    """Search each user's nearest cells, then those others that could beat the ``k``-th item found.
+
+    The ``seen`` pairs have the cell of their item.
+    """
+    lists, still_open = _first_wave(index, users, k, seen, scoring)
+    found = scan_cells(still_open, index.items, k, seen, scoring)
+    return merge_lists(lists.unionByName(found), list_keys(users), k)
 
 
 def _remoteness_for_recall(
-    index: CellIndex, users: DataFrame, k: int, seen: DataFrame | None, recall: float, share: float
+    index: CellIndex, scouts: DataFrame, seen: DataFrame | None, k: int, recall: float
 ) -> int:
-    """Send a ``share`` of the users to all cells, and see how remote their best items lie."""
-    chosen = random_fraction(DEFAULT_SEED, "user_id") < share
-    everywhere = index.promising(_without_floor(users.where(chosen)))
-    seen = None if seen is None else seen.where(chosen)
+    """Send a few users to all cells, and see how remote their best items lie."""
+    everywhere = index.promising(_without_floor(scouts))
     candidates = scan_cells(everywhere, index.items, k, seen, Scoring())
-    exact = merge_lists(candidates, list_keys(users), k)
+    exact = merge_lists(candidates, list_keys(scouts), k)
     return math.ceil(exact.agg(F.percentile(REMOTENESS, recall)).first()[0] or 1)

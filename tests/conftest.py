@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql.types import StructType
 
+from footfall.operators.cells import CellIndex
 from footfall.plans.checkpoints import clear_scratch
 from footfall.session import build_session
 from tests import awkward_data, planted_data
@@ -43,6 +44,25 @@ def frame(spark):
     return build
 
 
+@pytest.fixture
+def trusted_index(monkeypatch):
+    """Makes every search of a large catalogue use its index, whether or not that saves work."""
+    monkeypatch.setattr(CellIndex, "pays_off", lambda *_: True)
+
+
+@pytest.fixture
+def index_verdicts(monkeypatch):
+    """A list that gathers, for each search of a large catalogue, whether it chose its index."""
+    verdicts, judge = [], CellIndex.pays_off
+
+    def recorded(*arguments):
+        verdicts.append(judge(*arguments))
+        return verdicts[-1]
+
+    monkeypatch.setattr(CellIndex, "pays_off", recorded)
+    return verdicts
+
+
 @pytest.fixture(scope="session")
 def learnable(request, tmp_path_factory):
     """A data set with enough structure for accuracy on held-out rows to mean something."""

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import cells, losses, metrics, retrieval
+from footfall.operators import cells, losses, metrics, retrieval, tiles
 from footfall.operators.cells import CellIndex
 from footfall.operators.geometry import EUCLIDEAN, INNER_PRODUCT, MANHATTAN, Extents
 from footfall.operators.scan import FLOOR, SEEN_SCORE, Scoring, scan_cells
@@ -28,13 +28,20 @@ def clustered():
     return [centres[rng.integers(8, size=n)] + rng.normal(size=(n, 8)) / 8 for n in (80, 2500)]
 
 
-def test_every_block_reaches_its_kernel_whole(spark):
+@pytest.mark.parametrize(
+    "partitions, one_each, most", [(2, False, 100), (7, True, 100), (7, True, 3)]
+)
+def test_every_block_reaches_its_kernel_whole(spark, monkeypatch, partitions, one_each, most):
     rows = spark.range(1000, numPartitions=3).withColumn("block", F.col("id") % 7)
+    monkeypatch.setattr(tiles, "_MAX_PARTITIONS", most)
     with settings(spark, CRAMPED):
-        sizes = map_blocks(rows, "block", 2, lambda t: pa.table({"n": [len(t)]}), struct(n=LONG))
+        sizes = map_blocks(
+            rows, "block", partitions, lambda t: pa.table({"n": [len(t)]}), struct(n=LONG), one_each
+        )
         assert rows_of(sizes.groupBy("n").count()) == [(142, 1), (143, 6)]
 
 
+@pytest.mark.usefixtures("trusted_index")
 def test_an_indexed_search_is_exact_under_every_policy(spark, frame, clustered):
     users = np.vstack([clustered[0], np.zeros(8), -clustered[0][:5], -np.eye(8)])
     items = np.abs(clustered[1][:, :1]) * np.eye(8)[0] + clustered[1] * (1 - np.eye(8)[0])
@@ -59,6 +66,7 @@ def test_an_indexed_search_is_exact_under_every_policy(spark, frame, clustered):
     assert rows_of(found, "policy", "user_id", "rank", "item_id") == expected
 
 
+@pytest.mark.usefixtures("trusted_index")
 def test_each_large_model_gets_an_index_of_its_own(spark, frame, clustered, monkeypatch):
     users, items = clustered
     catalogues, build, indexed = {0: -items[:100], 2: items}, CellIndex.build, []
@@ -85,6 +93,22 @@ def test_each_large_model_gets_an_index_of_its_own(spark, frame, clustered, monk
     ]
 
 
+@pytest.mark.parametrize("is_clustered", [True, False], ids=["clustered", "evenly spread"])
+def test_a_search_uses_its_index_only_where_that_saves_work(
+    spark, frame, clustered, index_verdicts, is_clustered
+):
+    spread = np.split(np.random.default_rng(1).normal(size=(640, 40)), [40])
+    users, items = clustered if is_clustered else spread
+    with settings(spark, {BLOCK_VALUES: 2000}):
+        vectors = frame(enumerate(users.tolist()), USERS), frame(enumerate(items.tolist()), ITEMS)
+        found = retrieval.top_k(*vectors, 5)
+    assert index_verdicts == [is_clustered]
+    best = np.argsort(-users @ items.T)[:, :5]
+    assert rows_of(found, "user_id", "rank", "item_id") == [
+        (user, place + 1, item) for (user, place), item in np.ndenumerate(best)
+    ]
+
+
 def test_the_index_rules_out_most_cells(frame, clustered):
     users, items = clustered
     index = CellIndex.build(frame(enumerate(items.tolist()), ITEMS), *items.shape)
