@@ -141,10 +141,10 @@ class Curation:
             .when(F.col("is_known"), KNOWN_USER)
             .otherwise(HUMAN)
         )
-        known = self.raw.users.select("user_id", F.lit(True).alias("is_known"))
+        known = filters.drop_unknown_users(counts.select("user_id"), self.raw.users)
         return (
             counts.join(bots.withColumn("is_bot", F.lit(True)), "user_id", "left")
-            .join(known.distinct(), "user_id", "left")
+            .join(known.withColumn("is_known", F.lit(True)), "user_id", "left")
             .select("user_id", passed.alias("user_passed"))
         )
 

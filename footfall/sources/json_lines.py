@@ -7,12 +7,12 @@ value's JSON type, so a bad line can be set aside and a bad field emptied, all i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from footfall import schemas
-from footfall.functions.time import TIME_PATTERN
+from footfall.functions.time import parse_time
 from footfall.operators.ordering import number_rows
 from footfall.plans.checkpoints import checkpoint
 from footfall.sources.files import output_path
@@ -53,8 +53,8 @@ def parse_json_lines(
                       WHEN NOT ({has_keys}) THEN '{MISSING_KEY}' END AS reason"""
     # A generator keeps the optimiser from copying the parse into every later filter.
     parsed = lines.selectExpr("*", f"explode(array({_WRAPPED})) AS _parsed")
-    fields = [f"{_typed(field)} AS `{field.name}`" for field in schema]
-    return parsed.selectExpr(*(f"`{name}`" for name in lines.columns), reason, *fields)
+    fields = [_typed(field).alias(field.name) for field in schema]
+    return parsed.select(*(f"`{name}`" for name in lines.columns), F.expr(reason), *fields)
 
 
 def _value(name: str, sql_type: str) -> str:
@@ -65,8 +65,8 @@ def _json_type(name: str) -> str:
     return f"schema_of_variant({_value(name, 'variant')})"
 
 
-def _typed(field: StructField) -> str:
-    """SQL for a field's value where the line gives it in the right JSON type."""
+def _typed(field: StructField) -> Column:
+    """A field's value where the line gives it in the right JSON type."""
     name, json_type = field.name, _json_type(field.name)
     value = _value(name, field.dataType.simpleString())
     match field.dataType:
@@ -79,12 +79,12 @@ def _typed(field: StructField) -> str:
         case schemas.BOOLEAN:
             fits = f"{json_type} = 'BOOLEAN'"
         case schemas.TIME:
-            fits = f"{_value(name, 'string')} RLIKE r'{TIME_PATTERN}'"
+            return parse_time(F.expr(_value(name, "string")))
         case schemas.TEXT_MAP:
             fits, value = f"startswith({json_type}, 'OBJECT')", _text_map(name)
         case other:
             raise ValueError(f"field {name!r} has the unsupported type {other.simpleString()}")
-    return f"if({fits}, {value}, NULL)"
+    return F.expr(f"if({fits}, {value}, NULL)")
 
 
 def _text_map(name: str) -> str:
@@ -122,8 +122,12 @@ def line_counts(parsed: DataFrame) -> DataFrame:
 def read_jsonl(
     spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """The typed records of a JSON Lines file or folder, and the lines that were skipped."""
-    parsed = parse_json_lines(read_lines(spark, path).select("file", "line"), schema, required)
+    """The typed records of a JSON Lines file or folder, and the lines that were skipped.
+
+    The text is parsed once, however often either table is read.
+    """
+    lines = read_lines(spark, path).select("file", "line")
+    parsed = parsed_once(parse_json_lines(lines, schema, required))
     return accepted(parsed).drop("file"), rejected(parsed, "file")
 
 

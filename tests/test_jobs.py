@@ -41,6 +41,8 @@ def test_curation_reports_skipped_lines_and_retention(spark, awkward, prepared):
     assert ("review", 2) in rows_of(read_report(spark, curated, "lines"), "feed", "rejected")
     retention = read_report(spark, curated, "retention").toArrow()
     assert_same_table(retention, run_sql(awkward, curation_sql.CURATION_FUNNEL))
+    span = run_sql(awkward, "SELECT min(date) AS oldest, max(date) AS latest FROM reviews")
+    assert_same_table(read_report(spark, curated, "date_span").toArrow(), span)
 
 
 @pytest.mark.parametrize(
