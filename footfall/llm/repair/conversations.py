@@ -33,6 +33,10 @@ _AUDITS = pa.schema(
     dict.fromkeys(("conv_id", *_COUNTS), pa.int64())
     | dict.fromkeys(("audit", "repaired_sha256"), pa.string())
 )
+_NO_ROWS = dict.fromkeys(_COUNTS, 0) | {
+    "audit": "",
+    "repaired_sha256": hashlib.sha256().hexdigest(),
+}
 
 
 def repair_conversations(turns: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
@@ -44,8 +48,8 @@ def repair_conversations(turns: DataFrame, page_turns: int = PAGE_TURNS) -> Data
     ``fault``, and its ``role`` afterwards. A blank row, or one whose role and text came earlier, is
     deleted; a row that does not end a sentence is truncated. The edits are the cheapest under
     ``edits.COSTS``, and of those the first in the alphabet. ``gaps`` counts missing turn numbers,
-    and ``illegal`` the adjacent roles that may not follow each other. A conversation has a single
-    page unless it has more than ``page_turns`` rows.
+    and ``illegal`` the adjacent roles that may not follow each other. A conversation ``is_whole``
+    on a single page unless it has more than ``page_turns`` rows.
 
     Rows go by ``turn`` with nulls first, and ties by role and text. A null role or text is empty,
     and texts of any length are compared whole. Rows without a ``conv_id`` are one conversation, and
@@ -81,7 +85,8 @@ def audit_repairs(repairs: DataFrame, expected: DataFrame | None = None) -> Data
     edits, and ``repaired_sha256`` of its remaining ``role:text`` lines.
 
     A ``conv_id`` of ``expected`` that has no rows gets zeros, no edits and the hash of the empty
-    text. A hash has to read its pages in order, but they stream past and are never held together.
+    text. A whole conversation is hashed where it lies, so its text is not shuffled again. The hash
+    of a longer one has to read its pages in order, but they stream past one by one.
     """
     steps = F.col("steps")
     left = F.filter(steps, lambda step: step["edit"] != "D")
@@ -98,17 +103,31 @@ def audit_repairs(repairs: DataFrame, expected: DataFrame | None = None) -> Data
         F.array_join("steps.edit", "").alias("audit"),
         F.array_join(lines, "\n").cast("binary").alias("lines"),
     )
-    if expected is not None:
-        ids = expected.select(F.col("conv_id").cast("long")).distinct()
-        pages = pages.unionByName(ids, allowMissingColumns=True)
+    whole = pages.where("is_whole").withColumn("repaired_sha256", F.sha2("lines", 256))
     limit_batches()
-    ordered = pages.repartition("conv_id").sortWithinPartitions("conv_id", "page")
-    return ordered.mapInArrow(_add_up_pages, from_arrow_schema(_AUDITS))
+    ordered = pages.where("NOT is_whole").repartition("conv_id")
+    added_up = ordered.sortWithinPartitions("conv_id", "page").mapInArrow(
+        _add_up_pages, from_arrow_schema(_AUDITS)
+    )
+    audits = added_up.union(whole.select(*_AUDITS.names))
+    if expected is None:
+        return audits
+    ids = expected.select(F.col("conv_id").cast("long").alias("wanted")).distinct()
+    joined = audits.join(ids, F.expr("conv_id <=> wanted"), "full").fillna(_NO_ROWS)
+    return joined.withColumn("conv_id", F.coalesce("conv_id", "wanted")).drop("wanted")
 
 
 def _edit_whole(rows: DataFrame) -> DataFrame:
+    """Most conversations share their symbols with others, so a batch solves each run only once."""
+
+    @F.arrow_udf(from_arrow_type(_EDITS))
+    def cheapest(symbols: pa.Array) -> pa.Array:
+        runs = symbols.dictionary_encode()
+        solved = [edits.cheapest_edits(run) for run in runs.dictionary.to_pylist()]
+        return pa.array(solved, _EDITS).take(runs.indices)
+
     pages = _pages(_mark(rows.repartition("conversation"), size=0), F.lit(0))
-    return pages.withColumn("edits", _apply(edits.cheapest_edits, _EDITS, "symbols"))
+    return pages.withColumns({"edits": cheapest("symbols"), "is_whole": F.lit(True)})
 
 
 def _edit_by_page(rows: DataFrame, size: int, page_turns: int) -> DataFrame:
@@ -129,7 +148,8 @@ def _edit_by_page(rows: DataFrame, size: int, page_turns: int) -> DataFrame:
     exits = _apply(edits.exit_states, _NUMBERS, "symbols", "after")
     narrow = in_turn(exits, edits.entry_states, _NUMBERS, "entry")
     walked = _apply(edits.block_edits, _EDITS, "symbols", "after", "entry", "is_last")
-    return pages.join(narrow.drop("symbols"), _PAGE).withColumn("edits", walked)
+    placed = pages.join(narrow.drop("symbols"), _PAGE)
+    return placed.withColumns({"edits": walked, "is_whole": F.lit(False)})
 
 
 def _mark(rows: DataFrame, size: int) -> DataFrame:
@@ -180,8 +200,8 @@ def _describe(pages: DataFrame) -> DataFrame:
             F.coalesce(edit["new_role"], row["role"]).alias("role"),
         )
 
-    steps = F.transform("edits", step).alias("steps")
-    return pages.select(F.col("conversation.id").alias("conv_id"), "page", "gaps", "illegal", steps)
+    conv_id, steps = F.col("conversation.id").alias("conv_id"), F.transform("edits", step)
+    return pages.select(conv_id, "page", "is_whole", "gaps", "illegal", steps.alias("steps"))
 
 
 def _apply(function: Callable, result: pa.DataType, *columns: str) -> Column:
@@ -198,7 +218,7 @@ def _add_up_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def audit(conv_id: int | None, pages: Iterator[dict]) -> dict:
         counts, letters = Counter(dict.fromkeys(_COUNTS, 0)), []
         digest, separator = hashlib.sha256(), b""
-        for page in (page for page in pages if page["page"] is not None):
+        for page in pages:
             counts.update({name: page[name] for name in _COUNTS})
             letters.append(page["audit"])
             if page["lines"]:

@@ -13,7 +13,7 @@ from footfall.llm.queries import conversation_audits
 from footfall.llm.repair import edits
 from footfall.llm.repair.conversations import audit_repairs, repair_conversations, repaired_turns
 from tests.llm.support import with_clashes
-from tests.support import CRAMPED, data_dir, read_rows, rows_of, settings
+from tests.support import CRAMPED, data_dir, executed_plans, read_rows, rows_of, settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 WELL_FORMED = re.compile("(s?(ua)+)?")
@@ -123,6 +123,21 @@ def test_long_conversations_are_repaired_page_by_page_with_the_same_edits(spark,
     assert dict(repairs.groupBy("conv_id").count().collect()) == {1: 12, None: 6, 2: 2, 3: 1, 4: 8}
 
 
+def test_the_texts_of_whole_conversations_are_shuffled_once(spark, frame):
+    rows = random_rows(3, dict.fromkeys(range(20), 6))
+    repairs = repair_conversations(frame(rows, TURNS))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), executed_plans(spark) as plans:
+        assert rows_of(audit_repairs(repairs)) == plain_audits(rows)
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
+def test_stored_repairs_of_both_kinds_give_the_same_audits(spark, frame, tmp_path):
+    rows, path = random_rows(4, {None: 3, 1: 30, 2: 4}), str(tmp_path / "repairs")
+    repair_conversations(frame(rows, TURNS), page_turns=8).write.parquet(path)
+    found = audit_repairs(spark.read.parquet(path), frame([(None,), (9,)], "conv_id long"))
+    assert rows_of(found) == plain_audits(rows, [9])
+
+
 def test_the_query_matches_the_search(spark):
     folder = data_dir("sf0.01")
     rows = [tuple(row.values()) for row in read_rows(folder, "conversations")]
