@@ -1,6 +1,7 @@
 """Helpers that the tests share: small tables, temporary settings and comparison of results."""
 
 import os
+import time
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import takewhile
@@ -69,6 +70,14 @@ def mark_unfinished(table: Path) -> None:
     (table / "_SUCCESS").unlink()
 
 
+def wait_until(condition, seconds: float = 10) -> bool:
+    """Whether ``condition()`` comes true in time, for what Spark does in the background."""
+    deadline = time.monotonic() + seconds
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.05)
+    return condition()
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Session settings that hold inside a ``with`` block."""
