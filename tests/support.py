@@ -2,6 +2,7 @@
 
 import os
 import time
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import takewhile
@@ -111,6 +112,21 @@ def executed_plans(spark):
         plans.append(run.physicalPlanDescription())
 
 
+def moved_bytes(spark, action) -> int:
+    """How much the tasks of ``action`` shuffle, spill and write."""
+    context, tag = spark._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages = map(context.statusStore().lastStageAttempt, {n for j in jobs for n in j.stageIds()})
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+
 def sql_connection() -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one thread, since its parallel hash joins fail now and then."""
     connection = duckdb.connect()
